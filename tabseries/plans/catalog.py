@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -27,3 +28,8 @@ MODULES = (
 )
 
 JOBS: dict[str, Job] = {job.__name__: job for module in MODULES for job in module.JOBS}
+
+
+def specification(name: str) -> str | None:
+    """DuckDB SQL for the result of a job with its default options, if SQL can state it."""
+    return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
