@@ -25,6 +25,11 @@ def varies(value: ColumnOrName) -> Column:
     return F.coalesce(F.min(value) < F.max(value), F.lit(False))
 
 
+def mean_within_range(value: ColumnOrName) -> Column:
+    """The mean, kept between the extremes so that rounding cannot move that of a constant."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
 def distinct_estimate(value: ColumnOrName, bucket_bits: int = 14) -> Column:
     """The number of distinct non-null values, with a standard error of 0.8% by default.
 

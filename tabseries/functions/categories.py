@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -29,10 +30,11 @@ def remove_levels(value: ColumnOrName, levels: Iterable[Any]) -> Column:
     return F.when(~value.isin(*levels), value)
 
 
-def level_order(value: ColumnOrName, levels: Sequence[Any]) -> Column:
-    """The value's position in `levels`, from 0; null if it is not listed."""
-    value = as_column(value)
-    return F.coalesce(*(F.when(value == level, place) for place, level in enumerate(levels)))
+def level_order(value: ColumnOrName, levels: Sequence[str]) -> Column:
+    """The text's position in `levels`, from 0; null if it is not listed."""
+    # One JSON literal, which Spark folds into a constant, is far quicker to build than hundreds.
+    listed = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
+    return F.nullif(F.array_position(listed, as_column(value)) - 1, F.lit(-1)).cast("int")
 
 
 def interval_label(value: ColumnOrName, intervals: Mapping[str, tuple[float, float]]) -> Column:

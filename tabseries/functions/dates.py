@@ -20,13 +20,14 @@ DateLike = date | str
 
 def iso_date(text: ColumnOrName) -> Column:
     """Text of exactly the form YYYY-MM-DD as a date; null unless it is a real day."""
-    return F.regexp_substr(text, F.lit(rf"\A{_DAY}\z")).try_cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
 def utc_time(text: ColumnOrName) -> Column:
     """An ISO time that ends in `Z` or an offset, as the zoneless time on a UTC clock."""
     text = as_column(text)
-    local = F.regexp_substr(text, F.lit(rf"\A{_DAY}T{_CLOCK}(?={_OFFSET}\z)"))
+    local = F.regexp_extract(text, rf"\A({_DAY}T{_CLOCK}){_OFFSET}\z", 1)
     offset = F.when(text.endswith("Z"), "+00:00").otherwise(F.substring(text, -6, 6))
     return local.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
 

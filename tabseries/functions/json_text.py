@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tabseries.frames import ColumnOrName
-from tabseries.functions.numbers import finite, scientific_decimal
+from tabseries.functions.numbers import exact_decimal, scientific_decimal
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,29 +19,30 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = uuid4().hex
 
 
-def _followed_by(text: ColumnOrName, marker: str, element_type: str) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
-    return F.from_json(wrapped, f"array<{element_type}>", _STRICT)
+def _in_array_with(text: ColumnOrName, last_element: str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{last_element}]"))
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one well-formed JSON object; never null."""
-    parsed = _followed_by(text, f'{{"{_END_MARKER}":1}}', f"struct<`{_END_MARKER}`:int>")
+    marked = _in_array_with(text, f'{{"{_END_MARKER}":1}}')
+    parsed = F.from_json(marked, f"array<struct<`{_END_MARKER}`:int>>", _STRICT)
     expected = [F.struct(F.lit(value).cast("int").alias(_END_MARKER)) for value in (None, 1)]
     return parsed.eqNullSafe(F.array(*expected))
 
 
-def json_value(text: ColumnOrName) -> Column:
-    """The text as a variant; null unless it is exactly one well-formed JSON value."""
-    rest = F.slice(_followed_by(text, f'"{_END_MARKER}"', "string"), 2, 2)
-    return F.when(rest == F.array(F.lit(_END_MARKER)), F.try_parse_json(text))
+def with_json_value(df: DataFrame, column: str) -> DataFrame:
+    """Turn a text column into a variant; null unless it is exactly one well-formed JSON value."""
+    parsed = df.withColumn(column, F.try_parse_json(_in_array_with(column, f'"{_END_MARKER}"')))
+    is_alone = F.try_variant_get(column, "$[1]", "string") == _END_MARKER
+    return parsed.withColumn(column, F.when(is_alone, F.variant_get(column, "$[0]", "variant")))
 
 
 def json_decimal(text: ColumnOrName, path: str, data_type: str) -> Column:
     """The number at a dotted path, quoted or not, rounded half away from zero to a decimal type."""
     # A variant keeps every digit, but refuses documents that repeat a key.
     exact = F.try_variant_get(F.try_parse_json(text), f"$.{path}", "string")
-    return scientific_decimal(F.coalesce(exact, F.get_json_object(text, f"$.{path}")), data_type)
+    return exact_decimal(F.coalesce(exact, F.get_json_object(text, f"$.{path}")), data_type)
 
 
 def with_json_numbers(df: DataFrame, text: ColumnOrName, paths: Mapping[str, str]) -> DataFrame:
@@ -50,7 +51,7 @@ def with_json_numbers(df: DataFrame, text: ColumnOrName, paths: Mapping[str, str
     A number may be quoted. Absent, non-numeric and infinite values and broken documents give null.
     """
     schema = _schema_of_paths(path.split(".") for path in paths.values())
-    numbers = {name: finite(scientific_decimal(f"_json.{path}")) for name, path in paths.items()}
+    numbers = {name: scientific_decimal(f"_json.{path}") for name, path in paths.items()}
     parsed = df.withColumn("_json", F.from_json(text, schema, _STRICT))
     return parsed.withColumns(numbers).drop("_json")
 

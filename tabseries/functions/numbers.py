@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tabseries.frames import ColumnOrName, as_column
 
-_DIGITS = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
-PLAIN_DECIMAL = rf"\A{_DIGITS}\z"
-SCIENTIFIC_DECIMAL = rf"\A\s*{_DIGITS}(?:[eE][+-]?0*\d{{1,3}})?\s*\z"
+_PLAIN_CHARACTERS = "0123456789.+-"
+_SCIENTIFIC_CHARACTERS = _PLAIN_CHARACTERS + "eE "
 
 # Characters that decorate amounts such as "50,000+" and "$2.99".
 AMOUNT_DECORATIONS = "+,$"
@@ -18,18 +17,32 @@ AMOUNT_DECORATIONS = "+,$"
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite."""
     value = as_column(value)
-    # Infinity times zero is NaN. Unlike a CASE, this form evaluates `value` only once.
-    return F.nanvl(value + value * 0.0, F.lit(None))
+    # Infinity minus itself is NaN. Unlike a CASE, this form lets Spark evaluate `value` once.
+    return F.nanvl(value + (value - value), F.lit(None))
 
 
 def plain_decimal(text: ColumnOrName) -> Column:
     """Digits with an optional sign and point as a double; any other text is null."""
-    return finite(F.regexp_substr(text, F.lit(PLAIN_DECIMAL)).try_cast("double"))
+    return _double_spelt_with(text, _PLAIN_CHARACTERS)
 
 
-def scientific_decimal(text: ColumnOrName, data_type: str = "double") -> Column:
-    """A decimal that may have an exponent and padding; null if `data_type` cannot hold it."""
-    return F.regexp_substr(text, F.lit(SCIENTIFIC_DECIMAL)).try_cast(data_type)
+def scientific_decimal(text: ColumnOrName) -> Column:
+    """Like `plain_decimal`, but an exponent and surrounding spaces are allowed."""
+    return _double_spelt_with(text, _SCIENTIFIC_CHARACTERS)
+
+
+def _double_spelt_with(text: ColumnOrName, characters: str) -> Column:
+    # A cast alone also takes "NaN", "1d" and hexadecimals. Ruling out their letters leaves the
+    # grammar to the cast, at a fraction of the cost of a regular expression.
+    allowed = F.ltrim(text, F.lit(characters)) == ""
+    return finite(F.when(allowed, as_column(text)).try_cast("double"))
+
+
+def exact_decimal(text: ColumnOrName, data_type: str) -> Column:
+    """A number rounded half away from zero to a decimal type; null if that cannot hold it."""
+    # Rounding at an exponent like -99999999 would occupy a task for minutes, only to give 0.
+    tamed = F.regexp_replace(text, r"[eE]-0*[1-9]\d{3,}", "e-999")
+    return tamed.try_cast(data_type)
 
 
 def decorated_amount(text: ColumnOrName, decorations: str = AMOUNT_DECORATIONS) -> Column:

@@ -1,6 +1,7 @@
 """Logistic regression with a ridge penalty, and its tuning by cross-validation.
 
-Training tables have a vector column `features` and a `label` that numbers the classes from 0.
+Training tables have a vector column `features` and a `label` that numbers the classes from 0. If
+they have a `weight`, it says for how many rows each one stands.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabseries.concurrency import map_together
 from tabseries.functions.aggregates import share_where
-from tabseries.ml.training import LABEL
+from tabseries.ml.training import LABEL, WEIGHT
 
 
 class Stopping(NamedTuple):
@@ -38,6 +39,8 @@ def fit_logistic(
     family: Literal["binomial", "multinomial"] = "binomial",
 ) -> LogisticRegressionModel:
     """Minimise the summed log loss plus half the squared weights; intercepts are not penalised."""
+    if rows == 0:
+        raise ValueError("there are no labelled rows to train on")
     # MLlib averages the loss, and by default would penalise the weights of rescaled features.
     estimator = LogisticRegression(
         family=family,
@@ -46,6 +49,8 @@ def fit_logistic(
         tol=stopping.tol,
         maxIter=stopping.max_iter,
     )
+    if WEIGHT in train.columns:
+        estimator.setWeightCol(WEIGHT)
     return estimator.fit(train)
 
 

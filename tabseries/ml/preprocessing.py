@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabseries.concurrency import run_together
 from tabseries.frames import aggregate_rows, literal_frame
+from tabseries.functions.aggregates import mean_within_range
 from tabseries.operators.profiling import category_profile
 
 ScalingMethod = Literal["standard", "minmax"]
@@ -32,7 +33,8 @@ class Imputer:
         """Learn each number's mean and each code's most frequent level, the lowest on a tie."""
 
         def means() -> dict[str, float | None]:
-            return dict(zip(numbers, train.agg(*map(F.avg, numbers)).first())) if numbers else {}
+            found = train.agg(*map(mean_within_range, numbers)).first() if numbers else []
+            return dict(zip(numbers, found))
 
         def modes() -> dict[str, str | None]:
             profile = category_profile(train, codes).collect() if codes else []

@@ -1,17 +1,18 @@
-"""Feature vectors and cached training tables for MLlib's iterative estimators."""
+"""Feature vectors and training tables for MLlib's iterative estimators."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabseries.workspace import shared_folder
+from tabseries.functions.aggregates import varies
+from tabseries.workspace import checkpoint
 
-FEATURES, LABEL = "features", "label"
+FEATURES, LABEL, WEIGHT = "features", "label", "weight"
 
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -22,23 +23,26 @@ def with_feature_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES).transform(df)
 
 
-@contextmanager
-def cached_for_training(train: DataFrame, key: Sequence[str], rows: int) -> Iterator[DataFrame]:
-    """The training rows in evenly filled, cached partitions, for as long as the block lasts.
+def training_table(train: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """The `rows` training rows in evenly filled, checkpointed partitions.
 
     Every iteration pays for each partition, so a small table gets few of them. Rows are placed
-    and ordered by their unique `key`: MLlib draws its samples by position, and a partition that
-    is rebuilt after the loss of an executor must give the same ones.
+    and ordered by their unique `key`, because MLlib draws its samples by position.
     """
-    if rows == 0:
-        raise ValueError("there are no rows to train on")
-    context = train.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(train.sparkSession))
-    spread = min(ceil(rows / MIN_ROWS_PER_TASK), context.defaultParallelism)
-    tasks = max(spread, ceil(rows / MAX_ROWS_PER_TASK))
-    cached = train.repartition(tasks, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(ceil(rows / MIN_ROWS_PER_TASK), cores), ceil(rows / MAX_ROWS_PER_TASK), 1)
+    return checkpoint(train.repartition(tasks, *key).sortWithinPartitions(*key).drop(*key))
+
+
+def weighted_examples(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct `features` and `label` of the training rows, each with its count as `weight`.
+
+    A weighted fit gives the same model. For coarsely measured features, its iterations read a
+    table that has stopped growing with the data.
+    """
+    counts = checkpoint(train.groupBy(*columns, LABEL).agg(F.count("*").alias(WEIGHT)))
+    # MLlib divides by each feature's deviation, and stalls if that of a constant is rounding noise
+    # rather than 0. Zeros cannot be rounded, and a constant gets no weight either way.
+    varying = counts.agg(*map(varies, columns)).first()
+    zeros = {name: F.lit(0.0) for name, kept in zip(columns, varying) if not kept}
+    return with_feature_vector(counts.withColumns(zeros), columns).drop(*columns)

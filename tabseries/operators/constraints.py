@@ -25,7 +25,8 @@ def violation_counts(
     As in SQL, a check that is null passes, and keys that hold a null never clash. Of the rows
     that share a key, all but one are violations.
     """
-    conditions = {f"{name} is not null": F.isnotnull(name) for name in not_null} | dict(checks or {})
+    conditions = {f"{name} is not null": F.isnotnull(name) for name in not_null}
+    conditions.update(checks or {})
     reports = [_repeated_keys(df, key) for key in unique]
     if conditions:
         rows = {rule: {"violations": F.count_if(~holds)} for rule, holds in conditions.items()}

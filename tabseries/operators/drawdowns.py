@@ -26,7 +26,7 @@ class RiskScale:
     medium: float = 0.2
 
     def label(self, worst_drop: Column, days: Column) -> Column:
-        """A month's label. A single day is too little to judge, and is always low risk."""
+        """A month's label. A month of a single day is always low risk."""
         floors = {HIGH_RISK: self.high, MEDIUM_RISK: self.medium}
         return threshold_label(F.when(days > 1, worst_drop), floors, LOW_RISK)
 
@@ -49,7 +49,7 @@ def _with_drops(df: DataFrame, series: Series, price: str) -> DataFrame:
 def monthly_risk(
     df: DataFrame, series: Series, price: str, scale: RiskScale = STANDARD_SCALE
 ) -> DataFrame:
-    """Per key and `month_start`: its days, worst two-day and one-day drops, and a label for each."""
+    """Per key and `month_start`: days, worst two-day and one-day drop, and a label for each."""
     days, pair, single = F.count("*"), F.max("_pair_drop"), F.max("_day_drop")
     return (
         _with_drops(df, series, price)

@@ -26,20 +26,22 @@ class Numbered(NamedTuple):
     total: int
 
 
+def sort_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Like `orderBy`, but a large group of equal rows is shared among tasks."""
+    return df.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")
+
+
 def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the sorted rows into consecutive task-sized slices, numbered in column `SLICE`.
 
     Slice boundaries come from a sample, so the result is written down: every later reader, and
     every retry, then sees the same slices.
     """
-    # Ordering equal rows by where they came from lets a large group of copies span slices.
-    spread = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     positions = {
         SLICE: F.spark_partition_id(),
         _ROW_IN_SLICE: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK),
     }
-    ordered = spread.drop("_origin").sortWithinPartitions(*order)
-    return materialize(ordered.withColumns(positions), "sorted")
+    return materialize(sort_rows(df, order).withColumns(positions), "sorted")
 
 
 def number_rows(

@@ -1,7 +1,9 @@
 """Exact quantiles, box plots and descriptive statistics for groups of any size.
 
-Spark's `percentile` gathers all distinct values of a group in one task. Here values are counted,
-sorted into task-sized slices, and ranked only inside the few slices that hold a wanted position.
+Spark's `percentile` gathers all distinct values of a group in one task. Here values are counted
+first. Unless the counts are measured to be few, they are sorted into task-sized slices and ranked
+only inside the slices that hold a wanted position.
+
 Quantiles are interpolated linearly at position p(n-1) of the sorted values, counted from 0.
 """
 
@@ -18,10 +20,14 @@ from tabseries.frames import ColumnOrName, literal_frame, named
 from tabseries.functions.numbers import finite
 from tabseries.operators.joins import lookup_join
 from tabseries.operators.ordering import SLICE, sorted_slices
+from tabseries.workspace import is_small, reuse
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
+# Counts within this share of the broadcast threshold, 2 MB by default, are not worth slicing.
+_SINGLE_TASK_SHARE = 0.2
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -30,39 +36,36 @@ def exact_quantiles(
     probabilities: Mapping[str, float] = QUARTILES,
     weight: str | None = None,
 ) -> DataFrame:
-    """Per group, the count `n` of finite values and one column per named probability.
+    """Per group with a finite value: their count `n`, and one column per named probability.
 
     `weight` says how often a row counts. Rows with a null in `by` are left out.
     """
-    return _quantiles(_sorted_counts(df, value, by, weight), by, probabilities).drop("mean")
+    counts = _counts_with_quantiles(df, value, by, probabilities, weight)
+    return counts.select(*by, "n", *probabilities).where(F.col("n") > 0).distinct()
 
 
-def box_stats(
-    df: DataFrame, value: str, by: Sequence[str], weight: str | None = None
-) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group: count, quartiles, the extremes within 1.5 IQR of the box, and outlier count."""
-    counts = _sorted_counts(df, value, by, weight)
-    quartiles = _quantiles(counts, by, QUARTILES)
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("_value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup_join(counts, quartiles, by)
+        _counts_with_quantiles(df, value, by, QUARTILES, weight)
+        .where(F.isnotnull("_value"))
         .groupBy(*by, "n", *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col("_value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("_value"))).alias("whisker_high"),
-            F.sum(F.when(~inside, F.col("_count")).otherwise(0)).alias("outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("_count"))).alias("outliers"),
         )
     )
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: n, mean, sample std, min, quartiles and max. A group without values has n 0."""
-    counts = _sorted_counts(df, value, by, None)
     squares = F.sum(F.col("_count") * (F.col("_value") - F.col("mean")) ** 2)
     spread = F.when(F.min("_value") == F.max("_value"), 0.0).otherwise(squares)
     return (
-        lookup_join(counts, _quantiles(counts, by, QUARTILES), by, "left")
+        _counts_with_quantiles(df, value, by, QUARTILES, None)
         .groupBy(*by, "n", "mean", *QUARTILES)
         .agg(
             F.sqrt(F.try_divide(spread, F.col("n") - 1)).alias("std"),
@@ -112,18 +115,41 @@ def approximate_quartiles(
     )
 
 
-def _sorted_counts(df: DataFrame, value: str, by: Sequence[str], weight: str | None) -> DataFrame:
-    """One row per group and distinct `_value`, null included, with its `_count` and slice."""
+def _counts_with_quantiles(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    probabilities: Mapping[str, float],
+    weight: str | None,
+) -> DataFrame:
+    """Each group's distinct `_value`s with their `_count`, and its `n`, `mean` and quantiles."""
     grouped = df.dropna(subset=list(by)).groupBy(*by, finite(value).alias("_value"))
-    counts = grouped.agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
-    return sorted_slices(counts, [*by, "_value"]).select(*by, SLICE, "_value", "_count")
+    count = F.sum(weight) if weight else F.count("*")
+    counts = reuse(grouped.agg(count.alias("_count")), "value-counts")
+    if is_small(counts, _SINGLE_TASK_SHARE):
+        return _with_quantiles_by_window(counts, by, probabilities)
+    sliced = sorted_slices(counts.where(F.isnotnull("_value")), [*by, "_value"])
+    return lookup_join(counts, _quantiles_by_slices(sliced, by, probabilities), by, "left")
+
+
+def _with_quantiles_by_window(
+    counts: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]
+) -> DataFrame:
+    group = Window.partitionBy(*by)
+    n = F.sum(F.when(F.isnotnull("_value"), F.col("_count"))).over(group)
+    summary = {
+        "n": n,
+        "mean": F.try_divide(F.sum(F.col("_count") * F.col("_value")).over(group), n),
+        "_all": F.percentile("_value", list(probabilities.values()), F.col("_count")).over(group),
+    }
+    quantiles = {name: F.col("_all")[index] for index, name in enumerate(probabilities)}
+    return counts.withColumns(summary).withColumns(quantiles).drop("_all")
 
 
-def _quantiles(
+def _quantiles_by_slices(
     counts: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """Per group with a value: `n`, `mean` and the named quantiles."""
-    counts = counts.where(F.col("_value").isNotNull())
+    """Per group: `n`, `mean` and the named quantiles, from sorted and sliced counts."""
     positions = {name: p * (F.col("n") - 1) for name, p in probabilities.items()}
     ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
 

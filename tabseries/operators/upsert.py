@@ -1,34 +1,49 @@
-"""Insert-or-update of keyed rows."""
+"""Insert-or-update of keyed rows, in two steps: decide what changes, then apply it.
+
+Stored and incoming rows have the same columns, and a key occurs at most once in each.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Resolver = Callable[[Column, Column], Mapping[str, Column]]
+
+def effective_changes(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    keep: Sequence[str],
+    version: Sequence[str] = (),
+) -> DataFrame:
+    """The incoming rows that take effect, as they are to be stored.
+
+    Where a stored row is replaced, the columns in `keep` retain its values, even nulls. With
+    `version` columns, a row replaces only one whose version is lower or incomplete, so that late
+    and repeated deliveries change nothing. Only these columns of `stored` are read.
+    """
+    old = F.col("_old")
+    matched = incoming.join(
+        stored.select(*key, F.struct(*keep, *version).alias("_old")), list(key), "left"
+    )
+    if version:
+        replaces = F.struct(*version) > F.struct(*(old[name].alias(name) for name in version))
+        for name in version:
+            replaces |= old[name].isNull()
+        matched = matched.where(replaces)
+    kept = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in keep}
+    return matched.withColumns(kept).select(*incoming.columns)
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], resolve: Resolver | None = None
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], key_source: DataFrame | None = None
 ) -> DataFrame:
-    """The stored rows after loading `incoming`; both have the same columns and unique keys.
+    """The stored rows with `changes` added; a changed row replaces a stored one, nulls included.
 
-    An incoming row replaces the stored one, nulls included. `resolve(old, new)` receives both as
-    structs and may return other values for some columns.
-
-    Updates and inserts are separate joins rather than one full outer join, so that the stored
-    rows are not shuffled when Spark finds the incoming ones small enough to broadcast.
+    Stored rows meet only the keys of the changes, taken from `key_source` if that is a cheaper
+    frame with the same keys. They are not shuffled when Spark finds those keys small enough.
     """
-    values = [name for name in stored.columns if name not in key]
-    new = F.col("_new")
-    resolved = {name: new[name] for name in values}
-    if resolve:
-        resolved |= resolve(F.struct(*values), new)
-    changes = incoming.select(*key, F.struct(*values).alias("_new"))
-    updated = stored.join(changes, list(key), "left").withColumns(
-        {name: F.when(new.isNull(), F.col(name)).otherwise(resolved[name]) for name in values}
-    )
-    inserted = incoming.join(stored.select(*key), list(key), "left_anti")
-    return updated.select(*stored.columns).unionByName(inserted.select(*stored.columns))
+    keys = (changes if key_source is None else key_source).select(*key)
+    return stored.join(keys, list(key), "left_anti").unionByName(changes).select(*stored.columns)

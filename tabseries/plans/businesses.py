@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabseries.concurrency import run_together
 from tabseries.operators.joins import lookup_join, right_join_marked, rows_at_group_minimum
-from tabseries.operators.ordering import number_rows
+from tabseries.operators.ordering import number_rows, sort_rows
 from tabseries.sources.csv_files import through_csv
 from tabseries.sources.tables import read_table
 from tabseries.workspace import RunFolder
@@ -66,7 +66,7 @@ def business_age_study(
     described = register.with_country(register.with_category(register.main_list)).select(
         "business", "year_founded", "country", "continent", "category"
     )
-    run.save(oldest_first=described.orderBy(F.asc_nulls_last("year_founded"), *described.columns))
+    run.save(oldest_first=sort_rows(described, [F.asc_nulls_last("year_founded"), "business"]))
     return (
         described.where(F.col("continent").isNotNull())
         .groupBy("continent", "category")

@@ -34,7 +34,7 @@ from tabseries.store.export import DAILY_RECORD, daily_records, read_records, wr
 from tabseries.store.layouts import LATEST_QUOTES, QUARANTINE, SEEN_FILES
 from tabseries.store.prices import MONTH_FIGURES, MONTH_KEY, PriceStore
 from tabseries.streaming.snapshots import SnapshotStream
-from tabseries.workspace import RunFolder
+from tabseries.workspace import RunFolder, spread_if_small
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def coin_record_export(
 ) -> DataFrame:
     """Export the daily rows as JSON records, and return their flat fields as read back."""
     path = RunFolder(spark, "export", output_dir).path("records")
-    write_records(daily_records(read_prices(spark, data_dir)), path)
+    write_records(daily_records(spread_if_small(read_prices(spark, data_dir), "id")), path)
     return read_records(spark, path, DAILY_RECORD).drop("raw_json")
 
 

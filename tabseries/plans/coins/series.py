@@ -14,7 +14,7 @@ from tabseries.operators.series import Series
 from tabseries.sources.snapshots import DAY_KEY, well_named, with_amounts
 from tabseries.sources.tables import read_table
 from tabseries.store.prices import select_days
-from tabseries.workspace import RunFolder
+from tabseries.workspace import RunFolder, spread_if_small
 
 COIN_SERIES = Series(("coin_id",), "price_date")
 PRICE, VOLUME, MARKET_CAP = "price_usd", "volume_usd", "market_cap_usd"
@@ -28,7 +28,7 @@ def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_series(daily: DataFrame) -> DataFrame:
     """Stored rows as floating-point price, volume and market cap, without their payloads."""
     narrow = daily.select(*DAY_KEY, F.col(PRICE).cast("double"), "raw_json")
-    return with_amounts(narrow, "raw_json", VOLUME, MARKET_CAP)
+    return with_amounts(spread_if_small(narrow, "coin_id"), "raw_json", VOLUME, MARKET_CAP)
 
 
 def prepare_series(rows: DataFrame, series: Series = COIN_SERIES) -> DataFrame:

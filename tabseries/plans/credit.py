@@ -24,7 +24,7 @@ from tabseries.ml.encoding import Vocabulary
 from tabseries.ml.metrics import confusion_matrix
 from tabseries.ml.preprocessing import Imputer, Scaler, with_logarithms
 from tabseries.ml.splits import SPLIT, Split, random_split, with_stratified_folds
-from tabseries.ml.training import FEATURES, LABEL, cached_for_training, with_feature_vector
+from tabseries.ml.training import FEATURES, LABEL, with_feature_vector
 from tabseries.operators.profiling import skewness_report, text_profile
 from tabseries.operators.quantiles import describe_columns
 from tabseries.sources.csv_files import through_csv
@@ -205,8 +205,7 @@ def credit_approval_model(
     run = RunFolder(spark, "credit-model", output_dir)
     applications = credit_file_load(spark, data_dir, output_dir=run.root)
     split = model_inputs(applications)
-    with cached_for_training(split.train, [KEY], split.train_rows) as train:
-        model = fit_logistic(train, split.train_rows, Stopping.at_optimum(split.train_rows))
+    model = fit_logistic(split.train, split.train_rows, Stopping.at_optimum(split.train_rows))
     probability = vector_to_array(F.col("probability"))[DECISIONS.index(APPROVED)]
     decisions = (
         model.transform(split.test)
@@ -231,10 +230,9 @@ def credit_grid_search(
     """Tune the approval model's stopping rule by cross-validation, then test the winner."""
     split = model_inputs(typed_applications(_read_raw(spark, data_dir)))
     dealt = with_stratified_folds(split.train, KEY, LABEL, folds, SEED)
-    with cached_for_training(dealt, [KEY], split.train_rows) as train:
-        scores = cross_validate(train, tolerances, iteration_limits)
-        best = best_setting(scores)
-        model = fit_logistic(train, split.train_rows, best)
+    scores = cross_validate(dealt, tolerances, iteration_limits)
+    best = best_setting(scores)
+    model = fit_logistic(split.train, split.train_rows, best)
     rows = [
         (Decimal(str(setting.tol)), setting.max_iter, score, setting == best)
         for setting, score in scores.items()

@@ -15,7 +15,7 @@ from tabseries.ml.classification import Stopping, fit_logistic
 from tabseries.ml.encoding import Vocabulary
 from tabseries.ml.metrics import class_scores, f1_report, weighted_f1
 from tabseries.ml.splits import Split, random_split
-from tabseries.ml.training import LABEL, cached_for_training, with_feature_vector
+from tabseries.ml.training import LABEL, weighted_examples, with_feature_vector
 from tabseries.operators.correlation import collinear_features, correlation_matrix
 from tabseries.operators.frequencies import value_counts
 from tabseries.operators.joins import lookup_join
@@ -48,16 +48,14 @@ def held_out_choices(split: Split, candidates: Sequence[Measures]) -> dict[Measu
     )
     labelled = crops.with_codes(split.train).withColumnRenamed("crop_encoded", LABEL)
 
-    with cached_for_training(labelled, [KEY], split.train_rows) as train:
+    def choices(measures: Measures) -> DataFrame:
+        examples = weighted_examples(labelled, measures)
+        model = fit_logistic(examples, split.train_rows, STOPPING, "multinomial")
+        scored = model.transform(with_feature_vector(split.test, measures))
+        chosen = scored.select(KEY, "crop", F.col("prediction").cast("int").alias("choice"))
+        return lookup_join(chosen, names, ["choice"], "left").drop("choice")
 
-        def choices(measures: Measures) -> DataFrame:
-            vectors = with_feature_vector(train, measures)
-            model = fit_logistic(vectors, split.train_rows, STOPPING, "multinomial")
-            scored = model.transform(with_feature_vector(split.test, measures))
-            chosen = scored.select(KEY, "crop", F.col("prediction").cast("int").alias("choice"))
-            return lookup_join(chosen, names, ["choice"], "left").drop("choice")
-
-        return map_together(train.sparkSession, choices, candidates)
+    return map_together(labelled.sparkSession, choices, candidates)
 
 
 def _weighted_f1(choices: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def prize_record_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     award = F.struct("award_id", "full_name", "award_year", "category", "age")
 
     def lowest(measure: Column) -> dict[str, Column]:
-        return {"award": F.min_by(award, F.when(measure.isNotNull(), F.struct(measure, "award_id")))}
+        order = F.when(measure.isNotNull(), F.struct(measure, "award_id"))
+        return {"award": F.min_by(award, order)}
 
     records = {
         "first_woman": lowest(F.when(F.col("is_female"), F.col("award_year"))),

@@ -11,7 +11,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Spark reads both an empty field and any text equal to `nullValue` as null. By default that text
 # is "", so choosing one that never occurs is what keeps empty texts apart from nulls.

@@ -28,7 +28,8 @@ AMOUNT_PATHS = {
 # How the provider wants the day in a request.
 REQUEST_DATE_FORMAT = "dd-MM-yyyy"
 
-_DATE_IN_NAME = r"(?<=_)\d{4}-\d\d-\d\d(?=\.json\z)"
+_NAME_PATTERN = r"(?s)\A.+_\d{4}-\d\d-\d\d\.json\z"
+_ENDING_LENGTH = len("_YYYY-MM-DD.json")
 
 
 def snapshot_name(coin: ColumnOrName, day: ColumnOrName) -> Column:
@@ -42,7 +43,9 @@ def coin_in_name(name: ColumnOrName = "file_name") -> Column:
 
 def day_in_name(name: ColumnOrName = "file_name") -> Column:
     """The real day that stands between the last underscore and `.json`, or null."""
-    return iso_date(F.regexp_substr(name, F.lit(_DATE_IN_NAME)))
+    ending = F.substring(name, -_ENDING_LENGTH, _ENDING_LENGTH)
+    framed = ending.startswith("_") & ending.endswith(".json")
+    return F.when(framed, iso_date(F.substring(ending, 2, len("YYYY-MM-DD"))))
 
 
 def with_day_key(snapshots: DataFrame) -> DataFrame:
@@ -61,18 +64,10 @@ def stored_price(payload: ColumnOrName) -> Column:
     return json_decimal(payload, AMOUNT_PATHS["price_usd"], PRICE_TYPE)
 
 
-def _name_fault() -> Column:
-    shaped = F.col("file_name").rlike(_DATE_IN_NAME) & (F.col("coin_id") != "")
-    return (
-        F.when(~shaped, "bad_name")
-        .when(F.col("price_date").isNull(), "bad_date")
-        .when(F.length("coin_id") > MAX_COIN_LENGTH, "coin_too_long")
-    )
-
-
 def well_named(snapshots: DataFrame) -> DataFrame:
     """The snapshots whose name gives a storable coin and a real day, with those as columns."""
-    return with_day_key(snapshots).where(_name_fault().isNull())
+    storable = F.length("coin_id").between(1, MAX_COIN_LENGTH)
+    return with_day_key(snapshots).where(F.isnotnull("price_date") & storable)
 
 
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -82,7 +77,12 @@ def valid_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each snapshot that is not valid, once, with the first `reason` that applies."""
-    reason = F.coalesce(_name_fault(), F.when(~is_json_object("payload"), "bad_payload"))
+    reason = (
+        F.when(~F.col("file_name").rlike(_NAME_PATTERN), "bad_name")
+        .when(F.isnull("price_date"), "bad_date")
+        .when(F.length("coin_id") > MAX_COIN_LENGTH, "coin_too_long")
+        .when(~is_json_object("payload"), "bad_payload")
+    )
     judged = with_day_key(snapshots).select(*snapshots.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull()).distinct()
 
@@ -103,7 +103,9 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     Subfolders are included. A file counts as fetched when it was last modified, and its id is a
     hash of its path and that time. Spark does not list files of zero bytes.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
+    )
     modified = F.unix_micros("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return files.select(

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tabseries.frames import literal_frame
 from tabseries.sources import filesystem
+from tabseries.workspace import is_small, spread_if_small
 
 WriteKind = Literal["full", "patch", "append"]
 
@@ -94,12 +95,15 @@ class VersionedTable:
         """Write a version that readers do not see yet, and return its folder."""
         number = max(map(_version_number, self._versions()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}"
-        rows, partitioning = rows.to(StructType.fromDDL(self.layout.columns)), self.layout.partitioning
+        rows = rows.to(StructType.fromDDL(self.layout.columns))
+        partitioning = self.layout.partitioning
         if partitioning is None:
             rows.write.save(folder, self.layout.file_format)
             return folder
         rows = rows.withColumn(partitioning.name, partitioning.value())
-        if partitioning.rebalance:
+        if partitioning.rebalance and is_small(rows):
+            rows = spread_if_small(rows, partitioning.name)
+        elif partitioning.rebalance:
             rows = rows.hint("rebalance", partitioning.name)
         rows.write.save(folder, self.layout.file_format, partitionBy=partitioning.name)
         return folder
@@ -118,7 +122,8 @@ class VersionedTable:
         for version in self._versions():
             root = f"{self.path}/{version}"
             if _version_number(version) < newest:
-                held = set(self._folders_in(version, filesystem.list_names(self.spark, root)).values())
+                names = filesystem.list_names(self.spark, root)
+                held = set(self._folders_in(version, names).values())
                 unused += sorted(held - live) if held & live else [root]
         return unused
 

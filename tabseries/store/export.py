@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseries.functions.dates import iso_time_text
-from tabseries.functions.json_text import json_value
+from tabseries.functions.json_text import with_json_value
 
 DAILY_RECORD = """
     id bigint, coin_id string, date string, price_usd double, raw_json variant,
@@ -19,12 +19,12 @@ MONTHLY_RECORD = """
 
 def daily_records(daily: DataFrame) -> DataFrame:
     """Daily rows as records, with `raw_json` nested as a value, or null if it is malformed."""
-    return daily.select(
+    return with_json_value(daily, "raw_json").select(
         "id",
         "coin_id",
         F.col("price_date").cast("string").alias("date"),
         F.col("price_usd").cast("double"),
-        json_value("raw_json").alias("raw_json"),
+        "raw_json",
         *_audit_times(),
     )
 

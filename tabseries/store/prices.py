@@ -17,13 +17,14 @@ from tabseries.frames import literal_frame
 from tabseries.functions.dates import DateLike, parse_day, parse_day_range
 from tabseries.operators.constraints import require_no_violations, violation_counts
 from tabseries.operators.series import day_grid
-from tabseries.operators.upsert import upsert
+from tabseries.operators.upsert import effective_changes, upsert
 from tabseries.sources.snapshots import (
     DAY_KEY,
     PRICE_TYPE,
     rejected_snapshots,
     stored_price,
     valid_snapshots,
+    well_named,
     winning_snapshots,
 )
 from tabseries.sources.versioned import VersionedTable, WriteKind
@@ -58,14 +59,21 @@ class PriceStore:
     def ingest(self, snapshots: DataFrame) -> DataFrame:
         """Load the newest valid snapshot of each coin and day, and quarantine the invalid ones.
 
-        Returns the coin-months that were refreshed.
+        A snapshot replaces a restored row whatever its times, but never a later delivery. Returns
+        the coin-months that were refreshed.
         """
-        loaded, _ = run_together(
-            self.spark,
-            partial(self._load, delivered_rows(valid_snapshots(snapshots))),
-            partial(self.quarantine.append_new, rejected_snapshots(snapshots), "snapshot_id"),
-        )
-        return _coin_months(loaded)
+
+        def load() -> DataFrame:
+            stored = self.daily.read(self.daily.partitions_of(well_named(snapshots)))
+            delivered = delivered_rows(valid_snapshots(snapshots))
+            keep, version = ["id", "created_at"], ["updated_at", "snapshot_id"]
+            return self._apply(effective_changes(stored, delivered, DAY_KEY, keep, version))
+
+        def set_aside() -> None:
+            self.quarantine.append_new(rejected_snapshots(snapshots), "snapshot_id")
+
+        changes, _ = run_together(self.spark, load, set_aside)
+        return _coin_months(changes)
 
     def backfill(
         self,
@@ -85,7 +93,7 @@ class PriceStore:
         coins = coins.select("coin_id").distinct()
         held = self.days(start=start, end=end)
         offered = delivered_rows(select_days(valid_snapshots(snapshots), start=start, end=end))
-        loaded = self._load(offered.join(coins, "coin_id", "semi").join(held, DAY_KEY, "anti"))
+        loaded = self._apply(offered.join(coins, "coin_id", "semi").join(held, DAY_KEY, "anti"))
 
         def outcome(rows: DataFrame, status: str) -> DataFrame:
             return rows.select(*DAY_KEY, F.lit(status).alias("status"), "price_usd")
@@ -113,16 +121,17 @@ class PriceStore:
         rows = self.monthly.read(["{:04d}-{:02d}-01".format(*period)] if period else None)
         return rows if coins is None else rows.where(F.col("coin_id").isin(*coins))
 
-    def _load(self, rows: DataFrame) -> DataFrame:
+    def _apply(self, changes: DataFrame) -> DataFrame:
         """Upsert daily rows and refresh their coin-months; other months are not even read."""
-        rows = materialize(rows, "delivered")
-        months = self.daily.partitions_of(rows)
+        changes = materialize(changes, "changes")
+        months = self.daily.partitions_of(changes)
         if months:
-            daily = merge_deliveries(self.daily.read(months), rows)
-            refreshed = monthly_figures(daily).join(_coin_months(rows), MONTH_KEY, "semi")
-            monthly = upsert(self.monthly.read(months), refreshed, MONTH_KEY, _keep_created_at)
-            self._write(daily, monthly, "patch")
-        return rows
+            daily = upsert(self.daily.read(months), changes, DAY_KEY)
+            monthly, touched = self.monthly.read(months), _coin_months(changes)
+            figures = monthly_figures(daily).join(touched, MONTH_KEY, "semi")
+            refreshed = effective_changes(monthly, figures, MONTH_KEY, keep=["created_at"])
+            self._write(daily, upsert(monthly, refreshed, MONTH_KEY, touched), "patch")
+        return changes
 
     def _write(self, daily: DataFrame, monthly: DataFrame, kind: WriteKind) -> None:
         staged_daily, staged_monthly = run_together(
@@ -170,11 +179,6 @@ def delivered_rows(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(daily: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The daily rows after a load. The result does not depend on how loads are batched."""
-    return upsert(daily, delivered, DAY_KEY, _newest_delivery_wins)
-
-
 def monthly_figures(daily: DataFrame) -> DataFrame:
     """The monthly table's rows. A month without any price stays, with zero records."""
     loaded_at = F.when(F.col("snapshot_id").isNotNull(), F.col("updated_at"))
@@ -195,21 +199,3 @@ def _month_key() -> list[Column]:
 
 def _coin_months(daily: DataFrame) -> DataFrame:
     return daily.select(*_month_key()).distinct()
-
-
-def _newest_delivery_wins(old: Column, new: Column) -> dict[str, Column]:
-    def delivery(row: Column) -> Column:
-        return F.struct(row["updated_at"].alias("at"), row["snapshot_id"].alias("id"))
-
-    replaces = old["snapshot_id"].isNull() | (delivery(new) > delivery(old))
-    values = ("price_usd", "raw_json", "updated_at", "snapshot_id")
-    earliest = F.least(old["created_at"], new["created_at"])
-    return {
-        "id": old["id"],
-        "created_at": F.when(old["id"].isNull(), earliest).otherwise(old["created_at"]),
-        **{name: F.when(replaces, new[name]).otherwise(old[name]) for name in values},
-    }
-
-
-def _keep_created_at(old: Column, new: Column) -> dict[str, Column]:
-    return {"created_at": old["created_at"]}

@@ -17,6 +17,7 @@ from tabseries.concurrency import map_together
 from tabseries.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALL_TABLE_TASKS = 16
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +46,27 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the size of the files behind `df` is within the session's broadcast threshold.
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like `materialize`, for frames whose partitions and row order must be kept as they are."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
 
-    Spark gives no credit for filters or grouping here, so a small result of a large input counts
-    as large until it has been materialized.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind `df`.
+
+    It gives no credit for filters or grouping, so a small result of a large input counts as large
+    until it has been materialized.
     """
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(df: DataFrame, share: float = 1.0) -> bool:
+    """Whether `df` is within the session's broadcast threshold, or within a `share` of it."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(df) <= share * threshold
 
 
 def reuse(df: DataFrame, label: str = "table") -> DataFrame:
@@ -60,6 +74,16 @@ def reuse(df: DataFrame, label: str = "table") -> DataFrame:
     return df if is_small(df) else materialize(df, label)
 
 
+def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
+    """Share a small table among several tasks before expensive work on each row.
+
+    A small file is read by one task, and Spark sizes shuffles by bytes, not by the work to come.
+    A large table already has many tasks and is left alone.
+    """
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_TABLE_TASKS)
+    return df.repartition(tasks, *keys) if is_small(df) else df
+
+
 class RunFolder:
     """Where one run of a job leaves its files: `output_dir`, or else a new scratch folder."""
 
