@@ -14,8 +14,8 @@ from tabseries.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 # The last two sort differently by code point than by UTF-16 unit.
-TEXTS = [None, "", " ", "a", "A", "a ", 'q"t', "c,d", "l\nm", "r\r\ns", "\\N", "nan", "é", "\uff5e", "😀"]
-NUMBER_TEXTS = [None, "", "?", "0", "07", "1.", ".5", "+3", "1,5", " 2", "2\n", "1e3", "n/a", "12.25"]
+TEXTS = [None, "", "a ", 'q"t', "c,d", "l\nm", "r\r\ns", "\\N", "nan", *" aAé\uff5e😀"]
+NUMERALS = [None, "", "?", "0", "07", "1.", ".5", "+3", "1,5", " 2", "2\n", "1e3", "n/a", "12.25"]
 
 
 def write_tables(spark, folder, rows_by_table):
@@ -35,6 +35,7 @@ def awkward_rows():
     reals = [None, NAN, INF, -INF, 0.0, -1.5, 1.0, 2.5, 4.0, 4.9, 5.0, 80.0]
     codes = [None, "", "?", "x", "x", "y", "X", " y", "😀"]
     opinions = [None, "TOO LITTLE", "ABOUT RIGHT", "DK", "IAP", "too much"]
+    authors = [*TEXTS, "tidybot-vz", "orlo-quennix"]
     return {
         "coin_data": _coin_rows(rng),
         "coin_snapshots": _snapshot_rows(),
@@ -49,7 +50,7 @@ def awkward_rows():
             [None, "Free", "Paid", "paid", ""],
         ),
         "app_reviews": draw(400, [*TEXTS, "unlisted"], TEXTS, [None, "", "Positive"], reals, reals),
-        "pulls": draw(120, range(30), [*TEXTS, "tidybot-vz", "orlo-quennix"], _TIMES, ["a", "", "b/c"]),
+        "pulls": draw(120, range(30), authors, _TIMES, ["a", "", "b/c"]),
         "pull_files": draw(300, range(3, 35), TEXTS),
         "prize_awards": draw(
             200,
@@ -77,8 +78,8 @@ def awkward_rows():
         "credit_applications": draw(
             96,
             codes,
-            NUMBER_TEXTS,
-            [*NUMBER_TEXTS, "-1"],
+            NUMERALS,
+            [*NUMERALS, "-1"],
             [f"rare{number}" for number in range(60)],
             [None, "?"],
             TEXTS,
@@ -90,7 +91,7 @@ def awkward_rows():
             ["1", "02"],
             codes,
             ["1.5", "2", ""],
-            NUMBER_TEXTS,
+            NUMERALS,
             [None, "?", "+", "+", "-", "-", "+ "],
             numbered=True,
         ),
@@ -207,7 +208,8 @@ def _snapshot_rows():
         json.dumps({"market_data": [1]}),
     ]
     deliveries = [(name, payload()) for name in names]
-    for coin, first in [("zorvatt", date(2020, 1, 20)), ("flat", date(2020, 3, 20)), ("new", date(2020, 4, 20))]:
+    for coin, month in [("zorvatt", 1), ("flat", 3), ("new", 4)]:
+        first = date(2020, month, 20)
         deliveries += [(f"{coin}_{first + timedelta(i)}.json", t) for i, t in enumerate(texts)]
     deliveries += [("a_b_2020-04-01.json", text) for text in texts]
     deliveries += [("unpriced_2019-11-30.json", payload("3")), ("single_2019-12-28.json", "{}")]
