@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,13 +56,14 @@ def calendar_fields(day: ColumnOrName) -> dict[str, Column]:
 
 
 def parse_day(day: DateLike) -> date:
-    """A date parameter, given as a date or as ISO text."""
-    if isinstance(day, date):
-        return day
+    """A date parameter, given as a date, as YYYY-MM-DD, or as a time on that day."""
     try:
-        return date.fromisoformat(day)
+        parsed = datetime.fromisoformat(str(day)).date()
     except ValueError:
-        raise ValueError(f"{day!r} is not a date of the form YYYY-MM-DD") from None
+        parsed = None
+    if parsed is None or not str(day).startswith(parsed.isoformat()):
+        raise ValueError(f"{day!r} is not a date of the form YYYY-MM-DD")
+    return parsed
 
 
 def parse_day_range(start: DateLike, end: DateLike) -> tuple[date, date]:

@@ -15,7 +15,7 @@ from tabseries.workspace import checkpoint
 FEATURES, LABEL, WEIGHT = "features", "label", "weight"
 
 MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 250_000
 
 
 def with_feature_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:

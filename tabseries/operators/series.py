@@ -30,14 +30,16 @@ class Series:
 
     Steps count rows, not days. All expressions share one window, so any number of them costs one
     shuffle and one sort. No key can be hot: a century of one series is 36,525 rows.
+    Input that still repeats some days needs `tie_break` columns to order those rows.
     """
 
     keys: tuple[str, ...]
     day: str
+    tie_break: tuple[str, ...] = ()
 
     @property
     def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self.day)
+        return Window.partitionBy(*self.keys).orderBy(self.day, *self.tie_break)
 
     def earlier(self, value: ColumnOrName, steps: int = 1) -> Column:
         return F.lag(value, steps).over(self.window) if steps else as_column(value)
@@ -49,6 +51,10 @@ class Series:
         """The values 1 to `count` rows earlier, named `{prefix}_1` and so on."""
         return {f"{prefix}_{steps}": self.earlier(value, steps) for steps in range(1, count + 1)}
 
+    def repeats_day(self) -> Column:
+        """Whether an earlier row of the series has the same day."""
+        return self.earlier(self.day).eqNullSafe(F.col(self.day))
+
     def first_value(self, value: ColumnOrName) -> Column:
         """The series' first non-null value, on all its rows."""
         whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,7 +68,7 @@ class Series:
     def fill_backward(self, value: ColumnOrName) -> Column:
         """The value, or else the first later one."""
         # A running frame in reverse order is linear; a frame to the end would be quadratic.
-        reverse = Window.partitionBy(*self.keys).orderBy(F.desc(self.day))
+        reverse = Window.partitionBy(*self.keys).orderBy(*map(F.desc, (self.day, *self.tie_break)))
         so_far = reverse.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.last(value, ignorenulls=True).over(so_far)
 

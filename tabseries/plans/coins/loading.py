@@ -30,9 +30,22 @@ from tabseries.sources.snapshots import (
 from tabseries.sources.tables import read_table, table_path
 from tabseries.sources.versioned import VersionedTable
 from tabseries.store.archive import SnapshotArchive
-from tabseries.store.export import DAILY_RECORD, daily_records, read_records, write_records
+from tabseries.store.export import (
+    DAILY_RECORD,
+    MONTHLY_RECORD,
+    daily_records,
+    monthly_records,
+    read_records,
+    write_records,
+)
 from tabseries.store.layouts import LATEST_QUOTES, QUARANTINE, SEEN_FILES
-from tabseries.store.prices import MONTH_FIGURES, MONTH_KEY, PriceStore
+from tabseries.store.prices import (
+    MONTH_FIGURES,
+    MONTH_KEY,
+    PriceStore,
+    as_restored,
+    monthly_figures,
+)
 from tabseries.streaming.snapshots import SnapshotStream
 from tabseries.workspace import RunFolder, spread_if_small
 
@@ -208,6 +221,16 @@ def coin_record_export(
     return read_records(spark, path, DAILY_RECORD).drop("raw_json")
 
 
+def coin_monthly_export(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Export the monthly figures with their audit times as JSON records, and read them back."""
+    path = RunFolder(spark, "export", output_dir).path("monthly_records")
+    monthly = monthly_figures(as_restored(read_prices(spark, data_dir)))
+    write_records(monthly_records(monthly), path)
+    return read_records(spark, path, MONTHLY_RECORD)
+
+
 def coin_database_scan(
     spark: SparkSession,
     data_dir: str,
@@ -242,5 +265,6 @@ JOBS = (
     coin_stream_latest_quote,
     coin_stream_new_files,
     coin_record_export,
+    coin_monthly_export,
     coin_database_scan,
 )

@@ -116,4 +116,13 @@ COIN_RECORD_EXPORT = f"""
            {_iso_text("created_at")}, {_iso_text("updated_at")}
     FROM coin_data"""
 
+COIN_MONTHLY_EXPORT = f"""
+    SELECT coin_id, year, month, max_price::DOUBLE AS max_price, min_price::DOUBLE AS min_price,
+           avg_price::DOUBLE AS avg_price, num_records,
+           {_iso_text("created_at")}, {_iso_text("updated_at")}
+    FROM ({COIN_STORE_BOOTSTRAP}) JOIN (
+        SELECT coin_id, year(price_date)::INT AS year, month(price_date)::INT AS month,
+               min(created_at) AS created_at, max(updated_at) AS updated_at
+        FROM coin_data GROUP BY ALL) USING (coin_id, year, month)"""
+
 COIN_DATABASE_SCAN = f"SELECT id, coin_id, price_date, price_usd, {AMOUNTS} FROM coin_data"

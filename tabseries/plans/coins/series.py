@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,21 @@ def as_series(daily: DataFrame) -> DataFrame:
     return with_amounts(spread_if_small(narrow, "coin_id"), "raw_json", VOLUME, MARKET_CAP)
 
 
-def prepare_series(rows: DataFrame, series: Series = COIN_SERIES) -> DataFrame:
+def prepare_series(rows: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """Fill prices forward and volumes both ways, then drop the days that still have no price.
 
-    Market caps are never filled, and missing days are not added.
+    Market caps are never filled, and missing days are not added. Stored rows never repeat a day;
+    for other input, `tie_break` orders such rows, and only the first priced one is kept.
     """
+    series = replace(COIN_SERIES, tie_break=tuple(tie_break))
     fills = {PRICE: series.fill_forward(PRICE)}
     if VOLUME in rows.columns:
         fills[VOLUME] = series.fill_both_ways(VOLUME)
-    return rows.withColumns(fills).where(F.col(PRICE).isNotNull())
+    priced = rows.withColumns(fills).where(F.col(PRICE).isNotNull())
+    if not tie_break:
+        return priced
+    marked = priced.withColumn("_repeat", series.repeats_day())
+    return marked.where(~F.col("_repeat")).drop("_repeat")
 
 
 def priced_series(daily: DataFrame) -> DataFrame:

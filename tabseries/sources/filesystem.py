@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    files, location = _locate(spark, folder)
+    files.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fail if it exists."""
     files, location = _locate(spark, path)

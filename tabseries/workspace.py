@@ -1,8 +1,8 @@
 """Intermediate tables and side outputs, kept in the folder that the whole cluster shares.
 
 Everything goes to new folders below `spark.checkpoint.dir`, so results survive the loss of an
-executor. Returned frames read those folders lazily; nothing is removed here, and the shared
-folder should have an expiry policy.
+executor. Returned frames read those folders lazily, so intermediate tables stay until the
+application ends. Side outputs and checkpoints stay for good.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabseries.concurrency import map_together
 from tabseries.session import is_single_process
+from tabseries.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_TASKS = 16
@@ -43,6 +44,7 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute `df` once into Parquet and read it back, with short lineage and a known size."""
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
+    filesystem.remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

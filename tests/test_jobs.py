@@ -101,6 +101,14 @@ def test_feature_groups_can_be_switched(spark, small_dir):
     assert not [name for name in features.with_features(without_volume).columns if "volume" in name]
 
 
+def test_repeated_days_are_filled_first_and_then_removed(table):
+    first, second = date(2020, 1, 1), date(2020, 1, 2)
+    rows = [(1, "a", first, None), (2, "a", first, 5), (3, "a", first, 6), (4, "a", second, None)]
+    raw = table("line int, coin_id string, price_date date, price_usd double", rows)
+    prepared = series.prepare_series(raw, tie_break=["line"])
+    assert_rows(prepared.select("line", "price_usd"), [(2, 5.0), (4, 6.0)])
+
+
 def test_either_end_of_a_series_range_may_be_open(spark, small_dir):
     rows = series.coin_series_range(spark, small_dir, coins=None, start=None, end="2019-10-02")
     expected = "SELECT coin_id, price_date FROM coin_data WHERE price_date <= '2019-10-02'"

@@ -82,6 +82,18 @@ def test_database_read_is_complete_and_balanced_for_sparse_keys(spark, table, tm
         embedded.create_table(table(ddl, rows), "prices", key="id")
 
 
+def test_a_load_doubled_by_a_retry_is_repaired(spark, tmp_path, monkeypatch):
+    fill = database.Database._fill
+
+    def fill_twice_at_first(self, rows, name, mode):
+        fill(self, rows.union(rows) if mode == "errorifexists" else rows, name, mode)
+
+    monkeypatch.setattr(database.Database, "_fill", fill_twice_at_first)
+    embedded = database.Database.embedded(spark, str(tmp_path / "db"))
+    embedded.create_table(spark.range(5), "numbers", key="id")
+    assert_rows(embedded.read_table(spark, "numbers", key="id"), zip(range(5)))
+
+
 def test_an_embedded_database_is_refused_on_a_cluster(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(database, "is_single_process", lambda spark: False)
     with pytest.raises(RuntimeError, match="shared"):
