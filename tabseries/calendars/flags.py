@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ FLAG_COLUMNS = {"US": "is_us_holiday", "CN": "is_china_holiday"}
 
 
 def years_of(df: DataFrame, day: str) -> list[int]:
-    """The calendar years in which a table has rows."""
-    years = df.select(F.year(day)).dropna().distinct()
-    return sorted(year for year, in years.collect())
+    """The calendar years, from 1 to 9999, in which a table has rows."""
+    years = df.select(F.year(day).alias("year")).where(F.col("year").between(MINYEAR, MAXYEAR))
+    return sorted(row["year"] for row in years.distinct().collect())
 
 
 def public_holidays(spark: SparkSession, years: Iterable[int]) -> DataFrame:

@@ -21,18 +21,22 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Join facts that may have hot keys to a lookup of any size with few rows per key.
 
     The lookup is measured first. If it is small it is broadcast and the facts are not shuffled.
     Otherwise the hot keys are salted. Finding them takes one more pass over the key columns of
-    `facts`, or of `key_source` if that is given as a cheaper frame with the same keys.
+    `facts`. If the facts are costly to compute, either give a cheaper `key_source` with the same
+    keys, or set `compute_once` to have them written down in that case.
     """
     if how not in _FACT_SIDE_JOINS:
         raise ValueError(f"how must be one of {_FACT_SIDE_JOINS}, not {how!r}")
     lookup = reuse(lookup, "lookup")
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
+    if compute_once:
+        facts = reuse(facts, "facts")
     hot = _hot_key_hashes(facts if key_source is None else key_source, on)
     return _salted_join(facts, lookup, on, how, F.xxhash64(*_as_text(on)).isin(hot))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabseries.frames import ColumnOrName, as_column
-from tabseries.functions.dates import DateLike, parse_day_range
+from tabseries.functions.dates import DateLike, month_start, parse_day_range
 from tabseries.functions.numbers import relative_change
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -128,13 +128,10 @@ class Series:
         return F.count(value).over(self._last(rows)) == rows
 
 
-def _every_day(start: DateLike, end: DateLike) -> Column:
-    return F.sequence(*map(F.lit, parse_day_range(start, end)))
-
-
 def day_grid(keys: DataFrame, day: str, start: DateLike, end: DateLike) -> DataFrame:
     """Every distinct row of `keys` on every day of an inclusive range."""
-    return keys.distinct().withColumn(day, F.explode(_every_day(start, end)))
+    days = F.sequence(*map(F.lit, parse_day_range(start, end)))
+    return keys.distinct().withColumn(day, F.explode(days))
 
 
 def missing_days(
@@ -142,11 +139,25 @@ def missing_days(
 ) -> DataFrame:
     """The days of an inclusive range for which `held` has no row, for each of `keys`.
 
-    Each key's days are reduced to one set no longer than the range, so the full grid of keys and
-    days is never built or shuffled.
+    The days held are reduced to one bit mask per key and month, so the full grid of keys and days
+    is never shuffled.
     """
-    in_range = held.where(F.col(series.day).between(*parse_day_range(start, end)))
-    days = in_range.groupBy(*series.keys).agg(F.collect_set(series.day).alias("_held"))
-    gaps = F.array_except(_every_day(start, end), F.coalesce("_held", F.array()))
-    wanted = keys.select(*series.keys).distinct().join(days, list(series.keys), "left")
-    return wanted.select(*series.keys, F.explode(gaps).alias(series.day))
+    first, last = parse_day_range(start, end)
+    day, month = F.col(series.day), F.col("_month")
+    bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
+    masks = (
+        held.where(day.between(first, last))
+        .groupBy(*series.keys, month_start(day).alias("_month"))
+        .agg(F.bit_or(bit).alias("_held"))
+    )
+    months = F.sequence(F.lit(first.replace(day=1)), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    days = F.sequence(F.greatest(month, F.lit(first)), F.least(F.last_day(month), F.lit(last)))
+    return (
+        keys.select(*series.keys)
+        .distinct()
+        .withColumn("_month", F.explode(months))
+        .join(masks, [*series.keys, "_month"], "left")
+        .withColumn(series.day, F.explode(days))
+        .where(F.coalesce("_held", F.lit(0)).bitwiseAND(bit) == 0)
+        .select(*series.keys, series.day)
+    )

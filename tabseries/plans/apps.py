@@ -61,8 +61,8 @@ def polarity_by_app_type(crawl: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     listings = value_counts(crawl.distinct(), ["app", "app_type"], "listings")
     scored = reviews.where((F.col("review") != "") & (F.col("sentiment") != ""))
-    polarities = reuse(scored.select("app", "sentiment_polarity"), "polarities")
-    matched = lookup_join(polarities, listings, ["app"])
+    polarities = scored.select("app", "sentiment_polarity")
+    matched = lookup_join(polarities, listings, ["app"], compute_once=True)
     return box_stats(matched, "sentiment_polarity", ["app_type"], weight="listings")
 
 

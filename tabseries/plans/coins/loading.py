@@ -1,7 +1,7 @@
 """Getting prices in and out: restores, snapshot loads, backfills, streams and exports.
 
-The jobs that load into a store first restore a new one from `coin_data`, so that each is a
-complete run. To keep loading into an existing store, call `PriceStore` or `SnapshotStream`.
+For the jobs that load snapshots, `output_dir` is the price store. If it holds none yet, one is
+first restored from `coin_data`; otherwise the job carries on from what is there.
 """
 
 from __future__ import annotations
@@ -54,9 +54,12 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "coin_snapshots")
 
 
-def _restored_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> PriceStore:
+def _open_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None, reset: bool = False
+) -> PriceStore:
     store = PriceStore(spark, RunFolder(spark, "price-store", output_dir).root)
-    store.bootstrap(read_prices(spark, data_dir))
+    if reset or not store.daily.exists():
+        store.bootstrap(read_prices(spark, data_dir))
     return store
 
 
@@ -68,7 +71,8 @@ def coin_store_bootstrap(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Create the daily and monthly tables from the price history, and return the monthly one."""
-    return _restored_store(spark, data_dir, output_dir).months().select(*MONTH_KEY, *MONTH_FIGURES)
+    store = _open_store(spark, data_dir, output_dir, reset=True)
+    return store.months().select(*MONTH_KEY, *MONTH_FIGURES)
 
 
 def coin_snapshot_ingest(
@@ -79,7 +83,7 @@ def coin_snapshot_ingest(
     The newest valid snapshot of a coin and day replaces the stored row, even with a null price.
     Invalid snapshots are quarantined, and the touched months are refreshed.
     """
-    store = _restored_store(spark, data_dir, output_dir)
+    store = _open_store(spark, data_dir, output_dir)
     store.ingest(read_snapshots(spark, data_dir))
     return store.days().drop("id", "snapshot_id")
 
@@ -88,9 +92,9 @@ def coin_monthly_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load the snapshots, and return the stored figures of just the coin-months they touched."""
-    store = _restored_store(spark, data_dir, output_dir)
-    touched = store.ingest(read_snapshots(spark, data_dir))
-    return store.months().join(touched, MONTH_KEY, "semi").select(*MONTH_KEY, *MONTH_FIGURES)
+    store, snapshots = _open_store(spark, data_dir, output_dir), read_snapshots(spark, data_dir)
+    store.ingest(snapshots)
+    return store.months_loaded_from(snapshots).select(*MONTH_KEY, *MONTH_FIGURES)
 
 
 def coin_bulk_backfill(
@@ -107,7 +111,7 @@ def coin_bulk_backfill(
     Without `coins`, all coins of the history are filled.
     """
     start, end = parse_day_range(start, end)
-    store = _restored_store(spark, data_dir, output_dir)
+    store = _open_store(spark, data_dir, output_dir)
     wanted = store.months() if coins is None else coins
     return store.backfill(read_snapshots(spark, data_dir), wanted, start, end)
 
@@ -187,9 +191,7 @@ def coin_stream_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load the snapshots as a restartable stream, and return the monthly table once caught up."""
-    store = PriceStore(spark, RunFolder(spark, "price-store", output_dir).root)
-    if not store.daily.exists():
-        store.bootstrap(read_prices(spark, data_dir))
+    store = _open_store(spark, data_dir, output_dir)
     _snapshot_stream(spark, data_dir).load_into(store).awaitTermination()
     return store.months().select(*MONTH_KEY, *MONTH_FIGURES)
 

@@ -237,7 +237,8 @@ def credit_grid_search(
         (Decimal(str(setting.tol)), setting.max_iter, score, setting == best)
         for setting, score in scores.items()
     ]
-    ddl = "tol decimal(5,4), max_iter int, cv_accuracy double, is_best boolean"
+    scale = max(4, *(-tol.as_tuple().exponent for tol, *_ in rows))
+    ddl = f"tol decimal({scale + 1},{scale}), max_iter int, cv_accuracy double, is_best boolean"
     tested = F.when(F.col("is_best"), F.lit(accuracy(model, split.test)).cast("double"))
     return literal_frame(spark, rows, ddl).select(
         "tol",

@@ -19,6 +19,7 @@ from tabseries.functions.dates import utc_time
 from tabseries.operators.frequencies import histogram, pivot_table, value_counts
 from tabseries.operators.joins import lookup_join
 from tabseries.operators.ordering import top_per_group
+from tabseries.operators.partners import top_partners
 from tabseries.sources import filesystem
 from tabseries.sources.csv_files import read_csv_by_name, through_csv, write_csv
 from tabseries.sources.tables import read_table
@@ -37,6 +38,21 @@ def changes(pulls: DataFrame, files: DataFrame, by: Sequence[ColumnOrName]) -> D
     return lookup_join(files, _request_rows(pulls, by), ["pid"])
 
 
+def change_history(timed: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file row with its request's UTC times, latest author, and number of `changes`.
+
+    A request's rows are summarised rather than paired with every file, so the history is never
+    longer than the file list.
+    """
+    requests = timed.groupBy("pid").agg(
+        F.min(OPENED).alias(OPENED),
+        F.max(OPENED).alias(f"last_{OPENED}"),
+        F.max(F.struct(OPENED, "author"))["author"].alias("author"),
+        F.count("*").alias("changes"),
+    )
+    return lookup_join(files, requests, ["pid"])
+
+
 def activity(pulls: DataFrame, files: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """The number of `file_changes`, and of `pull_requests` with a file, per value of `by`."""
     requests = _request_rows(pulls, by)
@@ -88,7 +104,8 @@ def pull_activity_study(
 ) -> DataFrame:
     """Combine the CSV exports into one change history, and count its activity per UTC month.
 
-    Side outputs: `change_history`, and `unreadable_times` with the requests set aside.
+    Side outputs: `change_history`, all `requests` with their UTC times, and `unreadable_times`
+    with the rows set aside.
     """
     run = RunFolder(spark, "pull-activity", output_dir)
     pulls, files = run_together(
@@ -99,7 +116,8 @@ def pull_activity_study(
     pulls = with_utc_time(pulls)
     timed = pulls.dropna(subset=[OPENED])
     run.save(
-        change_history=changes(timed, files, ["author", OPENED]),
+        change_history=change_history(timed, files),
+        requests=timed,
         unreadable_times=pulls.where(F.isnull(OPENED)).drop(OPENED),
     )
     return activity(timed, files, [F.year(OPENED).alias("year"), F.month(OPENED).alias("month")])
@@ -127,12 +145,9 @@ def pull_latest_files(spark: SparkSession, data_dir: str, *, requests: int = 10)
 
 def pull_file_experts(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
     """Name, for every file, the authors who changed it most often."""
-    counted = (
-        changes(_read_authored(spark, data_dir), _read_paths(spark, data_dir), ["author"])
-        .groupBy("file_path", "author")
-        .agg(F.sum("changes").alias("changes"))
-    )
-    return top_per_group(counted, ["file_path"], [F.desc("changes"), "author"], top)
+    files, pulls = read_table(spark, data_dir, "pull_files"), read_table(spark, data_dir, "pulls")
+    experts = top_partners(files, pulls, link="pid", item="file_path", partner="author", k=top)
+    return experts.withColumnRenamed("n", "changes")
 
 
 def pull_file_recent_authors(

@@ -67,7 +67,7 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to. The calendar bounds their number."""
         values = rows.select(self.layout.partitioning.value().cast("string")).distinct()
-        return sorted(value for value, in values.collect())
+        return sorted(row[0] for row in values.collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some; none if nothing was written yet."""

@@ -121,6 +121,12 @@ class PriceStore:
         rows = self.monthly.read(["{:04d}-{:02d}-01".format(*period)] if period else None)
         return rows if coins is None else rows.where(F.col("coin_id").isin(*coins))
 
+    def months_loaded_from(self, snapshots: DataFrame) -> DataFrame:
+        """The monthly rows with a day whose current values came from one of the snapshots."""
+        ids = snapshots.select("snapshot_id").distinct()
+        loaded = self.days().join(ids, "snapshot_id", "semi")
+        return self.months().join(_coin_months(loaded), MONTH_KEY, "semi")
+
     def _apply(self, changes: DataFrame) -> DataFrame:
         """Upsert daily rows and refresh their coin-months; other months are not even read."""
         changes = materialize(changes, "changes")

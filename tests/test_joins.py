@@ -1,7 +1,10 @@
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tabseries.operators import joins
+from tabseries.operators import joins, partners
 from tabseries.operators.upsert import effective_changes, upsert
 from tests.support import assert_rows, physical_plan, shuffle_count
 
@@ -51,6 +54,29 @@ def test_right_join_marks_unmatched_dimension_rows(table, facts):
     assert_rows(marked, [("b", None, "both"), ("z", None, "right_only")])
 
 
+@pytest.mark.parametrize("crowd_size", [0, 5, 1000], ids=["all", "some", "none"])
+def test_top_partners_equal_counting_all_pairs(at_both_sizes, table, monkeypatch, crowd_size):
+    monkeypatch.setattr(partners, "CROWDED_LINK_PARTNERS", crowd_size)
+    rng = random.Random(1)
+    links = [None, *[0] * 12, *[1] * 6, *range(2, 20)]
+    files = [(rng.choice(links), rng.choice([None, *range(40)])) for _ in range(150)]
+    pulls = [(rng.choice(links), rng.choice([None, *range(15)])) for _ in range(120)]
+    pairs = Counter((f, a) for p, f in files for q, a in pulls if p == q and None not in (p, f, a))
+    expected = []
+    for file in {file for file, _ in pairs}:
+        ranked = sorted((-n, author) for (f, author), n in pairs.items() if f == file)
+        expected += [(file, a, -n, place) for place, (n, a) in enumerate(ranked[:3], start=1)]
+    sides = table("pid int, file int", files), table("pid int, author int", pulls)
+    assert_rows(partners.top_partners(*sides, "pid", "file", "author", 3), expected)
+
+
+def test_top_partners_skip_ten_billion_pairs(spark):
+    files = spark.range(100_000).selectExpr("id * 0 AS pid", "id AS file")
+    pulls = spark.range(100_000).selectExpr("id * 0 AS pid", "id AS author")
+    best = partners.top_partners(files, pulls, "pid", "file", "author", 1)
+    assert_rows(best.groupBy("author", "n").count(), [(0, 1, 100_000)])
+
+
 def test_upsert_keeps_chosen_columns_and_ignores_older_versions(table):
     ddl = "key string, x int, born int, version int"
     stored = table(ddl, [("a", 1, None, 5), ("b", 1, 0, 5), ("c", 1, 0, None), ("d", 1, 0, 5)])

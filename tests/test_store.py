@@ -227,6 +227,19 @@ def test_streams_do_not_depend_on_batches_or_restarts(
     assert passed_on_first and passed_on_first <= set(rows_of(seen.read()))
 
 
+def test_jobs_carry_on_from_an_existing_store(spark, small_dir, tmp_path):
+    def run(job):
+        return job(spark, small_dir, output_dir=str(tmp_path))
+
+    assert run(loading.coin_bulk_backfill).where("status = 'loaded'").count() > 0
+    assert run(loading.coin_bulk_backfill).where("status = 'loaded'").count() == 0
+    for _ in range(2):
+        refreshed = run(loading.coin_monthly_refresh)
+        assert_matches_sql(refreshed, loading_sql.COIN_MONTHLY_REFRESH, small_dir)
+    restored = run(loading.coin_store_bootstrap)
+    assert_matches_sql(restored, loading_sql.COIN_STORE_BOOTSTRAP, small_dir)
+
+
 def test_each_new_file_is_passed_on_as_one_of_its_deliveries(spark, medium_dir, tmp_path):
     delivered = read_table(spark, medium_dir, "coin_snapshots")
     deliveries = set(rows_of(delivered.select("file_name", "snapshot_id", "fetched_at")))
