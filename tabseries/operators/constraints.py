@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ def violation_counts(
     reports = [_repeated_keys(df, key) for key in unique]
     if conditions:
         rows = {rule: {"violations": F.count_if(~holds)} for rule, holds in conditions.items()}
-        reports.append(aggregate_rows(df, "rule", rows))
+        # As a filter, the rules let Parquet skip clean row groups by their statistics alone.
+        faulty = df.where(~reduce(and_, conditions.values()))
+        reports.append(aggregate_rows(faulty, "rule", rows))
     return append_by_name(reports)
 
 

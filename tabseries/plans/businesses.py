@@ -16,7 +16,7 @@ from tabseries.operators.joins import lookup_join, right_join_marked, rows_at_gr
 from tabseries.operators.ordering import number_rows, sort_rows
 from tabseries.sources.csv_files import through_csv
 from tabseries.sources.tables import read_table
-from tabseries.workspace import RunFolder
+from tabseries.workspace import RunFolder, reuse
 
 MAIN_LIST = "main"
 
@@ -63,7 +63,8 @@ def business_age_study(
         for name, table in Register.read(spark, data_dir)._asdict().items()
     )
     register = Register(*run_together(spark, *exports))
-    described = register.with_country(register.with_category(register.main_list)).select(
+    businesses = reuse(register.main_list, "businesses")
+    described = register.with_country(register.with_category(businesses)).select(
         "business", "year_founded", "country", "continent", "category"
     )
     run.save(oldest_first=sort_rows(described, [F.asc_nulls_last("year_founded"), "business"]))

@@ -23,7 +23,7 @@ from tabseries.operators.profiling import null_profile
 from tabseries.operators.quantiles import describe
 from tabseries.sources.csv_files import through_csv
 from tabseries.sources.tables import read_table
-from tabseries.workspace import RunFolder, materialize
+from tabseries.workspace import RunFolder, materialize, reuse
 
 KEY = "sample_id"
 MEASURES = ("nitrogen", "phosphorus", "potassium", "ph")
@@ -42,6 +42,7 @@ def with_finite_measures(samples: DataFrame) -> DataFrame:
 
 def held_out_choices(split: Split, candidates: Sequence[Measures]) -> dict[Measures, DataFrame]:
     """Fit one multinomial model per set of measures, and give its choices for the test rows."""
+    split = split.transform(reuse)
     crops = Vocabulary.fit(split.train, ["crop"])
     names = crops.levels.select(
         F.col("level_index").alias("choice"), F.col("level").alias("predicted_crop")

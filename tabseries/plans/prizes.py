@@ -46,11 +46,11 @@ def prize_decade_study(
     """
     run = RunFolder(spark, "prize-decades", output_dir)
     exported = through_csv(_read_awards(spark, data_dir), run.path("prize_awards.csv"))
-    awards = with_award_facts(exported)
+    awards = run.save_and_reload("awards", with_award_facts(exported))
     by_sex = awards.rollup("sex").agg(
         (F.grouping("sex") == 1).alias("is_total"), F.count("*").alias("awards")
     )
-    run.save(awards=awards, awards_by_sex=by_sex)
+    run.save(awards_by_sex=by_sex)
 
     cells = (
         awards.where(F.col("decade").isNotNull())

@@ -23,7 +23,7 @@ from tabseries.operators.partners import top_partners
 from tabseries.sources import filesystem
 from tabseries.sources.csv_files import read_csv_by_name, through_csv, write_csv
 from tabseries.sources.tables import read_table
-from tabseries.workspace import RunFolder
+from tabseries.workspace import RunFolder, reuse
 
 OPENED = "opened_utc"
 
@@ -113,7 +113,7 @@ def pull_activity_study(
         partial(_through_exports, read_table(spark, data_dir, "pulls"), run.path("pulls.csv")),
         partial(through_csv, read_table(spark, data_dir, "pull_files"), run.path("pull_files.csv")),
     )
-    pulls = with_utc_time(pulls)
+    pulls, files = reuse(with_utc_time(pulls), "pulls"), reuse(files, "pull-files")
     timed = pulls.dropna(subset=[OPENED])
     run.save(
         change_history=change_history(timed, files),

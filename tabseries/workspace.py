@@ -100,3 +100,8 @@ class RunFolder:
         """Write each table as Parquet under its name. Existing output is never overwritten."""
         map_together(self._spark, lambda name: tables[name].write.parquet(self.path(name)), tables)
         log.info("wrote %s to %s", ", ".join(tables), self.root)
+
+    def save_and_reload(self, name: str, table: DataFrame) -> DataFrame:
+        """Save a table that later steps need too, and return it as written."""
+        self.save(**{name: table})
+        return self._spark.read.schema(table.schema).parquet(self.path(name))

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from tabseries.frames import literal_frame
 from tabseries.session import build_session
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 settings.register_profile(
     "spark",
@@ -19,19 +19,17 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-# With these, nothing counts as small and no partitions are merged, so small tables take the
-# paths of large ones: written intermediates, salted joins and many slices.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
