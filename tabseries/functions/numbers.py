@@ -34,7 +34,7 @@ def scientific_decimal(text: ColumnOrName) -> Column:
 def _double_spelt_with(text: ColumnOrName, characters: str) -> Column:
     # A cast alone also takes "NaN", "1d" and hexadecimals. Ruling out their letters leaves the
     # grammar to the cast, at a fraction of the cost of a regular expression.
-    allowed = F.ltrim(text, F.lit(characters)) == ""
+    allowed = F.btrim(text, F.lit(characters)) == ""
     return finite(F.when(allowed, as_column(text)).try_cast("double"))
 
 

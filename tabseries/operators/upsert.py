@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabseries.workspace import reuse
+
+IS_UPDATE = "is_update"
+
 
 def effective_changes(
     stored: DataFrame,
@@ -18,7 +22,7 @@ def effective_changes(
     keep: Sequence[str],
     version: Sequence[str] = (),
 ) -> DataFrame:
-    """The incoming rows that take effect, as they are to be stored.
+    """The incoming rows that take effect, as they are to be stored, and whether each `is_update`.
 
     Where a stored row is replaced, the columns in `keep` retain its values, even nulls. With
     `version` columns, a row replaces only one whose version is lower or incomplete, so that late
@@ -34,16 +38,17 @@ def effective_changes(
             replaces |= old[name].isNull()
         matched = matched.where(replaces)
     kept = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in keep}
-    return matched.withColumns(kept).select(*incoming.columns)
+    return matched.withColumns(kept).select(*incoming.columns, old.isNotNull().alias(IS_UPDATE))
 
 
 def upsert(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], key_source: DataFrame | None = None
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
 ) -> DataFrame:
     """The stored rows with `changes` added; a changed row replaces a stored one, nulls included.
 
-    Stored rows meet only the keys of the changes, taken from `key_source` if that is a cheaper
-    frame with the same keys. They are not shuffled when Spark finds those keys small enough.
+    Stored rows are joined only to keys, and are not shuffled if those measure small enough for
+    Spark to broadcast. `replaced` may name just the keys that can be in `stored`.
     """
-    keys = (changes if key_source is None else key_source).select(*key)
-    return stored.join(keys, list(key), "left_anti").unionByName(changes).select(*stored.columns)
+    keys = reuse((changes if replaced is None else replaced).select(*key), "replaced-keys")
+    kept = stored.join(keys, list(key), "left_anti")
+    return kept.select(*stored.columns).union(changes.select(*stored.columns))

@@ -19,14 +19,13 @@ from tabseries.plans.coins.series import (
     COIN_SERIES,
     PRICE,
     VOLUME,
-    as_series,
-    prepare_series,
+    filled_series,
     priced_series,
     read_prices,
     unpriced_row_count,
 )
 from tabseries.sources.snapshots import DAY_KEY
-from tabseries.workspace import RunFolder, materialize
+from tabseries.workspace import RunFolder, materialize, spread_if_small
 
 # A week's price trend takes seven steps and so spans eight rows; a week's volume spans seven.
 TREND_ROWS = 8
@@ -120,7 +119,7 @@ def coin_feature_table(
     daily = read_prices(spark, data_dir)
     RunFolder(spark, "features", output_dir).save(unpriced_rows=unpriced_row_count(daily))
     return with_features(
-        prepare_series(as_series(daily)),
+        filled_series(daily),
         risk=risk,
         trend=trend,
         volume=volume,
@@ -135,7 +134,8 @@ def coin_rolling_stats(
 ) -> DataFrame:
     """Give the moving mean, deviation, low and high of each coin's price over 7 and 30 rows."""
     statistics = COIN_SERIES.rolling_statistics(PRICE, lengths, "price")
-    return priced_series(read_prices(spark, data_dir)).select(*DAY_KEY, *named(statistics))
+    daily = spread_if_small(read_prices(spark, data_dir), "coin_id")
+    return priced_series(daily).select(*DAY_KEY, *named(statistics))
 
 
 def coin_lag_features(spark: SparkSession, data_dir: str, *, lags: int = LAG_COUNT) -> DataFrame:
@@ -175,13 +175,13 @@ def coin_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all numeric features pairwise, as the table behind a heat map."""
-    features = with_features(prepare_series(as_series(read_prices(spark, data_dir))), risk=False)
+    features = with_features(filled_series(read_prices(spark, data_dir)), risk=False)
     return correlation_matrix(features, columns_of_type(features, NumericType))
 
 
 def coin_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every feature and lag, worst first, before rows are dropped."""
-    features = with_features(prepare_series(as_series(read_prices(spark, data_dir))), risk=False)
+    features = with_features(filled_series(read_prices(spark, data_dir)), risk=False)
     return null_profile(with_lags(features).drop(*DAY_KEY)).drop("data_type")
 
 

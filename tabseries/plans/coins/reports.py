@@ -33,7 +33,7 @@ from tabseries.plans.coins.series import (
 from tabseries.sources.snapshots import DAY_KEY, valid_snapshots, with_amounts
 from tabseries.sources.tables import read_table
 from tabseries.store.prices import delivered_rows
-from tabseries.workspace import materialize
+from tabseries.workspace import materialize, spread_if_small
 
 
 def coin_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def coin_ingest_risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each coin's stored rows: date span, missing values and price distribution."""
     return (
-        as_series(read_prices(spark, data_dir))
+        as_series(spread_if_small(read_prices(spark, data_dir), "coin_id"))
         .groupBy("coin_id")
         .agg(
             F.count("*").alias("records"),
@@ -140,7 +140,8 @@ def coin_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe, per coin, the distribution of its rolling price trend and price variance."""
     measures = trend_features()
     summaries = {name: {"n": F.count(name), **summary_of_bounded_group(name)} for name in measures}
-    rows = priced_series(read_prices(spark, data_dir)).withColumns(measures)
+    daily = spread_if_small(read_prices(spark, data_dir), "coin_id")
+    rows = priced_series(daily).withColumns(measures)
     return aggregate_rows(rows, "measure", summaries, by=["coin_id"])
 
 

@@ -29,7 +29,7 @@ def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_series(daily: DataFrame) -> DataFrame:
     """Stored rows as floating-point price, volume and market cap, without their payloads."""
     narrow = daily.select(*DAY_KEY, F.col(PRICE).cast("double"), "raw_json")
-    return with_amounts(spread_if_small(narrow, "coin_id"), "raw_json", VOLUME, MARKET_CAP)
+    return with_amounts(narrow, "raw_json", VOLUME, MARKET_CAP)
 
 
 def prepare_series(rows: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +49,11 @@ def prepare_series(rows: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     return marked.where(~F.col("_repeat")).drop("_repeat")
 
 
+def filled_series(daily: DataFrame) -> DataFrame:
+    """From stored rows to the prepared series of price, volume and market cap."""
+    return prepare_series(as_series(spread_if_small(daily, "coin_id")))
+
+
 def priced_series(daily: DataFrame) -> DataFrame:
     """The prepared series with its price alone, so that no payload is read."""
     return prepare_series(daily.select(*DAY_KEY, F.col(PRICE).cast("double")))
@@ -125,7 +130,7 @@ def coin_series_prepare(
     """
     daily = read_prices(spark, data_dir)
     RunFolder(spark, "series", output_dir).save(unpriced_rows=unpriced_row_count(daily))
-    return prepare_series(as_series(daily))
+    return filled_series(daily)
 
 
 def coin_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tabseries.frames import literal_frame
 from tabseries.functions.dates import DateLike, parse_day, parse_day_range
 from tabseries.operators.constraints import require_no_violations, violation_counts
 from tabseries.operators.series import day_grid
-from tabseries.operators.upsert import effective_changes, upsert
+from tabseries.operators.upsert import IS_UPDATE, effective_changes, upsert
 from tabseries.sources.snapshots import (
     DAY_KEY,
     PRICE_TYPE,
@@ -93,7 +93,8 @@ class PriceStore:
         coins = coins.select("coin_id").distinct()
         held = self.days(start=start, end=end)
         offered = delivered_rows(select_days(valid_snapshots(snapshots), start=start, end=end))
-        loaded = self._apply(offered.join(coins, "coin_id", "semi").join(held, DAY_KEY, "anti"))
+        missing = offered.join(coins, "coin_id", "semi").join(held, DAY_KEY, "anti")
+        loaded = self._apply(missing.withColumn(IS_UPDATE, F.lit(False)))
 
         def outcome(rows: DataFrame, status: str) -> DataFrame:
             return rows.select(*DAY_KEY, F.lit(status).alias("status"), "price_usd")
@@ -132,7 +133,7 @@ class PriceStore:
         changes = materialize(changes, "changes")
         months = self.daily.partitions_of(changes)
         if months:
-            daily = upsert(self.daily.read(months), changes, DAY_KEY)
+            daily = upsert(self.daily.read(months), changes, DAY_KEY, changes.where(IS_UPDATE))
             monthly, touched = self.monthly.read(months), _coin_months(changes)
             figures = monthly_figures(daily).join(touched, MONTH_KEY, "semi")
             refreshed = effective_changes(monthly, figures, MONTH_KEY, keep=["created_at"])
