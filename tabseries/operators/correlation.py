@@ -40,6 +40,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbered = {frozenset(pair): i for i, pair in enumerate(_pairs(columns))}
     cells = [(a, b, numbered[frozenset((a, b))]) for a, b in product(columns, repeat=2)]
     matrix = literal_frame(df.sparkSession, cells, "feature_a string, feature_b string, pair long")
+    # `found` has one row per pair of columns, whatever the size of the table.
     return matrix.join(F.broadcast(found), "pair", "left").drop("pair").fillna({"n": 0})
 
 

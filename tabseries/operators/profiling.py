@@ -73,7 +73,7 @@ def category_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         )
     )
     names = literal_frame(df.sparkSession, zip(columns), "column_name string")
-    listed = names.join(F.broadcast(profile), "column_name", "left")
+    listed = names.join(profile, "column_name", "left")
     return listed.fillna(0, ["non_null_count", "null_count", "levels"])
 
 

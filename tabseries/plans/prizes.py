@@ -88,7 +88,7 @@ def prize_record_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = {
         "first_woman": lowest(F.when(F.col("is_female"), F.col("award_year"))),
-        "oldest": lowest(-F.col("age")),
+        "oldest": lowest(-F.col("age").cast("long")),
         "youngest": lowest(F.col("age")),
     }
     holders = aggregate_rows(with_award_facts(_read_awards(spark, data_dir)), "record", records)

@@ -11,6 +11,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from tabseries.workspace import is_small
+
 _DIALECT = {
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish next to a quote.
@@ -23,10 +25,15 @@ _DIALECT = {
 # is "", so choosing one that never occurs is what keeps empty texts apart from nulls.
 _NEVER_A_VALUE = uuid4().hex
 
+# A file with line breaks in its values is read by one task, so file size decides parallelism.
+_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE_IF_SMALL = 12_000
+
 
 def write_csv(df: DataFrame, path: str, header: bool = True, split_by: str | None = None) -> None:
     """Write a new folder of CSV files, with one subfolder per value of `split_by` if given."""
-    writer = df.write.options(header=header, lineSep="\n", **_DIALECT)
+    rows = _ROWS_PER_FILE_IF_SMALL if is_small(df) else _ROWS_PER_FILE
+    writer = df.write.options(header=header, lineSep="\n", maxRecordsPerFile=rows, **_DIALECT)
     (writer.partitionBy(split_by) if split_by else writer).csv(path)
 
 

@@ -29,7 +29,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+    """A local session in which, as on a cluster, a failed task is tried again."""
+    session = build_session("local[*,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
