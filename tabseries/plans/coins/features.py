@@ -96,7 +96,8 @@ def with_lags(prepared: DataFrame, lags: int = LAG_COUNT) -> DataFrame:
     return prepared.withColumns({**earlier, TARGET: COIN_SERIES.later(PRICE)})
 
 
-def _official_holidays(daily: DataFrame) -> DataFrame:
+def official_holidays(daily: DataFrame) -> DataFrame:
+    """The US and Chinese calendars for the years of a daily table."""
     return public_holidays(daily.sparkSession, years_of(daily, "price_date"))
 
 
@@ -125,7 +126,7 @@ def coin_feature_table(
         volume=volume,
         calendar=calendar,
         statistics=statistics,
-        holidays=_official_holidays(daily) if holidays else None,
+        holidays=official_holidays(daily) if holidays else None,
     )
 
 
@@ -162,7 +163,7 @@ def coin_holiday_flags(
 def coin_public_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each stored day by the official US and Chinese calendars, moving holidays included."""
     days = read_prices(spark, data_dir).select(*DAY_KEY)
-    return with_holiday_flags(days, "price_date", _official_holidays(days))
+    return with_holiday_flags(days, "price_date", official_holidays(days))
 
 
 def coin_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

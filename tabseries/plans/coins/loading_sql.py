@@ -13,7 +13,7 @@ _PRICE_TEXT = amount_text(
 )
 
 _SNAPSHOTS = f"""
-    WITH judged AS (
+    WITH staged AS (
         SELECT *, CASE WHEN coin_id = '' OR date_text = '' THEN 'bad_name'
                        WHEN price_date IS NULL THEN 'bad_date'
                        WHEN length(coin_id) > 50 THEN 'coin_too_long'
@@ -22,7 +22,7 @@ _SNAPSHOTS = f"""
     winners AS (
         SELECT *, TRY_CAST({_PRICE_TEXT} AS DECIMAL(20, 8)) AS price_usd,
                min(fetched_at) OVER same_day AS first_fetched_at
-        FROM judged WHERE reason IS NULL
+        FROM staged WHERE reason IS NULL
         WINDOW same_day AS (PARTITION BY coin_id, price_date)
         QUALIFY row_number() OVER (same_day ORDER BY fetched_at DESC, snapshot_id DESC) = 1)"""
 
@@ -85,15 +85,15 @@ COIN_BACKFILL_PLAN = f"""
     ANTI JOIN coin_snapshots USING (file_name)"""
 
 COIN_SNAPSHOT_REJECTS = f"""{_SNAPSHOTS}
-    SELECT snapshot_id, file_name, reason FROM judged WHERE reason IS NOT NULL"""
+    SELECT snapshot_id, file_name, reason FROM staged WHERE reason IS NOT NULL"""
 
 COIN_CONSTRAINT_REPORT = f"""{_SNAPSHOTS},
-    keyed AS (SELECT * FROM judged WHERE coin_id <> '' AND price_date IS NOT NULL)
-    SELECT *, (SELECT count(*) FROM judged) AS checked FROM (
-        SELECT 'coin_missing' AS rule, count(*) AS violations FROM judged WHERE coin_id = ''
-        UNION ALL SELECT 'coin_too_long', count(*) FROM judged WHERE length(coin_id) > 50
-        UNION ALL SELECT 'date_missing', count(*) FROM judged WHERE price_date IS NULL
-        UNION ALL SELECT 'payload_missing', count(*) FROM judged WHERE payload IS NULL
+    keyed AS (SELECT * FROM staged WHERE coin_id <> '' AND price_date IS NOT NULL)
+    SELECT *, (SELECT count(*) FROM staged) AS checked FROM (
+        SELECT 'coin_missing' AS rule, count(*) AS violations FROM staged WHERE coin_id = ''
+        UNION ALL SELECT 'coin_too_long', count(*) FROM staged WHERE length(coin_id) > 50
+        UNION ALL SELECT 'date_missing', count(*) FROM staged WHERE price_date IS NULL
+        UNION ALL SELECT 'payload_missing', count(*) FROM staged WHERE payload IS NULL
         UNION ALL SELECT 'key_repeated', count(*) - count(DISTINCT (coin_id, price_date)) FROM keyed
         UNION ALL SELECT 'key_stored', count(*)
                   FROM keyed SEMI JOIN coin_data USING (coin_id, price_date))"""

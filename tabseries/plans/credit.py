@@ -94,6 +94,18 @@ def model_inputs(applications: DataFrame) -> Split:
     return split.transform(encode)
 
 
+def held_out_decisions(applications: DataFrame) -> DataFrame:
+    """Fit the approval model, and give its `probability` and decision for each test row."""
+    split = model_inputs(applications)
+    model = fit_logistic(split.train, split.train_rows, Stopping.at_optimum(split.train_rows))
+    probability = vector_to_array(F.col("probability"))[DECISIONS.index(APPROVED)]
+    return (
+        model.transform(split.test)
+        .select(KEY, "approved", probability.alias("probability"))
+        .withColumn("predicted", F.when(F.col("probability") > 0.5, APPROVED).otherwise(DENIED))
+    )
+
+
 def _read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "credit_applications")
 
@@ -204,14 +216,7 @@ def credit_approval_model(
     """
     run = RunFolder(spark, "credit-model", output_dir)
     applications = credit_file_load(spark, data_dir, output_dir=run.root)
-    split = model_inputs(applications)
-    model = fit_logistic(split.train, split.train_rows, Stopping.at_optimum(split.train_rows))
-    probability = vector_to_array(F.col("probability"))[DECISIONS.index(APPROVED)]
-    decisions = (
-        model.transform(split.test)
-        .select(KEY, "approved", probability.alias("probability"))
-        .withColumn("predicted", F.when(F.col("probability") > 0.5, APPROVED).otherwise(DENIED))
-    )
+    decisions = held_out_decisions(applications)
     run.save(
         confusion_matrix=confusion_matrix(decisions, "approved", "predicted", DECISIONS),
         undecided=applications.where(level_order("approved", DECISIONS).isNull()),

@@ -32,6 +32,22 @@ def with_award_facts(awards: DataFrame) -> DataFrame:
     )
 
 
+def decade_shares(awards: DataFrame) -> DataFrame:
+    """Per decade and category: awards, their share of women, and the decade's share of US-born."""
+    cells = (
+        awards.where(F.col("decade").isNotNull())
+        .groupBy("decade", "category")
+        .agg(
+            F.count("*").alias("awards"),
+            share_where(F.col("is_female")).alias("female_share"),
+            F.count_if("is_usa_born").alias("usa_born"),
+        )
+    )
+    usa_share = F.sum("usa_born") / F.sum("awards")
+    shares = with_group_values(reuse(cells, "decades"), ["decade"], decade_usa_share=usa_share)
+    return shares.where(F.col("category").isNotNull()).drop("usa_born")
+
+
 def _read_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prize_awards")
 
@@ -51,19 +67,7 @@ def prize_decade_study(
         (F.grouping("sex") == 1).alias("is_total"), F.count("*").alias("awards")
     )
     run.save(awards_by_sex=by_sex)
-
-    cells = (
-        awards.where(F.col("decade").isNotNull())
-        .groupBy("decade", "category")
-        .agg(
-            F.count("*").alias("awards"),
-            share_where(F.col("is_female")).alias("female_share"),
-            F.count_if("is_usa_born").alias("usa_born"),
-        )
-    )
-    usa_share = F.sum("usa_born") / F.sum("awards")
-    shares = with_group_values(reuse(cells, "decades"), ["decade"], decade_usa_share=usa_share)
-    return shares.where(F.col("category").isNotNull()).drop("usa_born")
+    return decade_shares(awards)
 
 
 def prize_top_countries(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:

@@ -89,14 +89,14 @@ def _read_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _through_exports(pulls: DataFrame, path: str) -> DataFrame:
     """Write each export as a CSV input of its own, and append those again by column name."""
-    spark, columns = pulls.sparkSession, pulls.drop("export_name").limit(0)
+    spark, no_rows = pulls.sparkSession, pulls.drop("export_name").limit(0)
     write_csv(pulls, path, split_by="export_name")
     exports = (
-        partial(read_csv_by_name, spark, f"{path}/{name}", columns.schema, line_end="\n")
+        partial(read_csv_by_name, spark, f"{path}/{name}", no_rows.schema, line_end="\n")
         for name in filesystem.list_names(spark, path)
         if name.startswith("export_name=")
     )
-    return append_by_name([columns, *run_together(spark, *exports)])
+    return append_by_name([no_rows, *run_together(spark, *exports)])
 
 
 def pull_activity_study(

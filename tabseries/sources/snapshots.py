@@ -49,7 +49,7 @@ def day_in_name(name: ColumnOrName = "file_name") -> Column:
 
 
 def with_day_key(snapshots: DataFrame) -> DataFrame:
-    """Add the `coin_id` and `price_date` that the file name states, without judging them."""
+    """Add the `coin_id` and `price_date` that the file name states, valid or not."""
     return snapshots.withColumns({"coin_id": coin_in_name(), "price_date": day_in_name()})
 
 
@@ -83,8 +83,8 @@ def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(F.length("coin_id") > MAX_COIN_LENGTH, "coin_too_long")
         .when(~is_json_object("payload"), "bad_payload")
     )
-    judged = with_day_key(snapshots).select(*snapshots.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull()).distinct()
+    checked = with_day_key(snapshots).select(*snapshots.columns, reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull()).distinct()
 
 
 def winning_snapshots(valid: DataFrame) -> DataFrame:

@@ -33,7 +33,10 @@ _VERSION_NAME = re.compile(r"(\d+)-(?:full|patch|append)")
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a table's subfolders, and a calendar value such as the month that picks one."""
+    """The name of a table's subfolders, and a calendar value such as the month that picks one.
+
+    With many partitions, `rebalance` gathers their rows first, so that each gets few files.
+    """
 
     name: str
     value: Callable[[], Column]

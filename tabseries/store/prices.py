@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tabseries.functions.dates import DateLike, parse_day, parse_day_range
 from tabseries.operators.constraints import require_no_violations, violation_counts
 from tabseries.operators.series import day_grid
 from tabseries.operators.upsert import IS_UPDATE, effective_changes, upsert
+from tabseries.sources import filesystem
 from tabseries.sources.snapshots import (
     DAY_KEY,
     PRICE_TYPE,
@@ -45,6 +47,12 @@ class PriceStore:
         self.monthly = VersionedTable(spark, f"{root}/monthly", MONTHLY)
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", QUARANTINE)
 
+    @property
+    def progress_path(self) -> str:
+        """Where a stream notes what it has loaded since the store was last started anew."""
+        restores = filesystem.list_names(self.spark, f"{self.root}/_restores")
+        return f"{self.root}/_progress/{len(restores)}"
+
     def bootstrap(self, history: DataFrame) -> None:
         """Start both price tables anew from a history of daily rows, whatever they held.
 
@@ -53,6 +61,7 @@ class PriceStore:
         require_no_violations(
             violation_counts(history, ["id", *DAY_KEY, "raw_json"], unique=[["id"], DAY_KEY])
         )
+        filesystem.write_text(self.spark, f"{self.root}/_restores/{uuid4().hex}", "")
         daily = as_restored(history)
         self._write(daily, monthly_figures(daily), "full")
 

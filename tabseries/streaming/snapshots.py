@@ -41,7 +41,7 @@ class SnapshotStream:
 
     def load_into(self, store: PriceStore) -> StreamingQuery:
         """Keep a price store's daily, monthly and quarantine tables current."""
-        return self.start(store.ingest, f"{store.root}/_progress")
+        return self.start(store.ingest, store.progress_path)
 
     def keep_latest_quotes(self, quotes: VersionedTable) -> StreamingQuery:
         """Keep a `LATEST_QUOTES` table current."""

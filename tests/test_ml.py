@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabseries.ml import baselines, classification, encoding, metrics, splits
 from tabseries.ml.classification import Stopping
 from tabseries.ml.encoding import Vocabulary
+from tabseries.ml.group_effects import GroupEffectsModel
 from tabseries.ml.preprocessing import Imputer, Scaler, with_logarithms
 from tabseries.ml.regression import Regressor, gradient_boosting, least_squares, random_forest
 from tabseries.ml.training import weighted_examples, with_feature_vector
@@ -145,6 +146,15 @@ def test_least_squares_copes_with_collinear_features(spark, line):
     assert model.importances(spark).count() == 0
 
 
+def test_an_unseen_group_gets_the_average_intercept(table):
+    ddl = "g string, x double, y double"
+    train = table(ddl, [("a", 0, 1), ("a", 1, 3), ("a", 2, 5), ("b", 1, 11)])
+    model = GroupEffectsModel.fit(train, "g", ["x"], "y", rows=4)
+    assert_rows(model.intercepts, [("a", 1.0, 3), ("b", 9.0, 1)])
+    predicted = model.predict(table(ddl, [("b", 2, None), ("new", 2, None)]))
+    assert_rows(predicted.select("g", "prediction"), [("b", 13.0), ("new", 7.0)])
+
+
 @pytest.mark.parametrize("make", [random_forest, gradient_boosting])
 def test_a_saved_model_predicts_the_same(spark, line, tmp_path, make):
     model = Regressor.fit(make(trees=3, depth=2), line, ["one", "x"], "y", rows=60)

@@ -227,6 +227,15 @@ def test_streams_do_not_depend_on_batches_or_restarts(
     assert passed_on_first and passed_on_first <= set(rows_of(seen.read()))
 
 
+def test_a_stream_starts_over_after_a_restore(spark, store, history, snapshots, tmp_path):
+    snapshots((1, "c_2020-02-01", "1")).write.parquet(str(tmp_path / "landing"))
+    stream = SnapshotStream(spark, str(tmp_path / "landing"))
+    stream.load_into(store).awaitTermination()
+    store.bootstrap(history)
+    stream.load_into(store).awaitTermination()
+    assert store.days(["c"]).count() == 1
+
+
 def test_jobs_carry_on_from_an_existing_store(spark, small_dir, tmp_path):
     def run(job):
         return job(spark, small_dir, output_dir=str(tmp_path))
