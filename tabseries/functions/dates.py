@@ -12,6 +12,7 @@ from tabseries.frames import ColumnOrName, as_column
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
+_OFFSET_LENGTH = len("+HH:MM")
 
 _SATURDAY = 5
 
@@ -27,9 +28,11 @@ def iso_date(text: ColumnOrName) -> Column:
 def utc_time(text: ColumnOrName) -> Column:
     """An ISO time that ends in `Z` or an offset, as the zoneless time on a UTC clock."""
     text = as_column(text)
-    local = F.regexp_extract(text, rf"\A({_DAY}T{_CLOCK}){_OFFSET}\z", 1)
-    offset = F.when(text.endswith("Z"), "+00:00").otherwise(F.substring(text, -6, 6))
-    return local.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
+    is_utc = text.endswith("Z")
+    local = F.left(text, F.length(text) - F.when(is_utc, 1).otherwise(_OFFSET_LENGTH))
+    offset = F.when(is_utc, "+00:00").otherwise(F.right(text, F.lit(_OFFSET_LENGTH)))
+    utc = local.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
+    return F.when(text.rlike(rf"\A{_DAY}T{_CLOCK}{_OFFSET}\z"), utc)
 
 
 def iso_time_text(time: ColumnOrName) -> Column:

@@ -26,6 +26,11 @@ def plain_decimal(text: ColumnOrName) -> Column:
     return _double_spelt_with(text, _PLAIN_CHARACTERS)
 
 
+def is_plain_decimal(text: ColumnOrName) -> Column:
+    """Whether the text is a plain decimal; quicker than a cast where most values are not."""
+    return as_column(text).rlike(r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z")
+
+
 def scientific_decimal(text: ColumnOrName) -> Column:
     """Like `plain_decimal`, but an exponent and surrounding spaces are allowed."""
     return _double_spelt_with(text, _SCIENTIFIC_CHARACTERS)
@@ -34,8 +39,9 @@ def scientific_decimal(text: ColumnOrName) -> Column:
 def _double_spelt_with(text: ColumnOrName, characters: str) -> Column:
     # A cast alone also takes "NaN", "1d" and hexadecimals. Ruling out their letters leaves the
     # grammar to the cast, at a fraction of the cost of a regular expression.
-    allowed = F.btrim(text, F.lit(characters)) == ""
-    return finite(F.when(allowed, as_column(text)).try_cast("double"))
+    text = as_column(text)
+    allowed = (text != "") & (F.btrim(text, F.lit(characters)) == "")
+    return finite(F.when(allowed, text).try_cast("double"))
 
 
 def exact_decimal(text: ColumnOrName, data_type: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tabseries.frames import aggregate_rows, columns_of_type, literal_frame
 from tabseries.functions.aggregates import null_count, varies
-from tabseries.functions.numbers import plain_decimal
+from tabseries.functions.numbers import is_plain_decimal
 from tabseries.operators.frequencies import level_counts
 
 
@@ -29,7 +29,7 @@ def text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def figures(name: str) -> dict[str, Column]:
         return {
             **_presence(name),
-            "numeric_values": F.count(plain_decimal(name)),
+            "numeric_values": F.count_if(is_plain_decimal(name)),
             "_with_point": F.count_if(F.col(name).contains(".")),
         }
 

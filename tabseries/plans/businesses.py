@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseries.concurrency import run_together
+from tabseries.frames import named
 from tabseries.operators.joins import lookup_join, right_join_marked, rows_at_group_minimum
 from tabseries.operators.ordering import number_rows, sort_rows
 from tabseries.sources.csv_files import through_csv
@@ -68,10 +69,14 @@ def business_age_study(
         "business", "year_founded", "country", "continent", "category"
     )
     run.save(oldest_first=sort_rows(described, [F.asc_nulls_last("year_founded"), "business"]))
+    by_codes = businesses.groupBy("country_code", "category_code").agg(
+        F.min("year_founded").alias("oldest"), F.count("*").alias("rows")
+    )
     return (
-        described.where(F.col("continent").isNotNull())
+        register.with_country(register.with_category(by_codes))
+        .where(F.col("continent").isNotNull())
         .groupBy("continent", "category")
-        .agg(F.min("year_founded").alias("oldest_year"), F.count("*").alias("business_count"))
+        .agg(F.min("oldest").alias("oldest_year"), F.sum("rows").alias("business_count"))
     )
 
 
@@ -112,14 +117,17 @@ def business_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the businesses of each category, and add up their founding years."""
     register = Register.read(spark, data_dir)
+    totals = {
+        "records": F.count("*"),
+        "named_businesses": F.count("business"),
+        "founding_year_sum": F.zeroifnull(F.sum("year_founded")),
+    }
+    by_code = register.main_list.groupBy("category_code").agg(*named(totals))
+    # Several codes may share a title.
     return (
-        register.with_category(register.main_list)
+        by_code.join(register.categories, "category_code")
         .groupBy("category")
-        .agg(
-            F.count("*").alias("records"),
-            F.count("business").alias("named_businesses"),
-            F.coalesce(F.sum("year_founded"), F.lit(0)).alias("founding_year_sum"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
 
 

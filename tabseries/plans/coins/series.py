@@ -8,7 +8,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseries.functions.aggregates import null_count
 from tabseries.functions.dates import DateLike, month_start
 from tabseries.operators.ordering import top_per_group
 from tabseries.operators.series import Series
@@ -60,9 +59,12 @@ def priced_series(daily: DataFrame) -> DataFrame:
 
 
 def unpriced_row_count(rows: DataFrame) -> DataFrame:
-    """One row that says how many rows `prepare_series` drops."""
-    filled = rows.select(COIN_SERIES.fill_forward(PRICE).alias(PRICE))
-    return filled.agg(F.count("*").alias("stored_rows"), null_count(PRICE).alias("dropped_rows"))
+    """One row that says how many rows `prepare_series` drops: those before a coin's first price."""
+    priced = F.col(PRICE).isNotNull()
+    starts = rows.where(priced).groupBy("coin_id").agg(F.min("price_date").alias("start"))
+    unpriced = rows.where(~priced).join(starts, "coin_id", "left")
+    dropped = F.isnull("start") | (F.col("price_date") < F.col("start"))
+    return unpriced.agg(F.count_if(dropped).alias("dropped_rows"))
 
 
 def coin_series_range(

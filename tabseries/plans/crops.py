@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseries.concurrency import map_together
+from tabseries.concurrency import map_together, run_together
 from tabseries.frames import literal_frame
 from tabseries.functions.numbers import finite
 from tabseries.ml.baselines import predict_nearest_mean
@@ -83,15 +83,22 @@ def crop_choice_model(
     table = read_table(spark, data_dir, "soil_measures")
     exported = through_csv(table, run.path("soil_measures.csv"))
     samples = materialize(with_finite_measures(exported), "samples")
-    split = random_split(samples.dropna(), KEY, TEST_SHARE, SEED)
-    (choices,) = held_out_choices(split, [tuple(measures)]).values()
-    run.save(
-        columns=null_profile(samples),
-        crops=value_counts(samples, ["crop"]),
-        incomplete=samples.where(F.greatest(*map(F.isnull, samples.columns))),
-        correlations=correlation_matrix(samples, MEASURES),
-        test_f1=_weighted_f1(choices),
-    )
+
+    def choose() -> DataFrame:
+        split = random_split(samples.dropna(), KEY, TEST_SHARE, SEED)
+        (choices,) = held_out_choices(split, [tuple(measures)]).values()
+        run.save(test_f1=_weighted_f1(choices))
+        return choices
+
+    def profile() -> None:
+        run.save(
+            columns=null_profile(samples),
+            crops=value_counts(samples, ["crop"]),
+            incomplete=samples.where(F.greatest(*map(F.isnull, samples.columns))),
+            correlations=correlation_matrix(samples, MEASURES),
+        )
+
+    choices, _ = run_together(spark, choose, profile)
     return choices
 
 

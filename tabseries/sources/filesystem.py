@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,10 +37,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this application has just made removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in `parent`. That folder alone is removed when the application ends."""
+    folder = f"{parent}/temporary-{uuid4().hex}"
     files, location = _locate(spark, folder)
+    files.mkdirs(location)
     files.deleteOnExit(location)
+    return folder
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

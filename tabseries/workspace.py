@@ -35,17 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tabseries/{label}-{uuid4().hex}"
+def scratch_root(spark: SparkSession) -> str:
+    """The library's own part of the shared folder."""
+    return f"{shared_folder(spark)}/tabseries"
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute `df` once into Parquet and read it back, with short lineage and a known size."""
-    path = scratch_path(df.sparkSession, label)
+    spark = df.sparkSession
+    path = f"{filesystem.make_temporary_folder(spark, scratch_root(spark))}/{label}"
     df.write.parquet(path)
-    filesystem.remove_at_exit(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ class RunFolder:
 
     def __init__(self, spark: SparkSession, label: str, output_dir: str | None = None):
         self._spark = spark
-        self.root = output_dir.rstrip("/") if output_dir else scratch_path(spark, label)
+        self.root = str(output_dir or f"{scratch_root(spark)}/{label}-{uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -4,6 +4,7 @@ import bisect
 import re
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -190,5 +191,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "raw_json" not in physical_plan(reports.coin_monthly_risk(spark, small_dir))
 
 
-def test_every_job_says_what_it_does():
-    assert all(re.match(r"[A-Z].*\.$", job.__doc__.splitlines()[0]) for job in JOBS.values())
+def test_the_documentation_lists_every_job_with_its_purpose():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE))
+    assert listed == {name: job.__doc__.splitlines()[0] for name, job in JOBS.items()}

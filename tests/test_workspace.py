@@ -16,7 +16,7 @@ def cluster_session(settings):
 
 def test_the_shared_folder_comes_from_the_session():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert workspace.scratch_path(session, "x").startswith("hdfs:///shared/tabseries/x-")
+    assert workspace.RunFolder(session, "x").root.startswith("hdfs:///shared/tabseries/x-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
