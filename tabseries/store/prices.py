@@ -36,6 +36,8 @@ from tabseries.workspace import materialize
 MONTH_KEY = ["coin_id", "year", "month"]
 MONTH_FIGURES = ["max_price", "min_price", "avg_price", "num_records"]
 
+Write = tuple[DataFrame, WriteKind]
+
 
 class PriceStore:
     """The tables `daily`, `monthly` and `quarantine` below one folder."""
@@ -63,7 +65,7 @@ class PriceStore:
         )
         filesystem.write_text(self.spark, f"{self.root}/_restores/{uuid4().hex}", "")
         daily = as_restored(history)
-        self._write(daily, monthly_figures(daily), "full")
+        self._write(daily=(daily, "full"), monthly=(monthly_figures(daily), "full"))
 
     def ingest(self, snapshots: DataFrame) -> DataFrame:
         """Load the newest valid snapshot of each coin and day, and quarantine the invalid ones.
@@ -138,22 +140,27 @@ class PriceStore:
         return self.months().join(_coin_months(loaded), MONTH_KEY, "semi")
 
     def _apply(self, changes: DataFrame) -> DataFrame:
-        """Upsert daily rows and refresh their coin-months; other months are not even read."""
+        """Upsert daily rows and refresh their coin-months; other months are not even read.
+
+        New days alone are appended. Only a load with corrections rewrites the months it touches.
+        """
         changes = materialize(changes, "changes")
-        months = self.daily.partitions_of(changes)
-        if months:
-            daily = upsert(self.daily.read(months), changes, DAY_KEY, changes.where(IS_UPDATE))
-            monthly, touched = self.monthly.read(months), _coin_months(changes)
-            figures = monthly_figures(daily).join(touched, MONTH_KEY, "semi")
-            refreshed = effective_changes(monthly, figures, MONTH_KEY, keep=["created_at"])
-            self._write(daily, upsert(monthly, refreshed, MONTH_KEY, touched), "patch")
+        months, updates = self.daily.partitions_of(changes), changes.where(IS_UPDATE)
+        if not months:
+            return changes
+        daily = upsert(self.daily.read(months), changes, DAY_KEY, updates)
+        stored, touched = self.monthly.read(months), _coin_months(changes)
+        figures = monthly_figures(daily).join(touched, MONTH_KEY, "semi")
+        refreshed = effective_changes(stored, figures, MONTH_KEY, keep=["created_at"])
+        self._write(
+            daily=(changes, "append") if updates.isEmpty() else (daily, "patch"),
+            monthly=(upsert(stored, refreshed, MONTH_KEY, touched), "patch"),
+        )
         return changes
 
-    def _write(self, daily: DataFrame, monthly: DataFrame, kind: WriteKind) -> None:
+    def _write(self, daily: Write, monthly: Write) -> None:
         staged_daily, staged_monthly = run_together(
-            self.spark,
-            partial(self.daily.stage, daily, kind),
-            partial(self.monthly.stage, monthly, kind),
+            self.spark, partial(self.daily.stage, *daily), partial(self.monthly.stage, *monthly)
         )
         # The daily table says what has been loaded. Committing it last means that a stop between
         # these two lines leaves the work undone for the next run, not half done for good.

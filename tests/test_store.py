@@ -101,6 +101,15 @@ def test_a_null_price_overwrites_and_only_its_month_moves(store, snapshots):
     assert [folder.name for folder in rewritten] == ["month_start=2020-02-01"]
 
 
+def test_new_days_alone_rewrite_nothing(store, snapshots):
+    files = set(store.days().inputFiles())
+    store.ingest(snapshots((1, "a_2020-02-02", "8")))
+    assert files < set(store.days().inputFiles())
+    assert_rows(store.months(["a"], (2020, 2)).select("avg_price", "num_records"), [(6, 2)])
+    store.ingest(snapshots((2, "a_2020-02-02", "2")))
+    assert_rows(store.days(["a"], "2020-02-01").select("price_usd"), [(4,), (2,)])
+
+
 def test_a_late_older_delivery_changes_nothing(store, snapshots):
     store.ingest(snapshots((9, "a_2020-02-01", "9")))
     before = contents(store)
@@ -227,6 +236,19 @@ def test_streams_do_not_depend_on_batches_or_restarts(
     assert passed_on_first and passed_on_first <= set(rows_of(seen.read()))
 
 
+def test_a_running_stream_picks_up_new_files(spark, store, snapshots, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    running = SnapshotStream(spark, str(landing), interval="1 second").load_into(store)
+    try:
+        snapshots((1, "c_2020-02-01", "1")).write.parquet(str(landing), mode="append")
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    assert store.days(["c"]).count() == 1
+
+
 def test_a_stream_starts_over_after_a_restore(spark, store, history, snapshots, tmp_path):
     snapshots((1, "c_2020-02-01", "1")).write.parquet(str(tmp_path / "landing"))
     stream = SnapshotStream(spark, str(tmp_path / "landing"))
