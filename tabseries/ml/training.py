@@ -23,15 +23,15 @@ def with_feature_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES).transform(df)
 
 
-def training_table(train: DataFrame, key: Sequence[str], rows: int, models: int = 1) -> DataFrame:
+def training_table(train: DataFrame, key: Sequence[str], rows: int, fits: int = 1) -> DataFrame:
     """The `rows` training rows in evenly filled, checkpointed partitions.
 
-    Every iteration pays for each partition, so a small table gets few of them, and half as many
-    if several `models` share the cores. Rows are placed and ordered by their unique `key`, because
+    Every iteration pays for each partition, so a small table gets few of them, and fewer still
+    if several `fits` share the cores. Rows are placed and ordered by their unique `key`, because
     MLlib draws its samples by position.
     """
     cores = train.sparkSession.sparkContext.defaultParallelism
-    worthwhile = ceil(rows / (MIN_ROWS_PER_TASK * min(models, 2)))
+    worthwhile = ceil(rows / (MIN_ROWS_PER_TASK * min(fits, 4)))
     tasks = max(min(worthwhile, cores), ceil(rows / MAX_ROWS_PER_TASK), 1)
     return checkpoint(train.repartition(tasks, *key).sortWithinPartitions(*key).drop(*key))
 

@@ -157,7 +157,7 @@ def test_an_unseen_group_gets_the_average_intercept(table):
 
 @pytest.mark.parametrize("make", [random_forest, gradient_boosting])
 def test_a_saved_model_predicts_the_same(spark, line, tmp_path, make):
-    model = Regressor.fit(make(trees=3, depth=2), line, ["one", "x"], "y", rows=60)
+    model = Regressor.fit(make(trees=4, depth=2), line, ["one", "x"], "y", rows=60)
     model.save(spark, str(tmp_path), owner="tests")
     loaded = Regressor.load(spark, str(tmp_path))
     assert loaded.metadata == {"target": "y", "train_rows": 60, "owner": "tests"}
@@ -165,6 +165,13 @@ def test_a_saved_model_predicts_the_same(spark, line, tmp_path, make):
     assert_rows(loaded.importances(spark, top=1), [("x", 1.0, 1, True), ("one", 0.0, 2, False)])
 
 
+@pytest.mark.parametrize("trees", [3, 8])
+def test_a_forest_has_all_its_trees_and_no_two_alike(line, trees):
+    model = Regressor.fit(random_forest(trees, depth=3), line, ["x"], "y", rows=60)
+    grown = [tree.toDebugString.partition("\n")[2] for part in model.parts for tree in part.trees]
+    assert len(grown) == len(set(grown)) == trees
+
+
 def test_a_missing_model_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         Regressor.load(spark, str(tmp_path / "nowhere"))
