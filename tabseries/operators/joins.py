@@ -12,6 +12,7 @@ from tabseries.frames import columns_of_type, named
 from tabseries.workspace import is_small, reuse
 
 HOT_KEY_SHARE = 0.001
+MIN_HOT_KEY_ROWS = 64
 _FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -38,6 +39,8 @@ def lookup_join(
     if compute_once:
         facts = reuse(facts, "facts")
     hot = _hot_key_hashes(facts if key_source is None else key_source, on)
+    if not hot:
+        return facts.join(lookup, list(on), how)
     return _salted_join(facts, lookup, on, how, F.xxhash64(*_as_text(on)).isin(hot))
 
 
@@ -47,9 +50,13 @@ def _as_text(keys: Sequence[str]) -> list[Column]:
 
 
 def _hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most 1 / HOT_KEY_SHARE hashes, among them those of all keys above that share."""
-    hashes = df.select(F.xxhash64(*_as_text(keys)).alias("key"))
-    return hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    """The hashes of the keys above HOT_KEY_SHARE of the rows, so at most 1 / HOT_KEY_SHARE."""
+    counts = df.groupBy(F.xxhash64(*_as_text(keys)).alias("key")).count()
+    # Rare keys are pooled under null, which leaves few rows and still gives the total.
+    frequent = F.when(F.col("count") >= MIN_HOT_KEY_ROWS, F.col("key")).alias("key")
+    pooled = counts.groupBy(frequent).agg(F.sum("count").alias("rows"))
+    least = HOT_KEY_SHARE * pooled.agg(F.sum("rows")).scalar()
+    return [key for key, _ in pooled.where(F.col("rows") > least).collect() if key is not None]
 
 
 def _salted_join(

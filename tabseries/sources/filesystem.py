@@ -37,6 +37,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder if it is not there, and return its full URI."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder in `parent`. That folder alone is removed when the application ends."""
     folder = f"{parent}/temporary-{uuid4().hex}"
@@ -46,16 +53,20 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fail if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
     files, location = _locate(spark, path)
     stream = files.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
     stream = files.open(location)
