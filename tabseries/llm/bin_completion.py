@@ -51,7 +51,7 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> Bins:
 
 
 def lower_bound(lengths: Sequence[int], capacity: int) -> int:
-    """The bins needed for the lengths and for the room that must be wasted beside the large ones."""
+    """The bins needed for the lengths and the room that must stay empty beside large ones."""
     gaps = sorted(capacity - length for length in lengths if 2 * length > capacity)
     small = sorted((length for length in lengths if 2 * length <= capacity), reverse=True)
     waste = filler = 0
@@ -115,7 +115,7 @@ class _Search:
         yield from sorted(waiting, key=sum, reverse=True)
 
     def _fillings(self) -> Iterator[tuple[list[int], int, int]]:
-        """Descending runs of lengths that no smaller one extends, with the room and lengths left."""
+        """Descending lengths that no smaller one extends, with the room and the lengths left."""
         others, room, limit = self._in_stock, self._capacity, self._capacity
         filled: list[int] = []
         taken: Counter[int] = Counter()

@@ -15,7 +15,15 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabseries.llm.expressions import excerpts, indices, let, matches, or_empty, running, with_fields
+from tabseries.llm.expressions import (
+    excerpts,
+    indices,
+    let,
+    matches,
+    or_empty,
+    running,
+    with_fields,
+)
 from tabseries.llm.runtime import settle_narrow
 from tabseries.operators.joins import lookup_join, with_group_values
 from tabseries.operators.ordering import number_rows
@@ -26,15 +34,17 @@ LEARNED_ROLE = "assistant"
 # The template's control strings. Brackets stand only at their ends, so no two can overlap.
 BEGIN = "<s>"
 MORE = "[MORE]"
-ROLE_MARKS = {
-    "system": ("[SYS]", "[/SYS]"),
-    "user": ("[INST]", "[/INST]"),
-    "assistant": ("[ANSWER]", "</s>"),
-}
+OPENERS = {"system": "[SYS]", "user": "[INST]", "assistant": "[ANSWER]"}
+CLOSERS = {"system": "[/SYS]", "user": "[/INST]", "assistant": "</s>"}
 NAME_OPEN, NAME_CLOSE, NAMED_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 CONTROL_STRINGS = (
-    BEGIN, MORE, NAME_OPEN, NAME_CLOSE, NAMED_END,
-    *(mark for marks in ROLE_MARKS.values() for mark in marks),
+    BEGIN,
+    MORE,
+    *OPENERS.values(),
+    *CLOSERS.values(),
+    NAME_OPEN,
+    NAME_CLOSE,
+    NAMED_END,
 )
 
 
@@ -78,16 +88,18 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     """
 
     def spelled_out(turns: Column) -> Column:
-        lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+        lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+        learned = learned_texts(F.col("formatted"), F.col("loss_spans"))
         return F.struct(
             F.size(turns).cast("long").alias("n_turns"),
             F.array_join(lines, "").alias("turns"),
-            F.array_join(learned_texts(F.col("formatted"), F.col("loss_spans")), "").alias("learned"),
+            F.array_join(learned, "").alias("learned"),
             F.length("formatted").cast("long").alias("formatted_chars"),
         )
 
     def in_order(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
+        by_part = F.sort_array(F.collect_list(F.struct("part", name)))
+        return F.array_join(by_part[name], "").alias(name)
 
     read = with_fields(parts, let(parse_turns(F.col("formatted")), spelled_out))
     rejoined = (
@@ -114,20 +126,22 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
 def parse_turns(formatted: Column) -> Column:
     """The (role, text) turns of a formatted text, as they were before merging and escaping."""
     named = f"{re.escape(NAME_OPEN)}.*?{re.escape(NAME_CLOSE)}"
-    openers = "|".join([*(re.escape(opener) for opener, _ in ROLE_MARKS.values()), named])
-    closers = "|".join(map(re.escape, [*(closer for _, closer in ROLE_MARKS.values()), NAMED_END]))
+    openers = "|".join([*map(re.escape, OPENERS.values()), named])
+    closers = "|".join(map(re.escape, [*CLOSERS.values(), NAMED_END]))
     block = f"(?s)({openers})(.*?)(?:{closers})"
 
     def turns_of(opener: Column, body: Column) -> Column:
-        name = F.substring(opener, len(NAME_OPEN) + 1, F.length(opener) - len(NAME_OPEN + NAME_CLOSE))
-        known = _look_up({marks[0]: role for role, marks in ROLE_MARKS.items()}, opener)
+        name_length = F.length(opener) - len(NAME_OPEN + NAME_CLOSE)
+        name = F.substring(opener, len(NAME_OPEN) + 1, name_length)
+        known = _look_up({mark: role for role, mark in OPENERS.items()}, opener)
         role = F.coalesce(known, unescape(name))
         return F.transform(
             F.split(body, re.escape(MORE)),
             lambda text: F.struct(role.alias("role"), unescape(text).alias("text")),
         )
 
-    return F.flatten(F.zip_with(matches(formatted, block, 1), matches(formatted, block, 2), turns_of))
+    heads, bodies = matches(formatted, block, 1), matches(formatted, block, 2)
+    return F.flatten(F.zip_with(heads, bodies, turns_of))
 
 
 def learned_texts(formatted: Column, loss_spans: Column) -> Column:
@@ -169,18 +183,21 @@ def _merged_blocks(turns: Column) -> Column:
             return F.array(F.struct(turn["role"].alias("role"), texts.alias("texts")))
 
         last, text = F.try_element_at(blocks, F.lit(-1)), F.array(turn["text"])
-        extended = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), block(F.concat(last["texts"], text)))
-        return F.when(last["role"] == turn["role"], extended).otherwise(F.concat(blocks, block(text)))
+        earlier = F.slice(blocks, 1, F.size(blocks) - 1)
+        extended = F.concat(earlier, block(F.concat(last["texts"], text)))
+        appended = F.concat(blocks, block(text))
+        return F.when(last["role"] == turn["role"], extended).otherwise(appended)
 
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), merge)
+    no_blocks = F.array().cast("array<struct<role:string,texts:array<string>>>")
+    return F.aggregate(turns, no_blocks, merge)
 
 
 def _block_pieces(block: Column) -> Column:
     """A block as consecutive (text, learned) pieces: a mark before each text, and one after all."""
     role, texts = block["role"], block["texts"]
     named = F.concat(F.lit(NAME_OPEN), escape(role), F.lit(NAME_CLOSE))
-    opener = F.coalesce(_look_up({r: marks[0] for r, marks in ROLE_MARKS.items()}, role), named)
-    closer = F.coalesce(_look_up({r: marks[1] for r, marks in ROLE_MARKS.items()}, role), F.lit(NAMED_END))
+    opener = F.coalesce(_look_up(OPENERS, role), named)
+    closer = F.coalesce(_look_up(CLOSERS, role), F.lit(NAMED_END))
 
     def piece(text: Column, learned: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(learned).alias("learned"))

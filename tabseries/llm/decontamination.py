@@ -89,9 +89,8 @@ def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options: int
     """The same rows and columns, with every occurrence of a window cut out of `text`."""
     measured = _measure_rows(docs.select(F.struct("*").alias("row")), benchmark, options)
     text, windows = F.col("text"), F.col("hit_windows")
-    shortened = let(
-        _in_code_points(text, windows), lambda spans: replace_spans(text, spans, lambda _: F.lit(""))
-    )
+    spans = _in_code_points(text, windows)
+    shortened = let(spans, lambda spans: replace_spans(text, spans, lambda _: F.lit("")))
     row = F.col("row").withField("text", F.when(F.size(windows) > 0, shortened).otherwise(text))
     return with_fields(measured, F.struct(row.alias("row"))).select("row.*")
 

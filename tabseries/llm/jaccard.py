@@ -70,7 +70,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     crossings = _crossings(forest, similarity).withColumn("group", F.col("set_id"))
     visits = _visits(crossings, crossings, similarity).where("host < tree")
     links = _inner_links(forest).union(_meet(visits, forest, similarity, spanning=False))
-    ordered = links.select(F.least("a", "b").alias("set_id"), F.greatest("a", "b").alias("other_id"))
+    ordered = links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("set_id", "other_id")
     return JaccardJoin(members, ordered.where("set_id < other_id").distinct())
 
 
@@ -123,7 +123,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _plant(docs: DataFrame, similarity: Similarity, spanning: bool) -> tuple[DataFrame, DataFrame]:
     """Which set each document has, and the distinct sets in their trees."""
-    sets = shingle_sets(docs, similarity.shingle_words, similarity.min_percent, similarity.segment_bytes)
+    sets = shingle_sets(
+        docs, similarity.shingle_words, similarity.min_percent, similarity.segment_bytes
+    )
     linkable, alone = sets.where(F.isnotnull("digest")), sets.where(F.isnull("digest"))
     names = linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
     members = (
@@ -153,7 +155,8 @@ def _plant(docs: DataFrame, similarity: Similarity, spanning: bool) -> tuple[Dat
                 tree = tree.append_column("tree", pa.repeat(number, tree.num_rows))
                 yield tree.append_column("linked", pa.array(linked, pa.list_(pa.int64())))
 
-    schema = "set_id long, size long, tokens array<long>, likeness long, tree long, linked array<long>"
+    schema = """
+        set_id long, size long, tokens array<long>, likeness long, tree long, linked array<long>"""
     return members, settle(in_order.mapInArrow(grow, schema), "forest")
 
 
@@ -172,8 +175,11 @@ def _traverse(
         large += small
         for row in small:
             groups[row] = large
-    lowest = {rows[0]: min(ids[r] for r in rows) for row, rows in enumerate(groups) if rows[0] == row}
-    return [(row, lowest[rows[0]]) for row, rows in enumerate(groups) if ids[row] != lowest[rows[0]]]
+    links = []
+    for rows in {rows[0]: rows for rows in groups}.values():
+        lowest = min(ids[row] for row in rows)
+        links += [(row, lowest) for row in rows if ids[row] != lowest]
+    return links
 
 
 def _weight(similarity: Similarity) -> Column:
@@ -203,9 +209,9 @@ def _crossings(forest: DataFrame, similarity: Similarity) -> DataFrame:
     of its own size; tokens without such a set start no link.
     """
     rarest = F.posexplode_outer(_rarest_tokens(similarity)).alias("place", "token")
-    postings = forest.select("tree", "set_id", "size", F.size("tokens").alias("shared"), rarest).select(
-        "token", "tree", "set_id", "size", (F.col("shared") - F.col("place")).cast("long").alias("reach")
-    )
+    reach = (F.col("shared") - F.col("place")).cast("long").alias("reach")
+    placed = forest.select("tree", "set_id", "size", F.size("tokens").alias("shared"), rarest)
+    postings = placed.select("token", "tree", "set_id", "size", reach)
     spread = postings.groupBy("token").agg(
         F.min("tree").alias("first_tree"),
         F.max("tree").alias("last_tree"),
@@ -221,7 +227,7 @@ def _with_group(df: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _visits(visitors: DataFrame, crossings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the visitors with each other tree, as `host`, whose root does not rule out a new link."""
+    """Pair the visitors with each other tree, as `host`, whose root allows a new link."""
     roots = crossings.groupBy("token", F.col("tree").alias("host")).agg(
         F.min("size").alias("smallest"),
         F.max("reach").alias("host_reach"),
@@ -235,7 +241,9 @@ def _visits(visitors: DataFrame, crossings: DataFrame, similarity: Similarity) -
     )
 
 
-def _meet(visits: DataFrame, forest: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+def _meet(
+    visits: DataFrame, forest: DataFrame, similarity: Similarity, spanning: bool
+) -> DataFrame:
     """The links (a, b) between trees and their visitors, who come in parties of a tree's size."""
     visits = settle_narrow(visits.select("set_id", "size", "host").distinct(), "visits")
     parties = visits.groupBy("host").agg(
@@ -254,7 +262,8 @@ def _meet(visits: DataFrame, forest: DataFrame, similarity: Similarity, spanning
         order = [("likeness", "ascending"), ("size", "ascending"), ("set_id", "ascending")]
         sides = [side.select(columns).sort_by(order) for side in (residents, visitors)]
         sets = pa.concat_tables(sides, promote_options="default")
-        links = np.array(_traverse(sets, similarity, residents.num_rows, spanning), np.int64).reshape(-1, 2)
+        found = _traverse(sets, similarity, residents.num_rows, spanning)
+        links = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": sets["set_id"].to_numpy()[links[:, 0]], "b": links[:, 1]})
 
     meetings = hosts.groupBy("host", "party").cogroup(guests.groupBy("host", "party"))

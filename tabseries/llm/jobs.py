@@ -43,7 +43,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def archive_round_trip(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write `pages` as WARC archives and describe each page's record as read back."""
     folder = RunFolder(spark, "archives", output_dir).path("warc")
     warc.write_archives(read_corpus_table(spark, sf_dir, "pages"), folder)
@@ -55,7 +57,8 @@ def archive_round_trip(spark: SparkSession, sf_dir: str, output_dir: str | None
         "record_id",
         "refers_to_record",
     )
-    resolved = warc.resolve_revisits(settle_narrow(described, "records"), "payload_bytes", "payload_digest")
+    records = settle_narrow(described, "records")
+    resolved = warc.resolve_revisits(records, "payload_bytes", "payload_digest")
     return resolved.drop("record_id", "refers_to_record")
 
 
@@ -77,7 +80,9 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def likelihood_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def likelihood_scores(
+    spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's log probability, by models that have not seen a fifth of them."""
     vocabulary = Vocabulary.load(tokenizer_file(SUBWORD_VOCABULARY, tokenizer_dir))
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -104,11 +109,17 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shard_assignment(
-    spark: SparkSession, sf_dir: str, shards: int = 8, seed: int = 0, output_dir: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    shards: int = 8,
+    seed: int = 0,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write `documents` as shuffled shards and list where each one was found."""
     folder = RunFolder(spark, "shards", output_dir).path("documents")
-    written = write_shuffled_shards(read_corpus_table(spark, sf_dir, "documents"), folder, shards, seed)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    written = write_shuffled_shards(docs, folder, shards, seed)
     content = or_empty("text").cast("binary")
     return written.select(
         "doc_id",
@@ -135,7 +146,9 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(
+    spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     pieces = training_pieces(read_corpus_table(spark, sf_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabseries.llm.expressions import with_fields
-from tabseries.llm.runtime import byte_strings, settle_narrow, ship_library, sum_cells
+from tabseries.llm.runtime import CELLS, byte_strings, settle_narrow, ship_library, sum_cells
 from tabseries.operators.joins import lookup_join
 from tabseries.operators.ordering import top_per_group
 
@@ -101,7 +101,7 @@ def train_language_model(
     document frequencies, and once in the sample. Without any row the model knows no language.
     """
     ship_library(docs.sparkSession)
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     sample = _sample(labelled, training.sample_per_language)
     sizes = dict(sample.groupBy("lang").count().limit(training.max_languages + 1).collect())
     if len(sizes) > training.max_languages:
@@ -153,7 +153,7 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The texts with the lowest hashes. Stripes keep the ranking short enough to start in each task."""
+    """The texts with the lowest hashes. In stripes, each task can pick its own lowest first."""
     stripes = math.ceil(per_language / _STRIPE_DOCUMENTS)
     hashed = labelled.withColumn("lot", F.xxhash64("text"))
     lots = hashed.select("lang", "lot", F.pmod("lot", F.lit(stripes)).alias("stripe")).distinct()
@@ -175,20 +175,23 @@ def _inverse_document_frequencies(labelled: DataFrame, ngrams: Ngrams) -> np.nda
         seen = np.flatnonzero(documents)
         yield pa.record_batch({"cell": seen, "value": documents[seen].astype(float)})
 
-    counts = sum_cells(labelled.select("text").mapInArrow(count, "cell long, value double"), n_features + 1)
+    counts = sum_cells(labelled.select("text").mapInArrow(count, CELLS), n_features + 1)
     documents, n_documents = counts[:-1], counts[-1]
     return ((1 + np.log((1 + n_documents) / (1 + documents))) * (documents > 0)).astype(np.float32)
 
 
-def _fit_weights(sample: DataFrame, model: LanguageModel, shards: int, training: Training) -> np.ndarray:
+def _fit_weights(
+    sample: DataFrame, model: LanguageModel, shards: int, training: Training
+) -> np.ndarray:
     context = sample.sparkSession.sparkContext
-    sharded = sample.withColumn("shard", F.pmod(F.hash("lot"), F.lit(shards))).repartitionById(shards, "shard")
+    dealt = sample.withColumn("shard", F.pmod(F.hash("lot"), F.lit(shards)))
+    sharded = dealt.repartitionById(shards, "shard")
     state = np.zeros((2, *model.weights.shape), np.float32)
     untrained = replace(model, weights=model.weights[:0])
     for epoch in range(training.epochs):
         shared = context.broadcast((untrained, state, epoch))
         changes = sharded.groupBy("shard").applyInArrow(
-            lambda shard: _run_epoch(shard, *shared.value, training), "cell long, value double"
+            lambda shard: _run_epoch(shard, *shared.value, training), CELLS
         )
         mean_change = sum_cells(changes, state.size).reshape(state.shape) / shards
         state = (state + mean_change).astype(np.float32)
@@ -211,7 +214,8 @@ def _run_epoch(
         errors[model.languages.index(language)] -= 1
         gradient = np.outer(values, errors)
         grown = squares + np.square(gradient)
-        state[0, features] = z + gradient - (np.sqrt(grown) - np.sqrt(squares)) / training.alpha * weights
+        slowdown = (np.sqrt(grown) - np.sqrt(squares)) / training.alpha
+        state[0, features] = z + gradient - slowdown * weights
         state[1, features] = grown
     change = (state - start).ravel()
     cells = np.flatnonzero(change)
@@ -230,11 +234,14 @@ def _fit_temperature(sample: DataFrame, model: LanguageModel) -> float:
         for batch in batches:
             for language, text in zip(batch["lang"].to_pylist(), _decoded(batch["text"])):
                 loss = -_log_softmax(shared.value.logits(text) / TEMPERATURES[:, None])
-                sums += loss[:, shared.value.languages.index(language)], loss.mean(axis=1), np.ones(len(loss))
+                truth = shared.value.languages.index(language)
+                sums += loss[:, truth], loss.mean(axis=1), np.ones(len(loss))
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    cells = sample.select("lang", "text").mapInArrow(losses, "cell long, value double")
+    cells = sample.select("lang", "text").mapInArrow(losses, CELLS)
     of_truth, of_any, (n_documents, *_) = sum_cells(cells, 3 * len(TEMPERATURES)).reshape(3, -1)
     shared.destroy()
+    if not n_documents:
+        return 1.0
     doubt = 1 / (n_documents + 2)
-    return float(TEMPERATURES[np.argmin((1 - doubt) * of_truth + doubt * of_any)]) if n_documents else 1.0
+    return float(TEMPERATURES[np.argmin((1 - doubt) * of_truth + doubt * of_any)])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import sentencepiece
@@ -25,15 +24,20 @@ class Vocabulary:
 
     pieces: tuple[str, ...]
     scores: np.ndarray
+    trie: np.ndarray
 
     BYTE = -2
     END = -1
 
     @classmethod
-    def from_scores(cls, scores: dict[str, float], byte_share: float = 1e-4, end_share: float = 1e-3) -> Vocabulary:
+    def from_scores(
+        cls, scores: dict[str, float], byte_share: float = 1e-4, end_share: float = 1e-3
+    ) -> Vocabulary:
+        """Normalise the log weights of pieces, leaving shares for raw bytes and for the end."""
         weights = np.array(list(scores.values()), float)
         weights += np.log1p(-byte_share - end_share) - np.logaddexp.reduce(weights)
-        return cls(tuple(scores), np.append(weights, np.log([byte_share, end_share])))
+        pieces = tuple(scores)
+        return cls(pieces, np.append(weights, np.log([byte_share, end_share])), _build_trie(pieces))
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -50,19 +54,6 @@ class Vocabulary:
             scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))
         return cls.from_scores(dict(zip(model.id_to_piece(ids), scores)))
 
-    @cached_property
-    def trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted (node, code point) keys, the node that each leads to, and the piece ending there."""
-        prefixes = {piece[:n] for piece in self.pieces for n in range(len(piece) + 1) if " " not in piece}
-        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes))}
-        ids = {piece: index for index, piece in enumerate(self.pieces)}
-        steps = sorted(
-            (nodes[prefix[:-1]] << _CODE_POINT_BITS | ord(prefix[-1]), node, ids.get(prefix, _NO_PIECE))
-            for prefix, node in nodes.items()
-            if prefix
-        )
-        return tuple(np.array(steps, np.int64).T.copy())
-
 
 class Lattice:
     """The words lie in one row of characters, each after a space that is its start node.
@@ -84,7 +75,8 @@ class Lattice:
             self._weights[ends, n] = vocabulary.scores[pieces]
         self._unknown = np.flatnonzero(np.isinf(self._weights[:, 0]) & (characters != ord(" ")))
         self._n_bytes = 1 + np.searchsorted([0x7F, 0x7FF, 0xFFFF], characters[self._unknown])
-        self._weights[self._unknown, 0] = self._n_bytes * (vocabulary.scores[Vocabulary.BYTE] - np.log(256))
+        of_one_byte = vocabulary.scores[Vocabulary.BYTE] - np.log(256)
+        self._weights[self._unknown, 0] = self._n_bytes * of_one_byte
 
     def log_likelihoods(self) -> np.ndarray:
         """For each word, the log of the summed probabilities of all its segmentations."""
@@ -116,7 +108,7 @@ class Lattice:
         return forward
 
     def _steps(self, reverse: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per place in a word: that node of all words so long, and the nodes that arcs come from."""
+        """Per place in a word: that node of all words so long, and where its arcs come from."""
         by_length = np.argsort(self._lengths)
         starts, lengths = self._starts[by_length], self._lengths[by_length]
         spans = np.arange(1, self._weights.shape[1] + 1)
@@ -126,7 +118,22 @@ class Lattice:
             yield nodes, nodes[:, None] - spans[:place]
 
 
-def _matches(characters: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _build_trie(pieces: Sequence[str]) -> np.ndarray:
+    """Sorted (node, code point) keys, the node that each leads to, and its piece if any."""
+    ids = {piece: index for index, piece in enumerate(pieces) if " " not in piece}
+    prefixes = {piece[:n] for piece in ids for n in range(len(piece) + 1)}
+    nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes))}
+    steps = sorted(
+        (nodes[text[:-1]] << _CODE_POINT_BITS | ord(text[-1]), node, ids.get(text, _NO_PIECE))
+        for text, node in nodes.items()
+        if text
+    )
+    return np.array(steps, np.int64).T.copy()
+
+
+def _matches(
+    characters: np.ndarray, vocabulary: Vocabulary
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Walk the trie from every character. For lengths 1, 2, ...: where pieces end, and which."""
     keys, children, pieces = vocabulary.trie
     places, nodes = np.arange(len(characters)), np.zeros(len(characters), np.int64)

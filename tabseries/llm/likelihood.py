@@ -11,6 +11,7 @@ Word counts cover the whole corpus and stay distributed; see `in_segments` for t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tabseries.llm.expressions import or_empty
 from tabseries.llm.lattice import Lattice, Vocabulary
 from tabseries.llm.runtime import (
+    CELLS,
     SEGMENT_BYTES,
     byte_strings,
     in_segments,
@@ -69,7 +71,6 @@ def score_documents(
     With `adaptation_rounds=0`, `score` rests on the vocabulary's own scores alone.
     """
     ship_library(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
     held_out = ~F.coalesce(F.lit(learn_from), F.lit(False))
     texts = docs.select("doc_id", or_empty("text").alias("text"), held_out.alias("held_out"))
     rows, buckets = in_segments(texts, segment_bytes)
@@ -84,7 +85,7 @@ def score_documents(
     for _ in range(adaptation_rounds):
         vocabulary = _adapt(vocabulary, counted)
 
-    shared = context.broadcast(_with_trie(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     answers = by_bucket.applyInArrow(
         lambda bucket: _answer(bucket, shared.value),
         "asker long, part long, counts binary, scores binary",
@@ -96,12 +97,6 @@ def score_documents(
     )
 
 
-def _with_trie(vocabulary: Vocabulary) -> Vocabulary:
-    """Build the trie once, so that it travels with the vocabulary."""
-    assert vocabulary.trie
-    return vocabulary
-
-
 class _Tokenized(NamedTuple):
     """A segment's rows, its distinct words by bucket, and each token's word and row."""
 
@@ -123,8 +118,8 @@ def _tokenize(segment: pa.Table, buckets: int) -> _Tokenized:
     order = np.argsort(bucket_of, kind="stable")
     place = np.empty(len(words), np.int32)
     place[order] = np.arange(len(words))
-    row_of = pc.list_parent_indices(tokens).to_numpy()
-    return _Tokenized(rows, words[order], bucket_of[order], place[encoded.indices.to_numpy()], row_of)
+    word_of, row_of = place[encoded.indices.to_numpy()], pc.list_parent_indices(tokens).to_numpy()
+    return _Tokenized(rows, words[order], bucket_of[order], word_of, row_of)
 
 
 def _count_words(segment: pa.Table, buckets: int) -> pa.Table:
@@ -157,13 +152,14 @@ def _training_counts(bucket: pa.Table) -> pa.Table:
 
 
 def _lattices(words: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[slice, Lattice]]:
-    for part in slices_by_weight(np.fromiter(map(len, words), np.int64, len(words)), _LATTICE_BYTES):
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    for part in slices_by_weight(lengths, _LATTICE_BYTES):
         yield part, Lattice([word.decode(errors="replace") for word in words[part]], vocabulary)
 
 
 def _adapt(vocabulary: Vocabulary, counted: DataFrame) -> Vocabulary:
     """Re-weigh the pieces by their expected counts, plus `PRIOR_PIECES` shared out as before."""
-    shared = counted.sparkSession.sparkContext.broadcast(_with_trie(vocabulary))
+    shared = counted.sparkSession.sparkContext.broadcast(vocabulary)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.scores))
@@ -176,16 +172,18 @@ def _adapt(vocabulary: Vocabulary, counted: DataFrame) -> Vocabulary:
         used = np.flatnonzero(uses)
         yield pa.record_batch({"cell": used, "value": uses[used]})
 
-    uses = sum_cells(counted.mapInArrow(expect, "cell long, value double"), len(vocabulary.scores))
+    uses = sum_cells(counted.mapInArrow(expect, CELLS), len(vocabulary.scores))
     shared.destroy()
     weights = uses + PRIOR_PIECES * np.exp(vocabulary.scores)
-    return Vocabulary(vocabulary.pieces, np.log(weights / weights.sum()))
+    return replace(vocabulary, scores=np.log(weights / weights.sum()))
 
 
 def _answer(bucket: pa.Table, vocabulary: Vocabulary) -> pa.Table:
     distinct, counts, which, bounds = _merge(bucket)
     words = byte_strings(distinct)
-    scores = np.concatenate([lattice.log_likelihoods() for _, lattice in _lattices(words, vocabulary)])
+    scores = np.empty(len(words))
+    for part, lattice in _lattices(words, vocabulary):
+        scores[part] = lattice.log_likelihoods()
     scores[words == _END.encode()] = vocabulary.scores[Vocabulary.END]
     return pa.table(
         {

@@ -43,30 +43,20 @@ def pack_pieces(
     # Keys made from positions differ between computations, so they are written down.
     keyed = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
     keyed = settle(keyed, "pieces")
-    lengths = keyed.select(F.col(key).alias("key"), "length", F.xxhash64("doc_id", "piece").alias("lot"))
+    lot = F.xxhash64("doc_id", "piece").alias("lot")
+    lengths = keyed.select(F.col(key).alias("key"), "length", lot)
     numbered, n_pieces = number_rows(lengths, ["lot", "length"], "number", start=0)
     groups = max(math.ceil(n_pieces / group_pieces), 1)
-
-    def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by("number")
-        lengths = group["length"].fill_null(0).to_numpy().tolist()
-        if not 1 <= min(lengths) <= max(lengths) <= max_tokens:
-            raise ValueError(f"every length must be from 1 to {max_tokens}")
-        rows_by_length = defaultdict(list)
-        for row, length in enumerate(lengths):
-            rows_by_length[length].append(row)
-        bins = pack_lengths(lengths, max_tokens, max(steps_per_piece * len(lengths), MIN_STEPS))
-        numbers, (sequences, offsets) = group["number"].to_numpy(), np.empty((2, len(lengths)), np.int64)
-        for filled in bins:
-            rows = [rows_by_length[length].pop() for length in filled]
-            sequences[rows] = numbers[rows[0]]
-            offsets[rows] = list(accumulate(filled[:-1], initial=0))
-        return pa.table({"key": group["key"], "sequence_id": sequences, "offset": offsets})
-
-    dealt = numbered.select("key", "length", "number", (F.col("number") % groups).cast("int").alias("group"))
     tasks = min(groups, 4 * pieces.sparkSession.sparkContext.defaultParallelism)
-    placed = dealt.repartitionById(tasks, "group").groupBy("group").applyInArrow(
-        place, "key long, sequence_id long, offset long"
+    placed = (
+        numbered.drop("lot")
+        .withColumn("group", (F.col("number") % groups).cast("int"))
+        .repartitionById(tasks, "group")
+        .groupBy("group")
+        .applyInArrow(
+            lambda group: _place(group, max_tokens, steps_per_piece),
+            "key long, sequence_id long, offset long",
+        )
     )
     return keyed.join(placed.withColumnRenamed("key", key), key).drop(key)
 
@@ -74,6 +64,7 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: `sequence_id`, its pieces' `doc_ids` and `offsets`, and `token_ids`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
@@ -81,6 +72,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            joined.alias("token_ids"),
         )
     )
+
+
+def _place(group: pa.Table, max_tokens: int, steps_per_piece: int) -> pa.Table:
+    """Pack one group. A sequence is named by the number of its first piece."""
+    group = group.sort_by("number")
+    lengths, numbers = group["length"].fill_null(0).to_numpy().tolist(), group["number"].to_numpy()
+    if not 1 <= min(lengths) <= max(lengths) <= max_tokens:
+        raise ValueError(f"every length must be from 1 to {max_tokens}")
+    rows_by_length = defaultdict(list)
+    for row, length in enumerate(lengths):
+        rows_by_length[length].append(row)
+    sequences, offsets = np.empty((2, len(lengths)), np.int64)
+    for filled in pack_lengths(lengths, max_tokens, max(steps_per_piece * len(lengths), MIN_STEPS)):
+        rows = [rows_by_length[length].pop() for length in filled]
+        sequences[rows] = numbers[rows[0]]
+        offsets[rows] = list(accumulate(filled[:-1], initial=0))
+    return pa.table({"key": group["key"], "sequence_id": sequences, "offset": offsets})

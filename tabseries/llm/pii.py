@@ -74,7 +74,10 @@ def _digits(match: Column) -> Column:
 
 
 def _is_card(fewest: int, most: int) -> Callable[[Column], Column]:
-    return lambda match: F.length(_digits(match)).between(fewest, most) & passes_luhn(_digits(match))
+    def confirm(match: Column) -> Column:
+        return F.length(_digits(match)).between(fewest, most) & passes_luhn(_digits(match))
+
+    return confirm
 
 
 def _is_phone(match: Column) -> Column:
@@ -108,7 +111,11 @@ CORE_RECOGNIZERS = (
         marker="@",
     ),
     Recognizer(
-        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.75, ("ip", "host", "server", "address"), _is_ip
+        "ip",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        0.75,
+        ("ip", "host", "server", "address"),
+        _is_ip,
     ),
     Recognizer("card", _DIGIT_RUN, 0.8, _CARD_WORDS, _is_card(16, 19)),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.75, _PHONE_WORDS, _is_phone),

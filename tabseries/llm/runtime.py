@@ -19,6 +19,7 @@ from tabseries.sources import filesystem
 from tabseries.workspace import materialize, scratch_root
 
 SEGMENT_BYTES = 8 << 20
+CELLS = "cell long, value double"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()
@@ -83,7 +84,7 @@ def in_segments(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Segmente
 
 
 def sum_cells(cells: DataFrame, size: int) -> np.ndarray:
-    """Add up the tasks' (cell, value) rows in Spark; at most `size` sums are collected."""
+    """Add up the tasks' rows of `CELLS` in Spark; at most `size` sums are collected."""
     sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     dense = np.zeros(size)
     dense[sums["cell"].to_numpy()] = sums["value"].to_numpy()

@@ -79,12 +79,12 @@ def fisher_yates(size: Column, draw: Callable[[Column], Column]) -> Column:
     """
 
     def events(step: Column) -> Column:
-        def event(place: Column, is_draw: bool) -> Column:
-            return F.struct(
-                place.cast("int").alias("place"), step.alias("step"), F.lit(not is_draw).alias("own")
-            )
+        """A step touches two places: the one that it draws, and its own."""
 
-        return F.array(event(draw(step), True), event(step, False))
+        def event(place: Column, own: bool) -> Column:
+            return F.struct(place.alias("place"), step.alias("step"), F.lit(own).alias("own"))
+
+        return F.array(event(draw(step).cast("int"), own=False), event(step, own=True))
 
     def with_followers(ordered: Column) -> Column:
         def follow(event: Column, i: Column) -> Column:
@@ -134,7 +134,7 @@ def _with_even_lots(records: DataFrame, bucket_bytes: int) -> tuple[DataFrame, D
 
 
 def _first_places(lots: DataFrame) -> DataFrame:
-    """For each bucket, the number of rows before it. One total per block of buckets is collected."""
+    """For each bucket, the number of rows before it. Only totals of blocks are collected."""
     block = F.expr(f"bucket div {_BUCKETS_PER_BLOCK}").cast("int")
     counts = lots.groupBy("bucket").agg(F.sum("rows").alias("rows")).withColumn("block", block)
     totals = dict(counts.groupBy("block").sum("rows").collect())
@@ -156,10 +156,12 @@ def _shuffled_bucket(seed: int) -> Column:
     def sort_key(row: Column, i: Column) -> Column:
         return F.struct(row["record"]["doc_id"].alias("id"), row["lot"].alias("lot"), i.alias("i"))
 
+    def draw(step: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), bucket, step), step + 1)
+
     def deal(first: Column, by_id: Column) -> Column:
-        order = fisher_yates(F.size(rows), lambda i: F.pmod(F.xxhash64(F.lit(seed), bucket, i), i + 1))
         return F.transform(
-            order,
+            fisher_yates(F.size(rows), draw),
             lambda element, i: F.struct(
                 (first + i).alias("place"), rows[by_id[element]]["record"].alias("record")
             ),

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabseries.llm.runtime import byte_strings, in_segments, pack, runs, settle, ship_library, unpack
+from tabseries.llm.runtime import (
+    byte_strings,
+    in_segments,
+    pack,
+    runs,
+    settle,
+    ship_library,
+    unpack,
+)
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GRADES_PER_DOUBLING = 2
@@ -39,22 +45,25 @@ def shingle_sets(docs: DataFrame, width: int, min_percent: int, segment_bytes: i
     tokens in one slot only look more common than they are, which loses no pair.
     """
     ship_library(docs.sparkSession)
-    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna(subset="doc_id")
-    rows, buckets = in_segments(named, segment_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
+    rows, buckets = in_segments(texts.dropna(subset="doc_id"), segment_bytes)
     asked = rows.groupBy("segment").applyInArrow(
         lambda segment: _count_slots(segment, width, buckets),
         "bucket long, asker long, slots binary, counts binary",
     )
-    answers = asked.groupBy("bucket").applyInArrow(_grade_slots, "asker long, part long, grades binary")
-    reduce = partial(_reduce_sets, width=width, buckets=buckets, min_percent=min_percent)
+    answers = asked.groupBy("bucket").applyInArrow(
+        _grade_slots, "asker long, part long, grades binary"
+    )
     reduced = rows.groupBy("segment").cogroup(answers.groupBy("asker")).applyInArrow(
-        lambda segment, answered: reduce(segment, answered),
+        lambda segment, answered: _reduce_sets(segment, answered, width, buckets, min_percent),
         "doc_id long, size long, digest binary, tokens array<long>",
     )
     return settle(reduced, "sets")
 
 
-def _sets_and_slots(segment: pa.Table, width: int, buckets: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _sets_and_slots(
+    segment: pa.Table, width: int, buckets: int
+) -> tuple[list[np.ndarray], np.ndarray]:
     sets = [shingle_hashes(text, width) for text in byte_strings(segment["text"])]
     return sets, np.concatenate(sets) % np.uint64(buckets << 32)
 
@@ -78,7 +87,8 @@ def _grade_slots(asked: pa.Table) -> pa.Table:
     totals = np.bincount(which, unpack(asked["counts"], np.uint32))
     grades = np.ceil(_GRADES_PER_DOUBLING * np.log2(totals)).astype(np.uint8)[which]
     bounds = np.cumsum([0, *map(len, byte_strings(asked["slots"]))]) // 4
-    return pa.table({"asker": asked["asker"], "part": asked["bucket"], "grades": pack(grades, bounds)})
+    packed = pack(grades, bounds)
+    return pa.table({"asker": asked["asker"], "part": asked["bucket"], "grades": packed})
 
 
 def _reduce_sets(
@@ -86,7 +96,8 @@ def _reduce_sets(
 ) -> pa.Table:
     sets, slots = _sets_and_slots(segment, width, buckets)
     sizes = np.array([len(tokens) for tokens in sets], np.int64)
-    grades = unpack(answers.sort_by("part")["grades"], np.uint8)[np.unique(slots, return_inverse=True)[1]]
+    _, which = np.unique(slots, return_inverse=True)
+    grades = unpack(answers.sort_by("part")["grades"], np.uint8)[which]
     digests, shared = [None] * len(sets), [None] * len(sets)
     for index, (tokens, own) in enumerate(zip(sets, np.split(grades, np.cumsum(sizes)[:-1]))):
         n_shared = np.count_nonzero(own)

@@ -92,8 +92,9 @@ def _leaves(tokens: Sequence[np.ndarray], sizes: Sequence[int]) -> list[Node]:
     """Only tokens that two or more of these sets have get a bit."""
     _, which, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
     bit_of = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[which]
+    ends = np.cumsum([len(own) for own in tokens])
     leaves = []
-    for index, bits in enumerate(np.split(bit_of, np.cumsum([len(t) for t in tokens[:-1]], dtype=int))):
+    for index, bits in enumerate(np.split(bit_of, ends[:-1])):
         bits, size = bits[bits >= 0], sizes[index]
         flags = np.zeros(bits.max(initial=0) + 1, bool)
         flags[bits] = True

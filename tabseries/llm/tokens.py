@@ -18,10 +18,12 @@ REMEMBERED_WORDS = 1_300_000
 
 _DOCUMENTS_PER_BATCH = 1000
 _LONGEST_REMEMBERED_WORD = 48
-_PROBE = " A cat's  café,\tlit 42 (dim)\r\n\nlamps. -- \x0b\x0c 中文 é ́x it "
+_PROBE = " A cat's  café,\tlit 42 (dim)\r\n\nlamps. -- \x0b\x0c 中文 e\u0301 \u0301x it "
 
 
-def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
+def tokenize_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int
+) -> DataFrame:
     """One row per piece: `doc_id`, `piece` from 0, `start`, `length` and `token_ids`.
 
     A document is its text's ids, without special tokens, and then `end_id`; a null or empty text
@@ -58,7 +60,8 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_to
 
     texts = docs.select("doc_id", "text").toDF("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(tokenize, f"doc_id {id_type}, piece int, start long, length long, token_ids binary")
+    schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary"
+    return texts.mapInArrow(tokenize, schema)
 
 
 class _Encoder(dict):

@@ -31,6 +31,9 @@ RANGE_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_CANDIDATES = """
+    file string, start long, offsets array<long>, successors array<long>, exits array<long>"""
+
 # Header fields that become columns.
 _COLUMNS = {
     "record_type": "warc-type",
@@ -62,7 +65,8 @@ def write_archives(
     ship_library(spark)
     uri, ending = filesystem.make_folder(spark, folder), "warc" if gzip_level is None else "warc.gz"
     payload = or_empty("html").cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    pages = pages.select("page_id", "url", payload.alias("payload"), digest)
     marked = lookup_join(pages, _revisits(pages, min_revisit_bytes), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +91,7 @@ def read_archives(
     before the break are returned.
     """
     ship_library(spark)
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     files = listing.select(F.col("_metadata.file_path").alias("file"), "length").where("length > 0")
     files = settle_narrow(files, "files")
     n_bytes, longest = files.agg(F.sum("length"), F.max("length")).first()
@@ -96,9 +100,7 @@ def read_archives(
     ranges = files.select("file", "length", F.explode(starts).alias("start")).select(
         "file", "start", F.least(F.col("start") + range_bytes, "length").alias("end")
     )
-    scanned = ranges.repartition(tasks).mapInArrow(
-        _scan, "file string, start long, offsets array<long>, successors array<long>, exits array<long>"
-    )
+    scanned = ranges.repartition(tasks).mapInArrow(_scan, _CANDIDATES)
     candidates = settle_narrow(scanned, "candidates")
     entries = _entries(candidates, math.ceil((longest or 1) / range_bytes))
     if strict:
@@ -122,7 +124,8 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     revisits = records.where(is_revisit).drop("refers_to", *inherited)
     responses = (
         records.where(~is_revisit)
-        .select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *inherited)
+        .select("record_id", "page_id", *inherited)
+        .toDF("refers_to_record", "refers_to", *inherited)
         .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
         .dropDuplicates(["refers_to_record"])
     )
@@ -135,18 +138,21 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that are revisits, with their `original`. Only digests and ids are shuffled."""
     large = pages.where(F.length("payload") >= min_bytes)
     digests = settle_narrow(large.select("page_id", "digest"), "digests")
-    groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count("*").alias("n")
+    )
     copies = lookup_join(digests, groups.where("n > 1").drop("n"), ["digest"])
     return copies.where("page_id > original").distinct()
 
 
 def _record(captured_at: datetime) -> Column:
     def record_id(page: str) -> Column:
-        name = F.md5(F.concat_ws(":", page, "digest"))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.*)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        name, groups = F.md5(F.concat_ws(":", page, "digest")), "(.{8})(.{4}).(.{3}).(.{3})(.*)"
+        return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     def header(first_line: str, fields: dict[str, Column]) -> Column:
-        lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+        """Fields with a null value are left out."""
+        lines = (F.concat(F.lit(f"{name}: "), fields[name].cast("string")) for name in fields)
         return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n")).cast("binary")
 
     is_revisit = F.col("original").isNotNull()
@@ -199,12 +205,13 @@ def _entries(candidates: DataFrame, most_ranges: int) -> DataFrame:
     )
     for _ in range((most_ranges - 1).bit_length()):
         state = settle_narrow(state, "chains")
-        landed = state.where("reached").select("file", F.col("jump").alias("entry"), F.lit(True).alias("hit"))
-        onward = state.select("file", F.col("entry").alias("jump"), F.col("jump").alias("further"))
+        landed = state.where("reached").selectExpr("file", "jump AS entry", "true AS hit")
+        onward = state.selectExpr("file", "entry AS jump", "jump AS further")
         state = (
             state.join(landed, ["file", "entry"], "left")
             .join(onward, ["file", "jump"], "left")
-            .withColumns({"reached": F.col("reached") | F.isnotnull("hit"), "jump": F.col("further")})
+            .withColumn("reached", F.col("reached") | F.isnotnull("hit"))
+            .withColumn("jump", F.col("further"))
             .drop("hit", "further")
         )
     return settle_narrow(state.where("reached").select("file", "start", "entry", "exit"), "entries")

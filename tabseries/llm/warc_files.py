@@ -39,7 +39,7 @@ def write_file(uri: str, records: Iterable[bytes], gzip_level: int | None) -> No
 
 
 def scan_range(uri: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets in [start, end) at which a whole frame seems to begin, and where each one ends."""
+    """The offsets in [start, end) at which a whole frame seems to begin, and where each ends."""
     is_gzip = uri.endswith(".gz")
     magic = _GZIP_MAGIC if is_gzip else _PLAIN_MAGIC
     with _open(uri) as stream:
@@ -47,7 +47,10 @@ def scan_range(uri: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         stream.seek(start)
         content = stream.read(end - start + len(magic) - 1)
         offsets = [start + found.start() for found in re.finditer(re.escape(magic), content)]
-        ends = [_member_end(stream, o) if is_gzip else _record_end(stream, o, size) for o in offsets]
+        ends = [
+            _member_end(stream, offset) if is_gzip else _record_end(stream, offset, size)
+            for offset in offsets
+        ]
     frames = np.array([pair for pair in zip(offsets, ends) if pair[1]], np.int64).reshape(-1, 2)
     return frames[:, 0].copy(), frames[:, 1].copy()
 
@@ -61,7 +64,7 @@ def chain_exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def reachable(offsets: np.ndarray, successors: np.ndarray, entry: int) -> np.ndarray:
-    """The candidates of a range on the chain from `entry`. Each pointer jump doubles those known."""
+    """The candidates of a range on the chain from `entry`. Each jump doubles those known."""
     jump, reached = _next_candidate(offsets, successors), offsets == entry
     for _ in range(len(offsets).bit_length()):
         reached[jump[reached]] = True

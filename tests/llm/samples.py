@@ -13,8 +13,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "Ünïcode İS Kept   😀😀 and joined\x1cwords\x85here",
-    "﻿mark first\n\nblank line\r\nand a return\r\nand a return\r\n",
+    "Ünïcode İS Kept \u00a0 😀😀 and\u2003joined\x1cwords\x85here",
+    "\ufeffmark first\n\nblank line\r\nand a return\r\nand a return\r\n",
     "a a a a a a a a",
     "null \x00 byte END end",
 ]

@@ -126,10 +126,10 @@ def test_shard_assignment(spark, data_dir, docs):
 def test_contamination_report(spark, data_dir, docs):
     items = read_rows(data_dir, "benchmark", "item_id", "text")
     found = brute_force.contamination([text for _, text in docs], items)
-    expected = [
-        (doc_id, n, hit, len(ids), brute_force.sha256(",".join(sorted(map(str, ids)))), 0 < n <= 20 * hit)
-        for (doc_id, _), (n, hit, ids) in zip(docs, found)
-    ]
+    expected = []
+    for (doc_id, _), (n_words, n_hit, ids) in zip(docs, found):
+        digest = brute_force.sha256(",".join(sorted(map(str, ids))))
+        expected.append((doc_id, n_words, n_hit, len(ids), digest, 0 < n_words <= 20 * n_hit))
     assert_rows(jobs.contamination_report(spark, data_dir), expected)
 
 
