@@ -38,6 +38,8 @@ def similar_sets(
     and neither part with itself. With `spanning`, sets that are already connected are not
     compared, which gives the same groups from fewer than `len(sizes)` pairs.
     """
+    if n_hosts in (0, len(sizes)):
+        return []
     leaves = _leaves(tokens, sizes)
     hosts = _grow(leaves[:n_hosts])
     guests = hosts if n_hosts is None else _grow(leaves[n_hosts:])
