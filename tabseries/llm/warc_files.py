@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -86,7 +87,8 @@ def read_records(uri: str, offsets: Iterable[int]) -> Iterator[tuple[int, dict[s
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    """Spark's URIs have scheme names of their own, and leave letters beyond ASCII unescaped."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
 
 
 def _open(uri: str) -> BinaryIO:
