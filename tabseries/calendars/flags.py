@@ -3,34 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import MAXYEAR, MINYEAR
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseries.calendars.china import china_holidays
 from tabseries.calendars.united_states import us_holidays
-from tabseries.frames import literal_frame
+from tabseries.frames import append_by_name, literal_frame
 
-PUBLIC_CALENDARS = {"US": us_holidays, "CN": china_holidays}
 FLAG_COLUMNS = {"US": "is_us_holiday", "CN": "is_china_holiday"}
 
 
 def years_of(df: DataFrame, day: str) -> list[int]:
-    """The calendar years, from 1 to 9999, in which a table has rows."""
-    years = df.select(F.year(day).alias("year")).where(F.col("year").between(MINYEAR, MAXYEAR))
-    return sorted(row["year"] for row in years.distinct().collect())
+    """The calendar years in which a table has rows."""
+    return sorted(row[0] for row in df.select(F.year(day)).dropna().distinct().collect())
 
 
-def public_holidays(spark: SparkSession, years: Iterable[int]) -> DataFrame:
-    """The official days off of the United States and China, with their `holiday` names."""
+def public_holidays(
+    spark: SparkSession,
+    years: Iterable[int],
+    provisional: bool = False,
+    supplement: DataFrame | None = None,
+) -> DataFrame:
+    """The official days off of the United States and China, with their `holiday` names.
+
+    A year that a calendar does not cover raises `ValueError`. `provisional` accepts China's
+    statutory rule for years without an announcement. `supplement`, a table of `calendar` and
+    `date`, stands in for a calendar in every year for which it has a row of it.
+    """
+    calendars = {"US": us_holidays, "CN": partial(china_holidays, provisional=provisional)}
+    supplied = set()
+    if supplement is not None:
+        supplement = supplement.select("calendar", "date").where(F.col("calendar").isin(*calendars))
+        supplied = set(supplement.select("calendar", F.year("date")).distinct().collect())
     rows = [
         (calendar, day, name)
         for year in years
-        for calendar, holidays_of in PUBLIC_CALENDARS.items()
+        for calendar, holidays_of in calendars.items()
+        if (calendar, year) not in supplied
         for day, name in holidays_of(year).items()
     ]
-    return literal_frame(spark, rows, "calendar string, date date, holiday string")
+    built_in = literal_frame(spark, rows, "calendar string, date date, holiday string")
+    return built_in if supplement is None else append_by_name([built_in, supplement])
 
 
 def recurring_days(

@@ -1,9 +1,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabseries.calendars.china import ANNOUNCED_BREAKS, DAY_OFF, china_holidays
-from tabseries.calendars.flags import recurring_days
+from tabseries.calendars.flags import public_holidays, recurring_days
 from tabseries.calendars.lunar import SUPPORTED_YEARS, lunar_date, qingming
 from tabseries.calendars.united_states import us_holidays
 from tests.support import assert_rows
@@ -55,13 +56,24 @@ def test_an_announced_year_has_its_bridging_days():
 
 def test_other_years_make_up_for_weekends():
     assert 2011 not in ANNOUNCED_BREAKS
-    made_up = [day for day, name in china_holidays(2011).items() if name == DAY_OFF]
+    days = china_holidays(2011, provisional=True)
+    made_up = [day for day, name in days.items() if name == DAY_OFF]
     assert month_days(made_up) == "01-03 05-02 10-04 10-05"
 
 
-@pytest.mark.parametrize("year", [1, 1400, 9999])
-def test_remote_years_do_not_fail(year):
-    assert all(day.year == year for day in us_holidays(year) | china_holidays(year))
+@pytest.mark.parametrize(
+    "year, provisional", [(1977, True), (2100, True), (-5, True), (2012, False), (2027, False)]
+)
+def test_an_uncovered_year_is_refused(spark, year, provisional):
+    with pytest.raises(ValueError, match=f"not for {year}"):
+        public_holidays(spark, [2020, year], provisional)
+
+
+def test_the_callers_calendar_stands_in_for_its_years(spark, table):
+    supplement = table("calendar string, date date", [("CN", date(2040, 2, 2))])
+    days = public_holidays(spark, [2020, 2040], supplement=supplement)
+    counts = [("CN", 2020, 23), ("CN", 2040, 1), ("US", 2020, 11), ("US", 2040, 13)]
+    assert_rows(days.groupBy("calendar", F.year("date")).count(), counts)
 
 
 def test_a_leap_day_recurs_only_in_leap_years(table):
