@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from math import ceil, sqrt
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from tabseries.concurrency import run_together
 from tabseries.frames import columns_of_type, named
 from tabseries.workspace import is_small, reuse
 
@@ -41,7 +45,31 @@ def lookup_join(
     hot = _hot_key_hashes(facts if key_source is None else key_source, on)
     if not hot:
         return facts.join(lookup, list(on), how)
-    return _salted_join(facts, lookup, on, how, F.xxhash64(*_as_text(on)).isin(hot))
+    salts = F.when(F.xxhash64(*_as_text(on)).isin(hot), _shuffle_partitions(facts)).otherwise(1)
+    salt = f"_salt_{uuid4().hex}"
+    salted, replicated = _with_one_salt(facts, salt, salts), _with_every_salt(lookup, salt, salts)
+    return salted.join(replicated, [*on, salt], how).drop(salt)
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The hot side's rows of a key are spread over the tasks, and the other side's are copied to
+    them. A key that is hot on both is laid over a square grid of tasks. Both sides are read twice.
+    """
+    finders = (partial(_hot_key_hashes, side, on) for side in (left, right))
+    hot_left, hot_right = map(set, run_together(left.sparkSession, *finders))
+    tasks, key = _shuffle_partitions(left), F.xxhash64(*_as_text(on))
+    on_both = F.when(key.isin(*hot_left & hot_right), ceil(sqrt(tasks)))
+    rows = on_both.when(key.isin(*hot_left), tasks).otherwise(1)
+    columns = on_both.when(key.isin(*hot_right), tasks).otherwise(1)
+    left = _with_every_salt(_with_one_salt(left, "_row", rows), "_column", columns)
+    right = _with_every_salt(_with_one_salt(right, "_column", columns), "_row", rows)
+    cell = [*on, "_row", "_column"]
+    if hot_left & hot_right:
+        # The work lies in the output, which Spark cannot see when it sizes the tasks by the input.
+        left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
+    return left.join(right, cell).drop("_row", "_column")
 
 
 def _as_text(keys: Sequence[str]) -> list[Column]:
@@ -59,18 +87,24 @@ def _hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, _ in pooled.where(F.col("rows") > least).collect() if key is not None]
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, is_hot: Column
-) -> DataFrame:
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    unhashable = columns_of_type(facts, VariantType)
-    content = [name for name in columns_of_type(facts, AtomicType) if name not in unhashable]
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_one_salt(df: DataFrame, name: str, salts: Column) -> DataFrame:
+    unhashable = columns_of_type(df, VariantType)
+    content = [F.col(_quoted(c)) for c in columns_of_type(df, AtomicType) if c not in unhashable]
     # The partition number spreads identical rows; unlike a random salt, a retried task repeats it.
-    salt = F.pmod(F.hash(*content, F.spark_partition_id()), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.hash(*content, F.spark_partition_id()), salts)
+    return df.withColumn(name, F.when(salts > 1, salt).otherwise(0))
+
+
+def _with_every_salt(df: DataFrame, name: str, salts: Column) -> DataFrame:
+    return df.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def with_group_values(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -1,14 +1,16 @@
-"""The top of a many-to-many join, without expanding a key that is hot on both sides."""
+"""The top of a many-to-many join, without expanding keys that are hot on both sides."""
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabseries.operators.frequencies import value_counts
-from tabseries.operators.joins import lookup_join
-from tabseries.operators.ordering import keep_last, top_per_group
-from tabseries.workspace import reuse
+from tabseries.operators.joins import balanced_join, lookup_join
+from tabseries.operators.ordering import top_per_group
+from tabseries.workspace import materialize, reuse
 
 CROWDED_LINK_PARTNERS = 50
 
@@ -23,12 +25,16 @@ def top_partners(
     """
     items = items.select(link, item).dropna()
     weights = reuse(value_counts(partners, [link, partner], "_weight"), "partner-weights")
-    crowded = value_counts(weights, [link], "_crowd").where(F.col("_crowd") > CROWDED_LINK_PARTNERS)
-    if crowded.isEmpty():
+    crowds = value_counts(weights, [link], "_crowd")
+    largest = crowds.agg(F.max("_crowd")).first()[0] or 0
+    if largest <= CROWDED_LINK_PARTNERS:
         met = lookup_join(items, weights, [link])
         totals = met.groupBy(item, partner).agg(F.sum("_weight").alias("n"))
     else:
-        totals = _contenders(items, weights, reuse(crowded, "crowded"), link, item, partner, k)
+        # Beside huge links, middling ones are cheaper to expand than to tell items apart by.
+        crowded = crowds.where(F.col("_crowd") > max(CROWDED_LINK_PARTNERS, isqrt(largest)))
+        crowded = materialize(crowded.select(link), "crowded")
+        totals = _contenders(items, weights, crowded, link, item, partner, k)
     return top_per_group(totals, [item], [F.desc("n"), partner], k)
 
 
@@ -43,25 +49,33 @@ def _contenders(
 ) -> DataFrame:
     """The exact total `n` of every partner that can be among an item's first `k`.
 
-    Each item's most crowded link is not expanded. A partner that it meets only there, and that is
-    not among that link's own first `k`, is behind all of those and so cannot place.
+    An item's profile is how often it has each crowded link, held as a 128-bit fingerprint. Crowded
+    links are expanded once per profile, not per item. A partner that an item meets only there, and
+    that is not among the profile's own first `k`, is behind all of those and so cannot place.
     """
     counts = reuse(value_counts(items, [link, item], "_rows"), "item-counts")
-    on_crowded = lookup_join(counts, crowded, [link])
-    deferred = reuse(keep_last(on_crowded, [item], ["_crowd", link]), "deferred")
+    on_crowded = materialize(lookup_join(counts, crowded, [link], "left_semi"), "on-crowded")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), link, "_rows")) for half in range(2))
+    profiles = on_crowded.groupBy(item).agg(F.concat_ws(":", *halves).alias("_profile"))
+    profiles = materialize(profiles, "profiles")
 
-    elsewhere = counts.join(deferred, [link, item], "anti")
     joined_rows = F.col("_rows") * F.col("_weight")
-    met = lookup_join(elsewhere, weights, [link], key_source=counts)
+    links_of_profile = lookup_join(on_crowded, profiles, [item]).drop(item).distinct()
     crowds = lookup_join(weights, crowded, [link], "left_semi")
-    leaders = top_per_group(crowds, [link], [F.desc("_weight"), partner], k)
+    met_in_crowds = balanced_join(materialize(links_of_profile, "profile-links"), crowds, [link])
+    in_crowds = met_in_crowds.groupBy("_profile", partner).agg(F.sum(joined_rows).alias("_met"))
+    in_crowds = materialize(in_crowds, "in-crowds")
+    leaders = top_per_group(in_crowds, ["_profile"], [F.desc("_met"), partner], k)
+
+    elsewhere = lookup_join(counts, crowded, [link], "left_anti")
+    few = lookup_join(weights, crowded, [link], "left_anti")
     contenders = (
-        met.select(item, partner, joined_rows.alias("n"))
-        .union(lookup_join(deferred, leaders, [link]).select(item, partner, F.lit(0)))
+        lookup_join(elsewhere, few, [link], key_source=counts)
+        .select(item, partner, joined_rows.alias("n"))
+        .union(lookup_join(profiles, leaders, ["_profile"]).select(item, partner, F.lit(0)))
         .groupBy(item, partner)
         .agg(F.sum("n").alias("n"))
     )
-
-    with_link = lookup_join(contenders, deferred, [item], "left", compute_once=True)
-    with_weight = lookup_join(with_link, weights, [link, partner], "left", compute_once=True)
-    return with_weight.select(item, partner, (F.col("n") + F.zeroifnull(joined_rows)).alias("n"))
+    profiled = lookup_join(contenders, profiles, [item], "left", compute_once=True)
+    both = lookup_join(profiled, in_crowds, ["_profile", partner], "left", compute_once=True)
+    return both.select(item, partner, (F.col("n") + F.zeroifnull("_met")).alias("n"))

@@ -1,7 +1,7 @@
 """A project's pull requests and the files they changed: activity, contributors and experts.
 
 A change is a pair of a request row and a file row with the same `pid`. Exports overlap and rows
-repeat, so request rows are counted per `pid` before any join and carried along as a weight.
+repeat, so for all counts the request rows are tallied per `pid` first and carried as a weight.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tabseries.frames import ColumnOrName, append_by_name
 from tabseries.functions.aggregates import distinct_estimate
 from tabseries.functions.dates import utc_time
 from tabseries.operators.frequencies import histogram, pivot_table, value_counts
-from tabseries.operators.joins import lookup_join
+from tabseries.operators.joins import balanced_join, lookup_join
 from tabseries.operators.ordering import top_per_group
 from tabseries.operators.partners import top_partners
 from tabseries.sources import filesystem
@@ -39,18 +39,8 @@ def changes(pulls: DataFrame, files: DataFrame, by: Sequence[ColumnOrName]) -> D
 
 
 def change_history(timed: DataFrame, files: DataFrame) -> DataFrame:
-    """Each file row with its request's UTC times, latest author, and number of `changes`.
-
-    A request's rows are summarised rather than paired with every file, so the history is never
-    longer than the file list.
-    """
-    requests = timed.groupBy("pid").agg(
-        F.min(OPENED).alias(OPENED),
-        F.max(OPENED).alias(f"last_{OPENED}"),
-        F.max(F.struct(OPENED, "author"))["author"].alias("author"),
-        F.count("*").alias("changes"),
-    )
-    return lookup_join(files, requests, ["pid"])
+    """One row per change: its `pid`, `author`, `opened_utc` and `file_path`."""
+    return balanced_join(timed.select("pid", "author", OPENED), files, ["pid"])
 
 
 def activity(pulls: DataFrame, files: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:

@@ -70,11 +70,23 @@ def test_top_partners_equal_counting_all_pairs(at_both_sizes, table, monkeypatch
     assert_rows(partners.top_partners(*sides, "pid", "file", "author", 3), expected)
 
 
-def test_top_partners_skip_ten_billion_pairs(spark):
-    files = spark.range(100_000).selectExpr("id * 0 AS pid", "id AS file")
-    pulls = spark.range(100_000).selectExpr("id * 0 AS pid", "id AS author")
+@pytest.mark.parametrize("hot_pids", [1, 2, 3])
+def test_top_partners_skip_ten_billion_pairs(spark, hot_pids):
+    rows = spark.range(100_000 * hot_pids).selectExpr(f"id % {hot_pids}", f"id div {hot_pids}")
+    files, pulls = rows.toDF("pid", "file"), rows.toDF("pid", "author")
     best = partners.top_partners(files, pulls, "pid", "file", "author", 1)
-    assert_rows(best.groupBy("author", "n").count(), [(0, 1, 100_000)])
+    assert_rows(best.groupBy("author", "n").count(), [(0, hot_pids, 100_000)])
+
+
+@pytest.mark.parametrize("on_left, on_right", [(300, 300), (3, 30_000), (30_000, 3)])
+def test_a_key_hot_on_any_side_is_joined_by_many_tasks(spark, as_if_large, on_left, on_right):
+    def side(hot_rows, name):
+        return spark.range(hot_rows + 50).selectExpr("least(id, 50) AS key", f"id AS {name}")
+
+    joined = joins.balanced_join(side(on_left, "a"), side(on_right, "b"), ["key"])
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == joined.distinct().count() == 90_050
+    assert max(sizes) < 36_000
 
 
 def test_upsert_keeps_chosen_columns_and_ignores_older_versions(table):
