@@ -31,11 +31,14 @@ def is_json_object(text: ColumnOrName) -> Column:
     return parsed.eqNullSafe(F.array(*expected))
 
 
-def with_json_value(df: DataFrame, column: str) -> DataFrame:
-    """Turn a text column into a variant; null unless it is exactly one well-formed JSON value."""
-    parsed = df.withColumn(column, F.try_parse_json(_in_array_with(column, f'"{_END_MARKER}"')))
-    is_alone = F.try_variant_get(column, "$[1]", "string") == _END_MARKER
-    return parsed.withColumn(column, F.when(is_alone, F.variant_get(column, "$[0]", "variant")))
+def json_on_one_line(text: ColumnOrName) -> Column:
+    """The text without line breaks if it is exactly one well-formed JSON value, or else null.
+
+    Nothing is rewritten, so repeated keys and numbers of any size stay as they are. Well-formed
+    JSON has line breaks only between its tokens.
+    """
+    parsed = F.from_json(_in_array_with(text, f'"{_END_MARKER}"'), "array<string>", _STRICT)
+    return F.when(F.get(parsed, 1) == _END_MARKER, F.regexp_replace(text, r"[\r\n]", ""))
 
 
 def json_decimal(text: ColumnOrName, path: str, data_type: str) -> Column:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("made_in_scope")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,22 +43,54 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The full URI under which a task can open the path with PyArrow."""
+    files, location = _locate(spark, path)
+    uri = files.makeQualified(location).toUri()
+    scheme = "s3" if uri.getScheme() in ("s3a", "s3n") else uri.getScheme()
+    return f"{scheme}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder if it is not there, and return its full URI."""
+    """Make a folder if it is not there, and return its `task_uri`."""
     files, location = _locate(spark, path)
     files.mkdirs(location)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return task_uri(spark, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder in `parent`. That folder alone is removed when the application ends."""
+    """Make a new folder in `parent`.
+
+    That folder alone is removed when the application ends, or an enclosing `temporary_scope`.
+    """
     folder = f"{parent}/temporary-{uuid4().hex}"
     files, location = _locate(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    _made_in_scope.get([]).append((files, location))
     return folder
 
 
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """On leaving, remove the temporary folders made inside. Frames that read them become void."""
+    made: list[tuple[JavaObject, JavaObject]] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for files, location in made:
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fail if it exists."""
     files, location = _locate(spark, path)

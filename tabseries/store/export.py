@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabseries.frames import ColumnOrName
 from tabseries.functions.dates import iso_time_text
-from tabseries.functions.json_text import with_json_value
+from tabseries.functions.json_text import json_on_one_line
+from tabseries.sources import filesystem
 
 DAILY_RECORD = """
-    id bigint, coin_id string, date string, price_usd double, raw_json variant,
+    id bigint, coin_id string, date string, price_usd double, raw_json string,
     created_at string, updated_at string"""
 
 MONTHLY_RECORD = """
@@ -18,30 +20,46 @@ MONTHLY_RECORD = """
 
 
 def daily_records(daily: DataFrame) -> DataFrame:
-    """Daily rows as records, with `raw_json` nested as a value, or null if it is malformed."""
-    return with_json_value(daily, "raw_json").select(
-        "id",
-        "coin_id",
-        F.col("price_date").cast("string").alias("date"),
-        F.col("price_usd").cast("double"),
-        "raw_json",
-        *_audit_times(),
+    """One line of JSON per daily row, with `raw_json` nested unchanged, or null if malformed."""
+    day = F.col("price_date").cast("string").alias("date")
+    before = _object("id", "coin_id", day, _as_double("price_usd"))
+    line = F.concat(
+        F.rtrim(before, F.lit("}")),
+        F.lit(',"raw_json":'),
+        F.coalesce(json_on_one_line("raw_json"), F.lit("null")),
+        F.lit(","),
+        F.ltrim(_object(*_audit_times()), F.lit("{")),
     )
+    return daily.select(line.alias("record"))
 
 
 def monthly_records(monthly: DataFrame) -> DataFrame:
-    prices = (F.col(name).cast("double") for name in ("max_price", "min_price", "avg_price"))
-    return monthly.select("coin_id", "year", "month", *prices, "num_records", *_audit_times())
+    """One line of JSON per monthly row."""
+    prices = map(_as_double, ("max_price", "min_price", "avg_price"))
+    line = _object("coin_id", "year", "month", *prices, "num_records", *_audit_times())
+    return monthly.select(line.alias("record"))
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write a new folder of JSON files with one record per line; null fields are kept."""
-    records.write.json(path, ignoreNullFields=False)
+    """Write lines of JSON as a new folder of `.json` files."""
+    spark = records.sparkSession
+    records.write.text(path)
+    for name in filesystem.list_names(spark, path):
+        if name.endswith(".txt"):
+            filesystem.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.json")
 
 
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def _object(*fields: ColumnOrName) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _as_double(name: str) -> Column:
+    return F.col(name).cast("double").alias(name)
+
+
 def _audit_times() -> list[Column]:
     return [iso_time_text(name).alias(name) for name in ("created_at", "updated_at")]
