@@ -67,16 +67,17 @@ def bootstrap(arguments: argparse.Namespace) -> None:
 def ingest(arguments: argparse.Namespace) -> None:
     """Load snapshots into a price store."""
     store = PriceStore(_session(arguments), arguments.store)
-    print(f"refreshed {store.ingest(_snapshots(arguments)).count()} coin-months")
+    if arguments.downloads:
+        _print_statuses(store.load_folder(arguments.downloads))
+    else:
+        print(f"refreshed {store.ingest(_snapshots(arguments)).count()} coin-months")
 
 
 def backfill(arguments: argparse.Namespace) -> None:
     """Load the days of a range that a price store lacks."""
     store = PriceStore(_session(arguments), arguments.store)
     coins = arguments.coins or store.months()
-    statuses = store.backfill(_snapshots(arguments), coins, arguments.start, arguments.end)
-    for status, days in sorted(value_counts(statuses, ["status"]).collect()):
-        print(f"{status}: {days}")
+    _print_statuses(store.backfill(_snapshots(arguments), coins, arguments.start, arguments.end))
 
 
 def follow(arguments: argparse.Namespace) -> None:
@@ -88,6 +89,16 @@ def follow(arguments: argparse.Namespace) -> None:
     stream.load_into(PriceStore(spark, arguments.store)).awaitTermination()
 
 
+def compact(arguments: argparse.Namespace) -> None:
+    """Fold a price store's additions and corrections into its months, for faster reading."""
+    PriceStore(_session(arguments), arguments.store).compact()
+
+
+def _print_statuses(report: DataFrame) -> None:
+    for status, rows in sorted(value_counts(report, ["status"]).collect()):
+        print(f"{status}: {rows}")
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)
 
@@ -162,4 +173,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--snapshots", required=True, help="folder in which Parquet files arrive")
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument("--interval", help="keep running and look this often, e.g. '10 minutes'")
+
+    add("compact", compact)
     return parser

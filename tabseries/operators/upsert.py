@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from tabseries.workspace import reuse
 
 IS_UPDATE = "is_update"
+STORED = "_stored"
+
+
+def with_stored(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add whether each row `is_update`, and if so those `columns` of its stored row as `STORED`."""
+    old = stored.select(*key, F.struct(*columns).alias(STORED))
+    return incoming.join(old, list(key), "left").withColumn(IS_UPDATE, F.isnotnull(STORED))
 
 
 def effective_changes(
@@ -28,17 +37,15 @@ def effective_changes(
     `version` columns, a row replaces only one whose version is lower or incomplete, so that late
     and repeated deliveries change nothing. Only these columns of `stored` are read.
     """
-    old = F.col("_old")
-    matched = incoming.join(
-        stored.select(*key, F.struct(*keep, *version).alias("_old")), list(key), "left"
-    )
+    old = F.col(STORED)
+    matched = with_stored(incoming, stored, key, [*keep, *version])
     if version:
         replaces = F.struct(*version) > F.struct(*(old[name].alias(name) for name in version))
         for name in version:
             replaces |= old[name].isNull()
         matched = matched.where(replaces)
     kept = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in keep}
-    return matched.withColumns(kept).select(*incoming.columns, old.isNotNull().alias(IS_UPDATE))
+    return matched.withColumns(kept).select(*incoming.columns, IS_UPDATE)
 
 
 def upsert(

@@ -45,6 +45,7 @@ from tabseries.store.prices import (
     PriceStore,
     as_restored,
     monthly_figures,
+    select_days,
 )
 from tabseries.streaming.snapshots import SnapshotStream
 from tabseries.workspace import RunFolder, spread_if_small
@@ -54,9 +55,10 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "coin_snapshots")
 
 
-def _open_store(
+def open_store(
     spark: SparkSession, data_dir: str, output_dir: str | None, reset: bool = False
 ) -> PriceStore:
+    """The store in `output_dir` or in a new scratch folder, restored from history if empty."""
     store = PriceStore(spark, RunFolder(spark, "price-store", output_dir).root)
     if reset or not store.daily.exists():
         store.bootstrap(read_prices(spark, data_dir))
@@ -71,7 +73,7 @@ def coin_store_bootstrap(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Create the daily and monthly tables from the price history, and return the monthly one."""
-    store = _open_store(spark, data_dir, output_dir, reset=True)
+    store = open_store(spark, data_dir, output_dir, reset=True)
     return store.months().select(*MONTH_KEY, *MONTH_FIGURES)
 
 
@@ -83,7 +85,7 @@ def coin_snapshot_ingest(
     The newest valid snapshot of a coin and day replaces the stored row, even with a null price.
     Invalid snapshots are quarantined, and the touched months are refreshed.
     """
-    store = _open_store(spark, data_dir, output_dir)
+    store = open_store(spark, data_dir, output_dir)
     store.ingest(read_snapshots(spark, data_dir))
     return store.days().drop("id", "snapshot_id")
 
@@ -92,9 +94,9 @@ def coin_monthly_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load the snapshots, and return the stored figures of just the coin-months they touched."""
-    store, snapshots = _open_store(spark, data_dir, output_dir), read_snapshots(spark, data_dir)
+    store, snapshots = open_store(spark, data_dir, output_dir), read_snapshots(spark, data_dir)
     store.ingest(snapshots)
-    return store.months_loaded_from(snapshots).select(*MONTH_KEY, *MONTH_FIGURES)
+    return store.months_named_by(snapshots).select(*MONTH_KEY, *MONTH_FIGURES)
 
 
 def coin_bulk_backfill(
@@ -111,7 +113,7 @@ def coin_bulk_backfill(
     Without `coins`, all coins of the history are filled.
     """
     start, end = parse_day_range(start, end)
-    store = _open_store(spark, data_dir, output_dir)
+    store = open_store(spark, data_dir, output_dir)
     wanted = store.months() if coins is None else coins
     return store.backfill(read_snapshots(spark, data_dir), wanted, start, end)
 
@@ -191,7 +193,7 @@ def coin_stream_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load the snapshots as a restartable stream, and return the monthly table once caught up."""
-    store = _open_store(spark, data_dir, output_dir)
+    store = open_store(spark, data_dir, output_dir)
     _snapshot_stream(spark, data_dir).load_into(store).awaitTermination()
     return store.months().select(*MONTH_KEY, *MONTH_FIGURES)
 
@@ -249,8 +251,21 @@ def coin_database_scan(
     database = Database(url) if url else Database.embedded(spark, folder)
     prices = read_prices(spark, data_dir).repartition(database.connections, "id")
     database.create_table(prices, table, key="id")
+    return read_database_series(spark, database, table)
+
+
+def read_database_series(
+    spark: SparkSession,
+    database: Database,
+    table: str = "coin_data",
+    coins: Sequence[str] | None = None,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+) -> DataFrame:
+    """Read an existing price table as a series table; the database applies the filters."""
     stored = database.read_table(spark, table, key="id").drop("created_at", "updated_at")
-    return with_amounts(stored, "raw_json", "volume_usd", "market_cap_usd")
+    chosen = select_days(stored, coins, start, end)
+    return with_amounts(chosen, "raw_json", "volume_usd", "market_cap_usd")
 
 
 JOBS = (

@@ -12,7 +12,7 @@ _PRICE_TEXT = amount_text(
     r"""regexp_replace(payload, '("usd"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g')""", "current_price"
 )
 
-_SNAPSHOTS = f"""
+CHECKED_SNAPSHOTS = f"""
     WITH staged AS (
         SELECT *, CASE WHEN coin_id = '' OR date_text = '' THEN 'bad_name'
                        WHEN price_date IS NULL THEN 'bad_date'
@@ -54,7 +54,7 @@ def _iso_text(time: str) -> str:
 
 COIN_STORE_BOOTSTRAP = _monthly_figures("coin_data")
 
-COIN_SNAPSHOT_INGEST = f"""{_SNAPSHOTS}
+COIN_SNAPSHOT_INGEST = f"""{CHECKED_SNAPSHOTS}
     SELECT * EXCLUDE (id) FROM coin_data ANTI JOIN winners USING (coin_id, price_date)
     UNION ALL
     SELECT coin_id, price_date, w.price_usd, payload,
@@ -63,11 +63,11 @@ COIN_SNAPSHOT_INGEST = f"""{_SNAPSHOTS}
 
 COIN_STREAM_INGEST = _monthly_figures(f"({COIN_SNAPSHOT_INGEST})")
 
-COIN_MONTHLY_REFRESH = f"""{_SNAPSHOTS}
+COIN_MONTHLY_REFRESH = f"""{CHECKED_SNAPSHOTS}
     SELECT * FROM ({COIN_STREAM_INGEST}) m SEMI JOIN winners w
       ON m.coin_id = w.coin_id AND m.year = year(price_date) AND m.month = month(price_date)"""
 
-COIN_BULK_BACKFILL = f"""{_SNAPSHOTS}
+COIN_BULK_BACKFILL = f"""{CHECKED_SNAPSHOTS}
     SELECT coin_id, price_date,
            CASE WHEN id IS NOT NULL THEN 'skipped' WHEN snapshot_id IS NOT NULL THEN 'loaded'
                 ELSE 'failed' END AS status,
@@ -84,10 +84,10 @@ COIN_BACKFILL_PLAN = f"""
     ANTI JOIN coin_data USING (coin_id, price_date)
     ANTI JOIN coin_snapshots USING (file_name)"""
 
-COIN_SNAPSHOT_REJECTS = f"""{_SNAPSHOTS}
+COIN_SNAPSHOT_REJECTS = f"""{CHECKED_SNAPSHOTS}
     SELECT snapshot_id, file_name, reason FROM staged WHERE reason IS NOT NULL"""
 
-COIN_CONSTRAINT_REPORT = f"""{_SNAPSHOTS},
+COIN_CONSTRAINT_REPORT = f"""{CHECKED_SNAPSHOTS},
     keyed AS (SELECT * FROM staged WHERE coin_id <> '' AND price_date IS NOT NULL)
     SELECT *, (SELECT count(*) FROM staged) AS checked FROM (
         SELECT 'coin_missing' AS rule, count(*) AS violations FROM staged WHERE coin_id = ''
@@ -103,10 +103,10 @@ COIN_SNAPSHOT_KEEP_FIRST = """
     FROM coin_snapshots WINDOW same_name AS (PARTITION BY file_name)
     QUALIFY row_number() OVER (same_name ORDER BY fetched_at, snapshot_id) = 1"""
 
-COIN_SNAPSHOT_ARCHIVE = f"""{_SNAPSHOTS}
+COIN_SNAPSHOT_ARCHIVE = f"""{CHECKED_SNAPSHOTS}
     SELECT coin_id, price_date, snapshot_id, payload FROM winners"""
 
-COIN_STREAM_LATEST_QUOTE = f"""{_SNAPSHOTS}
+COIN_STREAM_LATEST_QUOTE = f"""{CHECKED_SNAPSHOTS}
     SELECT coin_id, price_date, snapshot_id, {amount("payload", "current_price")} AS price_usd,
            {amount("payload", "market_cap")} AS market_cap_usd
     FROM winners QUALIFY price_date = max(price_date) OVER (PARTITION BY coin_id)"""

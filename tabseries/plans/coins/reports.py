@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabseries.concurrency import run_together
 from tabseries.frames import aggregate_rows, named
 from tabseries.functions.aggregates import null_count
-from tabseries.functions.dates import month_start
+from tabseries.functions.dates import DateLike, month_start
 from tabseries.operators.drawdowns import (
     HIGH_RISK,
     LOW_RISK,
@@ -20,27 +23,29 @@ from tabseries.operators.frequencies import pivot_table
 from tabseries.operators.ordering import keep_last
 from tabseries.operators.quantiles import summary_of_bounded_group
 from tabseries.operators.upsert import upsert
-from tabseries.plans.coins.features import trend_features
+from tabseries.plans.coins.features import trend_features, with_features
+from tabseries.plans.coins.loading import open_store, read_snapshots
 from tabseries.plans.coins.series import (
     COIN_SERIES,
     MARKET_CAP,
     PRICE,
     VOLUME,
     as_series,
+    filled_series,
     priced_series,
     read_prices,
 )
 from tabseries.sources.snapshots import DAY_KEY, valid_snapshots, with_amounts
-from tabseries.sources.tables import read_table
-from tabseries.store.prices import delivered_rows
-from tabseries.workspace import materialize, spread_if_small
+from tabseries.store.prices import PriceStore, delivered_rows
+from tabseries.workspace import RunFolder, materialize, spread_if_small
 
+FALLS = 3
 
-def coin_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the average, lowest and highest price of each coin per month that has a price."""
+
+def monthly_report(daily: DataFrame) -> DataFrame:
+    """Per coin and month with a price: the mean, lowest and highest one, and their number."""
     return (
-        read_prices(spark, data_dir)
-        .where(F.col(PRICE).isNotNull())
+        daily.where(F.col(PRICE).isNotNull())
         .groupBy("coin_id", month_start("price_date").alias("month_start"))
         .agg(
             (F.sum(PRICE).cast("double") / F.count("*")).alias("avg_price"),
@@ -51,21 +56,19 @@ def coin_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coin_drop_recovery(spark: SparkSession, data_dir: str, *, falls: int = 3) -> DataFrame:
-    """Give each coin's mean rebound after three or more straight falls, and its latest market cap.
+def rebound_events(daily: DataFrame, falls: int = FALLS) -> DataFrame:
+    return rebounds(daily.select(*DAY_KEY, PRICE), COIN_SERIES, PRICE, falls)
 
-    Coins without such a rebound are left out. The market cap is that of the coin's latest row,
-    priced or not; only that one payload per coin is parsed.
+
+def rebound_report(daily: DataFrame, events: DataFrame) -> DataFrame:
+    """Per coin with `rebound_events`: their mean rise and number, and the latest market cap.
+
+    The market cap is that of the coin's latest row, priced or not; only that payload is parsed.
     """
-    daily = read_prices(spark, data_dir)
     mean_rise = F.try_divide(100 * F.sum("rise"), F.count("rise"))
-    recoveries = (
-        rebounds(daily.select(*DAY_KEY, PRICE), COIN_SERIES, PRICE, falls)
-        .groupBy("coin_id")
-        .agg(
-            mean_rise.cast("decimal(30,2)").alias("avg_increase_pct"),
-            F.count("*").alias("num_recovery_events"),
-        )
+    recoveries = events.groupBy("coin_id").agg(
+        mean_rise.cast("decimal(30,2)").alias("avg_increase_pct"),
+        F.count("*").alias("num_recovery_events"),
     )
     latest = keep_last(daily.select(*DAY_KEY, "raw_json"), ["coin_id"], ["price_date"])
     market_caps = with_amounts(latest, "raw_json", MARKET_CAP).select(
@@ -74,6 +77,74 @@ def coin_drop_recovery(spark: SparkSession, data_dir: str, *, falls: int = 3) ->
     return recoveries.join(market_caps, "coin_id")
 
 
+def study_store(
+    spark: SparkSession,
+    store_dir: str,
+    coins: Sequence[str] | None = None,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Per coin and priced month of a price store: mean price, last day's features and rebounds.
+
+    The store is only read. Fills, windows and streaks cross months, within the chosen dates.
+    Side outputs: `monthly_report`, `features` and `rebound_report`.
+    """
+    store = PriceStore(spark, store_dir)
+    if not store.daily.exists():
+        raise FileNotFoundError(f"there is no price store in {store_dir}")
+    daily, run = store.days(coins, start, end), RunFolder(spark, "store-study", output_dir)
+
+    def find_rebounds() -> DataFrame:
+        events = materialize(rebound_events(daily), "rebounds")
+        run.save(rebound_report=rebound_report(daily, events))
+        return events
+
+    months, features, events = run_together(
+        spark,
+        lambda: run.save_and_reload("monthly_report", monthly_report(daily)),
+        lambda: run.save_and_reload("features", with_features(filled_series(daily))),
+        find_rebounds,
+    )
+    key, month = ["coin_id", "month_start"], month_start("price_date").alias("month_start")
+    shown = ["risk_type", "price_trend_7d", "price_var_7d", "volume_7d_avg", MARKET_CAP]
+    days = features.select("coin_id", month, F.col("price_date").alias("last_date"), *shown)
+    counted = events.groupBy("coin_id", month).agg(F.count("*").alias("num_recovery_events"))
+    return (
+        months.select(*key, "avg_price", "num_days")
+        .join(keep_last(days, key, ["last_date"]), key)
+        .join(counted, key, "left")
+        .fillna({"num_recovery_events": 0})
+    )
+
+
+def coin_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the average, lowest and highest price of each coin per month that has a price."""
+    return monthly_report(read_prices(spark, data_dir))
+
+
+def coin_drop_recovery(spark: SparkSession, data_dir: str, *, falls: int = FALLS) -> DataFrame:
+    """Give each coin's mean rebound after three or more straight falls, and its latest market cap.
+
+    Coins without such a rebound are left out.
+    """
+    daily = read_prices(spark, data_dir)
+    return rebound_report(daily, rebound_events(daily, falls))
+
+
+def coin_loaded_store_study(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load the snapshots into a price store, then study each coin-month of what was loaded.
+
+    Side outputs: the `store`, and those of `study_store`.
+    """
+    run = RunFolder(spark, "store-study", output_dir)
+    store = open_store(spark, data_dir, run.path("store"))
+    store.ingest(read_snapshots(spark, data_dir))
+    return study_store(spark, store.root, output_dir=run.root)
+
+
 def coin_monthly_risk(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +173,7 @@ def coin_ingest_risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A correction can reach into later months, so each coin with a delivery is relabelled in full.
     """
-    snapshots = valid_snapshots(read_table(spark, data_dir, "coin_snapshots"))
+    snapshots = valid_snapshots(read_snapshots(spark, data_dir))
     delivered = materialize(delivered_rows(snapshots).select(*DAY_KEY, PRICE), "delivered")
     stored = read_prices(spark, data_dir).select(*DAY_KEY, PRICE)
     before = stored.join(delivered.select("coin_id").distinct(), "coin_id", "semi")
@@ -148,6 +219,7 @@ def coin_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     coin_monthly_report,
     coin_drop_recovery,
+    coin_loaded_store_study,
     coin_monthly_risk,
     coin_risk_distribution,
     coin_ingest_risk_changes,

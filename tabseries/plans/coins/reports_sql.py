@@ -20,14 +20,16 @@ COIN_MONTHLY_REPORT = """
            count(price_usd) AS num_days
     FROM coin_data GROUP BY ALL HAVING num_days > 0"""
 
-COIN_DROP_RECOVERY = f"""
+_TURNS = f"""
     WITH moves AS (
         SELECT *, price_usd < lag(price_usd) OVER by_day AS fell,
                lead(price_usd) OVER by_day - price_usd AS next_move
         FROM coin_data WHERE price_usd IS NOT NULL {BY_DAY}),
     turns AS (
         SELECT * FROM moves {BY_DAY}
-        QUALIFY sum(fell::INT) OVER (by_day ROWS 2 PRECEDING) = 3 AND next_move > 0),
+        QUALIFY sum(fell::INT) OVER (by_day ROWS 2 PRECEDING) = 3 AND next_move > 0)"""
+
+COIN_DROP_RECOVERY = f"""{_TURNS},
     latest AS (
         SELECT coin_id, arg_max_null(market_cap_usd, price_date) AS current_market_cap_usd
         FROM ({STORED_SERIES}) GROUP BY coin_id)
@@ -37,6 +39,24 @@ COIN_DROP_RECOVERY = f"""
            count(*) AS num_recovery_events, current_market_cap_usd
     FROM turns JOIN latest USING (coin_id) GROUP BY ALL"""
 
+COIN_LOADED_STORE_STUDY = f"""
+    WITH loaded AS MATERIALIZED ({COIN_SNAPSHOT_INGEST})
+    SELECT * FROM (
+        WITH coin_data AS (FROM loaded),
+        last_days AS (
+            SELECT *, date_trunc('month', price_date)::DATE AS month_start
+            FROM ({COIN_FEATURE_TABLE})
+            QUALIFY price_date = max(price_date) OVER (PARTITION BY coin_id, month_start)),
+        events AS ({_TURNS}
+            SELECT coin_id, date_trunc('month', price_date)::DATE AS month_start, count(*) AS n
+            FROM turns GROUP BY ALL)
+        SELECT coin_id, month_start, avg_price, num_days, price_date AS last_date, risk_type,
+               price_trend_7d, price_var_7d, volume_7d_avg, market_cap_usd,
+               coalesce(n, 0) AS num_recovery_events
+        FROM ({COIN_MONTHLY_REPORT})
+        JOIN last_days USING (coin_id, month_start)
+        LEFT JOIN events USING (coin_id, month_start))"""
+
 COIN_MONTHLY_RISK = _monthly_risk("coin_data")
 
 COIN_RISK_DISTRIBUTION = f"""

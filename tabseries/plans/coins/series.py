@@ -13,7 +13,7 @@ from tabseries.operators.ordering import top_per_group
 from tabseries.operators.series import Series
 from tabseries.sources.snapshots import DAY_KEY, well_named, with_amounts
 from tabseries.sources.tables import read_table
-from tabseries.store.prices import select_days
+from tabseries.store.prices import PriceStore, select_days
 from tabseries.workspace import RunFolder, spread_if_small
 
 COIN_SERIES = Series(("coin_id",), "price_date")
@@ -21,8 +21,18 @@ PRICE, VOLUME, MARKET_CAP = "price_usd", "volume_usd", "market_cap_usd"
 MAIN_COINS = ("zorvatt", "quillmark", "ombrelix")
 
 
-def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "coin_data")
+def read_prices(
+    spark: SparkSession,
+    data_dir: str,
+    coins: Sequence[str] | None = None,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+) -> DataFrame:
+    """The daily rows of the price store in `data_dir`, or else of its table `coin_data`."""
+    store = PriceStore(spark, str(data_dir))
+    if store.daily.exists():
+        return store.days(coins, start, end).drop("snapshot_id")
+    return select_days(read_table(spark, data_dir, "coin_data"), coins, start, end)
 
 
 def as_series(daily: DataFrame) -> DataFrame:
@@ -76,7 +86,7 @@ def coin_series_range(
     end: DateLike | None = "2020-03-31",
 ) -> DataFrame:
     """Load the series of chosen coins between two dates; None lifts any of the three limits."""
-    return as_series(select_days(read_prices(spark, data_dir), coins, start, end))
+    return as_series(read_prices(spark, data_dir, coins, start, end))
 
 
 def coin_series_trailing(

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabseries.sources import filesystem
 from tabseries.sources.csv_files import read_csv
 
+CSV_LINE_BREAKS_SETTING = "spark.tabseries.csv.multiLine"
+
 SCHEMAS = {
     "coin_data": """
         id bigint, coin_id string, price_date date, price_usd decimal(20,8), raw_json string,
@@ -53,8 +55,13 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `NAME.parquet` in `data_dir`, or else `NAME.csv` with a header; files or folders."""
+    """Read `NAME.parquet` in `data_dir`, or else `NAME.csv` with a header; files or folders.
+
+    CSV values may hold line breaks, so each file is one task. If they hold none, setting
+    `CSV_LINE_BREAKS_SETTING` to false lets Spark split large files.
+    """
     parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
     if not filesystem.exists(spark, parquet) and filesystem.exists(spark, csv):
-        return read_csv(spark, csv, SCHEMAS[name])
+        multiline = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() != "false"
+        return read_csv(spark, csv, SCHEMAS[name], multiline=multiline)
     return read_parquet(spark, parquet, name)

@@ -3,11 +3,14 @@
 Overwriting a partition in place deletes it first, so a job that stops midway loses data. Here
 each write goes to a new numbered folder, which counts only once its description file exists:
 
-    000001-full/month_start=2020-03-01/     the whole table
-    000002-patch/month_start=2020-03-01/    replaces the partitions that it holds
-    000003-append/month_start=2020-04-01/   adds rows
-
-A frame that was read earlier therefore stays valid. One job at a time may write a table.
+    000001-full/month_start=2020-03-01/                   the whole table
+    000002-patch/month_start=2020-03-01/                  replaces the partitions that it holds
+    000003-append/month_start=2020-04-01/                 adds rows
+    000004-upsert/is_update=false/month_start=2020-04-01/ adds rows
+    000004-upsert/is_update=true/month_start=2020-03-01/  corrects rows, by the table's key
+
+The description names all folders that are live from then on, so readers open only the newest one.
+A frame that was read earlier stays valid. One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -19,16 +22,23 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabseries.frames import literal_frame
+from tabseries.operators.ordering import keep_last
+from tabseries.operators.upsert import IS_UPDATE
 from tabseries.sources import filesystem
 from tabseries.workspace import is_small, spread_if_small
 
-WriteKind = Literal["full", "patch", "append"]
+WriteKind = Literal["full", "patch", "append", "upsert"]
+Folders = dict[str, list[str]]
 
 DESCRIPTION_FILE = "_table.json"
-_VERSION_NAME = re.compile(r"(\d+)-(?:full|patch|append)")
+MAX_FOLDERS_PER_PARTITION = 32
+
+_VERSION_NAME = re.compile(r"(\d+)-(full|patch|append|upsert)")
+_ADDITIONS, _CORRECTIONS = f"{IS_UPDATE}=false", f"{IS_UPDATE}=true"
 
 
 @dataclass(frozen=True)
@@ -43,14 +53,18 @@ class Partitioning:
     rebalance: bool = False
 
 
+UNPARTITIONED = Partitioning("part", lambda: F.lit("all"))
+
+
 @dataclass(frozen=True)
 class TableLayout:
-    """What a table is for, its fixed columns as DDL, and how it lies in files."""
+    """What a table is for, its fixed columns as DDL, how it lies in files, and its `key` if any."""
 
     comment: str
     columns: str
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning = UNPARTITIONED
     file_format: str = "parquet"
+    key: tuple[str, ...] = ()
 
 
 class VersionedTable:
@@ -62,104 +76,131 @@ class VersionedTable:
         self.layout = layout
 
     def exists(self) -> bool:
-        return bool(self._live_versions())
+        return self._newest_version() is not None
 
     def partitions(self) -> list[str]:
-        return sorted(self._live_folders())
+        return sorted(self.live_folders())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to. The calendar bounds their number."""
         values = rows.select(self.layout.partitioning.value().cast("string")).distinct()
         return sorted(row[0] for row in values.collect())
 
+    def live_folders(self) -> Folders:
+        """Each partition's folders below the table's path, oldest first."""
+        if (version := self._newest_version()) is None:
+            return {}
+        description = filesystem.read_text(self.spark, f"{self.path}/{version}/{DESCRIPTION_FILE}")
+        return json.loads(description)["folders"]
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some; none if nothing was written yet."""
-        live = self._live_folders()
-        wanted = live if partitions is None else set(partitions)
-        folders = [folder for name in sorted(wanted) for folder in live.get(name, [])]
-        if not folders:
-            return literal_frame(self.spark, [], self.layout.columns)
-        return self.spark.read.load(folders, self.layout.file_format, self.layout.columns)
+        """The current rows, of all partitions or of some; none if nothing was written yet.
+
+        Only partitions that have corrections pay for a join.
+        """
+        live = self.live_folders()
+        plain, corrected, corrections = [], [], []
+        for name in sorted(live if partitions is None else live.keys() & partitions):
+            own = [folder for folder in live[name] if _CORRECTIONS in folder]
+            corrections += own
+            (corrected if own else plain).extend(f for f in live[name] if f not in own)
+        if not corrections:
+            return self._load(plain)
+        key, newest = list(self.layout.key), self._load(corrections)
+        unchanged = self._load(corrected).join(newest.select(key), key, "left_anti")
+        if len(set(map(_version_number, corrections))) > 1:
+            version = F.regexp_extract("_metadata.file_path", r".*/(\d+)-upsert/", 1).cast("long")
+            newest = keep_last(newest.withColumn("_version", version), key, ["_version"])
+        return self._load(plain).unionByName(unchanged).unionByName(newest.drop("_version"))
 
     def write(self, rows: DataFrame, kind: WriteKind) -> None:
         self.commit(self.stage(rows, kind))
+        self.compact(MAX_FOLDERS_PER_PARTITION)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose `key` the table lacks, so that a repeated call adds nothing.
 
         In a partitioned table the key must determine the partition.
         """
-        if self.exists():
-            held = self.read(self.partitions_of(rows) if self.layout.partitioning else None)
+        if self.partitions():
+            is_whole = self.layout.partitioning is UNPARTITIONED
+            held = self.read(None if is_whole else self.partitions_of(rows))
             rows = rows.join(held.select(key), key, "left_anti")
         self.write(rows, "append")
 
     def stage(self, rows: DataFrame, kind: WriteKind) -> str:
-        """Write a version that readers do not see yet, and return its folder."""
-        number = max(map(_version_number, self._versions()), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{kind}"
-        rows = rows.to(StructType.fromDDL(self.layout.columns))
-        partitioning = self.layout.partitioning
-        if partitioning is None:
-            rows.write.save(folder, self.layout.file_format)
-            return folder
+        """Write a version that readers do not see yet, and return its name.
+
+        For an upsert, the column `is_update` must say which rows have a key that the table holds.
+        """
+        version = f"{max(map(_version_number, self._versions()), default=0) + 1:06d}-{kind}"
+        schema, partitioning = StructType.fromDDL(self.layout.columns), self.layout.partitioning
+        flags = [IS_UPDATE] if kind == "upsert" else []
+        rows = rows.to(schema.add(IS_UPDATE, "boolean") if flags else schema)
         rows = rows.withColumn(partitioning.name, partitioning.value())
         if partitioning.rebalance and is_small(rows):
             rows = spread_if_small(rows, partitioning.name)
         elif partitioning.rebalance:
             rows = rows.hint("rebalance", partitioning.name)
-        rows.write.save(folder, self.layout.file_format, partitionBy=partitioning.name)
-        return folder
-
-    def commit(self, folder: str) -> None:
-        """Make a staged version visible, by giving it the table's comment and schema."""
+        writer = rows.write.partitionBy(*flags, partitioning.name)
+        writer.save(f"{self.path}/{version}", self.layout.file_format)
+        return version
+
+    def commit(self, version: str) -> None:
+        """Make a staged version visible, by giving it the table's comment, schema and folders."""
+        kind = _VERSION_NAME.fullmatch(version)[2]
+        live = {} if kind == "full" else self.live_folders()
+        for partition, folders in self._folders_in(version).items():
+            live[partition] = folders if kind == "patch" else [*live.get(partition, []), *folders]
         schema = StructType.fromDDL(self.layout.columns).jsonValue()
-        description = json.dumps({"comment": self.layout.comment, "schema": schema}, indent=2)
-        filesystem.write_text(self.spark, f"{folder}/{DESCRIPTION_FILE}", description)
+        description = {"comment": self.layout.comment, "schema": schema, "folders": live}
+        path = f"{self.path}/{version}/{DESCRIPTION_FILE}"
+        filesystem.write_text(self.spark, f"{path}.draft", json.dumps(description, indent=2))
+        filesystem.rename(self.spark, f"{path}.draft", path)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite as one folder each partition that has more than `max_folders`."""
+        live = self.live_folders()
+        if scattered := [name for name in live if len(live[name]) > max_folders]:
+            self.commit(self.stage(self.read(scattered), "patch"))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to remove."""
-        live = {folder for folders in self._live_folders().values() for folder in folders}
-        newest = max(map(_version_number, self._live_versions()), default=0)
+        live = {folder for folders in self.live_folders().values() for folder in folders}
+        newest = _version_number(self._newest_version() or "0-full")
         unused = []
         for version in self._versions():
-            root = f"{self.path}/{version}"
             if _version_number(version) < newest:
-                names = filesystem.list_names(self.spark, root)
-                held = set(self._folders_in(version, names).values())
-                unused += sorted(held - live) if held & live else [root]
-        return unused
+                held = {f for folders in self._folders_in(version).values() for f in folders}
+                unused += sorted(held - live) if held & live else [version]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_frame(self.spark, [], self.layout.columns)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self.layout.file_format, self.layout.columns)
 
     def _versions(self) -> list[str]:
         names = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
         return sorted(names, key=_version_number)
 
-    def _live_versions(self) -> dict[str, list[str]]:
-        """The committed versions from the last full one on, oldest first, with their contents."""
-        live = {}
+    def _newest_version(self) -> str | None:
         for version in reversed(self._versions()):
-            names = filesystem.list_names(self.spark, f"{self.path}/{version}")
-            if DESCRIPTION_FILE in names:
-                live[version] = names
-                if version.endswith("full"):
-                    break
-        return dict(reversed(live.items()))
-
-    def _live_folders(self) -> dict[str, list[str]]:
-        live: dict[str, list[str]] = {}
-        for version, names in self._live_versions().items():
-            for partition, folder in self._folders_in(version, names).items():
-                earlier = live.get(partition, []) if version.endswith("append") else []
-                live[partition] = [*earlier, folder]
-        return live
-
-    def _folders_in(self, version: str, names: list[str]) -> dict[str, str]:
-        root = f"{self.path}/{version}"
-        if self.layout.partitioning is None:
-            return {"": root}
-        prefix = f"{self.layout.partitioning.name}="
-        return {n.removeprefix(prefix): f"{root}/{n}" for n in names if n.startswith(prefix)}
-
-
-def _version_number(version: str) -> int:
-    return int(_VERSION_NAME.fullmatch(version)[1])
+            if filesystem.exists(self.spark, f"{self.path}/{version}/{DESCRIPTION_FILE}"):
+                return version
+        return None
+
+    def _folders_in(self, version: str) -> Folders:
+        """A write without rows has none, so it costs readers nothing."""
+        prefix, found = f"{self.layout.partitioning.name}=", {}
+        halves = [f"{version}/{half}" for half in (_ADDITIONS, _CORRECTIONS)]
+        for parent in halves if version.endswith("upsert") else [version]:
+            for name in filesystem.list_names(self.spark, f"{self.path}/{parent}"):
+                if name.startswith(prefix):
+                    found.setdefault(name.removeprefix(prefix), []).append(f"{parent}/{name}")
+        return found
+
+
+def _version_number(folder: str) -> int:
+    return int(_VERSION_NAME.match(folder)[1])

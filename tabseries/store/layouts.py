@@ -21,6 +21,7 @@ DAILY = TableLayout(
     snapshot_id bigint COMMENT 'The snapshot behind the current values; null if restored'
     """,
     Partitioning("month_start", lambda: month_start("price_date")),
+    key=("coin_id", "price_date"),
 )
 
 MONTHLY = TableLayout(
@@ -34,9 +35,10 @@ MONTHLY = TableLayout(
     avg_price {PRICE_TYPE} COMMENT 'Mean price of the month',
     num_records int COMMENT 'Days with a price',
     created_at timestamp_ntz COMMENT 'Earliest delivery behind the row when it was made, in UTC',
-    updated_at timestamp_ntz COMMENT 'Latest delivery that the figures reflect, in UTC'
+    updated_at timestamp_ntz COMMENT 'Latest delivery, in UTC; moves on whenever the figures do'
     """,
     Partitioning("month_start", lambda: F.make_date("year", "month", F.lit(1))),
+    key=("coin_id", "year", "month"),
 )
 
 QUARANTINE = TableLayout(
@@ -60,6 +62,7 @@ LATEST_QUOTES = TableLayout(
     coin_id string, price_date date, snapshot_id bigint, fetched_at timestamp_ntz,
     price_usd double, market_cap_usd double
     """,
+    key=("coin_id",),
 )
 
 SEEN_FILES = TableLayout(

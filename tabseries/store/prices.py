@@ -14,20 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseries.concurrency import run_together
-from tabseries.frames import literal_frame
+from tabseries.frames import literal_frame, named
 from tabseries.functions.dates import DateLike, parse_day, parse_day_range
 from tabseries.operators.constraints import require_no_violations, violation_counts
+from tabseries.operators.joins import lookup_join
 from tabseries.operators.series import day_grid
-from tabseries.operators.upsert import IS_UPDATE, effective_changes, upsert
-from tabseries.sources import filesystem
+from tabseries.operators.upsert import IS_UPDATE, STORED, upsert, with_stored
+from tabseries.sources import filesystem, versioned
 from tabseries.sources.snapshots import (
     DAY_KEY,
     PRICE_TYPE,
+    read_snapshot_files,
     rejected_snapshots,
     stored_price,
     valid_snapshots,
     well_named,
     winning_snapshots,
+    with_reason,
 )
 from tabseries.sources.versioned import VersionedTable, WriteKind
 from tabseries.store.layouts import DAILY, MONTHLY, QUARANTINE
@@ -76,9 +79,7 @@ class PriceStore:
 
         def load() -> DataFrame:
             stored = self.daily.read(self.daily.partitions_of(well_named(snapshots)))
-            delivered = delivered_rows(valid_snapshots(snapshots))
-            keep, version = ["id", "created_at"], ["updated_at", "snapshot_id"]
-            return self._apply(effective_changes(stored, delivered, DAY_KEY, keep, version))
+            return self._apply(_daily_changes(stored, delivered_rows(valid_snapshots(snapshots))))
 
         def set_aside() -> None:
             self.quarantine.append_new(rejected_snapshots(snapshots), "snapshot_id")
@@ -86,6 +87,29 @@ class PriceStore:
         changes, _ = run_together(self.spark, load, set_aside)
         return _coin_months(changes)
 
+    def load_folder(self, folder: str) -> DataFrame:
+        """Load a folder of downloads, and account for every file in it.
+
+        Each `file_name` comes with its `size_bytes` and a `status`: the reason for which it was
+        quarantined; 'superseded' if the store has a later delivery; or else 'updated' or
+        'inserted', by whether the store held its day before. Only those two kinds have a
+        `coin_id`, a `price_date` and the `price_usd` now stored.
+        """
+        files = read_snapshot_files(self.spark, folder)
+        months = self.daily.partitions_of(well_named(files))
+        held = self.daily.read(months).select(*DAY_KEY, F.lit("updated").alias("status"))
+        self.ingest(files.drop("size_bytes"))
+        loaded = (
+            self.daily.read(months)
+            .select("snapshot_id", *DAY_KEY, "price_usd")
+            .dropna(subset="snapshot_id")
+            .join(held, DAY_KEY, "left")
+            .fillna({"status": "inserted"})
+        )
+        status = F.coalesce("reason", "status", F.lit("superseded")).alias("status")
+        accounted = with_reason(files).drop(*DAY_KEY).join(loaded, "snapshot_id", "left")
+        return accounted.select("file_name", "size_bytes", status, *DAY_KEY, "price_usd")
+
     def backfill(
         self,
         snapshots: DataFrame,
@@ -105,7 +129,7 @@ class PriceStore:
         held = self.days(start=start, end=end)
         offered = delivered_rows(select_days(valid_snapshots(snapshots), start=start, end=end))
         missing = offered.join(coins, "coin_id", "semi").join(held, DAY_KEY, "anti")
-        loaded = self._apply(missing.withColumn(IS_UPDATE, F.lit(False)))
+        loaded = self._apply(materialize(missing.withColumn(IS_UPDATE, F.lit(False)), "changes"))
 
         def outcome(rows: DataFrame, status: str) -> DataFrame:
             return rows.select(*DAY_KEY, F.lit(status).alias("status"), "price_usd")
@@ -133,29 +157,30 @@ class PriceStore:
         rows = self.monthly.read(["{:04d}-{:02d}-01".format(*period)] if period else None)
         return rows if coins is None else rows.where(F.col("coin_id").isin(*coins))
 
-    def months_loaded_from(self, snapshots: DataFrame) -> DataFrame:
-        """The monthly rows with a day whose current values came from one of the snapshots."""
-        ids = snapshots.select("snapshot_id").distinct()
-        loaded = self.days().join(ids, "snapshot_id", "semi")
-        return self.months().join(_coin_months(loaded), MONTH_KEY, "semi")
+    def months_named_by(self, snapshots: DataFrame) -> DataFrame:
+        """The monthly rows that valid snapshots are for, whether or not those were the newest."""
+        months = self.monthly.read(self.daily.partitions_of(well_named(snapshots)))
+        return months.join(_coin_months(valid_snapshots(snapshots)), MONTH_KEY, "semi")
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Fold additions and corrections into each month that has more than `max_folders`."""
+        for table in (self.daily, self.monthly, self.quarantine):
+            table.compact(max_folders)
 
     def _apply(self, changes: DataFrame) -> DataFrame:
-        """Upsert daily rows and refresh their coin-months; other months are not even read.
+        """Upsert daily rows, which must be cheap to read, and refresh their coin-months.
 
-        New days alone are appended. Only a load with corrections rewrites the months it touches.
+        Only those rows and coin-months are written, and other months are not even read.
         """
-        changes = materialize(changes, "changes")
         months, updates = self.daily.partitions_of(changes), changes.where(IS_UPDATE)
         if not months:
             return changes
-        daily = upsert(self.daily.read(months), changes, DAY_KEY, updates)
-        stored, touched = self.monthly.read(months), _coin_months(changes)
-        figures = monthly_figures(daily).join(touched, MONTH_KEY, "semi")
-        refreshed = effective_changes(stored, figures, MONTH_KEY, keep=["created_at"])
-        self._write(
-            daily=(changes, "append") if updates.isEmpty() else (daily, "patch"),
-            monthly=(upsert(stored, refreshed, MONTH_KEY, touched), "patch"),
-        )
+        neighbours = self.daily.read(months).withColumns(_month_of_day())
+        neighbours = neighbours.join(_coin_months(changes), MONTH_KEY, "semi").drop("year", "month")
+        figures = monthly_figures(upsert(neighbours, changes, DAY_KEY, updates))
+        refreshed = _monthly_changes(self.monthly.read(months), figures)
+        self._write(daily=(changes, "upsert"), monthly=(refreshed, "upsert"))
+        self.compact(versioned.MAX_FOLDERS_PER_PARTITION)
         return changes
 
     def _write(self, daily: Write, monthly: Write) -> None:
@@ -205,7 +230,7 @@ def delivered_rows(valid: DataFrame) -> DataFrame:
 def monthly_figures(daily: DataFrame) -> DataFrame:
     """The monthly table's rows. A month without any price stays, with zero records."""
     loaded_at = F.when(F.col("snapshot_id").isNotNull(), F.col("updated_at"))
-    return daily.groupBy(*_month_key()).agg(
+    return daily.groupBy("coin_id", *named(_month_of_day())).agg(
         F.max("price_usd").alias("max_price"),
         F.min("price_usd").alias("min_price"),
         F.avg("price_usd").cast(PRICE_TYPE).alias("avg_price"),
@@ -215,10 +240,51 @@ def monthly_figures(daily: DataFrame) -> DataFrame:
     )
 
 
-def _month_key() -> list[Column]:
-    day = F.col("price_date")
-    return [F.col("coin_id"), F.year(day).alias("year"), F.month(day).alias("month")]
+def _daily_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows that deliveries add or alter, written down.
+
+    A row that snapshots created dates from the earliest of them. So a delivery that is too old to
+    set the values can still move `created_at` back; only then is a stored payload read.
+    """
+    old, version = F.col(STORED), ("updated_at", "snapshot_id")
+    is_newer = F.struct(*version) > F.struct(*(old[name].alias(name) for name in version))
+    earliest = F.least("created_at", old["created_at"])
+    outcome = {
+        "wins": old["snapshot_id"].isNull() | is_newer,
+        "id": old["id"],
+        "created_at": F.when(old["id"].isNull(), earliest).otherwise(old["created_at"]),
+    }
+    matched = with_stored(delivered, stored, DAY_KEY, ["id", "created_at", *version])
+    has_effect = F.col("wins") | (F.col("created_at") < old["created_at"])
+    changes = materialize(matched.withColumns(outcome).where(has_effect).drop(STORED), "changes")
+    winners, late = changes.where("wins").drop("wins"), changes.where(~F.col("wins"))
+    if late.isEmpty():
+        return winners
+    new_times = late.select(*DAY_KEY, "created_at", IS_UPDATE)
+    backdated = lookup_join(stored.drop("created_at"), new_times, DAY_KEY)
+    return winners.unionByName(materialize(backdated, "backdated"))
+
+
+def _monthly_changes(stored: DataFrame, figures: DataFrame) -> DataFrame:
+    """Refreshed rows with their audit times.
+
+    `updated_at` is the latest delivery. If a late one alters the figures, the time moves on by a
+    microsecond instead, so that readers notice, and a replay, which alters nothing, repeats it.
+    """
+    old = F.col(STORED)
+    is_same = F.least(*(F.col(name).eqNullSafe(old[name]) for name in MONTH_FIGURES))
+    at_least = F.timestamp_add("microsecond", (~is_same).cast("int"), old["updated_at"])
+    times = {
+        "created_at": F.when(old.isNull(), F.col("created_at")).otherwise(old["created_at"]),
+        "updated_at": F.greatest("updated_at", at_least),
+    }
+    matched = with_stored(figures, stored, MONTH_KEY, [*MONTH_FIGURES, *times])
+    return matched.withColumns(times).drop(STORED)
+
+
+def _month_of_day() -> dict[str, Column]:
+    return {"year": F.year("price_date"), "month": F.month("price_date")}
 
 
 def _coin_months(daily: DataFrame) -> DataFrame:
-    return daily.select(*_month_key()).distinct()
+    return daily.select("coin_id", *named(_month_of_day())).distinct()

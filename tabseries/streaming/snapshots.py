@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabseries.operators.ordering import keep_first, keep_last
+from tabseries.operators.upsert import effective_changes
 from tabseries.sources import filesystem
 from tabseries.sources.snapshots import DELIVERY_ORDER, valid_snapshots, with_amounts
 from tabseries.sources.tables import SCHEMAS
@@ -52,11 +53,19 @@ class SnapshotStream:
         return self.start(partial(append_new_files, seen), f"{seen.path}/_progress")
 
     def start(self, handle: Callable[[DataFrame], None], progress_path: str) -> StreamingQuery:
-        """Pass every batch to `handle`, resuming after the last one noted in `progress_path`."""
+        """Pass every batch to `handle`, resuming after the last one noted in `progress_path`.
+
+        A batch's intermediate tables are removed when it ends.
+        """
+
+        def run_batch(batch: DataFrame, _number: int) -> None:
+            with filesystem.temporary_scope():
+                handle(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             self._read()
-            .writeStream.foreachBatch(lambda batch, _number: handle(batch))
+            .writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", progress_path)
             .trigger(**trigger)
             .start()
@@ -76,7 +85,8 @@ def update_latest_quotes(quotes: VersionedTable, snapshots: DataFrame) -> None:
     """Merge a batch into the quotes. A correction of an older day never displaces a newer day."""
     newest = keep_last(valid_snapshots(snapshots).drop("file_name"), ["coin_id"], _QUOTE_ORDER)
     offered = with_amounts(newest, "payload", "price_usd", "market_cap_usd")
-    quotes.write(keep_last(offered.unionByName(quotes.read()), ["coin_id"], _QUOTE_ORDER), "full")
+    newer = effective_changes(quotes.read(), offered, ["coin_id"], keep=[], version=_QUOTE_ORDER)
+    quotes.write(newer, "upsert")
 
 
 def append_new_files(seen: VersionedTable, snapshots: DataFrame) -> None:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabseries.frames import append_by_name
+from tabseries.plans.coins.loading import read_database_series
 from tabseries.sources import csv_files, database
 from tabseries.sources.snapshots import read_snapshot_files, rejected_snapshots, valid_snapshots
-from tabseries.sources.tables import read_table
+from tabseries.sources.tables import CSV_LINE_BREAKS_SETTING, read_table
 from tabseries.sources.versioned import Partitioning, TableLayout, VersionedTable
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, session_settings
 
 _TEXT = st.none() | st.text(',"\\\r\n\t #aN\0é😀\ufeff', max_size=4)
 
@@ -55,6 +56,14 @@ def test_a_table_may_be_given_as_csv(spark, tmp_path):
         read_table(spark, tmp_path, "pulls")
 
 
+def test_csv_without_line_breaks_in_values_can_be_split(spark, tmp_path):
+    (tmp_path / "pull_files.csv").write_text("pid,file_path\n" + "1,a\n" * 1000)
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", CSV_LINE_BREAKS_SETTING: "false"}
+    with session_settings(spark, settings):
+        rows = read_table(spark, tmp_path, "pull_files")
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (5, 1000)
+
+
 def test_a_download_folder_reads_as_snapshots(spark, tmp_path):
     # Made-up downloads; the second is cut off on purpose.
     files = {"a b+é%_2020-01-02.json": '{\n "x": 1\n}\n', "b_2020-01-02.json": "{", "c.tmp": "{}"}
@@ -64,7 +73,7 @@ def test_a_download_folder_reads_as_snapshots(spark, tmp_path):
     snapshots = read_snapshot_files(spark, str(tmp_path))
     valid = valid_snapshots(snapshots).select("coin_id", "price_date", "fetched_at", "payload")
     assert_rows(valid, [("a b+é%", date(2020, 1, 2), datetime(1970, 1, 2), '{\n "x": 1\n}\n')])
-    assert_rows(rejected_snapshots(snapshots).select("reason"), [("bad_payload",)])
+    assert_rows(rejected_snapshots(snapshots).select("reason"), [("bad_payload",), ("bad_name",)])
 
 
 def test_database_read_is_complete_and_balanced_for_sparse_keys(spark, table, tmp_path):
@@ -82,6 +91,17 @@ def test_database_read_is_complete_and_balanced_for_sparse_keys(spark, table, tm
         embedded.create_table(table(ddl, rows), "prices", key="id")
 
 
+def test_an_existing_price_table_is_read_by_coins_and_dates(spark, small_dir, tmp_path):
+    prices = read_table(spark, small_dir, "coin_data")
+    embedded = database.Database.embedded(spark, str(tmp_path / "db"))
+    prices.write.option("createTableColumnTypes", "coin_id VARCHAR(50)").jdbc(embedded.url, "held")
+    read = read_database_series(spark, embedded, "held", ["zorvatt"], "2020-01-01", "2020-01-09")
+    chosen = "coin_id = 'zorvatt' AND price_date BETWEEN '2020-01-01' AND '2020-01-09'"
+    expected = prices.where(chosen).select("id", "price_usd").collect()
+    assert_rows(read.select("id", "price_usd"), expected)
+    assert expected and "PushedFilters: [*" in physical_plan(read)
+
+
 def test_a_load_doubled_by_a_retry_is_repaired(spark, tmp_path, monkeypatch):
     fill = database.Database._fill
 
@@ -122,6 +142,19 @@ def test_versions_replace_patch_and_append(spark, numbers):
     assert_rows(first, zip(range(8, 12)))
 
 
+def test_upserts_correct_by_key_until_they_are_compacted(spark, table, tmp_path):
+    layout = TableLayout("Pairs.", "k int, v string", key=("k",))
+    pairs, changes = VersionedTable(spark, tmp_path, layout), "k int, v string, is_update boolean"
+    pairs.write(table(changes, [(1, "a", False), (2, "b", False)]), "upsert")
+    pairs.write(table(changes, [(1, "z", True), (3, "c", False)]), "upsert")
+    pairs.write(table(changes, [(1, None, True), (3, "d", True)]), "upsert")
+    pairs.write(table(changes, []), "upsert")
+    for n_folders in (4, 1):
+        assert len(pairs.live_folders()["all"]) == n_folders
+        assert_rows(pairs.read(), [(1, None), (2, "b"), (3, "d")])
+        pairs.compact()
+
+
 def test_a_write_that_stopped_midway_is_invisible(spark, numbers):
     numbers.write(spark.range(2), "full")
     numbers.stage(spark.range(5, 7), "full")

@@ -1,16 +1,19 @@
 """The price store, its archive and its streams. All coins and payloads here are made up."""
 
 import json
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabseries.operators.constraints import ConstraintError
-from tabseries.plans.coins import loading, loading_sql
+from tabseries.plans.coins import features, loading, loading_sql, reports, series
+from tabseries.sources import filesystem, versioned
 from tabseries.sources.tables import SCHEMAS, read_table
 from tabseries.sources.versioned import VersionedTable
 from tabseries.store import export
@@ -18,6 +21,7 @@ from tabseries.store.archive import SnapshotArchive
 from tabseries.store.layouts import LATEST_QUOTES, SEEN_FILES
 from tabseries.store.prices import MONTH_FIGURES, MONTH_KEY, PriceStore
 from tabseries.streaming.snapshots import SnapshotStream
+from tabseries.workspace import scratch_root
 from tests.awkward_tables import payload
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
@@ -97,8 +101,40 @@ def test_a_null_price_overwrites_and_only_its_month_moves(store, snapshots):
             ("b", 2, 6, 1, STORED_AT, STORED_AT),
         ],
     )
-    rewritten = Path(store.daily.path).glob("*-patch/month_start=*")
-    assert [folder.name for folder in rewritten] == ["month_start=2020-02-01"]
+    written = Path(store.daily.path).glob("000002-*/**/month_start=*")
+    assert [folder.name for folder in written] == ["month_start=2020-02-01"]
+
+
+def test_one_correction_writes_one_day_and_one_month(spark, medium_dir, snapshots, tmp_path):
+    store = loading.open_store(spark, medium_dir, str(tmp_path))
+    n_days, before = store.days().count(), set(tmp_path.rglob("*.parquet"))
+    store.ingest(snapshots((1, "zorvatt_2020-02-01", "7")))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert [pq.ParquetFile(file).metadata.num_rows for file in written] == [1, 1]
+    assert store.days().count() == n_days
+
+
+def test_analysis_jobs_see_what_was_loaded(spark, store, snapshots):
+    store.ingest(snapshots((1, "a_2020-02-01", "3")))
+    report = reports.coin_monthly_report(spark, store.root).where("coin_id = 'a'")
+    assert_rows(report.select("avg_price"), [(2.0,), (3.0,)])
+    analysed = features.coin_feature_table(spark, store.root).where("coin_id = 'a'")
+    assert_rows(analysed.select("daily_return"), [(None,), (0.5,)])
+    january = series.coin_series_range(spark, store.root, coins=None, end="2020-01-31")
+    assert {Path(file).parent.name for file in january.inputFiles()} == {"month_start=2020-01-01"}
+
+
+def test_a_study_only_reads_the_store(spark, store, snapshots, tmp_path):
+    prices = zip(range(2, 6), "3219")
+    store.ingest(snapshots(*((day, f"a_2020-02-0{day}", price) for day, price in prices)))
+    files, out = set(Path(store.root).rglob("*")), str(tmp_path / "out")
+    study = reports.study_store(spark, store.root, ["a"], start="2020-02-01", output_dir=out)
+    shown = study.select("avg_price", "num_days", "last_date", "risk_type", "num_recovery_events")
+    assert_rows(shown, [(3.8, 5, date(2020, 2, 5), "High Risk", 1)])
+    assert_rows(spark.read.parquet(f"{out}/monthly_report").select("max_price"), [(9,)])
+    assert_rows(spark.read.parquet(f"{out}/rebound_report").select("avg_increase_pct"), [(800,)])
+    assert spark.read.parquet(f"{out}/features").count() == 5
+    assert set(Path(store.root).rglob("*")) == files
 
 
 def test_new_days_alone_rewrite_nothing(store, snapshots):
@@ -112,9 +148,57 @@ def test_new_days_alone_rewrite_nothing(store, snapshots):
 
 def test_a_late_older_delivery_changes_nothing(store, snapshots):
     store.ingest(snapshots((9, "a_2020-02-01", "9")))
-    before = contents(store)
-    assert store.ingest(snapshots((8, "a_2020-02-01", "8"))).count() == 0
+    before, late = contents(store), snapshots((8, "a_2020-02-01", "8"))
+    assert store.ingest(late).count() == 0
     assert contents(store) == before
+    assert_rows(store.months_named_by(late).select(*MONTH_KEY, "avg_price"), [("a", 2020, 2, 9)])
+
+
+def test_a_late_delivery_that_alters_a_month_moves_its_time_once(store, snapshots, monkeypatch):
+    store.ingest(snapshots((9, "a_2020-02-01", "3")))
+    late = snapshots((4, "a_2020-02-02", "41"))
+    fail_once(monkeypatch, store.daily, "commit")
+    with pytest.raises(OSError):
+        store.ingest(late)
+    for _ in range(2):
+        store.ingest(late)
+        february = store.months(["a"], (2020, 2)).select("avg_price", "created_at", "updated_at")
+        assert_rows(february, [(22, STORED_AT, datetime(2020, 3, 9, microsecond=1))])
+
+
+@pytest.mark.parametrize("batches", [[(4, 6, 9)], [(9,), (6,), (4,)], [(6,), (4, 9)]], ids=str)
+def test_the_daily_table_does_not_depend_on_the_order_of_batches(store, snapshots, batches):
+    for days in batches:
+        store.ingest(snapshots(*((day, "c_2020-02-01", str(day)) for day in days)))
+    times = datetime(2020, 3, 4), datetime(2020, 3, 9)
+    assert_rows(store.days(["c"]), [(None, "c", date(2020, 2, 1), 9, payload("9"), *times, 9)])
+
+
+def test_every_file_of_a_download_folder_is_accounted_for(store, tmp_path):
+    good = payload("5").encode()
+    files = {
+        "a_2020-02-01.json": (good, "updated"),
+        "old/a_2020-02-01.json": (payload("1").encode(), "superseded"),
+        "_c_2020-01-01.json": (good, "inserted"),
+        ".d_2020-01-01.json": (good, "inserted"),
+        "empty_2020-01-01.json": (b"", "bad_payload"),
+        "latin_2020-01-01.json": (b'{"caf\xe9": 1}', "bad_payload"),
+        "a_2020-01-01.JSON": (good, "bad_name"),
+        "a_2020-01-01.json.tmp": (good, "bad_name"),
+        ".a.crc": (good, "bad_name"),
+        "a_2020-02-30.json": (good, "bad_date"),
+    }
+    folder = tmp_path / "down loads%"
+    (folder / "old").mkdir(parents=True)
+    for name, (content, _) in files.items():
+        (folder / name).write_bytes(content)
+    os.utime(folder / "old/a_2020-02-01.json", (0, 0))
+    report = store.load_folder(str(folder)).select("file_name", "size_bytes", "status")
+    assert_rows(report, [(Path(n).name, len(text), status) for n, (text, status) in files.items()])
+    loaded = contents(store)
+    assert store.days().where("price_usd = 5").count() == 3 and len(loaded[2]) == 6
+    store.load_folder(str(folder))
+    assert contents(store) == loaded
 
 
 @pytest.mark.parametrize("stopped", ["daily", "monthly", "quarantine"])
@@ -181,6 +265,34 @@ def test_records_keep_nulls_zeros_and_nested_payloads(spark, store, snapshots, t
     assert_rows(records, [("b", 2020, 2, 6.0, 6.0, 6.0, 1, *times)])
 
 
+def test_exported_payloads_are_not_rewritten(spark, history, tmp_path):
+    nested = {'{"k":1,\r\n "k":2}': '{"k":1, "k":2}', '{"k":1e999}': '{"k":1e999}', "{} {}": "null"}
+    texts = F.lit(list(nested))[F.col("id").cast("int")]
+    path = tmp_path / "records"
+    export.write_records(export.daily_records(history.withColumn("raw_json", texts)), str(path))
+    lines = sorted(line for file in path.glob("*.json") for line in file.open())
+    for line, expected in zip(lines, nested.values(), strict=True):
+        assert f'"raw_json":{expected},"created_at"' in line
+    assert len(export.read_records(spark, str(path), export.DAILY_RECORD).collect()) == 3
+
+
+def test_a_long_stream_keeps_few_folders_and_no_scratch(
+    spark, store, snapshots, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 3)
+    landing = str(tmp_path / "landing")
+    for n in range(1, 8):
+        batch = (n, f"c{n}_2020-02-01", "1"), (10 + n, "a_2020-02-01", str(n)), (20 + n, "x", "1")
+        snapshots(*batch).coalesce(1).write.parquet(landing, mode="append")
+    scratch = filesystem.list_names(spark, scratch_root(spark))
+    SnapshotStream(spark, landing, files_per_batch=1).load_into(store).awaitTermination()
+    assert filesystem.list_names(spark, scratch_root(spark)) == scratch
+    for table in (store.daily, store.monthly, store.quarantine):
+        assert max(map(len, table.live_folders().values())) <= 3
+    assert list(map(len, contents(store))) == [10, 10, 7]
+    assert_rows(store.months(["a"], (2020, 2)).select("avg_price"), [(7,)])
+
+
 @pytest.fixture
 def batches(spark, awkward_dir):
     """The awkward snapshots in three interleaved batches, the first of them delivered twice."""
