@@ -121,6 +121,28 @@ class Series:
             return self.change(value, rows - 1)
         raise ValueError(f"method must be 'regression' or 'pct_change', not {method!r}")
 
+    def recur(
+        self, df: DataFrame, advance: Callable[[Column, Column], dict[str, Column]]
+    ) -> DataFrame:
+        """Add floating-point columns that depend on their own values in the row before.
+
+        `advance(before, row)` gives them from two structs: the finished previous row, which is null
+        at the start, and the current one. A window cannot do this, so each series is folded as one
+        array, which the calendar bounds.
+        """
+        names = list(advance(F.lit(None), F.lit(None)))
+        rows = df.withColumns({name: F.lit(None).cast("double") for name in names})
+        others = [name for name in rows.columns if name not in (*self.keys, self.day)]
+        in_order = F.sort_array(F.collect_list(F.struct(self.day, *others))).alias("_rows")
+
+        def finish(done: Column, row: Column) -> Column:
+            values = advance(F.try_element_at(done, F.lit(-1)), row)
+            fields = (values.get(name, row[name]).alias(name) for name in (self.day, *others))
+            return F.concat(done, F.array(F.struct(*fields)))
+
+        folded = F.aggregate("_rows", F.slice("_rows", 1, 0), finish)
+        return rows.groupBy(*self.keys).agg(in_order).select(*self.keys, F.inline(folded))
+
     def _last(self, rows: int) -> WindowSpec:
         return self.window.rowsBetween(1 - rows, Window.currentRow)
 

@@ -14,6 +14,7 @@ from tabseries.functions.dates import calendar_fields
 from tabseries.ml.encoding import Vocabulary
 from tabseries.operators.correlation import correlation_matrix
 from tabseries.operators.drawdowns import with_risk_label
+from tabseries.operators.indicators import trading_indicators
 from tabseries.operators.profiling import null_profile
 from tabseries.plans.coins.series import (
     COIN_SERIES,
@@ -96,9 +97,12 @@ def with_lags(prepared: DataFrame, lags: int = LAG_COUNT) -> DataFrame:
     return prepared.withColumns({**earlier, TARGET: COIN_SERIES.later(PRICE)})
 
 
-def official_holidays(daily: DataFrame) -> DataFrame:
-    """The US and Chinese calendars for the years of a daily table."""
-    return public_holidays(daily.sparkSession, years_of(daily, "price_date"))
+def official_holidays(
+    daily: DataFrame, provisional: bool = False, supplement: DataFrame | None = None
+) -> DataFrame:
+    """The `public_holidays` of the United States and China for the years of a daily table."""
+    years = years_of(daily, "price_date")
+    return public_holidays(daily.sparkSession, years, provisional, supplement)
 
 
 def coin_feature_table(
@@ -139,6 +143,12 @@ def coin_rolling_stats(
     return priced_series(daily).select(*DAY_KEY, *named(statistics))
 
 
+def coin_trading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every priced day its exponential means, MACD, relative strength and Bollinger bands."""
+    daily = spread_if_small(read_prices(spark, data_dir), "coin_id")
+    return trading_indicators(priced_series(daily), COIN_SERIES, PRICE)
+
+
 def coin_lag_features(spark: SparkSession, data_dir: str, *, lags: int = LAG_COUNT) -> DataFrame:
     """Give each priced day its previous prices, and the next price as a target."""
     return with_lags(priced_series(read_prices(spark, data_dir)), lags)
@@ -160,10 +170,19 @@ def coin_holiday_flags(
     return with_holiday_flags(days, "price_date", calendars)
 
 
-def coin_public_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each stored day by the official US and Chinese calendars, moving holidays included."""
+def coin_public_holiday_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    provisional: bool = False,
+    supplement: DataFrame | None = None,
+) -> DataFrame:
+    """Flag each stored day by the official US and Chinese calendars, moving holidays included.
+
+    A year that the calendars do not cover is an error; see `public_holidays` for the options.
+    """
     days = read_prices(spark, data_dir).select(*DAY_KEY)
-    return with_holiday_flags(days, "price_date", official_holidays(days))
+    return with_holiday_flags(days, "price_date", official_holidays(days, provisional, supplement))
 
 
 def coin_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +208,7 @@ def coin_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     coin_feature_table,
     coin_rolling_stats,
+    coin_trading_indicators,
     coin_lag_features,
     coin_holiday_flags,
     coin_public_holiday_features,

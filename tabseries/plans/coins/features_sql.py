@@ -61,6 +61,30 @@ _STATISTICS = ", ".join(
 
 COIN_ROLLING_STATS = f"SELECT coin_id, price_date, {_STATISTICS} FROM ({filled_prices()}) {BY_DAY}"
 
+
+def _exponential_mean(value: str, weight: str) -> str:
+    history = f"list({value}) FILTER ({value} IS NOT NULL) OVER by_day"
+    return f"list_reduce({history}, lambda mean, x: mean + {weight} * (x - mean))"
+
+
+COIN_TRADING_INDICATORS = f"""
+    WITH moves AS (
+        SELECT *, price_usd - lag(price_usd) OVER by_day AS move FROM ({filled_prices()}) {BY_DAY}),
+    means AS (
+        SELECT coin_id, price_date, row_number() OVER by_day AS step,
+               {_exponential_mean("price_usd", "2 / 13")} AS ema_12,
+               {_exponential_mean("price_usd", "2 / 27")} AS ema_26, ema_12 - ema_26 AS macd,
+               {_exponential_mean("if(move < 0, 0, move)", "1 / 14")} AS gain,
+               {_exponential_mean("if(move > 0, 0, -move)", "1 / 14")} AS loss,
+               {_rolling("avg", "price_usd", 20)} AS band_mid,
+               {_rolling("stddev_pop", "price_usd", 20)} AS deviation
+        FROM moves {BY_DAY})
+    SELECT coin_id, price_date, ema_12, ema_26, macd,
+           {_exponential_mean("macd", "0.2")} AS macd_signal,
+           CASE WHEN step >= 15 THEN 100 * gain / nullif(gain + loss, 0) END AS rsi_14, band_mid,
+           band_mid + 2 * deviation AS band_upper, band_mid - 2 * deviation AS band_lower
+    FROM means {BY_DAY}"""
+
 COIN_LAG_FEATURES = f"SELECT *, {LAG_COLUMNS} FROM ({filled_prices()}) {BY_DAY}"
 
 COIN_HOLIDAY_FLAGS = """
