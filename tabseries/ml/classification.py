@@ -61,32 +61,19 @@ def accuracy(model: LogisticRegressionModel, df: DataFrame) -> float | None:
 def cross_validate(
     train: DataFrame, tolerances: Sequence[float], limits: Sequence[int]
 ) -> dict[Stopping, float]:
-    """The mean held-out accuracy of every setting over the folds in column `fold`.
-
-    The optimizer is deterministic, so a fit that ends before its iteration limit is also the fit
-    for every higher limit and is not repeated. MLlib's `CrossValidator` would run them all.
-    """
+    """The mean held-out accuracy of every setting, fitted anew for each fold in column `fold`."""
     sizes = dict(train.groupBy("fold").count().collect())
     if len(sizes) < 2:
         raise ValueError("cross-validation needs rows in at least two folds")
 
-    def scores_by_limit(trial: tuple[float, int]) -> dict[int, float]:
-        tol, fold = trial
+    def score(trial: tuple[Stopping, int]) -> float:
+        setting, fold = trial
         held_out, rows = F.col("fold") == fold, sum(sizes.values()) - sizes[fold]
-        scores, score, converged = {}, 0.0, False
-        for limit in sorted(limits):
-            if not converged:
-                model = fit_logistic(train.where(~held_out), rows, Stopping(tol, limit))
-                score = accuracy(model, train.where(held_out))
-                converged = model.summary.totalIterations < limit
-            scores[limit] = score
-        return scores
-
-    trials = map_together(train.sparkSession, scores_by_limit, product(sorted(tolerances), sizes))
-    return {
-        Stopping(tol, limit): fmean(trials[tol, fold][limit] for fold in sizes)
-        for tol, limit in product(tolerances, limits)
-    }
+        return accuracy(fit_logistic(train.where(~held_out), rows, setting), train.where(held_out))
+
+    settings = [Stopping(tol, limit) for tol, limit in product(tolerances, limits)]
+    scores = map_together(train.sparkSession, score, product(settings, sizes))
+    return {setting: fmean(scores[setting, fold] for fold in sizes) for setting in settings}
 
 
 def best_setting(scores: dict[Stopping, float]) -> Stopping:

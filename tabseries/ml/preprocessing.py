@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabseries.concurrency import run_together
 from tabseries.frames import aggregate_rows, literal_frame
 from tabseries.functions.aggregates import mean_within_range
+from tabseries.ml.encoding import Vocabulary
 from tabseries.operators.profiling import category_profile
 
 ScalingMethod = Literal["standard", "minmax"]
@@ -42,6 +43,17 @@ class Imputer:
 
         return cls(*run_together(train.sparkSession, means, modes))
 
+    @classmethod
+    def from_fitted(cls, scaler: Scaler, vocabulary: Vocabulary) -> Imputer:
+        """The same values without another pass, from what was fitted on the same rows."""
+        means = {
+            name: spread.mean and min(max(spread.mean, spread.min), spread.max)
+            for name, spread in scaler.spreads.items()
+        }
+        commonest = F.min_by("level", F.struct(-F.col("n"), "level"))
+        modes = vocabulary.levels.groupBy("column_name").agg(commonest).collect()
+        return cls(means, dict.fromkeys(vocabulary.sizes) | dict(modes))
+
     def apply(self, df: DataFrame) -> DataFrame:
         fills = {**self.means, **self.modes}
         return df.withColumns({name: F.coalesce(name, F.lit(fills[name])) for name in fills})

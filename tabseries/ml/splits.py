@@ -78,6 +78,25 @@ def temporal_split(df: DataFrame, day: str, tie_break: Sequence[str], test_share
     return Split(df.withColumn(SPLIT, side), train_rows, total - train_rows)
 
 
+def forward_splits(df: DataFrame, day: str, tie_break: Sequence[str], folds: int) -> list[Split]:
+    """Splits that test on successive equal blocks at the end, each training on all rows before.
+
+    A block has the rows' number divided by `folds` + 1, rounded down. Later blocks are left out.
+    """
+    total, order = df.count(), [F.unix_date(day), *map(F.col, tie_break)]
+    if not 0 < folds < total:
+        raise ValueError(f"{folds} folds need more than {folds} complete rows; there are {total}")
+    block = total // (folds + 1)
+    sizes = range(total - folds * block, total + 1, block)
+    leading = {size: _leading_rows(df, order, lambda _, size=size: size)[0] for size in sizes}
+    splits = []
+    for train_rows in sizes[:-1]:
+        side = F.when(leading[train_rows], TRAIN).otherwise(TEST)
+        rows = df.where(leading[train_rows + block]).withColumn(SPLIT, side)
+        splits.append(Split(rows, train_rows, block))
+    return splits
+
+
 def ordered_split(df: DataFrame, order: Sequence[str], test_share: float) -> Split:
     """Hold out the last `test_share` of the rows in any order, such as that of a line number.
 

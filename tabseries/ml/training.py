@@ -14,8 +14,9 @@ from tabseries.workspace import checkpoint
 
 FEATURES, LABEL, WEIGHT = "features", "label", "weight"
 
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 250_000
+SMALL_TASKS = 16
 
 
 def with_feature_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,16 +24,14 @@ def with_feature_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES).transform(df)
 
 
-def training_table(train: DataFrame, key: Sequence[str], rows: int, fits: int = 1) -> DataFrame:
+def training_table(train: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
     """The `rows` training rows in evenly filled, checkpointed partitions.
 
-    Every iteration pays for each partition, so a small table gets few of them, and fewer still
-    if several `fits` share the cores. Rows are placed and ordered by their unique `key`, because
-    MLlib draws its samples by position.
+    MLlib draws its samples by partition and position. So that a seed gives the same model on any
+    cluster, the number of partitions follows from `rows` alone, and rows are placed and ordered by
+    their unique `key`. Every iteration pays for each partition, so a small table gets few.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    worthwhile = ceil(rows / (MIN_ROWS_PER_TASK * min(fits, 4)))
-    tasks = max(min(worthwhile, cores), ceil(rows / MAX_ROWS_PER_TASK), 1)
+    tasks = max(min(ceil(rows / MIN_ROWS_PER_TASK), SMALL_TASKS), ceil(rows / MAX_ROWS_PER_TASK), 1)
     return checkpoint(train.repartition(tasks, *key).sortWithinPartitions(*key).drop(*key))
 
 

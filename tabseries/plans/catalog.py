@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
 from tabseries.plans import apps, businesses, credit, crops, poll, prizes, pulls
-from tabseries.plans.coins import features, forecast, loading, reports, series
+from tabseries.plans.coins import features, forecast, loading, reports, series, validation
 
 Job = Callable[..., DataFrame]
 
@@ -18,6 +19,7 @@ MODULES = (
     reports,
     features,
     forecast,
+    validation,
     apps,
     businesses,
     credit,
@@ -32,4 +34,5 @@ JOBS: dict[str, Job] = {job.__name__: job for module in MODULES for job in modul
 
 def specification(name: str) -> str | None:
     """DuckDB SQL for the result of a job with its default options, if SQL can state it."""
-    return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None

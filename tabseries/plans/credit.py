@@ -29,7 +29,7 @@ from tabseries.operators.profiling import skewness_report, text_profile
 from tabseries.operators.quantiles import describe_columns
 from tabseries.sources.csv_files import through_csv
 from tabseries.sources.tables import read_table
-from tabseries.workspace import RunFolder, materialize
+from tabseries.workspace import RunFolder, materialize, reuse
 
 KEY = "application_id"
 NUMBERS = ("age", "debt", "years_employed", "credit_score", "income")
@@ -77,13 +77,13 @@ def model_inputs(applications: DataFrame) -> Split:
     decided = applications.where(F.col("approved").isin(*DECISIONS))
     columns = decided.select(KEY, *NUMBERS, *CODES, "approved")
     split = random_split(materialize(columns, "decided"), KEY, TEST_SHARE, SEED)
-    # A mean or a mode changes neither a range nor a set of levels, so these are independent.
-    imputer, scaler, vocabulary = run_together(
+    # A mean or a mode changes neither a range nor a set of levels, so filling can wait.
+    scaler, vocabulary = run_together(
         applications.sparkSession,
-        lambda: Imputer.fit(split.train, NUMBERS, CODES),
         lambda: Scaler.fit(split.train, NUMBERS, "minmax"),
         lambda: Vocabulary.fit(split.train, CODES),
     )
+    imputer = Imputer.from_fitted(scaler, vocabulary)
 
     def encode(rows: DataFrame) -> DataFrame:
         scaled = scaler.apply(imputer.apply(rows)).fillna(0.0, NUMBERS)
@@ -215,8 +215,8 @@ def credit_approval_model(
     Side outputs: `confusion_matrix` with the test accuracy, and `undecided`, the rows set aside.
     """
     run = RunFolder(spark, "credit-model", output_dir)
-    applications = credit_file_load(spark, data_dir, output_dir=run.root)
-    decisions = held_out_decisions(applications)
+    applications = reuse(credit_file_load(spark, data_dir, output_dir=run.root), "applications")
+    decisions = materialize(held_out_decisions(applications), "decisions")
     run.save(
         confusion_matrix=confusion_matrix(decisions, "approved", "predicted", DECISIONS),
         undecided=applications.where(level_order("approved", DECISIONS).isNull()),

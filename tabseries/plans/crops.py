@@ -87,6 +87,7 @@ def crop_choice_model(
     def choose() -> DataFrame:
         split = random_split(samples.dropna(), KEY, TEST_SHARE, SEED)
         (choices,) = held_out_choices(split, [tuple(measures)]).values()
+        choices = materialize(choices, "choices")
         run.save(test_f1=_weighted_f1(choices))
         return choices
 

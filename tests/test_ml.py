@@ -172,6 +172,14 @@ def test_a_forest_has_all_its_trees_and_no_two_alike(line, trees):
     assert len(grown) == len(set(grown)) == trees
 
 
+def test_a_boosted_tree_corrects_a_tenth_of_the_residual(table):
+    rows = table("a int, b int, y double", [(a, b, 10 * a + b) for a in (0, 1) for b in (0, 1)])
+    model = Regressor.fit(gradient_boosting(trees=2, depth=1), rows, ["a", "b"], "y", rows=4)
+    # The first tree splits on `a` and leaves residuals of a half.
+    expected = [(0.0, 0.45), (1.0, 0.55), (10.0, 10.45), (11.0, 10.55)]
+    assert_rows(model.predict(rows).select("y", "prediction"), expected)
+
+
 def test_a_missing_model_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         Regressor.load(spark, str(tmp_path / "nowhere"))
@@ -196,10 +204,10 @@ def test_a_weighted_fit_reaches_the_optimum_of_all_rows(noisy_classes):
     np.testing.assert_allclose(fitted, brute_force.binary_optimum(x, labels, x), atol=1e-4)
 
 
-def test_skipping_converged_fits_does_not_change_the_scores(noisy_classes):
+def test_every_setting_is_fitted_on_every_fold(noisy_classes, monkeypatch):
+    fits, fit = [], classification.fit_logistic
+    monkeypatch.setattr(classification, "fit_logistic", lambda *a: fits.append(a[1:]) or fit(*a))
     train = with_feature_vector(noisy_classes[0], ["a", "b"])
-    together = classification.cross_validate(train, [1e-3], [0, 50, 60])
-    for limit in (0, 60):
-        alone = classification.cross_validate(train, [1e-3], [limit])
-        assert alone.items() <= together.items()
-    assert classification.best_setting(together) == Stopping(1e-3, 50)
+    scores = classification.cross_validate(train, [1e-3], [0, 50, 60])
+    assert sorted(fits) == sorted([(160, setting) for setting in scores] * 3)
+    assert classification.best_setting(scores) == Stopping(1e-3, 50)
