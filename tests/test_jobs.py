@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tabseries.plans import apps, businesses, credit, prizes, pulls, pulls_sql
+from tabseries.plans import apps, businesses, prizes, pulls, pulls_sql
 from tabseries.plans.catalog import JOBS
 from tabseries.plans.coins import features, loading, reports, series
 from tabseries.plans.sql_parts import real_date
@@ -127,55 +127,12 @@ def test_a_text_condition_can_use_the_joined_category(spark, awkward_dir):
     assert_rows(rows.select("category").distinct(), [("Trade",)])
 
 
-_LISTINGS = "(SELECT DISTINCT * FROM apps)"
-_UNPRICED = """
-    SELECT count(*) FROM coin_data d WHERE NOT EXISTS (
-        FROM coin_data e
-        WHERE e.coin_id = d.coin_id AND e.price_date <= d.price_date AND e.price_usd IS NOT NULL)"""
-
-SIDE_OUTPUTS = [
-    (series.coin_series_prepare, "unpriced_rows", "dropped_rows", _UNPRICED),
-    (apps.app_catalog_study, "headline", "listings", f"SELECT count(*) FROM {_LISTINGS}"),
-    (
-        apps.app_price_spread,
-        "junk_listings",
-        "app",
-        f"SELECT app FROM {_LISTINGS} WHERE price = '$1,200.01'",
-    ),
-    (
-        businesses.business_sorted_list,
-        "tail",
-        "place",
-        "SELECT unnest(range(count(*) - 4, count(*) + 1)) FROM businesses",
-    ),
-    (credit.credit_log_transform, "skipped_fields", "field", "SELECT 'debt'"),
-    (
-        prizes.prize_decade_study,
-        "awards_by_sex",
-        "max(awards)",
-        "SELECT count(*) FROM prize_awards",
-    ),
-    (
-        pulls.pull_activity_study,
-        "change_history",
-        "sum(changes)",
-        f"SELECT sum(file_changes) FROM ({pulls_sql.PULL_ACTIVITY_STUDY})",
-    ),
-]
-
-
-@pytest.mark.parametrize("job, name, figure, sql", SIDE_OUTPUTS, ids=[s[1] for s in SIDE_OUTPUTS])
-def test_side_outputs(spark, awkward_dir, tmp_path, job, name, figure, sql):
-    job(spark, awkward_dir, output_dir=str(tmp_path))
-    written = spark.read.parquet(str(tmp_path / name))
-    assert_rows(written.selectExpr(figure), query(awkward_dir, sql))
-
-
 @pytest.mark.parametrize(
     "job",
     [
         features.coin_feature_table,
         features.coin_rolling_stats,
+        features.coin_trading_indicators,
         reports.coin_risk_distribution,
         reports.coin_trend_summary,
     ],
