@@ -40,7 +40,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    # The paths are joined inside the JVM, as each call across to it costs more than a name does.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
 def task_uri(spark: SparkSession, path: str) -> str:
