@@ -45,8 +45,8 @@ class QualityRules:
 
     - navigation: it is nothing but one of `navigation_labels`, or two or more separators cut it
       into entries of at most `menu_entry_words` words on average;
-    - boilerplate: it repeats an earlier line, or it has at most `notice_chars` characters and
-      holds one of `boilerplate_phrases`;
+    - boilerplate: it repeats an earlier line of more than `reply_words` words, or it has at most
+      `notice_chars` characters and holds one of `boilerplate_phrases`;
     - punctuation: no sentence ends within its last `open_end_chars` characters, or it has
       several symbols or stacked marks such as "!!", more than `max_symbols_per_word`.
     """
@@ -54,6 +54,7 @@ class QualityRules:
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
     menu_entry_words: int = 3
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
+    reply_words: int = 2
     notice_chars: int = 200
     open_end_chars: int = 200
     max_symbols_per_word: float = 0.25
@@ -152,11 +153,12 @@ def _failed_rule(line: Column, is_repeat: Column, rules: QualityRules) -> Column
     is_short = F.length(line) <= rules.notice_chars
     bare = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
     is_label = is_short & bare.isin(*rules.navigation_labels)
+    is_echo = is_repeat & (count(WORD) > rules.reply_words)
     is_open = ~F.right(line, F.lit(rules.open_end_chars)).rlike(SENTENCE_END)
     return (
         F.when(~line.rlike(WORD), F.lit(None).cast("string"))
         .when(is_label | let(count(MENU_SEPARATOR), is_menu), "navigation")
-        .when(is_repeat | is_short & let(F.lower(line), has_phrase), "boilerplate")
+        .when(is_echo | is_short & let(F.lower(line), has_phrase), "boilerplate")
         .when(is_open | let(count(SYMBOL) + count(STACKED_PUNCTUATION), is_noisy), "punctuation")
     )
 

@@ -23,6 +23,7 @@ LINES = {
     'He said "stop." twice': None,
     "今日は晴れです。": None,
     " \t": None,
+    "Yes.\nYes.": None,
 }
 
 
