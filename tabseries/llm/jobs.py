@@ -20,7 +20,7 @@ from tabseries.llm.likelihood import score_documents
 from tabseries.llm.packing import pack_pieces
 from tabseries.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from tabseries.llm.quality import assess_quality
-from tabseries.llm.runtime import settle_narrow
+from tabseries.llm.runtime import settle
 from tabseries.llm.sharding import write_shuffled_shards
 from tabseries.llm.tokens import tokenize_documents
 from tabseries.sources.tables import table_path
@@ -57,7 +57,7 @@ def archive_round_trip(
         "record_id",
         "refers_to_record",
     )
-    records = settle_narrow(described, "records")
+    records = settle(described, "records")
     resolved = warc.resolve_revisits(records, "payload_bytes", "payload_digest")
     return resolved.drop("record_id", "refers_to_record")
 
@@ -164,3 +164,16 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def _in_fold(fold: int, of: int) -> Column:
     """A split that any system can repeat. A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+JOBS = (
+    archive_round_trip,
+    quality_report,
+    duplicate_groups,
+    language_predictions,
+    likelihood_scores,
+    personal_data_report,
+    shard_assignment,
+    contamination_report,
+    packing_plan,
+)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabseries.llm import warc_files
 from tabseries.llm.expressions import or_empty
-from tabseries.llm.runtime import byte_strings, settle_narrow, ship_library
+from tabseries.llm.runtime import byte_strings, settle, settle_narrow, ship_library
 from tabseries.operators.joins import lookup_join
 from tabseries.sources import filesystem
 
@@ -101,7 +101,7 @@ def read_archives(
         "file", "start", F.least(F.col("start") + range_bytes, "length").alias("end")
     )
     scanned = ranges.repartition(tasks).mapInArrow(_scan, _CANDIDATES)
-    candidates = settle_narrow(scanned, "candidates")
+    candidates = settle(scanned, "candidates")
     entries = _entries(candidates, math.ceil((longest or 1) / range_bytes))
     if strict:
         _require_whole_chains(files, entries)
@@ -137,7 +137,7 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that are revisits, with their `original`. Only digests and ids are shuffled."""
     large = pages.where(F.length("payload") >= min_bytes)
-    digests = settle_narrow(large.select("page_id", "digest"), "digests")
+    digests = settle(large.select("page_id", "digest"), "digests")
     groups = digests.groupBy("digest").agg(
         F.min("page_id").alias("original"), F.count("*").alias("n")
     )

@@ -5,11 +5,13 @@ import struct
 import zlib
 from collections import Counter
 
+import duckdb
 import pytest
 from tokenizers import Tokenizer
 
 from tabseries.frames import literal_frame
-from tabseries.llm import jobs
+from tabseries.llm import jobs, jobs_sql
+from tabseries.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, assert_valid_packing, edited, prose, read_rows
 from tests.support import assert_rows
@@ -52,6 +54,23 @@ def docs(data_dir):
     return read_rows(data_dir, "documents", "doc_id", "text")
 
 
+@pytest.mark.parametrize("name", ["archive_round_trip", "duplicate_groups", "contamination_report"])
+def test_job_matches_its_sql(spark, medium_dir, name):
+    connection = duckdb.connect()
+    for table in ("documents", "pages", "benchmark"):
+        connection.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
+    expected = connection.sql(getattr(jobs_sql, name.upper()))
+    result = getattr(jobs, name)(spark, medium_dir)
+    assert result.columns == expected.columns
+    assert_rows(result, expected.fetchall())
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["personal_data_report", "--data", small_dir, "--result", f"{tmp_path}/out.parquet"])
+    ids = sorted(read_rows(small_dir, "documents", "doc_id"))
+    assert sorted(read_rows(tmp_path, "out", "doc_id")) == ids
+
+
 def test_archive_round_trip(spark, data_dir):
     expected = brute_force.archive_records(read_rows(data_dir, "pages", "page_id", "html"))
     assert_rows(jobs.archive_round_trip(spark, data_dir), expected)

@@ -68,7 +68,8 @@ def test_documents_score_as_the_product_of_their_words(table, rounds):
     learned = [text for doc_id, text in docs if doc_id and doc_id != 2]
     scores = SMALL.scores
     if rounds:
-        uses = expected_uses(Counter(w for t in learned for w in brute_force.lower_words(t)).items())
+        counts = Counter(word for text in learned for word in brute_force.lower_words(text))
+        uses = expected_uses(counts.items())
         uses[Vocabulary.END] = len(learned)
         scores = np.log((uses + PRIOR_PIECES * np.exp(scores)) / (uses.sum() + PRIOR_PIECES))
 
