@@ -7,6 +7,8 @@ tables is stated by the operator that a stage calls.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tabseries.llm.packing import pack_pieces
 from tabseries.llm.pii import redact_personal_data
 from tabseries.llm.quality import keep_good_documents
 from tabseries.llm.runtime import settle
+from tabseries.session import build_session
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with `documents` and `benchmark`")
+    parser.add_argument("--result", required=True, help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.result)
