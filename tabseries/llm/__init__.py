@@ -1,6 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
 Unless an operator says otherwise, it reads the columns `doc_id` and `text`, takes a null text as
-empty, and replaces an input column that has the name of one of its results. The rest of the
-library does not depend on this package.
+empty, works on whole texts of any length, gives an empty result for an empty table, and replaces
+an input column that has the name of one of its results. The rest of the library does not depend on
+this package.
 """

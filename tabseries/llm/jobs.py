@@ -26,6 +26,7 @@ from tabseries.llm.tokens import tokenize_documents
 from tabseries.sources.tables import table_path
 from tabseries.workspace import RunFolder
 
+TEXT_COLUMNS = {"text", "lang", "source", "url", "html", "role"}
 SUBWORD_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -33,7 +34,9 @@ SEQUENCE_TOKENS = 4096
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(sf_dir, name))
+    """A table with all its columns. Some writers give a column of only nulls another type."""
+    table = spark.read.parquet(table_path(sf_dir, name))
+    return table.withColumns({c: table[c].cast("string") for c in TEXT_COLUMNS & {*table.columns}})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
