@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tabseries.llm.runtime import byte_strings, ship_library
+from tabseries.llm.expressions import or_empty
+from tabseries.llm.runtime import byte_strings, pack, ship_library, slices_by_weight
 
-ID_BYTES = 4
-REMEMBERED_WORDS = 1_300_000
+ID_TYPE = np.dtype("<u4")
+REMEMBERED_BYTES = 80 << 20
 
-_DOCUMENTS_PER_BATCH = 1000
-_LONGEST_REMEMBERED_WORD = 48
-_PROBE = " A cat's  café,\tlit 42 (dim)\r\n\nlamps. -- \x0b\x0c 中文 e\u0301 \u0301x it "
+_TEXT_BYTES_AT_ONCE = 16 << 20
+_WORDS_AT_ONCE = 500
+_PROBE = " A cat's  café,\tlit 42 (dim)\r\n\nlamps. -- \x0b\x0c 中文 é ́x it "
 
 
 def tokenize_documents(
@@ -33,66 +36,84 @@ def tokenize_documents(
     """
     ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    piece_bytes = max_tokens * ID_BYTES
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder, rows, numbers, pieces = _encoder(definition.value), [], [], []
-        for row, text in enumerate(byte_strings(batch["text"])):
-            ids = encoder.encode(text) + pack("<I", end_id)
-            for number, start in enumerate(range(0, len(ids), piece_bytes)):
-                rows.append(row)
-                numbers.append(number)
-                pieces.append(ids[start : start + piece_bytes])
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "piece": pa.array(numbers, pa.int32()),
-                "start": [number * max_tokens for number in numbers],
-                "length": [len(piece) // ID_BYTES for piece in pieces],
-                "token_ids": pieces,
-            }
-        )
+    ending = np.array([end_id], ID_TYPE).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
-                yield cut(batch.slice(first, _DOCUMENTS_PER_BATCH))
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            for part in slices_by_weight(sizes, _TEXT_BYTES_AT_ONCE):
+                ids = _encoder(definition.value).encode(batch["text"][part])
+                ended = pc.binary_join_element_wise(ids, ending, b"")
+                yield _cut(batch["doc_id"][part], ended, max_tokens)
 
-    texts = docs.select("doc_id", "text").toDF("doc_id", "text")
+    texts = docs.select("doc_id", or_empty("text")).toDF("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary"
     return texts.mapInArrow(tokenize, schema)
 
 
-class _Encoder(dict):
+def _cut(doc_ids: pa.Array, ids: pa.Array, max_tokens: int) -> pa.RecordBatch:
+    sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+    n_pieces = -(-sizes // max_tokens)
+    rows = np.repeat(np.arange(len(sizes)), n_pieces)
+    numbers = np.arange(len(rows)) - (np.cumsum(n_pieces) - n_pieces)[rows]
+    lengths = np.minimum(sizes[rows] - numbers * max_tokens, max_tokens)
+    all_ids = np.frombuffer(b"".join(byte_strings(ids)), ID_TYPE)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * max_tokens,
+            "length": lengths,
+            "token_ids": pack(all_ids, np.append(0, np.cumsum(lengths))),
+        }
+    )
+
+
+class _Encoder:
     """A tokenizer that remembers the ids of words, if white space does no more than part them.
 
-    Most words of a corpus have been seen before, and looking one up takes a fiftieth of the time.
+    Most words of a corpus have been seen before, and looking one up takes a hundredth of the time.
+    The first words seen, which include the common ones, are kept up to `REMEMBERED_BYTES`.
     Tokenizers that encode white space, as a probe shows, get whole texts.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _PROBE.encode()
-        self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._ids(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        whole, *by_word = self._ids(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        self._by_word = whole == b"".join(by_word)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if not self._by_word:
+            return self._ids(texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        # Hashing the fewer words and probing with the many keeps the hash table small.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        word_ids = pa.concat_arrays([self._word_ids, self._ids(unknown)])
+        if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
+        return word_ids.take(places)
+
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        encode, parts = self._tokenizer.encode, [pa.array([], pa.binary())]
+        for first in range(0, len(texts), _WORDS_AT_ONCE):
+            some = byte_strings(texts.slice(first, _WORDS_AT_ONCE))
+            ids = [encode(t.decode(errors="replace"), add_special_tokens=False).ids for t in some]
+            bounds = np.cumsum([0, *map(len, ids)])
+            parts.append(pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds))
+        return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
