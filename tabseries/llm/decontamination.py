@@ -22,9 +22,8 @@ from tabseries.llm.expressions import (
     running,
     total,
     unused_name,
-    with_fields,
 )
-from tabseries.llm.runtime import settle_narrow
+from tabseries.llm.runtime import settle
 from tabseries.operators.joins import lookup_join
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -59,44 +58,32 @@ def measure_contamination(
     A benchmark beyond `broadcast_bytes` is cut into parts of that size, with one scan for each.
     """
     key, found = unused_name(docs, "text_key"), unused_name(docs, "found")
-    hits = _hits_by_text(docs, _windows(benchmark, window_words), broadcast_bytes)
-    keyed = docs.withColumn(key, _text_key())
-    joined = lookup_join(keyed, hits.toDF(key, found), [key], "left")
-    n_hit = F.coalesce(F.col(found)["n_hit"], F.lit(0))
-    return (
-        joined.withColumns(
-            {
-                "n_words": F.size(matches(or_empty("text"), WORD)).cast("long"),
-                "n_hit": n_hit,
-                "item_ids": F.coalesce(F.col(found)["item_ids"], F.array()),
-                "hit_windows": F.coalesce(F.col(found)["hit_windows"], F.array()),
-            }
-        )
-        .withColumn(
-            "contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
-        )
-        .drop(key, found)
-    )
+    hits = _hits_by_text(docs, benchmark, window_words, min_hit_percent, broadcast_bytes)
+    # Words are counted before the join, so that a caller who drops `text` never shuffles it.
+    n_words = F.size(matches(or_empty("text"), WORD)).cast("long")
+    keyed = docs.withColumns({key: _text_key(), "n_words": n_words})
+    if_clean = {"n_hit": 0, "item_ids": [], "hit_windows": [], "contaminated": False}
+    results = hits.select(F.col("text_key").alias(key), F.struct(*if_clean).alias(found))
+    filled = {name: F.coalesce(F.col(found)[name], F.lit(if_clean[name])) for name in if_clean}
+    return lookup_join(keyed, results, [key], "left").withColumns(filled).drop(key, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows that `measure_contamination` does not find contaminated, unchanged."""
-    rows = docs.select(F.struct("*").alias("row"))
-    return _measure_rows(rows, benchmark, options).where(~F.col("contaminated")).select("row.*")
+    key = unused_name(docs, "text_key")
+    flagged = _hits_by_text(docs, benchmark, **options).where("contaminated").select("text_key")
+    keyed = docs.withColumn(key, _text_key())
+    return lookup_join(keyed, flagged.toDF(key), [key], "left_anti").drop(key)
 
 
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The same rows and columns, with every occurrence of a window cut out of `text`."""
-    measured = _measure_rows(docs.select(F.struct("*").alias("row")), benchmark, options)
+    rows = docs.select("text", F.struct("*").alias("row"))
     text, windows = F.col("text"), F.col("hit_windows")
     spans = _in_code_points(text, windows)
     shortened = let(spans, lambda spans: replace_spans(text, spans, lambda _: F.lit("")))
     row = F.col("row").withField("text", F.when(F.size(windows) > 0, shortened).otherwise(text))
-    return with_fields(measured, F.struct(row.alias("row"))).select("row.*")
-
-
-def _measure_rows(rows: DataFrame, benchmark: DataFrame, options: dict[str, int]) -> DataFrame:
-    return measure_contamination(rows.select("row", "row.text"), benchmark, **options)
+    return measure_contamination(rows, benchmark, **options).select(F.inline(F.array(row)))
 
 
 def _text_key() -> Column:
@@ -116,16 +103,23 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _hits_by_text(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """One row per distinct text with a hit: its key, and a struct of what was found."""
+def _hits_by_text(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    min_hit_percent: int = MIN_HIT_PERCENT,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """One row per distinct text with a hit: its `text_key` and what was found."""
+    windows = _windows(benchmark, window_words)
     entry_bytes = F.octet_length(F.array_join("window", " ")) + _ENTRY_OVERHEAD_BYTES
     parts = math.ceil((windows.agg(F.sum(entry_bytes)).first()[0] or 1) / broadcast_bytes)
     part = F.pmod(F.xxhash64("window"), F.lit(parts))
     # Each scan ends before the next begins, so executors hold one part at a time.
-    scans = [settle_narrow(_scan(docs, windows.where(part == i)), "hits") for i in range(parts)]
+    scans = [settle(_scan(docs, windows.where(part == i)), "hits") for i in range(parts)]
 
     def gathered(name: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        return F.sort_array(F.flatten(F.collect_list(name)))
 
     def words_under(reach: Column) -> Column:
         def newly(window: Column, i: Column) -> Column:
@@ -133,10 +127,15 @@ def _hits_by_text(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) ->
 
         return total(F.transform("hit_windows", newly))
 
-    merged = reduce(DataFrame.unionByName, scans).groupBy("text_key")
+    merged = reduce(DataFrame.unionByName, scans).groupBy("text_key", "n_words")
     n_hit = let(running(F.col("hit_windows.end"), F.greatest), words_under)
-    return merged.agg(gathered("item_ids"), gathered("hit_windows")).select(
-        "text_key", F.struct(n_hit.alias("n_hit"), "item_ids", "hit_windows")
+    return (
+        merged.agg(
+            F.array_distinct(gathered("item_ids")).alias("item_ids"),
+            gathered("hit_windows").alias("hit_windows"),
+        )
+        .withColumn("n_hit", n_hit)
+        .withColumn("contaminated", 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     )
 
 
@@ -159,9 +158,9 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
         .select("text_key", "words", F.posexplode_outer("words").alias("start", "word"))
         .join(F.broadcast(openings.distinct()), "word")
         .join(F.broadcast(hash_set), F.xxhash64(window) == F.col("hash"))
-        .select("text_key", "start", (start + width).alias("end"), verified.alias("item_ids"))
+        .withColumns({"n_words": F.size("words"), "end": start + width, "item_ids": verified})
         .where(F.col("item_ids").isNotNull())
-        .groupBy("text_key")
+        .groupBy("text_key", "n_words")
         .agg(
             F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
             F.collect_set(F.struct("start", "end")).alias("hit_windows"),
