@@ -69,7 +69,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     members, forest = _plant(docs, similarity, spanning=False)
     crossings = _crossings(forest, similarity).withColumn("group", F.col("set_id"))
     visits = _visits(crossings, crossings, similarity).where("host < tree")
-    links = _inner_links(forest).union(_meet(visits, forest, similarity, spanning=False))
+    across = _meet(visits, _sets_among(forest, crossings), similarity, spanning=False)
+    links = _inner_links(forest).union(across)
     ordered = links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("set_id", "other_id")
     return JaccardJoin(members, ordered.where("set_id < other_id").distinct())
 
@@ -84,24 +85,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     members, forest = _plant(docs, similarity, spanning=True)
     crossings = _crossings(forest, similarity)
-    scouts = (
-        crossings.where("tree != first_tree")
-        .groupBy("token", "tree", F.col("first_tree").alias("host"))
-        .agg(F.min(F.struct("set_id", "size")).alias("scout"))
-        .select("scout.*", "host")
+    scouts = crossings.groupBy("token", "tree", F.col("first_tree").alias("host")).agg(
+        F.min("set_id").alias("set_id")
     )
-    links = _inner_links(forest).union(_meet(scouts, forest, similarity, spanning=True))
-    groups = connected_components(links)
+    tied = _meet(scouts.where("tree != host"), _sets_among(forest, scouts), similarity, True)
+    groups = connected_components(_inner_links(forest).union(tied))
 
     grouped = settle_narrow(_with_group(crossings, groups), "crossings")
     tallies = grouped.groupBy("token", "group").count().groupBy("token")
-    contested = tallies.agg(
+    leaders = tallies.agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups")
-    ).where("groups > 1")
-    outsiders = lookup_join(grouped, contested.drop("groups"), ["token"]).where("group != largest")
-    visits = _visits(outsiders, grouped, similarity)
-    late_links = settle_narrow(_meet(visits, forest, similarity, spanning=True), "links")
-    if not late_links.isEmpty():
+    )
+    contested = lookup_join(grouped, leaders.where("groups > 1").drop("groups"), ["token"])
+    contested = settle_narrow(contested, "contested")
+    if not contested.isEmpty():
+        visits = _visits(contested.where("group != largest"), contested, similarity)
+        late_links = _meet(visits, _sets_among(forest, contested), similarity, True)
         groups = connected_components(groups.union(late_links))
     return _with_group(members, groups).select(
         "doc_id", "n_shingles", F.col("group").alias("component_id")
@@ -241,19 +240,24 @@ def _visits(visitors: DataFrame, crossings: DataFrame, similarity: Similarity) -
     )
 
 
-def _meet(
-    visits: DataFrame, forest: DataFrame, similarity: Similarity, spanning: bool
-) -> DataFrame:
+def _sets_among(forest: DataFrame, named: DataFrame) -> DataFrame:
+    """Only sets with business in another tree are moved again."""
+    ids = named.select("set_id").distinct()
+    return settle(lookup_join(forest.drop("linked"), ids, ["set_id"], "left_semi"), "travellers")
+
+
+def _meet(visits: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """The links (a, b) between trees and their visitors, who come in parties of a tree's size."""
-    visits = settle_narrow(visits.select("set_id", "size", "host").distinct(), "visits")
-    parties = visits.groupBy("host").agg(
+    columns = ["set_id", "size", "tokens", "likeness"]
+    visits = settle_narrow(visits.select("set_id", "host").distinct(), "visits")
+    guests = visits.join(sets, "set_id")
+    parties = guests.groupBy("host").agg(
         F.ceil(F.sum(_weight(similarity)) / similarity.tree_tokens).alias("parties")
     )
     parties = settle_narrow(parties, "parties")
-    columns = ["set_id", "size", "tokens", "likeness"]
-    guests = lookup_join(visits, parties, ["host"]).join(forest.select(columns), ["set_id", "size"])
-    guests = guests.select("host", F.pmod(F.xxhash64("set_id"), "parties").alias("party"), *columns)
-    hosts = lookup_join(forest.select(F.col("tree").alias("host"), *columns), parties, ["host"])
+    own_party = F.pmod(F.xxhash64("set_id"), "parties").alias("party")
+    guests = lookup_join(guests, parties, ["host"]).select("host", own_party, *columns)
+    hosts = lookup_join(sets.select(F.col("tree").alias("host"), *columns), parties, ["host"])
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
     # Both sides come from one table, and a cogroup tells their columns apart only by fresh aliases.
     hosts = hosts.select("host", every_party, *(F.col(name).alias(name) for name in columns))
