@@ -5,7 +5,7 @@ sum is a product over words, and each distinct word of the corpus goes through t
 recursion once. The pieces are those of an existing vocabulary. Its scores are the model, or the
 starting point and prior of rounds of expectation maximisation on the corpus.
 
-Word counts cover the whole corpus and stay distributed; see `in_segments` for the lookup.
+Word counts cover the whole corpus and stay distributed; see `Segments` for the lookup.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from tabseries.llm.lattice import Lattice, Vocabulary
 from tabseries.llm.runtime import (
     CELLS,
     SEGMENT_BYTES,
+    Segments,
     byte_strings,
-    in_segments,
     pack,
     runs,
     settle,
@@ -73,24 +73,25 @@ def score_documents(
     ship_library(docs.sparkSession)
     held_out = ~F.coalesce(F.lit(learn_from), F.lit(False))
     texts = docs.select("doc_id", or_empty("text").alias("text"), held_out.alias("held_out"))
-    rows, buckets = in_segments(texts, segment_bytes)
-    asked = rows.groupBy("segment").applyInArrow(
-        lambda segment: _count_words(segment, buckets),
-        "bucket long, asker long, words binary, counts binary",
-    )
-    by_bucket = settle(asked, "words").groupBy("bucket")
-    counted = settle(by_bucket.applyInArrow(_training_counts, "word binary, count long"), "counts")
+    segments = Segments.of(texts, segment_bytes)
+    buckets = segments.count
+    asked = segments.ask(lambda rows: _count_words(rows, buckets), "words binary, counts binary")
+    asked = settle(asked, "words")
+    counted = segments.per_bucket(asked, _training_counts, "word binary, count long")
+    counted = settle(counted, "counts")
     n_tokens, n_distinct = counted.agg(F.sum("count"), F.count("*")).first()
     totals = _Totals(n_tokens or 0, n_distinct)
     for _ in range(adaptation_rounds):
         vocabulary = _adapt(vocabulary, counted)
 
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    answers = by_bucket.applyInArrow(
+    answers = segments.per_bucket(
+        asked,
         lambda bucket: _answer(bucket, shared.value),
-        "asker long, part long, counts binary, scores binary",
+        "asker int, part int, counts binary, scores binary",
     )
-    return rows.groupBy("segment").cogroup(answers.groupBy("asker")).applyInArrow(
+    return segments.with_answers(
+        answers,
         lambda segment, answered: _add_up(segment, answered, buckets, totals),
         f"""doc_id {texts.schema["doc_id"].dataType.simpleString()}, held_out boolean,
         n_tokens long, n_known long, train_tokens long, base_score double, score double""",
@@ -129,7 +130,7 @@ def _count_words(segment: pa.Table, buckets: int) -> pa.Table:
     bucket, bounds = runs(tokenized.buckets)
     return pa.table(
         {
-            "bucket": bucket,
+            "bucket": bucket.astype(np.int32),
             "asker": pa.repeat(segment["segment"][0], len(bucket)),
             "words": [b" ".join(words) for words in np.split(tokenized.words, bounds[1:-1])],
             "counts": pack(counts.astype(np.uint32), bounds),

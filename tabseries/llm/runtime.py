@@ -5,22 +5,24 @@ from __future__ import annotations
 import io
 import math
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from pathlib import Path
-from typing import NamedTuple
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tabseries.llm.expressions import or_empty
 from tabseries.sources import filesystem
 from tabseries.workspace import materialize, scratch_root
 
 SEGMENT_BYTES = 8 << 20
 CELLS = "cell long, value double"
 
+_ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -59,28 +61,54 @@ def settle(df: DataFrame, label: str) -> DataFrame:
 
 
 def settle_narrow(df: DataFrame, label: str) -> DataFrame:
-    """`settle` for tables of a few numbers per row, which need no more than a file per core."""
+    """`settle` with one task and file per core, for cheap steps on a few numbers per row."""
     return settle(df.coalesce(df.sparkSession.sparkContext.defaultParallelism), label)
 
 
-class Segmented(NamedTuple):
-    rows: DataFrame
-    count: int
-
+@dataclass(frozen=True)
+class Segments:
+    """Documents dealt evenly into `count` numbered segments, for corpus-wide lookups.
 
-def in_segments(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Segmented:
-    """Deal documents evenly into numbered segments with about `segment_bytes` of text at most.
+    A segment sends each of its distinct tokens to one of `count` hash buckets once, and gets one
+    answer back. So no token, however common, brings a bucket more than one entry per segment, and
+    nothing is broadcast. Copies of a text spread by their ids.
 
-    A segment is the unit of corpus-wide lookups. It sends each of its distinct tokens to a hash
-    bucket once, and gets one answer back. So no token, however common, brings a bucket more than
-    one entry per segment, and nothing is broadcast. Copies of a text spread by their ids.
+    A question is a row with a `bucket` and its segment as `asker`; an answer keeps the `asker`.
     """
-    row_overhead = 64
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + row_overhead)).first()[0]
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil((size or 0) / segment_bytes), 4 * cores)
-    segment = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    return Segmented(docs.withColumn("segment", segment), count)
+
+    rows: DataFrame
+    count: int
+    tasks: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Segments:
+        """Segments with about `segment_bytes` of text at most, equally many for each task."""
+        size = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()[0]
+        spark, needed = docs.sparkSession, math.ceil((size or 1) / segment_bytes)
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(min(needed, shuffle_partitions(spark)), 2 * cores)
+        count = tasks * math.ceil(needed / tasks)
+        segment = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+        return cls(docs.withColumn("segment", segment), count, tasks)
+
+    def ask(self, questions_of: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+        grouped = self._by("segment", self.rows)
+        return grouped.applyInArrow(questions_of, f"bucket int, asker int, {columns}")
+
+    def per_bucket(
+        self, questions: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        return self._by("bucket", questions).applyInArrow(answer, schema)
+
+    def with_answers(
+        self, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        paired = self._by("segment", self.rows).cogroup(self._by("asker", answers))
+        return paired.applyInArrow(finish, schema)
+
+    def _by(self, number: str, df: DataFrame) -> GroupedData:
+        """Groups go to the tasks in turn. Hashing would give some several times their share."""
+        return df.repartitionById(self.tasks, number).groupBy(number)
 
 
 def sum_cells(cells: DataFrame, size: int) -> np.ndarray:

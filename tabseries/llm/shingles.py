@@ -8,15 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabseries.llm.runtime import (
-    byte_strings,
-    in_segments,
-    pack,
-    runs,
-    settle,
-    ship_library,
-    unpack,
-)
+from tabseries.llm.runtime import Segments, byte_strings, pack, runs, settle, ship_library, unpack
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GRADES_PER_DOUBLING = 2
@@ -46,15 +38,13 @@ def shingle_sets(docs: DataFrame, width: int, min_percent: int, segment_bytes: i
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
-    rows, buckets = in_segments(texts.dropna(subset="doc_id"), segment_bytes)
-    asked = rows.groupBy("segment").applyInArrow(
-        lambda segment: _count_slots(segment, width, buckets),
-        "bucket long, asker long, slots binary, counts binary",
+    segments = Segments.of(texts.dropna(subset="doc_id"), segment_bytes)
+    buckets = segments.count
+    asked = segments.ask(
+        lambda segment: _count_slots(segment, width, buckets), "slots binary, counts binary"
     )
-    answers = asked.groupBy("bucket").applyInArrow(
-        _grade_slots, "asker long, part long, grades binary"
-    )
-    reduced = rows.groupBy("segment").cogroup(answers.groupBy("asker")).applyInArrow(
+    reduced = segments.with_answers(
+        segments.per_bucket(asked, _grade_slots, "asker int, part int, grades binary"),
         lambda segment, answered: _reduce_sets(segment, answered, width, buckets, min_percent),
         "doc_id long, size long, digest binary, tokens array<long>",
     )
@@ -73,7 +63,7 @@ def _count_slots(segment: pa.Table, width: int, buckets: int) -> pa.Table:
     bucket, bounds = runs(slots >> 32)
     return pa.table(
         {
-            "bucket": bucket,
+            "bucket": bucket.astype(np.int32),
             "asker": pa.repeat(segment["segment"][0], len(bucket)),
             "slots": pack(slots.astype(np.uint32), bounds),
             "counts": pack(counts.astype(np.uint32), bounds),
