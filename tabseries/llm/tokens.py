@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,9 @@ from tabseries.llm.runtime import byte_strings, pack, ship_library, slices_by_we
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 80 << 20
 
-_TEXT_BYTES_AT_ONCE = 16 << 20
-_WORDS_AT_ONCE = 500
+_TEXT_BYTES_AT_ONCE = 12 << 20
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+_PLAIN_PROBES = ("a", "I,", "The", "camelCase.", "UPPER,", ascii_letters * 9)
 _PROBE = " A cat's  café,\tlit 42 (dim)\r\n\nlamps. -- \x0b\x0c 中文 é ́x it "
 
 
@@ -83,12 +87,13 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        whole, *by_word = self._ids(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        self._by_word = whole == b"".join(by_word)
+        self._of_word = self._word_encoder()
+        word_by_word = chain.from_iterable(map(self._of_text, _PROBE.split()))
+        self._by_word = self._of_text(_PROBE) == list(word_by_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return self._ids(texts)
+            return _packed_ids(self._of_text, texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
@@ -101,19 +106,39 @@ class _Encoder:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
-        word_ids = pa.concat_arrays([self._word_ids, self._ids(unknown)])
+        word_ids = pa.concat_arrays([self._word_ids, _packed_ids(self._of_word, unknown)])
         if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
         return word_ids.take(places)
 
-    def _ids(self, texts: pa.Array) -> pa.Array:
-        encode, parts = self._tokenizer.encode, [pa.array([], pa.binary())]
-        for first in range(0, len(texts), _WORDS_AT_ONCE):
-            some = byte_strings(texts.slice(first, _WORDS_AT_ONCE))
-            ids = [encode(t.decode(errors="replace"), add_special_tokens=False).ids for t in some]
-            bounds = np.cumsum([0, *map(len, ids)])
-            parts.append(pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds))
-        return pa.concat_arrays(parts)
+    def _of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_encoder(self) -> Callable[[str], list[int]]:
+        """Normalising and splitting are most of a word's cost, so plain words skip them.
+
+        That is done only if probes come out the same and no added token could hide in such a word.
+        """
+        subwords = self._tokenizer.model.tokenize
+        stops = {stop: self._of_text(stop) for stop in ("", ".", ",")}
+
+        def of_word(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in subwords(plain[1].lower())] + stops[plain[2]]
+            return self._of_text(word)
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        can_hide = any(_PLAIN_WORD.fullmatch(f"a{token.content}") for token in added)
+        agrees = all(of_word(word) == self._of_text(word) for word in _PLAIN_PROBES)
+        return of_word if agrees and not can_hide else self._of_text
+
+
+def _packed_ids(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.Array:
+    ids, bounds = array("I"), [0]
+    for text in byte_strings(texts):
+        ids.fromlist(encode(text.decode("utf-8", "replace")))
+        bounds.append(len(ids))
+    return pack(np.asarray(ids, ID_TYPE), np.array(bounds))
 
 
 @lru_cache(maxsize=1)

@@ -48,6 +48,7 @@ def test_the_search_finds_perfect_triples_that_best_fit_misses(seed):
 def test_sequences_hold_exactly_the_tokens_of_whole_texts(table, name):
     path = jobs.tokenizer_file(name)
     texts = [*ODD_TEXTS, prose(1, 300), "ΟΔΟΣ it 's e \u0301 <|endoftext|>x\u2003y", "z" * 500]
+    texts += ["It's McIntyre, NOT them. Twice.. a,b Ends,"]
     pieces = tokenize_documents(table(DOCS, enumerate(texts)), path, end_id=1, max_tokens=64)
     packed = pack_pieces(pieces, 64)
     assembled = assemble_sequences(packed).collect()
