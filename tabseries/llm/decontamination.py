@@ -72,8 +72,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     """The rows that `measure_contamination` does not find contaminated, unchanged."""
     key = unused_name(docs, "text_key")
     flagged = _hits_by_text(docs, benchmark, **options).where("contaminated").select("text_key")
+    flagged = settle(flagged.toDF(key), "contaminated")
     keyed = docs.withColumn(key, _text_key())
-    return lookup_join(keyed, flagged.toDF(key), [key], "left_anti").drop(key)
+    # Sparing the whole corpus a shuffle is worth as large a broadcast as the benchmark's.
+    if flagged.count() * _ENTRY_OVERHEAD_BYTES <= options.get("broadcast_bytes", BROADCAST_BYTES):
+        return keyed.join(F.broadcast(flagged), key, "left_anti").drop(key)
+    return lookup_join(keyed, flagged, [key], "left_anti").drop(key)
 
 
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

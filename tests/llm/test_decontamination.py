@@ -5,7 +5,7 @@ import pytest
 from tabseries.llm import decontamination
 from tests.llm import brute_force
 from tests.llm.samples import DOCS, ODD_TEXTS, prose
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, shuffle_count
 
 ITEMS = "item_id long, text string"
 QUESTION = prose(7, 13)
@@ -32,11 +32,15 @@ def test_hits_equal_brute_force(at_both_sizes, table, broadcast_bytes):
     assert "Python" not in physical_plan(measured)
 
 
-def test_documents_go_from_one_word_in_twenty(table):
+@pytest.mark.parametrize("broadcast_bytes, shuffles", [(1 << 20, 0), (120, 2)])
+def test_documents_go_from_one_word_in_twenty(as_if_large, table, broadcast_bytes, shuffles):
     rows = [(n, f"{prose(n, n - 13)} {QUESTION.upper()}", True) for n in (260, 261)]
     rows += [(12, QUESTION.rsplit(maxsplit=1)[0], True), (None, None, None)]
     docs = table("n_hit int, text string, contaminated boolean", rows)
-    assert_rows(decontamination.drop_contaminated(docs, table(ITEMS, [(1, QUESTION)])), rows[1:])
+    items = table(ITEMS, [(1, QUESTION)])
+    kept = decontamination.drop_contaminated(docs, items, broadcast_bytes=broadcast_bytes)
+    assert shuffle_count(kept) == shuffles
+    assert_rows(kept, rows[1:])
 
 
 def test_passages_are_cut_out_of_the_original_text(table):
