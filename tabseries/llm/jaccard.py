@@ -85,8 +85,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     members, forest = _plant(docs, similarity, spanning=True)
     crossings = _crossings(forest, similarity)
+    # The set with the fewest rarer tokens is the most typical, and so the likeliest to link.
+    most_typical = F.min_by("set_id", F.struct(F.col("size") - F.col("reach"), "set_id"))
     scouts = crossings.groupBy("token", "tree", F.col("first_tree").alias("host")).agg(
-        F.min("set_id").alias("set_id")
+        most_typical.alias("set_id")
     )
     tied = _meet(scouts.where("tree != host"), _sets_among(forest, scouts), similarity, True)
     groups = connected_components(_inner_links(forest).union(tied))
@@ -226,14 +228,25 @@ def _with_group(df: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _visits(visitors: DataFrame, crossings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the visitors with each other tree, as `host`, whose root allows a new link."""
-    roots = crossings.groupBy("token", F.col("tree").alias("host")).agg(
+    """Pair the visitors with each other tree, as `host`, whose root allows a new link.
+
+    Tokens that lie in the same trees are one route, so that a visitor is not paired with a tree
+    again for each token that it shares with it.
+    """
+    in_trees = crossings.select("token", "tree").distinct().groupBy("token")
+    routes = settle_narrow(in_trees.agg(F.bit_xor(F.xxhash64("tree")).alias("route")), "routes")
+    on_routes = lookup_join(visitors, routes, ["token"]).groupBy(
+        "route", "tree", "set_id", "size", "group"
+    )
+    visitors = settle_narrow(on_routes.agg(F.max("reach").alias("reach")), "visitors")
+    hosts = lookup_join(crossings, routes, ["token"])
+    roots = hosts.groupBy("route", F.col("tree").alias("host")).agg(
         F.min("size").alias("smallest"),
         F.max("reach").alias("host_reach"),
         F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
     )
     overlap, sizes = F.least("reach", "host_reach"), F.col("size") + F.col("smallest")
-    return lookup_join(visitors, roots, ["token"], compute_once=True).where(
+    return lookup_join(visitors, roots, ["route"]).where(
         (F.col("host") != F.col("tree"))
         & ~F.col("only_group").eqNullSafe(F.col("group"))
         & _allows_link(overlap, sizes, similarity)
