@@ -78,7 +78,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """(`doc_id`, `n_shingles`, `component_id`): the lowest id that links lead to, or its own.
 
-    There is one row for each row of `docs` with an id; rows that repeat an id are in one group.
+    There is one row for each row of `docs` with an id, so repeated rows get equal results. An id
+    that names two different texts may join their groups into one.
+
     Sets that are known to be connected are not compared, so a group of near copies costs about as
     much as its size: a few scouts of each tree first tie the trees of a large group together, and
     then only sets outside a token's largest group go visiting.
