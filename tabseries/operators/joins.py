@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 from math import ceil, sqrt
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +45,9 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(on), how)
     salts = F.when(F.xxhash64(*_as_text(on)).isin(hot), _shuffle_partitions(facts)).otherwise(1)
-    salt = f"_salt_{uuid4().hex}"
+    salt = "_salt"
+    while salt in (name.lower() for name in (*facts.columns, *lookup.columns)):
+        salt += "_"
     salted, replicated = _with_one_salt(facts, salt, salts), _with_every_salt(lookup, salt, salts)
     return salted.join(replicated, [*on, salt], how).drop(salt)
 
