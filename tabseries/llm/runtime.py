@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabseries.llm.expressions import or_empty
+from tabseries.operators.joins import lookup_join
 from tabseries.sources import filesystem
 from tabseries.workspace import materialize, scratch_root
 
@@ -65,13 +66,37 @@ def settle_narrow(df: DataFrame, label: str) -> DataFrame:
     return settle(df.coalesce(df.sparkSession.sparkContext.defaultParallelism), label)
 
 
+def with_even_lots(records: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Make records with a hashed `lot` and a size in `bytes` safe to be dealt out by their lots.
+
+    Repeats of one row share a lot. If together they exceed `max_bytes`, each gets its own.
+    Returns the records, and the `rows` and `bytes` of each lot.
+    """
+
+    def tally(df: DataFrame) -> DataFrame:
+        counted = df.groupBy("lot").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+        return settle_narrow(counted, "lots")
+
+    lots = tally(records)
+    is_crowded = (F.col("rows") > 1) & (F.col("bytes") > max_bytes)
+    crowded = lots.where(is_crowded).select("lot")
+    if crowded.isEmpty():
+        return records, lots
+    # Equal rows differ in nothing but their position, so the lots made from it are written down.
+    own_lot = F.xxhash64("lot", F.monotonically_increasing_id())
+    masses = lookup_join(records, crowded, ["lot"], "left_semi")
+    repeats = settle(masses.withColumn("lot", own_lot), "repeats")
+    others = lookup_join(records, crowded, ["lot"], "left_anti")
+    return others.unionByName(repeats), lots.where(~is_crowded).unionByName(tally(repeats))
+
+
 @dataclass(frozen=True)
 class Segments:
     """Documents dealt evenly into `count` numbered segments, for corpus-wide lookups.
 
     A segment sends each of its distinct tokens to one of `count` hash buckets once, and gets one
     answer back. So no token, however common, brings a bucket more than one entry per segment, and
-    nothing is broadcast. Copies of a text spread by their ids.
+    nothing is broadcast. Copies of a text spread by their ids, and masses of one row by position.
 
     A question is a row with a `bucket` and its segment as `asker`; an answer keeps the `asker`.
     """
@@ -83,13 +108,15 @@ class Segments:
     @classmethod
     def of(cls, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Segments:
         """Segments with about `segment_bytes` of text at most, equally many for each task."""
-        size = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()[0]
+        lot, n_bytes = F.xxhash64("doc_id", "text"), F.octet_length(or_empty("text")) + _ROW_BYTES
+        rows, lots = with_even_lots(docs.withColumns({"lot": lot, "bytes": n_bytes}), segment_bytes)
+        size = lots.agg(F.sum("bytes")).first()[0]
         spark, needed = docs.sparkSession, math.ceil((size or 1) / segment_bytes)
         cores = spark.sparkContext.defaultParallelism
         tasks = max(min(needed, shuffle_partitions(spark)), 2 * cores)
         count = tasks * math.ceil(needed / tasks)
-        segment = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(docs.withColumn("segment", segment), count, tasks)
+        segment = F.pmod("lot", F.lit(count)).cast("int").alias("segment")
+        return cls(rows.select(*docs.columns, segment), count, tasks)
 
     def ask(self, questions_of: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
         grouped = self._by("segment", self.rows)

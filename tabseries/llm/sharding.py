@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabseries.llm.expressions import indices, let, or_empty
-from tabseries.llm.runtime import settle, settle_narrow, shuffle_partitions
-from tabseries.operators.joins import lookup_join
+from tabseries.llm.runtime import shuffle_partitions, with_even_lots
 
 BUCKET_BYTES = 4 << 20
 
@@ -44,7 +43,7 @@ def write_shuffled_shards(
         (F.octet_length(or_empty("text")) + _RECORD_OVERHEAD_BYTES).alias("bytes"),
         F.struct("*").alias("record"),
     )
-    records, lots = _with_even_lots(records, bucket_bytes)
+    records, lots = with_even_lots(records, bucket_bytes)
     n_rows, n_bytes = lots.agg(F.sum("rows"), F.sum("bytes")).first()
     buckets = math.ceil((n_bytes or 1) / bucket_bytes)
     tasks = min(buckets, shuffle_partitions(docs.sparkSession))
@@ -113,26 +112,6 @@ def fisher_yates(size: Column, draw: Callable[[Column], Column]) -> Column:
     return let(let(by_place, with_followers), arrange)
 
 
-def _with_even_lots(records: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The records, and the rows and bytes of each lot. Masses of one row get lots of their own."""
-
-    def tally(df: DataFrame) -> DataFrame:
-        counted = df.groupBy("lot").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
-        return settle_narrow(counted, "lots")
-
-    lots = tally(records)
-    is_crowded = (F.col("rows") > 1) & (F.col("bytes") > bucket_bytes)
-    crowded = lots.where(is_crowded).select("lot")
-    if crowded.isEmpty():
-        return records, lots
-    # Equal rows differ in nothing but their position, so the lots made from it are written down.
-    own_lot = F.xxhash64("lot", F.monotonically_increasing_id())
-    masses = lookup_join(records, crowded, ["lot"], "left_semi")
-    spread = settle(masses.withColumn("lot", own_lot), "repeats")
-    others = lookup_join(records, crowded, ["lot"], "left_anti")
-    return others.unionByName(spread), lots.where(~is_crowded).unionByName(tally(spread))
-
-
 def _first_places(lots: DataFrame) -> DataFrame:
     """For each bucket, the number of rows before it. Only totals of blocks are collected."""
     block = F.expr(f"bucket div {_BUCKETS_PER_BLOCK}").cast("int")

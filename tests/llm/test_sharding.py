@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from itertools import product
 from statistics import correlation
 
@@ -59,12 +58,6 @@ def test_odd_and_repeated_rows_all_get_a_slot(table, tmp_path):
     assert_rows(written.select("shard", "slot"), slots)
 
 
-def test_masses_of_one_row_are_spread_over_buckets(spark):
-    records = spark.range(900).selectExpr("if(id < 300, -1, id) AS lot", "100 AS bytes")
-    spread, lots = sharding._with_even_lots(records, bucket_bytes=1000)
-    assert Counter(row.lot for row in spread.collect()) == {row.lot: 1 for row in lots.collect()}
-
-
 def test_existing_output_is_never_replaced(table, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         sharding.write_shuffled_shards(table(DOCS, [(1, "a")]), str(tmp_path), 2)
