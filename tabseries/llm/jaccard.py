@@ -63,8 +63,8 @@ class JaccardJoin(NamedTuple):
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
     """All links between different sets. A set is named by the lowest `doc_id` that has it.
 
-    `members` has one row for each row of `docs` with an id. The pairs of a group of near copies
-    grow with the square of its size; `near_duplicate_groups` does without them.
+    `members` has one row for each row of `docs`; without an id, its `set_id` is null. The pairs of
+    a group of near copies grow with the square of its size; `near_duplicate_groups` needs none.
     """
     members, forest = _plant(docs, similarity, spanning=False)
     crossings = _crossings(forest, similarity).withColumn("group", F.col("set_id"))
@@ -78,8 +78,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """(`doc_id`, `n_shingles`, `component_id`): the lowest id that links lead to, or its own.
 
-    There is one row for each row of `docs` with an id, so repeated rows get equal results. An id
-    that names two different texts may join their groups into one.
+    There is one row for each row of `docs`, so repeated rows get equal results. An id that names
+    two different texts may join their groups into one. No link can name a row without an id, so
+    its `component_id` is null.
 
     Sets that are known to be connected are not compared, so a group of near copies costs about as
     much as its size: a few scouts of each tree first tie the trees of a large group together, and
@@ -114,14 +115,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group: that with the lowest `doc_id`, then the lowest text.
 
-    Rows without an id cannot be in a group and are left out.
+    Rows without an id are in no group, and all stay.
     """
     groups = near_duplicate_groups(docs, similarity)
-    surplus = groups.where("doc_id != component_id").select("doc_id")
-    firsts = docs.where(F.isnotnull("doc_id")).join(surplus, "doc_id", "left_anti")
+    surplus = groups.where("doc_id != component_id").select("doc_id").distinct()
+    firsts = lookup_join(docs.where(F.isnotnull("doc_id")), surplus, ["doc_id"], "left_anti")
     place = unused_name(docs, "place")
     once = top_per_group(firsts, ["doc_id"], [F.asc_nulls_last("text")], 1, place)
-    return once.select(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns))
+    return docs.where(F.isnull("doc_id")).unionByName(once.drop(place))
 
 
 def _plant(docs: DataFrame, similarity: Similarity, spanning: bool) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +130,8 @@ def _plant(docs: DataFrame, similarity: Similarity, spanning: bool) -> tuple[Dat
     sets = shingle_sets(
         docs, similarity.shingle_words, similarity.min_percent, similarity.segment_bytes
     )
-    linkable, alone = sets.where(F.isnotnull("digest")), sets.where(F.isnull("digest"))
+    can_link = F.isnotnull("digest") & F.isnotnull("doc_id")
+    linkable, alone = sets.where(can_link), sets.where(~can_link)
     names = linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
     members = (
         lookup_join(linkable.drop("tokens"), names, ["digest"])

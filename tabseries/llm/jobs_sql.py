@@ -23,7 +23,8 @@ DUPLICATE_GROUPS = rf"""
         SELECT doc_id, list_distinct({_runs(5)}) AS shingles, len(shingles) AS n_shingles
         FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
               FROM documents)),
-    postings AS (SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets),
+    postings AS (SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets
+                 WHERE doc_id IS NOT NULL),
     links AS (
         SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
         GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
@@ -32,7 +33,7 @@ DUPLICATE_GROUPS = rf"""
         SELECT doc_id, doc_id AS origin FROM sets
         UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
     SELECT doc_id, n_shingles, min(origin) AS component_id
-    FROM sets JOIN reached USING (doc_id) GROUP BY ALL"""
+    FROM sets LEFT JOIN reached USING (doc_id) GROUP BY ALL"""
 
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"
 

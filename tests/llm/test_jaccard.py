@@ -86,9 +86,19 @@ def test_a_hot_group_of_near_copies_is_not_compared_in_pairs(as_if_large, spark,
 def test_one_row_of_each_group_stays(table):
     text = prose(1, 200)
     rows = [("x", 5, edited(text, 1, 1), 1), ("y", 3, text, None), ("y", 3, text, None)]
-    rows += [("z", 8, None, 2), ("z", 9, None, 2), ("w", None, "no id", 3)]
+    rows += [("z", 8, None, 2), ("z", 9, None, 2), ("w", None, "no id", 3), ("v", None, None, 4)]
     docs = table("component_id string, doc_id int, text string, `_place` int", rows)
-    assert_rows(jaccard.drop_near_duplicates(docs), rows[2:5])
+    docs = docs.withColumn("a.b", F.lit(0))
+    kept = jaccard.drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept, [(*row, 0) for row in rows[2:]])
+
+
+def test_rows_without_an_id_are_measured_and_link_with_nothing(table):
+    text = prose(1, 20)
+    docs = table(DOCS, [(2, text), (1, text), (None, text), (None, text), (None, None)])
+    expected = [(1, 16, 1), (2, 16, 1), (None, 16, None), (None, 16, None), (None, 0, None)]
+    assert_rows(jaccard.near_duplicate_groups(docs), expected)
 
 
 def test_components_of_paths_stars_and_random_links(at_both_sizes, table):
