@@ -32,6 +32,27 @@ DOUBT = 0.2
 # Words that mark a number or address as something other than personal data.
 DOUBTING_WORDS = ("example", "invoice", "isbn", "order", "sample", "serial", "sku", "version")
 
+# The length of an international bank account number, and the countries that use it (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -96,6 +117,16 @@ def _mixes_letters_and_digits(match: Column) -> Column:
     return match.rlike("[A-Za-z]") & match.rlike("[0-9]")
 
 
+def _iban_pattern() -> str:
+    """A country's length ends the match, so that a bank code or amount behind it is left out."""
+    of_known_length = (
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    of_any_length = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join(of_known_length)}|{of_any_length})\b"
+
+
 _DIGIT_RUN = r"[0-9](?:[\x20-]?[0-9])++"
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
@@ -125,7 +156,7 @@ RECOGNIZERS = (
     *CORE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         0.8,
         ("iban", "bank", "account", "konto", "compte", "cuenta"),
         passes_mod_97,
