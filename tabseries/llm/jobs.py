@@ -20,7 +20,7 @@ from tabseries.llm.likelihood import score_documents
 from tabseries.llm.packing import pack_pieces
 from tabseries.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from tabseries.llm.quality import assess_quality
-from tabseries.llm.runtime import settle
+from tabseries.llm.runtime import settle, spread
 from tabseries.llm.sharding import write_shuffled_shards
 from tabseries.llm.tokens import tokenize_documents
 from tabseries.sources.tables import table_path
@@ -39,6 +39,11 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return table.withColumns({c: table[c].cast("string") for c in TEXT_COLUMNS & {*table.columns}})
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`documents` in enough partitions for operators that work on each text where it lies."""
+    return spread(read_corpus_table(spark, sf_dir, "documents"))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A file in `folder`, by default the one that the variable TOKENIZER_DIR names."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
@@ -67,7 +72,7 @@ def archive_round_trip(
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, its failed lines and whether it is kept."""
-    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     return assess_quality(docs).drop("text", "clean_text")
 
 
@@ -78,7 +83,7 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen a quarter of them."""
-    docs = read_corpus_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    docs = read_documents(spark, sf_dir).withColumn("held_out", _in_fold(2, of=4))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -103,7 +108,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     core = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
-    return find_personal_data(read_corpus_table(spark, sf_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, sf_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in core),
         F.sha2(listed(of_kinds(*core)), 256).alias("base_sha256"),
@@ -137,7 +142,7 @@ def shard_assignment(
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document occurs in `benchmark`, and in which of its items."""
-    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return measure_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).select(
         "doc_id",
@@ -153,7 +158,7 @@ def packing_plan(
     spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    pieces = training_pieces(read_corpus_table(spark, sf_dir, "documents"), tokenizer_dir)
+    pieces = training_pieces(read_documents(spark, sf_dir), tokenizer_dir)
     return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 

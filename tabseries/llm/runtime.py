@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tabseries.llm.expressions import or_empty
 from tabseries.operators.joins import lookup_join
 from tabseries.sources import filesystem
-from tabseries.workspace import materialize, scratch_root
+from tabseries.workspace import SMALL_TABLE_TASKS, estimated_bytes, materialize, scratch_root
 
 SEGMENT_BYTES = 8 << 20
+SPREAD_BYTES = 128 << 20
 CELLS = "cell long, value double"
 
 _ROW_BYTES = 64
@@ -50,6 +51,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Share a table of a few small files among several tasks, before costly work on each text.
+
+    One task reads a whole row group. A table of many files or over `SPREAD_BYTES` is left alone.
+    """
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, SMALL_TABLE_TASKS)
+    has_few_readers = estimated_bytes(docs) <= SPREAD_BYTES and len(docs.inputFiles()) < tasks
+    return docs.repartition(tasks) if has_few_readers else docs
+
+
 def settle(df: DataFrame, label: str) -> DataFrame:
     """Materialize `df` and free its shuffle files at once, not at some later garbage collection."""
     conf = df.sparkSession.conf

@@ -1,7 +1,8 @@
 from collections import Counter
 
+from tabseries.llm import runtime
 from tabseries.llm.jaccard import Similarity, near_duplicate_groups
-from tabseries.llm.runtime import Segments, with_even_lots
+from tabseries.llm.runtime import Segments, spread, with_even_lots
 from tests.support import assert_rows
 
 
@@ -11,6 +12,20 @@ def third_repeated(spark):
     return ids.selectExpr("doc_id", "concat('text number ', doc_id) AS text")
 
 
+def test_only_a_table_of_few_small_files_is_spread(spark, tmp_path, monkeypatch):
+    def stored(files):
+        third_repeated(spark).repartition(files).write.parquet(str(tmp_path / str(files)))
+        return spark.read.parquet(str(tmp_path / str(files)))
+
+    one, many = stored(1), stored(runtime.SMALL_TABLE_TASKS)
+    tasks = spread(one).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == min(spark.sparkContext.defaultParallelism, runtime.SMALL_TABLE_TASKS)
+    assert_rows(spread(one), one.collect())
+    assert spread(many) is many
+    monkeypatch.setattr(runtime, "SPREAD_BYTES", 100)
+    assert spread(one) is one
+
+
 def test_masses_of_one_row_get_lots_of_their_own(spark):
     records = third_repeated(spark).selectExpr("doc_id AS lot", "100 AS bytes")
     even, lots = with_even_lots(records, max_bytes=1000)
