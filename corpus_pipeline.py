@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabseries.llm.decontamination import drop_contaminated
 from tabseries.llm.jaccard import drop_near_duplicates
-from tabseries.llm.jobs import SEQUENCE_TOKENS, read_corpus_table, training_pieces
+from tabseries.llm.jobs import SEQUENCE_TOKENS, read_corpus_table, read_documents, training_pieces
 from tabseries.llm.packing import pack_pieces
 from tabseries.llm.pii import redact_personal_data
 from tabseries.llm.quality import keep_good_documents
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, writing each result to the shared folder as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
