@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabseries.llm import warc
 from tabseries.llm.decontamination import measure_contamination
+from tabseries.llm.divergence import audit_sources
 from tabseries.llm.expressions import or_empty
 from tabseries.llm.jaccard import near_duplicate_groups
 from tabseries.llm.language import identify_languages, train_language_model
@@ -21,7 +22,9 @@ from tabseries.llm.packing import pack_pieces
 from tabseries.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from tabseries.llm.quality import assess_quality
 from tabseries.llm.runtime import settle, spread
+from tabseries.llm.search import MetricIndex, quantize
 from tabseries.llm.sharding import write_shuffled_shards
+from tabseries.llm.spelling import MIN_LETTERS, count_words, group_variants, letter_runs
 from tabseries.llm.tokens import tokenize_documents
 from tabseries.sources.tables import table_path
 from tabseries.workspace import RunFolder
@@ -162,6 +165,25 @@ def packing_plan(
     return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The common words of `documents`, each with the commoner spelling that it is a variant of."""
+    return group_variants(count_words(letter_runs(read_documents(spark, sf_dir), MIN_LETTERS)))
+
+
+def nearest_embeddings(
+    spark: SparkSession, sf_dir: str, *, k: int = 10, query_stride: int = 100
+) -> DataFrame:
+    """The `k` best matches among all `embeddings` for each row whose id `query_stride` divides."""
+    vectors = quantize(read_corpus_table(spark, sf_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % query_stride == 0)
+    return MetricIndex.build(vectors).search(queries, k)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other's, and the terms that set it apart."""
+    return audit_sources(read_documents(spark, sf_dir))
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of at most `SEQUENCE_TOKENS` ids, each with a checksum."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
@@ -184,4 +206,7 @@ JOBS = (
     shard_assignment,
     contamination_report,
     packing_plan,
+    spelling_variants,
+    nearest_embeddings,
+    source_divergence,
 )

@@ -58,3 +58,77 @@ CONTAMINATION_REPORT = f"""
            n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
     FROM (SELECT doc_id, len(words) AS n_words FROM worded) LEFT JOIN hits USING (doc_id)
     GROUP BY doc_id, n_words"""
+
+# Two words one edit apart have a text in common among themselves and their one-letter deletions.
+SPELLING_VARIANTS = rf"""
+    WITH RECURSIVE words AS (
+        SELECT word, count(*) AS n
+        FROM (SELECT unnest(regexp_extract_all({_LOWERED}, '[a-z\x{{C0}}-\x{{FF}}]+')) AS word
+              FROM documents)
+        WHERE length(word) >= 5 GROUP BY word HAVING n >= 3),
+    gaps AS (
+        SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+        FROM (SELECT word, unnest(range(length(word))) AS place FROM words)),
+    deletions AS (SELECT word, rest AS other FROM gaps WHERE rest IN (SELECT word FROM words)),
+    near AS (
+        SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest)
+        WHERE a.word <> b.word
+        UNION SELECT word, other FROM deletions UNION SELECT other, word FROM deletions),
+    forms AS (
+        SELECT w.word, w.n, count(other) AS n_near,
+               if(max(o.n) >= 2 * w.n, max(o.n), NULL) AS form_n,
+               if(form_n IS NULL, NULL, first(other ORDER BY o.n DESC, other)) AS form
+        FROM words w LEFT JOIN near USING (word) LEFT JOIN words o ON o.word = other
+        GROUP BY w.word, w.n),
+    roots AS (
+        SELECT word, word AS root FROM forms WHERE form IS NULL
+        UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word)
+    SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)"""
+
+NEAREST_EMBEDDINGS = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+        FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
+    SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
+    FROM (SELECT q.vec_id AS query_id, c.vec_id,
+                 list_inner_product(q.vector, c.vector)::BIGINT AS score
+          FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id)
+    WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+    QUALIFY rank <= 10"""
+
+
+def _share(partition: str) -> str:
+    return f"1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY {partition})"
+
+
+SOURCE_DIVERGENCE = rf"""
+    WITH texts AS (
+        SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang,
+               coalesce(source, '') AS source,
+               regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+        FROM documents),
+    tokens AS (SELECT doc, lang, source, unnest(terms) AS term FROM texts),
+    groups AS (SELECT DISTINCT lang, source FROM texts),
+    kept AS (
+        SELECT lang, term, {_share("lang")} AS q
+        FROM (SELECT lang, term, count(*) AS n FROM tokens GROUP BY ALL
+              HAVING count(DISTINCT doc) >= 3)),
+    shares AS (
+        SELECT *, {_share("lang, source")} AS p
+        FROM (SELECT lang, source, term, q, count(doc) AS n
+              FROM groups JOIN kept USING (lang) LEFT JOIN tokens USING (lang, source, term)
+              GROUP BY ALL)),
+    sums AS (
+        SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+        FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+    gaps AS (
+        SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+        FROM groups JOIN (SELECT lang, source AS item FROM groups) USING (lang)
+        LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+        UNION ALL
+        SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+        FROM shares WHERE n > 0 AND p > q)
+    SELECT *, (row_number() OVER (
+        PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+    FROM gaps QUALIFY part = 'pair' OR rank <= 200"""

@@ -2,13 +2,16 @@
 
 import hashlib
 import math
+import os
 import re
 import string
 from collections import Counter
 from itertools import combinations
+from operator import mul
 
 WORD = r"[^\x20\x09-\x0D]+"
 BENCHMARK_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -147,3 +150,71 @@ def fewest_bins(lengths, capacity):
             if load + length <= capacity
         }
     return min(map(len, states))
+
+
+def letter_runs(text):
+    return lower_words(text, "[a-zÀ-ÿ]+")
+
+
+def one_edit_apart(a, b):
+    short, long = sorted((a, b), key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    shared = len(os.path.commonprefix([a, b]))
+    return long[:shared] + long[shared + 1 :] == short
+
+
+def spelling_variants(occurrences, min_letters=5, min_count=3):
+    """(word, form, root, n, n_near, form_n), from a comparison of all words of similar length."""
+    counts = Counter(occurrences)
+    words = [word for word, n in counts.items() if len(word) >= min_letters and n >= min_count]
+    near = {word: [] for word in words}
+    for a, b in combinations(words, 2):
+        if abs(len(a) - len(b)) <= 1 and one_edit_apart(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    forms = {}
+    for word in words:
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if counts[best] >= 2 * counts[word] else None
+    for word in words:
+        root = word
+        while forms[root]:
+            root = forms[root]
+        yield word, forms[word], root, counts[word], len(near[word]), counts.get(forms[word])
+
+
+def top_inner_products(rows, queries, k):
+    """(query id, rank, id, score) for (id, integer vector) pairs."""
+    for query_id, query in queries:
+        scores = [(-sum(map(mul, query, vector)), i) for i, vector in rows if i != query_id]
+        for rank, (score, i) in enumerate(sorted(scores)[:k], start=1):
+            yield query_id, rank, i, -score
+
+
+def source_divergence(docs, min_documents=3, top_terms=200):
+    """(lang, source, part, item, value, rank) for (lang, source, text) rows, term by term."""
+    docs = [(lang or "", source or "", lower_words(text, TERM)) for lang, source, text in docs]
+
+    def shares(texts, kept):
+        counts = Counter(term for terms in texts for term in terms if term in kept)
+        whole = counts.total() + len(kept)
+        return counts, {term: 1 + 10**9 * (counts[term] + 1) // whole for term in kept}
+
+    def gap(p, q):
+        return (p - q) ** 2 // q
+
+    for lang in {lang for lang, _, _ in docs}:
+        own = [(source, terms) for other, source, terms in docs if other == lang]
+        spread = Counter(term for _, terms in own for term in set(terms))
+        kept = {term for term, n in spread.items() if n >= min_documents}
+        _, overall = shares([terms for _, terms in own], kept)
+        sources = {s: shares([terms for t, terms in own if t == s], kept) for s in dict(own)}
+        for source, (counts, p) in sources.items():
+            others = {other: q for other, (_, q) in sources.items() if other != source}
+            pairs = {other: sum(gap(p[t], q[t]) for t in kept) for other, q in others.items()}
+            terms = {t: gap(p[t], overall[t]) for t in counts if p[t] > overall[t]}
+            for part, values, top in (("pair", pairs, None), ("term", terms, top_terms)):
+                ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:top]
+                for rank, item in enumerate(ranked, start=1):
+                    yield lang, source, part, item, values[item], rank

@@ -16,6 +16,8 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, assert_valid_packing, edited, prose, read_rows
 from tests.support import assert_rows
 
+SPECIFIED = [job.__name__ for job in jobs.JOBS if hasattr(jobs_sql, job.__name__.upper())]
+
 
 def odd_tables():
     long_text = prose(1, 30_000)
@@ -54,10 +56,10 @@ def docs(data_dir):
     return read_rows(data_dir, "documents", "doc_id", "text")
 
 
-@pytest.mark.parametrize("name", ["archive_round_trip", "duplicate_groups", "contamination_report"])
+@pytest.mark.parametrize("name", SPECIFIED)
 def test_job_matches_its_sql(spark, medium_dir, name):
     connection = duckdb.connect()
-    for table in ("documents", "pages", "benchmark"):
+    for table in ("documents", "pages", "benchmark", "embeddings", "conversations"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
     expected = connection.sql(getattr(jobs_sql, name.upper()))
     result = getattr(jobs, name)(spark, medium_dir)
