@@ -26,6 +26,7 @@ def lookup_join(
     how: str = "inner",
     key_source: DataFrame | None = None,
     compute_once: bool = False,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join facts that may have hot keys to a lookup of any size with few rows per key.
 
@@ -33,9 +34,15 @@ def lookup_join(
     Otherwise the hot keys are salted. Finding them takes one more pass over the key columns of
     `facts`. If the facts are costly to compute, either give a cheaper `key_source` with the same
     keys, or set `compute_once` to have them written down in that case.
+
+    With `nulls_match`, a null key equals a null key, and is salted like any other if it is hot.
     """
     if how not in _FACT_SIDE_JOINS:
         raise ValueError(f"how must be one of {_FACT_SIDE_JOINS}, not {how!r}")
+    if nulls_match:
+        keys = None if key_source is None else _boxed(key_source, on)
+        joined = lookup_join(_boxed(facts, on), _boxed(lookup, on), on, how, keys, compute_once)
+        return _unboxed(joined, on)
     lookup = reuse(lookup, "lookup")
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
@@ -52,12 +59,17 @@ def lookup_join(
     return salted.join(replicated, [*on, salt], how).drop(salt)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 
     The hot side's rows of a key are spread over the tasks, and the other side's are copied to
     them. A key that is hot on both is laid over a square grid of tasks. Both sides are read twice.
+    With `nulls_match`, a null key equals a null key.
     """
+    if nulls_match:
+        return _unboxed(balanced_join(_boxed(left, on), _boxed(right, on), on), on)
     finders = (partial(_hot_key_hashes, side, on) for side in (left, right))
     hot_left, hot_right = map(set, run_together(left.sparkSession, *finders))
     tasks, key = _shuffle_partitions(left), F.xxhash64(*_as_text(on))
@@ -73,6 +85,15 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     return left.join(right, cell).drop("_row", "_column")
 
 
+def _boxed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put each key in a struct, which is never null and equals another that holds a null too."""
+    return df.withColumns({key: F.struct(F.col(key).alias("value")) for key in keys})
+
+
+def _unboxed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.withColumns({key: F.col(key)["value"] for key in keys})
+
+
 def _as_text(keys: Sequence[str]) -> list[Column]:
     """Keys in a form that hashes alike when one side holds them in a wider integer type."""
     return [F.col(key).cast("string") for key in keys]
@@ -134,18 +155,26 @@ def rows_at_group_minimum(df: DataFrame, by: Sequence[str], value: str) -> DataF
     return lookup_join(df, lowest, [*by, value], "left_semi")
 
 
-def unmatched(dimension: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def unmatched(
+    dimension: DataFrame, facts: DataFrame, on: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
     """The dimension rows that no fact refers to."""
+    if nulls_match:
+        return _unboxed(unmatched(_boxed(dimension, on), _boxed(facts, on), on), on)
     return dimension.join(facts.select(*on).distinct(), list(on), "left_anti")
 
 
 def right_join_marked(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], marker: str = "matched"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    marker: str = "matched",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """A right outer join whose `marker` column says 'both' or 'right_only'.
 
     It is built from two halves because Spark cannot broadcast the preserved side of a join.
     """
-    both = lookup_join(facts, dimension, on).withColumn(marker, F.lit("both"))
-    alone = unmatched(dimension, facts, on).withColumn(marker, F.lit("right_only"))
-    return both.unionByName(alone, allowMissingColumns=True)
+    both = lookup_join(facts, dimension, on, nulls_match=nulls_match)
+    alone = unmatched(dimension, facts, on, nulls_match).withColumn(marker, F.lit("right_only"))
+    return both.withColumn(marker, F.lit("both")).unionByName(alone, allowMissingColumns=True)

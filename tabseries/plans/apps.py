@@ -36,6 +36,7 @@ POPULAR_CATEGORIES = (
 )
 HIGH_PRICE = 100
 JUNK_PRICE = 200
+SENTIMENTS = ("Positive", "Neutral", "Negative")
 
 
 def catalog(crawl: DataFrame) -> DataFrame:
@@ -66,6 +67,27 @@ def polarity_by_app_type(crawl: DataFrame, reviews: DataFrame) -> DataFrame:
     return box_stats(matched, "sentiment_polarity", ["app_type"], weight="listings")
 
 
+def listings_with_reviews(
+    listings: DataFrame, reviews: DataFrame, nulls_match: bool = True
+) -> DataFrame:
+    """The listings that have a review with text and sentiment, with counts and mean polarity.
+
+    Reviews are summed per name first, so listings that share a name never multiply them. With
+    `nulls_match`, the reviews without a name belong to every listing without one.
+    """
+    sentiment = F.col("sentiment")
+    figures = (
+        reviews.where((F.col("review") != "") & (sentiment != ""))
+        .groupBy("app")
+        .agg(
+            F.count("*").alias("reviews"),
+            *(F.count_if(sentiment == kind).alias(kind.lower()) for kind in SENTIMENTS),
+            F.avg(finite("sentiment_polarity")).alias("mean_polarity"),
+        )
+    )
+    return lookup_join(listings, figures, ["app"], compute_once=True, nulls_match=nulls_match)
+
+
 def app_catalog_study(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -191,6 +213,14 @@ def app_review_sentiment(
     return polarity_by_app_type(*run_together(spark, *exports))
 
 
+def app_listing_reviews(
+    spark: SparkSession, data_dir: str, *, nulls_match: bool = True
+) -> DataFrame:
+    """Give every reviewed listing its review counts and mean polarity; missing names match too."""
+    reviews = read_table(spark, data_dir, "app_reviews")
+    return listings_with_reviews(_read_catalog(spark, data_dir), reviews, nulls_match)
+
+
 def review_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of review polarity for every app in a single pass."""
     reviews = read_table(spark, data_dir, "app_reviews")
@@ -206,5 +236,6 @@ JOBS = (
     app_installs_box,
     app_random_sample,
     app_review_sentiment,
+    app_listing_reviews,
     review_quartiles_approx,
 )

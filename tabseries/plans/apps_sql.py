@@ -56,3 +56,13 @@ APP_REVIEW_SENTIMENT = box_plot(
     WHERE review <> '' AND sentiment <> ''""",
     "app_type",
 )
+
+APP_LISTING_REVIEWS = f"""
+    SELECT * EXCLUDE (listing) FROM (
+        SELECT l.*, count(*) AS reviews, count(*) FILTER (sentiment = 'Positive') AS positive,
+               count(*) FILTER (sentiment = 'Neutral') AS neutral,
+               count(*) FILTER (sentiment = 'Negative') AS negative,
+               avg({finite("sentiment_polarity")}) AS mean_polarity
+        FROM (SELECT *, row_number() OVER () AS listing FROM ({APP_CATALOG_STUDY})) l
+        JOIN app_reviews r ON l.app IS NOT DISTINCT FROM r.app
+        WHERE review <> '' AND sentiment <> '' GROUP BY ALL)"""

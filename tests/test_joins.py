@@ -38,6 +38,49 @@ def test_a_third_of_identical_rows_is_spread_over_tasks(spark, as_if_large):
     assert max(sizes) < 15_000
 
 
+def with_null_keys(spark, n_rows, value):
+    """A third of the rows lack `key`; others have texts that could be mistaken for a null."""
+    key = "if(id % 3 = 0, NULL, decode(id, 1, 'null', 2, '', string(id))) AS key"
+    part = "if(id % 4 = 0, NULL, id % 2) AS part"
+    return spark.range(0, n_rows, numPartitions=8).selectExpr(key, part, f"id AS {value}")
+
+
+def assert_like_pandas(joined, merged):
+    rows = merged[joined.columns].astype(object)
+    rows = rows.where(rows.notna(), None).itertuples(index=False)
+    assert_rows(joined, ([int(v) if isinstance(v, float) else v for v in row] for row in rows))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_nulls_match_as_in_pandas(spark, at_both_sizes, how):
+    facts, lookup = with_null_keys(spark, 900, "x"), with_null_keys(spark, 8, "y")
+    joined = joins.lookup_join(facts, lookup, ["key", "part"], how, nulls_match=True)
+    assert_like_pandas(joined, facts.toPandas().merge(lookup.toPandas(), how))
+
+
+def test_nulls_that_are_hot_on_both_sides_match_as_in_pandas(spark, as_if_large):
+    left, right = (with_null_keys(spark, 210, value).drop("part") for value in "xy")
+    joined = joins.balanced_join(left, right, ["key"], nulls_match=True)
+    assert_like_pandas(joined, left.toPandas().merge(right.toPandas()))
+
+
+def test_matching_nulls_are_marked_as_in_pandas(spark):
+    facts, dimension = with_null_keys(spark, 5, "x"), with_null_keys(spark, 9, "y")
+    marked = joins.right_join_marked(facts, dimension, ["key", "part"], nulls_match=True)
+    merged = facts.toPandas().merge(dimension.toPandas(), "right", indicator="matched")
+    assert_like_pandas(marked, merged)
+
+
+def test_a_third_of_null_keys_is_spread_over_tasks(spark, as_if_large):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).cast("int").alias("key")
+    facts = spark.range(0, 60_000, numPartitions=40).select(key)
+    lookup = spark.range(60_000).selectExpr("nullif(id, 0) AS key")
+    joined = joins.lookup_join(facts, lookup, ["key"], nulls_match=True)
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 15_000
+
+
 def test_joins_that_keep_lookup_rows_are_refused(facts):
     with pytest.raises(ValueError, match="full"):
         joins.lookup_join(facts, facts, ["key"], "full")
