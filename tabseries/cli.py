@@ -19,6 +19,7 @@ from tabseries.session import build_session
 from tabseries.sources.snapshots import read_snapshot_files
 from tabseries.sources.tables import read_parquet
 from tabseries.store.prices import PriceStore
+from tabseries.streaming.downloads import ScheduledLoad
 from tabseries.streaming.snapshots import SnapshotStream
 
 Command = Callable[[argparse.Namespace], None]
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tabseries").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -50,11 +51,7 @@ def run_job(arguments: argparse.Namespace) -> None:
     unknown = sorted(options.keys() - _options_of(arguments.job).keys())
     if unknown:
         raise ValueError(f"{arguments.job} has no option {', '.join(unknown)}")
-    result = JOBS[arguments.job](_session(arguments), arguments.data, **options)
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
-        result.show(arguments.rows, truncate=40)
+    _deliver(JOBS[arguments.job](_session(arguments), arguments.data, **options), arguments)
 
 
 def bootstrap(arguments: argparse.Namespace) -> None:
@@ -81,12 +78,20 @@ def backfill(arguments: argparse.Namespace) -> None:
 
 
 def follow(arguments: argparse.Namespace) -> None:
-    """Load the Parquet files of snapshots that arrived since the last run."""
-    spark = _session(arguments)
-    stream = SnapshotStream(
-        spark, arguments.snapshots, arguments.files_per_batch, arguments.interval
-    )
-    stream.load_into(PriceStore(spark, arguments.store)).awaitTermination()
+    """Load the downloads, or the Parquet files of snapshots, that arrived since the last run."""
+    store = PriceStore(_session(arguments), arguments.store)
+    pace = arguments.files_per_batch, arguments.interval
+    if not arguments.downloads:
+        SnapshotStream(store.spark, arguments.snapshots, *pace).load_into(store).awaitTermination()
+    elif any(pace):
+        raise ValueError("--files-per-batch and --interval go with --snapshots only")
+    else:
+        _print_statuses(ScheduledLoad(store, arguments.downloads).run())
+
+
+def query(arguments: argparse.Namespace) -> None:
+    """Answer a SQL query about a price store's tables coin_daily and coin_monthly."""
+    _deliver(PriceStore(_session(arguments), arguments.store).sql(arguments.sql), arguments)
 
 
 def compact(arguments: argparse.Namespace) -> None:
@@ -94,6 +99,13 @@ def compact(arguments: argparse.Namespace) -> None:
     PriceStore(_session(arguments), arguments.store).compact()
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.result:
+        result.write.parquet(arguments.result)
+    else:
+        result.show(arguments.rows, truncate=40)
+
+
 def _print_statuses(report: DataFrame) -> None:
     for status, rows in sorted(value_counts(report, ["status"]).collect()):
         print(f"{status}: {rows}")
@@ -141,13 +153,16 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--snapshots", help="Parquet table of snapshots")
         source.add_argument("--downloads", help="folder of COIN_YYYY-MM-DD.json files")
 
+    def add_result(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--result", help="write the result here as Parquet instead of showing it")
+        sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     add("list", list_jobs, store=False)
 
     sub = add("run", run_job, store=False)
     sub.add_argument("job", choices=JOBS, metavar="JOB")
     sub.add_argument("--data", required=True, help="folder that holds the input tables")
-    sub.add_argument("--result", help="write the result here as Parquet instead of showing it")
-    sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    add_result(sub)
     sub.add_argument(
         "--set",
         dest="options",
@@ -170,9 +185,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--coins", nargs="+", help="by default, all coins of the store")
 
     sub = add("follow", follow)
-    sub.add_argument("--snapshots", required=True, help="folder in which Parquet files arrive")
+    add_snapshot_source(sub)
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument("--interval", help="keep running and look this often, e.g. '10 minutes'")
 
+    sub = add("query", query)
+    sub.add_argument("sql", metavar="SQL")
+    add_result(sub)
+
     add("compact", compact)
     return parser

@@ -17,6 +17,7 @@ from tabseries.operators.ordering import keep_first
 from tabseries.operators.series import missing_days
 from tabseries.plans.coins.series import COIN_SERIES, read_prices
 from tabseries.sources.database import Database
+from tabseries.sources.json_lines import read_json_lines, write_json_lines
 from tabseries.sources.snapshots import (
     DAY_KEY,
     DELIVERY_ORDER,
@@ -29,15 +30,9 @@ from tabseries.sources.snapshots import (
 )
 from tabseries.sources.tables import read_table, table_path
 from tabseries.sources.versioned import VersionedTable
+from tabseries.sources.views import as_query
 from tabseries.store.archive import SnapshotArchive
-from tabseries.store.export import (
-    DAILY_RECORD,
-    MONTHLY_RECORD,
-    daily_records,
-    monthly_records,
-    read_records,
-    write_records,
-)
+from tabseries.store.export import DAILY_RECORD, MONTHLY_RECORD, daily_records, monthly_records
 from tabseries.store.layouts import LATEST_QUOTES, QUARANTINE, SEEN_FILES
 from tabseries.store.prices import (
     MONTH_FIGURES,
@@ -50,6 +45,17 @@ from tabseries.store.prices import (
 from tabseries.streaming.snapshots import SnapshotStream
 from tabseries.workspace import RunFolder, spread_if_small
 
+DAYS_BESIDE_MONTHS = r"""
+    SELECT d.coin_id, price_date, price_usd,
+           CASE WHEN cap RLIKE r'\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'
+                 AND abs(try_cast(cap AS DOUBLE)) < double('infinity')
+                THEN try_cast(cap AS DOUBLE) END AS market_cap_usd,
+           num_records, min_price, max_price, avg_price
+    FROM (SELECT *, get_json_object(raw_json, '$.market_data.market_cap.usd') AS cap
+          FROM coin_daily) d
+    JOIN coin_monthly m
+      ON m.coin_id = d.coin_id AND m.year = year(price_date) AND m.month = month(price_date)"""
+
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "coin_snapshots")
@@ -99,6 +105,23 @@ def coin_monthly_refresh(
     return store.months_named_by(snapshots).select(*MONTH_KEY, *MONTH_FIGURES)
 
 
+def coin_named_tables_query(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: str = DAYS_BESIDE_MONTHS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the store's tables by name, load the snapshots, and answer SQL from those names.
+
+    The names are `coin_daily` and `coin_monthly`. By default every day is set beside its month.
+    """
+    store = open_store(spark, data_dir, output_dir)
+    store.publish()
+    store.ingest(read_snapshots(spark, data_dir))
+    return spark.sql(as_query(query))
+
+
 def coin_bulk_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -221,8 +244,8 @@ def coin_record_export(
 ) -> DataFrame:
     """Export the daily rows as JSON records, and return their flat fields as read back."""
     path = RunFolder(spark, "export", output_dir).path("records")
-    write_records(daily_records(spread_if_small(read_prices(spark, data_dir), "id")), path)
-    return read_records(spark, path, DAILY_RECORD).drop("raw_json")
+    write_json_lines(daily_records(spread_if_small(read_prices(spark, data_dir), "id")), path)
+    return read_json_lines(spark, path, DAILY_RECORD).drop("raw_json")
 
 
 def coin_monthly_export(
@@ -231,8 +254,8 @@ def coin_monthly_export(
     """Export the monthly figures with their audit times as JSON records, and read them back."""
     path = RunFolder(spark, "export", output_dir).path("monthly_records")
     monthly = monthly_figures(as_restored(read_prices(spark, data_dir)))
-    write_records(monthly_records(monthly), path)
-    return read_records(spark, path, MONTHLY_RECORD)
+    write_json_lines(monthly_records(monthly), path)
+    return read_json_lines(spark, path, MONTHLY_RECORD)
 
 
 def coin_database_scan(
@@ -272,6 +295,7 @@ JOBS = (
     coin_store_bootstrap,
     coin_snapshot_ingest,
     coin_monthly_refresh,
+    coin_named_tables_query,
     coin_bulk_backfill,
     coin_backfill_plan,
     coin_snapshot_rejects,

@@ -67,6 +67,12 @@ COIN_MONTHLY_REFRESH = f"""{CHECKED_SNAPSHOTS}
     SELECT * FROM ({COIN_STREAM_INGEST}) m SEMI JOIN winners w
       ON m.coin_id = w.coin_id AND m.year = year(price_date) AND m.month = month(price_date)"""
 
+COIN_NAMED_TABLES_QUERY = f"""
+    SELECT d.coin_id, price_date, price_usd, {amount("raw_json", "market_cap")} AS market_cap_usd,
+           num_records, min_price, max_price, avg_price
+    FROM ({COIN_SNAPSHOT_INGEST}) d JOIN ({COIN_STREAM_INGEST}) m
+      ON m.coin_id = d.coin_id AND m.year = year(price_date) AND m.month = month(price_date)"""
+
 COIN_BULK_BACKFILL = f"""{CHECKED_SNAPSHOTS}
     SELECT coin_id, price_date,
            CASE WHEN id IS NOT NULL THEN 'skipped' WHEN snapshot_id IS NOT NULL THEN 'loaded'

@@ -5,9 +5,13 @@ Jobs run on any session: none depends on its time zone or on ANSI mode.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_formats: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,3 +40,19 @@ def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's code travel with the tasks that use it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def register_format(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source known to the session and the calling thread, and give its name."""
+    known = _formats.setdefault(spark, set())
+    if source.name() not in known:
+        spark.dataSource.register(source)
+        known.add(source.name())
+    # Spark looks formats up in the thread's active session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    return source.name()

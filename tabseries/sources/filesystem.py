@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as any session would find it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def local_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it, or None if it is on a remote file system."""
     files, location = _locate(spark, path)
@@ -46,6 +52,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
+def walk_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative paths of all files below a folder, fetched as they are needed."""
+    files, location = _locate(spark, folder)
+    prefix, found = full_path(spark, folder).rstrip("/") + "/", files.listFiles(location, True)
+    while found.hasNext():
+        yield found.next().getPath().toString().removeprefix(prefix)
+
+
 def task_uri(spark: SparkSession, path: str) -> str:
     """The full URI under which a task can open the path with PyArrow."""
     files, location = _locate(spark, path)
@@ -108,6 +122,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    rename(spark, f"{path}.draft", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
     stream = files.open(location)

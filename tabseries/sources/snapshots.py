@@ -6,17 +6,13 @@ A snapshot is a row of `snapshot_id`, `file_name`, `fetched_at` and `payload`. T
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseries.frames import ColumnOrName
 from tabseries.functions.dates import iso_date
 from tabseries.functions.json_text import is_json_object, json_decimal, with_json_numbers
-from tabseries.sources import filesystem
+from tabseries.sources.listing import list_files, read_files
 from tabseries.workspace import materialize
 
 DAY_KEY = ["coin_id", "price_date"]
@@ -36,7 +32,6 @@ REQUEST_DATE_FORMAT = "dd-MM-yyyy"
 
 _NAME_PATTERN = r"(?s)\A.+_\d{4}-\d\d-\d\d\.json\z"
 _ENDING_LENGTH = len("_YYYY-MM-DD.json")
-_FILES_PER_TASK = 5000
 
 
 def snapshot_name(coin: ColumnOrName, day: ColumnOrName) -> Column:
@@ -108,44 +103,24 @@ def winning_snapshots(valid: DataFrame) -> DataFrame:
     )
 
 
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a download folder and its subfolders as a snapshot, with its `size_bytes`.
+def as_snapshots(files: DataFrame) -> DataFrame:
+    """Rows of `FILE_CONTENTS` as snapshots, with their `path`, `size_bytes` and any other columns.
 
     A file counts as fetched when it was last modified, and its id is a hash of its path and that
-    time. Content that is not UTF-8 gives a null payload. The result is written down, so the files
-    are read once.
-
-    Spark's own file sources pass over empty files and names that start with `_` or `.`, so one
-    task lists the names with PyArrow, and all tasks share the reading.
+    time. Content that is not UTF-8 gives a null payload.
     """
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"there is no download folder {folder}")
-    uri = filesystem.task_uri(spark, folder)
-
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(uri)
-        found = [f for f in files.get_file_info(fs.FileSelector(root, recursive=True)) if f.is_file]
-        listing = {"path": [f.path for f in found], "modified": [f.mtime_ns // 1000 for f in found]}
-        yield from pa.table(listing).to_batches(_FILES_PER_TASK)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, _ = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            contents = []
-            for path in batch["path"].to_pylist():
-                with files.open_input_file(path) as stream:
-                    contents.append(stream.read())
-            yield batch.append_column("content", pa.array(contents, pa.binary()))
-
-    listed = spark.range(1, numPartitions=1).mapInArrow(list_files, "path string, modified long")
-    listed = materialize(listed, "file-names")
-    dealt = listed.repartition(listed.count() // _FILES_PER_TASK + 1, "path")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    snapshots = dealt.mapInArrow(read_files, "path string, modified long, content binary").select(
+    return files.select(
         F.xxhash64("path", "modified").alias("snapshot_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.timestamp_add("microsecond", "modified", epoch).alias("fetched_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("payload"),
         F.length("content").cast("long").alias("size_bytes"),
-    )
-    return materialize(snapshots, "downloads")
+        "*",
+    ).drop("modified", "content")
+
+
+def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a download folder and its subfolders `as_snapshots`, read once."""
+    files = read_files(list_files(spark, folder), folder)
+    return materialize(as_snapshots(files), "downloads")

@@ -36,6 +36,10 @@ Folders = dict[str, list[str]]
 
 DESCRIPTION_FILE = "_table.json"
 MAX_FOLDERS_PER_PARTITION = 32
+CORRECTION_VERSION = "bigint(regexp_extract(_metadata.file_path, '.*/([0-9]+)-upsert/', 1))"
+
+# Parquet keeps the range of every row group and page, so small ones make a lookup read little.
+CLUSTERED_FILE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2000}
 
 _VERSION_NAME = re.compile(r"(\d+)-(full|patch|append|upsert)")
 _ADDITIONS, _CORRECTIONS = f"{IS_UPDATE}=false", f"{IS_UPDATE}=true"
@@ -58,13 +62,18 @@ UNPARTITIONED = Partitioning("part", lambda: F.lit("all"))
 
 @dataclass(frozen=True)
 class TableLayout:
-    """What a table is for, its fixed columns as DDL, how it lies in files, and its `key` if any."""
+    """What a table is for, its fixed columns as DDL, how it lies in files, and its `key` if any.
+
+    The rows of a `clustered` table are written in the order of their key, so that a filter on its
+    first column skips most files, row groups and pages.
+    """
 
     comment: str
     columns: str
     partitioning: Partitioning = UNPARTITIONED
     file_format: str = "parquet"
     key: tuple[str, ...] = ()
+    clustered: bool = False
 
 
 class VersionedTable:
@@ -93,23 +102,30 @@ class VersionedTable:
         description = filesystem.read_text(self.spark, f"{self.path}/{version}/{DESCRIPTION_FILE}")
         return json.loads(description)["folders"]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some; none if nothing was written yet.
-
-        Only partitions that have corrections pay for a join.
-        """
+    def folders_by_role(
+        self, partitions: Iterable[str] | None = None
+    ) -> tuple[list[str], list[str], list[str]]:
+        """The live folders that need no correction, those that may, and the corrections."""
         live = self.live_folders()
         plain, corrected, corrections = [], [], []
         for name in sorted(live if partitions is None else live.keys() & partitions):
             own = [folder for folder in live[name] if _CORRECTIONS in folder]
             corrections += own
             (corrected if own else plain).extend(f for f in live[name] if f not in own)
+        return plain, corrected, corrections
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some; none if nothing was written yet.
+
+        Only partitions that have corrections pay for a join.
+        """
+        plain, corrected, corrections = self.folders_by_role(partitions)
         if not corrections:
             return self._load(plain)
         key, newest = list(self.layout.key), self._load(corrections)
         unchanged = self._load(corrected).join(newest.select(key), key, "left_anti")
         if len(set(map(_version_number, corrections))) > 1:
-            version = F.regexp_extract("_metadata.file_path", r".*/(\d+)-upsert/", 1).cast("long")
+            version = F.expr(CORRECTION_VERSION)
             newest = keep_last(newest.withColumn("_version", version), key, ["_version"])
         return self._load(plain).unionByName(unchanged).unionByName(newest.drop("_version"))
 
@@ -142,7 +158,12 @@ class VersionedTable:
             rows = spread_if_small(rows, partitioning.name)
         elif partitioning.rebalance:
             rows = rows.hint("rebalance", partitioning.name)
-        writer = rows.write.partitionBy(*flags, partitioning.name)
+        if self.layout.clustered:
+            order = [*flags, partitioning.name, *self.layout.key]
+            ranged = rows if is_small(rows) else rows.repartitionByRange(*order)
+            rows = ranged.sortWithinPartitions(*order)
+        options = CLUSTERED_FILE_OPTIONS if self.layout.clustered else {}
+        writer = rows.write.options(**options).partitionBy(*flags, partitioning.name)
         writer.save(f"{self.path}/{version}", self.layout.file_format)
         return version
 
@@ -155,8 +176,7 @@ class VersionedTable:
         schema = StructType.fromDDL(self.layout.columns).jsonValue()
         description = {"comment": self.layout.comment, "schema": schema, "folders": live}
         path = f"{self.path}/{version}/{DESCRIPTION_FILE}"
-        filesystem.write_text(self.spark, f"{path}.draft", json.dumps(description, indent=2))
-        filesystem.rename(self.spark, f"{path}.draft", path)
+        filesystem.publish_text(self.spark, path, json.dumps(description, indent=2))
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite as one folder each partition that has more than `max_folders`."""

@@ -22,6 +22,7 @@ DAILY = TableLayout(
     """,
     Partitioning("month_start", lambda: month_start("price_date")),
     key=("coin_id", "price_date"),
+    clustered=True,
 )
 
 MONTHLY = TableLayout(
@@ -39,6 +40,7 @@ MONTHLY = TableLayout(
     """,
     Partitioning("month_start", lambda: F.make_date("year", "month", F.lit(1))),
     key=("coin_id", "year", "month"),
+    clustered=True,
 )
 
 QUARANTINE = TableLayout(
@@ -73,3 +75,16 @@ SEEN_FILES = TableLayout(
         lambda: F.coalesce(month_start(day_in_name()).cast("string"), F.lit("undated")),
     ),
 )
+
+HANDLED_FILES = TableLayout(
+    "Every file of a download folder that a scheduled load has read, and what became of it.",
+    f"""
+    path string COMMENT 'Where the file lies below the folder; unique',
+    file_name string,
+    size_bytes bigint,
+    run_number int COMMENT 'The run that read the file',
+    status string COMMENT 'inserted, updated, superseded, or why the file was quarantined',
+    coin_id string, price_date date, price_usd {PRICE_TYPE},
+    month_records int COMMENT 'Priced days of that coin and month when the run ended'
+    """,
+)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +34,11 @@ from tabseries.sources.snapshots import (
     with_reason,
 )
 from tabseries.sources.versioned import VersionedTable, WriteKind
+from tabseries.sources.views import publish_view, query_tables, refresh_views
 from tabseries.store.layouts import DAILY, MONTHLY, QUARANTINE
 from tabseries.workspace import materialize
 
+DAILY_NAME, MONTHLY_NAME = "coin_daily", "coin_monthly"
 MONTH_KEY = ["coin_id", "year", "month"]
 MONTH_FIGURES = ["max_price", "min_price", "avg_price", "num_records"]
 
@@ -69,6 +72,7 @@ class PriceStore:
         filesystem.write_text(self.spark, f"{self.root}/_restores/{uuid4().hex}", "")
         daily = as_restored(history)
         self._write(daily=(daily, "full"), monthly=(monthly_figures(daily), "full"))
+        self._refresh_names()
 
     def ingest(self, snapshots: DataFrame) -> DataFrame:
         """Load the newest valid snapshot of each coin and day, and quarantine the invalid ones.
@@ -88,27 +92,34 @@ class PriceStore:
         return _coin_months(changes)
 
     def load_folder(self, folder: str) -> DataFrame:
-        """Load a folder of downloads, and account for every file in it.
+        """Load all files of a download folder, and account for each as `load_files` does."""
+        outcomes = self.load_files(read_snapshot_files(self.spark, folder))
+        return outcomes.select("file_name", "size_bytes", "status", *DAY_KEY, "price_usd")
 
-        Each `file_name` comes with its `size_bytes` and a `status`: the reason for which it was
-        quarantined; 'superseded' if the store has a later delivery; or else 'updated' or
-        'inserted', by whether the store held its day before. Only those two kinds have a
-        `coin_id`, a `price_date` and the `price_usd` now stored.
+    def load_files(self, files: DataFrame) -> DataFrame:
+        """Ingest snapshots that are cheap to read, and return them with a `status` for the payload.
+
+        That is the reason for which one was quarantined; 'superseded' if the store has a later
+        delivery; 'updated' if its day was restored or delivered earlier; or else 'inserted'. Only
+        the last two have a `coin_id`, a `price_date` and the `price_usd` now stored. Loading the
+        same files again gives the same answer.
         """
-        files = read_snapshot_files(self.spark, folder)
-        months = self.daily.partitions_of(well_named(files))
-        held = self.daily.read(months).select(*DAY_KEY, F.lit("updated").alias("status"))
-        self.ingest(files.drop("size_bytes"))
-        loaded = (
-            self.daily.read(months)
-            .select("snapshot_id", *DAY_KEY, "price_usd")
-            .dropna(subset="snapshot_id")
-            .join(held, DAY_KEY, "left")
-            .fillna({"status": "inserted"})
-        )
-        status = F.coalesce("reason", "status", F.lit("superseded")).alias("status")
-        accounted = with_reason(files).drop(*DAY_KEY).join(loaded, "snapshot_id", "left")
-        return accounted.select("file_name", "size_bytes", status, *DAY_KEY, "price_usd")
+        self.ingest(files.select("snapshot_id", "file_name", "fetched_at", "payload"))
+        is_first = F.isnull("id") & (F.col("created_at") == F.col("updated_at"))
+        effect = F.when(is_first, "inserted").otherwise("updated").alias("status")
+        stored = self.daily.read(self.daily.partitions_of(well_named(files)))
+        loaded = stored.select("snapshot_id", *DAY_KEY, "price_usd", effect)
+        status = F.coalesce("reason", "status", F.lit("superseded"))
+        accounted = with_reason(files).drop(*DAY_KEY, "payload").join(loaded, "snapshot_id", "left")
+        return accounted.withColumn("status", status).drop("reason")
+
+    def with_month_records(self, days: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """Add `month_records`, the priced days of each row's coin-month, which `snapshots` name."""
+        months = self.monthly.read(self.daily.partitions_of(well_named(snapshots)))
+        counts = months.select(*MONTH_KEY, F.col("num_records").alias("month_records"))
+        dated = days.withColumns(_month_of_day())
+        counted = lookup_join(dated, counts, MONTH_KEY, "left", compute_once=True)
+        return counted.drop("year", "month")
 
     def backfill(
         self,
@@ -144,7 +155,10 @@ class PriceStore:
         start: DateLike | None = None,
         end: DateLike | None = None,
     ) -> DataFrame:
-        """Daily rows by coin and inclusive dates; only the months in the range are read."""
+        """Daily rows by coin and inclusive dates.
+
+        Only the months in the range are opened, and of those only the pages that hold the coins.
+        """
         first = parse_day(start).replace(day=1).isoformat() if start else ""
         last = parse_day(end).isoformat() if end else "9999-12-31"
         months = [month for month in self.daily.partitions() if first <= month <= last]
@@ -166,6 +180,33 @@ class PriceStore:
         """Fold additions and corrections into each month that has more than `max_folders`."""
         for table in (self.daily, self.monthly, self.quarantine):
             table.compact(max_folders)
+        self._refresh_names()
+
+    def publish(self, daily_name: str = DAILY_NAME, monthly_name: str = MONTHLY_NAME) -> None:
+        """Put both tables into Spark's catalog, with their comments. A name may have a database.
+
+        Every later load that uses the same catalog keeps the names current.
+        """
+        self._require_tables()
+        publish_view(self.daily, daily_name)
+        publish_view(self.monthly, monthly_name)
+
+    def sql(self, query: str, **parameters: Any) -> DataFrame:
+        """Answer a SQL query about `coin_daily` and `coin_monthly`, in any session.
+
+        The store is only read, and need not be published. `parameters` fill markers like `:coin`.
+        """
+        self._require_tables()
+        tables = {DAILY_NAME: self.daily, MONTHLY_NAME: self.monthly}
+        return query_tables(self.spark, tables, query, parameters)
+
+    def _require_tables(self) -> None:
+        if not self.daily.exists():
+            raise FileNotFoundError(f"there is no price store in {self.root}")
+
+    def _refresh_names(self) -> None:
+        refresh_views(self.monthly)
+        refresh_views(self.daily)
 
     def _apply(self, changes: DataFrame) -> DataFrame:
         """Upsert daily rows, which must be cheap to read, and refresh their coin-months.
@@ -173,13 +214,13 @@ class PriceStore:
         Only those rows and coin-months are written, and other months are not even read.
         """
         months, updates = self.daily.partitions_of(changes), changes.where(IS_UPDATE)
-        if not months:
-            return changes
-        neighbours = self.daily.read(months).withColumns(_month_of_day())
-        neighbours = neighbours.join(_coin_months(changes), MONTH_KEY, "semi").drop("year", "month")
-        figures = monthly_figures(upsert(neighbours, changes, DAY_KEY, updates))
-        refreshed = _monthly_changes(self.monthly.read(months), figures)
-        self._write(daily=(changes, "upsert"), monthly=(refreshed, "upsert"))
+        if months:
+            stored = self.daily.read(months).withColumns(_month_of_day())
+            neighbours = stored.join(_coin_months(changes), MONTH_KEY, "semi").drop("year", "month")
+            figures = monthly_figures(upsert(neighbours, changes, DAY_KEY, updates))
+            refreshed = _monthly_changes(self.monthly.read(months), figures)
+            self._write(daily=(changes, "upsert"), monthly=(refreshed, "upsert"))
+        # Also without changes, as an earlier run may have stopped just before this step.
         self.compact(versioned.MAX_FOLDERS_PER_PARTITION)
         return changes
 

@@ -7,8 +7,11 @@ from hypothesis import HealthCheck, settings
 from tabseries.frames import literal_frame
 from tabseries.session import build_session
 from tests.awkward_tables import awkward_rows, write_tables
+from tests.small_store import history, snapshots, store
 from tests.support import AS_IF_LARGE, session_settings
 
+__all__ = ["history", "snapshots", "store"]
+
 settings.register_profile(
     "spark",
     max_examples=12,
@@ -28,9 +31,10 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in which, as on a cluster, a failed task is tried again."""
-    session = build_session("local[*,2]", TEST_SETTINGS)
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*,2]", TEST_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

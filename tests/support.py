@@ -78,6 +78,21 @@ def shuffle_count(df):
     return len(re.findall(r"\bExchange ", physical_plan(df)))
 
 
+def rows_scanned(df):
+    """Run the query and count the rows that its scans took from files, before any filter."""
+
+    def below(node):
+        children = node.children()
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            return node.longMetric("numOutputRows").value()
+        return sum(below(children.apply(i)) for i in range(children.size()))
+
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+        return below(fresh._jdf.queryExecution().executedPlan())
+
+
 def _in_order(rows):
     """Sort by exact values first, so that noise in floats cannot reorder rows."""
 

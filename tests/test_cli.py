@@ -44,3 +44,13 @@ def test_backfill_from_a_download_folder(tmp_path, capsys):
     command = ["backfill", "--store", str(tmp_path / "store"), "--downloads", str(downloads)]
     assert main([*command, "--coins", "a", "--start", "2020-01-01", "--end", "2020-01-03"]) == 0
     assert capsys.readouterr().out == "failed: 2\nloaded: 1\n"
+
+
+def test_a_download_folder_is_followed_and_then_queried(tmp_path, capsys):
+    downloads, store = tmp_path / "downloads", ["--store", str(tmp_path / "store")]
+    downloads.mkdir()
+    (downloads / "a_2020-01-02.json").write_text(payload("5"))
+    assert main(["follow", *store, "--downloads", str(downloads)]) == 0
+    assert capsys.readouterr().out == "inserted: 1\n"
+    assert main(["query", *store, "SELECT max_price FROM coin_monthly"]) == 0
+    assert "5.00000000" in capsys.readouterr().out

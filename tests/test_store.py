@@ -3,7 +3,6 @@
 import json
 import os
 from datetime import date, datetime
-from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 from tabseries.operators.constraints import ConstraintError
 from tabseries.plans.coins import features, loading, loading_sql, reports, series
 from tabseries.sources import filesystem, versioned
-from tabseries.sources.tables import SCHEMAS, read_table
+from tabseries.sources.json_lines import read_json_lines, write_json_lines
+from tabseries.sources.tables import read_table
 from tabseries.sources.versioned import VersionedTable
 from tabseries.store import export
 from tabseries.store.archive import SnapshotArchive
@@ -23,58 +23,9 @@ from tabseries.store.prices import MONTH_FIGURES, MONTH_KEY, PriceStore
 from tabseries.streaming.snapshots import SnapshotStream
 from tabseries.workspace import scratch_root
 from tests.awkward_tables import payload
+from tests.small_store import STORED_AT, contents, fail_once
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
-STORED_AT = datetime(2020, 2, 2)
-
-
-@pytest.fixture
-def history(table):
-    days = [("a", date(2020, 1, 1), 2), ("a", date(2020, 2, 1), 4), ("b", date(2020, 2, 1), 6)]
-    rows = [
-        (number, coin, day, Decimal(price), "{}", STORED_AT, STORED_AT)
-        for number, (coin, day, price) in enumerate(days)
-    ]
-    return table(SCHEMAS["coin_data"], rows)
-
-
-@pytest.fixture
-def store(spark, tmp_path, history):
-    store = PriceStore(spark, str(tmp_path / "store"))
-    store.bootstrap(history)
-    return store
-
-
-@pytest.fixture
-def snapshots(table):
-    """Snapshots from (day of March on which it was fetched, name without ending, price)."""
-
-    def build(*deliveries):
-        rows = [
-            (day, f"{name}.json", datetime(2020, 3, day), payload(price))
-            for day, name, price in deliveries
-        ]
-        return table(SCHEMAS["coin_snapshots"], rows)
-
-    return build
-
-
-def fail_once(monkeypatch, owner, method, after=False):
-    """Make one call of a method raise, before or after it has done its work."""
-    real = getattr(owner, method)
-
-    def stop(*arguments):
-        monkeypatch.setattr(owner, method, real)
-        if after:
-            real(*arguments)
-        raise OSError("stopped midway")
-
-    monkeypatch.setattr(owner, method, stop)
-
-
-def contents(store):
-    return [rows_of(table.read()) for table in (store.daily, store.monthly, store.quarantine)]
-
 
 def test_bootstrap_again_resets_the_tables(store, history, snapshots):
     before = contents(store)
@@ -247,7 +198,7 @@ def test_a_store_can_start_without_history(spark, tmp_path, snapshots):
 
 def test_records_keep_nulls_zeros_and_nested_payloads(spark, store, snapshots, tmp_path):
     store.ingest(snapshots((1, "c_2020-02-01", "0")))
-    export.write_records(export.daily_records(store.days(["c"])), str(tmp_path / "daily"))
+    write_json_lines(export.daily_records(store.days(["c"])), str(tmp_path / "daily"))
     (line,) = [line for file in tmp_path.glob("daily/*.json") for line in file.open()]
     assert json.loads(line) == {
         "id": None,
@@ -259,9 +210,9 @@ def test_records_keep_nulls_zeros_and_nested_payloads(spark, store, snapshots, t
         "updated_at": "2020-03-01T00:00:00",
     }
     path = str(tmp_path / "monthly")
-    export.write_records(export.monthly_records(store.months(["b"])), path)
+    write_json_lines(export.monthly_records(store.months(["b"])), path)
     times = [STORED_AT.isoformat()] * 2
-    records = export.read_records(spark, path, export.MONTHLY_RECORD)
+    records = read_json_lines(spark, path, export.MONTHLY_RECORD)
     assert_rows(records, [("b", 2020, 2, 6.0, 6.0, 6.0, 1, *times)])
 
 
@@ -269,11 +220,11 @@ def test_exported_payloads_are_not_rewritten(spark, history, tmp_path):
     nested = {'{"k":1,\r\n "k":2}': '{"k":1, "k":2}', '{"k":1e999}': '{"k":1e999}', "{} {}": "null"}
     texts = F.lit(list(nested))[F.col("id").cast("int")]
     path = tmp_path / "records"
-    export.write_records(export.daily_records(history.withColumn("raw_json", texts)), str(path))
+    write_json_lines(export.daily_records(history.withColumn("raw_json", texts)), str(path))
     lines = sorted(line for file in path.glob("*.json") for line in file.open())
     for line, expected in zip(lines, nested.values(), strict=True):
         assert f'"raw_json":{expected},"created_at"' in line
-    assert len(export.read_records(spark, str(path), export.DAILY_RECORD).collect()) == 3
+    assert len(read_json_lines(spark, str(path), export.DAILY_RECORD).collect()) == 3
 
 
 def test_a_long_stream_keeps_few_folders_and_no_scratch(
