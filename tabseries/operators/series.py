@@ -121,6 +121,25 @@ class Series:
             return self.change(value, rows - 1)
         raise ValueError(f"method must be 'regression' or 'pct_change', not {method!r}")
 
+    def recent_correlation(self, x: str, y: str, days: int) -> tuple[Column, Column]:
+        """The rows of the last `days` calendar days that have both values, and their correlation.
+
+        Unlike the other frames, this one counts days. Pearson's is null if a side is constant.
+        """
+        if days < 1:
+            raise ValueError(f"the window must hold at least one day, not {days}")
+        by_day = Window.partitionBy(*self.keys).orderBy(F.unix_date(self.day))
+        recent, is_pair = by_day.rangeBetween(1 - days, 0), F.isnotnull(x) & F.isnotnull(y)
+
+        def spread(name: str) -> Column:
+            paired = F.when(is_pair, F.col(name))
+            varies = F.min(paired).over(recent) < F.max(paired).over(recent)
+            return F.when(varies, F.stddev_pop(paired).over(recent))
+
+        correlation = F.try_divide(F.covar_pop(x, y).over(recent), spread(x) * spread(y))
+        within_one = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+        return F.count_if(is_pair).over(recent), within_one
+
     def recur(
         self, df: DataFrame, advance: Callable[[Column, Column], dict[str, Column]]
     ) -> DataFrame:
