@@ -9,7 +9,17 @@ from importlib.util import find_spec
 from pyspark.sql import DataFrame
 
 from tabseries.plans import apps, businesses, credit, crops, poll, prizes, pulls
-from tabseries.plans.coins import features, forecast, loading, reports, series, validation
+from tabseries.plans.coins import (
+    features,
+    forecast,
+    identity,
+    loading,
+    market,
+    reports,
+    series,
+    serving,
+    validation,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -18,7 +28,10 @@ MODULES = (
     series,
     reports,
     features,
+    market,
     forecast,
+    identity,
+    serving,
     validation,
     apps,
     businesses,

@@ -15,6 +15,7 @@ from tabseries.plans.coins.forecast import (
     FEATURES,
     TREES,
     ForecastDataset,
+    after_training,
     feature_rows,
     save_baseline_model,
     scorable_rows,
@@ -40,12 +41,11 @@ def monitor_saved_model(
     if days < 1:
         raise ValueError(f"the window must hold at least one day, not {days}")
     model = Regressor.load(rows.sparkSession, model_dir)
-    day, last_day = F.col("price_date"), F.lit(model.metadata["last_day"]).cast("date")
-    is_later_coin = F.col("coin_id") > model.metadata["last_coin"]
-    is_later = (day > last_day) | (day == last_day) & is_later_coin
-    scored = model.predict(rows.where(is_later).dropna(subset=[*model.features, TARGET]))
+    later = rows.where(after_training(model.metadata))
+    scored = model.predict(later.dropna(subset=[*model.features, TARGET]))
     error = 100 * F.abs(F.try_divide(F.col("prediction") - F.col(TARGET), TARGET))
-    recent = Window.partitionBy("coin_id").orderBy(F.unix_date(day)).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("coin_id").orderBy(F.unix_date("price_date"))
+    recent = by_day.rangeBetween(1 - days, 0)
     mean_error = F.avg(error).over(recent)
     return scored.select(
         *DAY_KEY,

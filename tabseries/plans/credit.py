@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from decimal import Decimal
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +26,10 @@ from tabseries.ml.classification import (
 from tabseries.ml.encoding import Vocabulary
 from tabseries.ml.metrics import confusion_matrix
 from tabseries.ml.preprocessing import Imputer, Scaler, with_logarithms
+from tabseries.ml.serving import ServedModel
 from tabseries.ml.splits import SPLIT, Split, random_split, with_stratified_folds
-from tabseries.ml.training import FEATURES, LABEL, with_feature_vector
+from tabseries.ml.stages import EncoderStage, ImputerStage, ScalerStage
+from tabseries.ml.training import FEATURES, LABEL
 from tabseries.operators.profiling import skewness_report, text_profile
 from tabseries.operators.quantiles import describe_columns
 from tabseries.sources.csv_files import through_csv
@@ -68,42 +73,74 @@ def typed_applications(raw: DataFrame) -> DataFrame:
     )
 
 
-def model_inputs(applications: DataFrame) -> Split:
-    """The decided applications as `features` and `label`, split into training and test rows.
-
-    Filling, encoding and scaling are learnt from the training rows. The decision is never encoded
-    with the other fields, so it cannot leak into the features.
-    """
+def decided_split(applications: DataFrame) -> Split:
+    """The applications that have a decision, split into training and test rows."""
     decided = applications.where(F.col("approved").isin(*DECISIONS))
     columns = decided.select(KEY, *NUMBERS, *CODES, "approved")
-    split = random_split(materialize(columns, "decided"), KEY, TEST_SHARE, SEED)
+    return random_split(materialize(columns, "decided"), KEY, TEST_SHARE, SEED)
+
+
+def fit_preparation(train: DataFrame) -> PipelineModel:
+    """Learn the filling, scaling and encoding that turn an application's fields into `features`.
+
+    The decision is never encoded with the other fields, so it cannot leak into the features.
+    """
     # A mean or a mode changes neither a range nor a set of levels, so filling can wait.
     scaler, vocabulary = run_together(
-        applications.sparkSession,
-        lambda: Scaler.fit(split.train, NUMBERS, "minmax"),
-        lambda: Vocabulary.fit(split.train, CODES),
+        train.sparkSession,
+        lambda: Scaler.fit(train, NUMBERS, "minmax"),
+        lambda: Vocabulary.fit(train, CODES),
+    )
+    if_never_given = Imputer(dict.fromkeys(NUMBERS, 0.0), {})
+    return PipelineModel(
+        [
+            ImputerStage.of(Imputer.from_fitted(scaler, vocabulary)),
+            ScalerStage.of(scaler),
+            ImputerStage.of(if_never_given),
+            EncoderStage.of(vocabulary),
+            VectorAssembler(inputCols=[*NUMBERS, *CODES], outputCol=FEATURES),
+        ]
     )
-    imputer = Imputer.from_fitted(scaler, vocabulary)
 
-    def encode(rows: DataFrame) -> DataFrame:
-        scaled = scaler.apply(imputer.apply(rows)).fillna(0.0, NUMBERS)
-        vectors = with_feature_vector(vocabulary.with_vectors(scaled), [*NUMBERS, *CODES])
-        label = level_order("approved", DECISIONS).alias(LABEL)
-        return materialize(vectors.select(KEY, SPLIT, "approved", label, FEATURES), "features")
 
-    return split.transform(encode)
+def model_inputs(applications: DataFrame) -> Split:
+    """The decided applications as `features` and `label`, prepared as the training rows suggest."""
+    split = decided_split(applications)
+    return _prepared(split, fit_preparation(split.train))
 
 
 def held_out_decisions(applications: DataFrame) -> DataFrame:
     """Fit the approval model, and give its `probability` and decision for each test row."""
     split = model_inputs(applications)
     model = fit_logistic(split.train, split.train_rows, Stopping.at_optimum(split.train_rows))
+    return _decisions(model.transform(split.test))
+
+
+def save_approval_model(applications: DataFrame, model_dir: str) -> None:
+    """Fit the approval model, and save it together with all its preparation."""
+    decided = decided_split(applications)
+    preparation = fit_preparation(decided.train)
+    split = _prepared(decided, preparation)
+    model = fit_logistic(split.train, split.train_rows, Stopping.at_optimum(split.train_rows))
+    ServedModel.of(
+        [*preparation.stages, model],
+        [*NUMBERS, *CODES],
+        train_rows=split.train_rows,
+        test_accuracy=accuracy(model, split.test),
+    ).save(applications.sparkSession, model_dir)
+
+
+def _prepared(split: Split, preparation: PipelineModel) -> Split:
+    label = level_order("approved", DECISIONS).alias(LABEL)
+    vectors = preparation.transform(split.rows).select(KEY, SPLIT, "approved", label, FEATURES)
+    return replace(split, rows=materialize(vectors, "features"))
+
+
+def _decisions(scored: DataFrame) -> DataFrame:
     probability = vector_to_array(F.col("probability"))[DECISIONS.index(APPROVED)]
-    return (
-        model.transform(split.test)
-        .select(KEY, "approved", probability.alias("probability"))
-        .withColumn("predicted", F.when(F.col("probability") > 0.5, APPROVED).otherwise(DENIED))
-    )
+    rows = scored.select(KEY, "approved", probability.alias("probability"))
+    decision = F.when(F.col("probability") > 0.5, APPROVED).otherwise(DENIED)
+    return rows.withColumn("predicted", decision)
 
 
 def _read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +261,24 @@ def credit_approval_model(
     return decisions
 
 
+def credit_saved_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Decide every application from its raw fields, with a saved and reloaded approval model.
+
+    Without `model_dir`, the model is first trained and saved as the side output `model`.
+    """
+    applications = typed_applications(_read_raw(spark, data_dir))
+    if model_dir is None:
+        model_dir = RunFolder(spark, "credit-model", output_dir).path("model")
+        save_approval_model(applications, model_dir)
+    return _decisions(ServedModel.load(spark, model_dir).predict(applications, ["probability"]))
+
+
 def credit_grid_search(
     spark: SparkSession,
     data_dir: str,
@@ -273,6 +328,7 @@ JOBS = (
     credit_one_hot_aligned,
     credit_minmax_scale,
     credit_approval_model,
+    credit_saved_model_scoring,
     credit_grid_search,
     credit_confusion_matrix,
 )
