@@ -4,31 +4,68 @@ Best-fit decreasing gives the first incumbent. The search then fills one bin at
 largest length left. It branches only on undominated fillings, and leaves a branch as soon as it
 has wasted more room than a solution with fewer bins can afford.
 
+A search over thousands of bins rarely ends. So only its first branch is followed on all of them.
+Then the bins with room left are searched a few dozen at a time, and every bin saved stays saved.
+
 Sets of lengths are Python integers with one bit per length.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 Bins = list[list[int]]
 
 _FILLINGS_PER_BATCH = 32
+_BINS_PER_SET = 64
+_STEPS_PER_BIN = 20
+_FILLINGS_PER_BIN = 500
 
 
-def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> Bins:
-    """Put all lengths, each from 1 to `capacity`, into bins.
+def pack_lengths(lengths: Sequence[int], capacity: int, patience: int | None) -> Bins:
+    """Put all lengths, each from 1 to `capacity`, into bins; never more than best fit needs.
 
-    The result is optimal if the search ends within `max_steps` fillings, and otherwise the best
-    found by then, never worse than best-fit decreasing.
+    The search ends at the lower bound, or when `patience` rounds in a row have saved no bin. With a
+    patience of None it then searches all bins at once to the end, which gives an optimal packing
+    and can take exponential time.
     """
-    best = best_fit_decreasing(lengths, capacity)
-    fewest = lower_bound(lengths, capacity)
-    search = _Search(lengths, capacity, max_steps)
-    while len(best) > fewest and (better := search.solve(len(best) - 1)):
-        best = better
-    return best
+    best = _repack(best_fit_decreasing(lengths, capacity), capacity, max_steps=0)
+    fewest, generator, idle_rounds = lower_bound(lengths, capacity), random.Random(0), 0
+    while len(best) > fewest and idle_rounds < (1 if patience is None else patience):
+        repacked = _repack_in_sets(best, capacity, generator)
+        idle_rounds = 0 if len(repacked) < len(best) else idle_rounds + 1
+        best = repacked
+    return _repack(best, capacity, math.inf) if patience is None else best
+
+
+def _repack_in_sets(bins: Bins, capacity: int, generator: random.Random) -> Bins:
+    """Keep the full bins, and repack the others in random sets that waste more than a bin."""
+    done = [filled for filled in bins if sum(filled) == capacity]
+    wasteful = [filled for filled in bins if sum(filled) < capacity]
+    generator.shuffle(wasteful)
+    chosen, waste = [], 0
+    for filled in wasteful:
+        chosen.append(filled)
+        waste += capacity - sum(filled)
+        if len(chosen) >= _BINS_PER_SET and waste >= 2 * capacity:
+            done += _repack(chosen, capacity, _STEPS_PER_BIN * len(chosen))
+            chosen, waste = [], 0
+    return done + _repack(chosen, capacity, _STEPS_PER_BIN * len(chosen))
+
+
+def _repack(bins: Bins, capacity: int, max_steps: float) -> Bins:
+    """The same lengths in as few bins as the first branch and `max_steps` more fillings find."""
+    lengths = [length for filled in bins for length in filled]
+    fewest, search = lower_bound(lengths, capacity), _Search(lengths, capacity, max_steps)
+    if len(bins) > fewest:
+        bins = min(search.first_branch(), bins, key=len)
+    while len(bins) > fewest and (better := search.solve(len(bins) - 1)):
+        bins = better
+    return bins
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> Bins:
@@ -64,15 +101,29 @@ def lower_bound(lengths: Sequence[int], capacity: int) -> int:
 
 
 class _Search:
-    def __init__(self, lengths: Sequence[int], capacity: int, max_steps: int):
+    def __init__(self, lengths: Sequence[int], capacity: int, max_steps: float):
         self._lengths, self._capacity, self._steps_left = lengths, capacity, max_steps
         self._stock: Counter[int] = Counter()
         self._in_stock = 0
 
+    def first_branch(self) -> Bins:
+        """Complete every bin with the fullest filling in sight, and never go back."""
+        self._restock()
+        bins: Bins = []
+        while self._in_stock:
+            fullest, least_room = [], self._capacity
+            for filled, room, _ in islice(self._fillings(), _FILLINGS_PER_BIN):
+                if room < least_room:
+                    fullest, least_room = filled.copy(), room
+                if room == 0:
+                    break
+            bins.append(fullest)
+            self._adjust(fullest, -1)
+        return bins
+
     def solve(self, n_bins: int) -> Bins | None:
         """A packing into at most `n_bins`, by depth-first search on a stack of its own."""
-        self._stock = Counter(self._lengths)
-        self._in_stock = sum(1 << length for length in self._stock)
+        self._restock()
         spare = n_bins * self._capacity - sum(self._lengths)
         bins: Bins = []
         choices = [self._completions(spare)]
@@ -91,6 +142,10 @@ class _Search:
                     self._adjust(bins.pop(), 1)
         return None
 
+    def _restock(self) -> None:
+        self._stock = Counter(self._lengths)
+        self._in_stock = sum(1 << length for length in self._stock)
+
     def _adjust(self, lengths: list[int], change: int) -> None:
         for length in lengths:
             self._stock[length] += change
@@ -104,6 +159,9 @@ class _Search:
         """
         waiting: Bins = []
         for filled, room, others in self._fillings():
+            if self._steps_left <= 0:
+                return
+            self._steps_left -= 1
             if room <= spare and not _is_dominated(filled[1:], room, others):
                 if room == 0:
                     yield filled.copy()
@@ -119,8 +177,7 @@ class _Search:
         others, room, limit = self._in_stock, self._capacity, self._capacity
         filled: list[int] = []
         taken: Counter[int] = Counter()
-        while self._steps_left > 0:
-            self._steps_left -= 1
+        while True:
             while fitting := others & ((2 << min(room, limit)) - 1):
                 limit = fitting.bit_length() - 1
                 copies = min(self._stock[limit] - taken[limit], room // limit)

@@ -22,20 +22,22 @@ from tabseries.llm.runtime import settle, ship_library
 from tabseries.operators.ordering import number_rows
 
 GROUP_PIECES = 20_000
-STEPS_PER_PIECE = 5
-MIN_STEPS = 20_000
+PATIENCE = 3
+
+_GROUPS_PER_TASK = 32
 
 
 def pack_pieces(
     pieces: DataFrame,
     max_tokens: int,
     group_pieces: int = GROUP_PIECES,
-    steps_per_piece: int = STEPS_PER_PIECE,
+    patience: int | None = PATIENCE,
 ) -> DataFrame:
     """Add `sequence_id` and `offset`, gapless from 0, to rows with `doc_id`, `piece` and `length`.
 
     Every row is placed, whole, repeated rows and null ids included, and other columns stay. The
-    search in a group ends after `steps_per_piece` fillings per piece with the best packing so far.
+    search in a group ends at the lower bound, or after `patience` rounds in a row without a gain.
+    With None it runs until the group's packing is proven optimal, which suits small groups only.
     A length that is null or not from 1 to `max_tokens` is an error.
     """
     ship_library(pieces.sparkSession)
@@ -47,14 +49,15 @@ def pack_pieces(
     lengths = keyed.select(F.col(key).alias("key"), "length", lot)
     numbered, n_pieces = number_rows(lengths, ["lot", "length"], "number", start=0)
     groups = max(math.ceil(n_pieces / group_pieces), 1)
-    tasks = min(groups, 4 * pieces.sparkSession.sparkContext.defaultParallelism)
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(groups, 4 * cores), groups // _GROUPS_PER_TASK)
     placed = (
         numbered.drop("lot")
         .withColumn("group", (F.col("number") % groups).cast("int"))
         .repartitionById(tasks, "group")
         .groupBy("group")
         .applyInArrow(
-            lambda group: _place(group, max_tokens, steps_per_piece),
+            lambda group: _place(group, max_tokens, patience),
             "key long, sequence_id long, offset long",
         )
     )
@@ -77,7 +80,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(group: pa.Table, max_tokens: int, steps_per_piece: int) -> pa.Table:
+def _place(group: pa.Table, max_tokens: int, patience: int | None) -> pa.Table:
     """Pack one group. A sequence is named by the number of its first piece."""
     group = group.sort_by("number")
     lengths, numbers = group["length"].fill_null(0).to_numpy().tolist(), group["number"].to_numpy()
@@ -87,7 +90,7 @@ def _place(group: pa.Table, max_tokens: int, steps_per_piece: int) -> pa.Table:
     for row, length in enumerate(lengths):
         rows_by_length[length].append(row)
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
-    for filled in pack_lengths(lengths, max_tokens, max(steps_per_piece * len(lengths), MIN_STEPS)):
+    for filled in pack_lengths(lengths, max_tokens, patience):
         rows = [rows_by_length[length].pop() for length in filled]
         sequences[rows] = numbers[rows[0]]
         offsets[rows] = list(accumulate(filled[:-1], initial=0))

@@ -26,7 +26,7 @@ def ids_of(packed):
 @given(lengths=st.lists(st.integers(1, 30) | st.integers(6, 14), max_size=9))
 @example(lengths=[13, 13, 9, 9, 8, 8])
 def test_bin_completion_is_optimal(lengths):
-    bins = bin_completion.pack_lengths(lengths, 30, max_steps=10**6)
+    bins = bin_completion.pack_lengths(lengths, 30, patience=None)
     assert sorted(length for filled in bins for length in filled) == sorted(lengths)
     assert all(sum(filled) <= 30 for filled in bins)
     assert bin_completion.lower_bound(lengths, 30) <= len(bins)
@@ -40,8 +40,28 @@ def test_the_search_finds_perfect_triples_that_best_fit_misses(seed):
         first, second = generator.randint(380, 490), generator.randint(251, 258)
         lengths += [first, second, 1000 - first - second]
     incumbent = bin_completion.best_fit_decreasing(lengths, 1000)
-    assert len(bin_completion.pack_lengths(lengths, 1000, max_steps=10**6)) == 15 < len(incumbent)
-    assert bin_completion.pack_lengths(lengths, 1000, max_steps=0) == incumbent
+    assert len(bin_completion.pack_lengths(lengths, 1000, patience=None)) == 15 < len(incumbent)
+    assert len(bin_completion.pack_lengths(lengths, 1000, patience=0)) <= len(incumbent)
+
+
+def tight_lengths(kind):
+    generator, lengths = random.Random(1), []
+    if kind == "uniform":
+        return [generator.randint(1000, 1700) for _ in range(20_000)]
+    for _ in range(6000):
+        first = generator.randint(1557, 2007)
+        second = generator.randint(1025, (4096 - first) // 2 if kind == "triples" else 1057)
+        lengths += [first, second, 4096 - first - second]
+    return lengths
+
+
+@pytest.mark.parametrize("kind", ["uniform", "triples", "narrow triples"])
+def test_full_groups_of_tight_lengths_come_near_the_bound(table, kind):
+    lengths = tight_lengths(kind)
+    packed = pack_pieces(table(PIECES, [(i, 0, n) for i, n in enumerate(lengths)]), 4096).collect()
+    bound = bin_completion.lower_bound(lengths, 4096)
+    assert len(bin_completion.best_fit_decreasing(lengths, 4096)) > 1.1 * bound
+    assert len(packed) == len(lengths) and assert_valid_packing(packed, 4096) <= 1.02 * bound
 
 
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
