@@ -5,6 +5,8 @@ Everything is one column expression per document, so there is no shuffle and no
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,24 +16,37 @@ from pyspark.sql import functions as F
 from tabseries.llm.expressions import WORD, indices, let, matches, or_empty, total, with_fields
 
 SYMBOL = r"[#*$%&|<>]"
-SENTENCE_END = "[.!?:…。！？؟।]"
+# A mark inside a word, as in an address or a time, ends nothing. A colon can end only a line.
+SENTENCE_END = r"""[.!?…؟।]["'“”’«»)\]]*+(?!\S)|[。！？]["'”’」』）]*+|:\s*+\z"""
 STACKED_PUNCTUATION = r"[!?]{2,}"
 MENU_SEPARATOR = "[|»›·•>]"
 REPEAT_WINDOW = 3
 
-# What menus, pagers and share bars say.
+# What menus, pagers and share bars say, in English, German, French and Spanish.
 NAVIGATION_LABELS = (
     "home", "menu", "search", "about", "about us", "contact", "contact us", "log in", "login",
     "sign in", "sign up", "register", "next", "previous", "back to top", "skip to content",
     "read more", "share", "print",
+    "startseite", "menü", "suche", "über uns", "kontakt", "impressum", "anmelden", "weiter",
+    "zurück", "nach oben", "weiterlesen", "teilen", "drucken",
+    "accueil", "rechercher", "à propos", "se connecter", "suivant", "précédent", "haut de page",
+    "lire la suite", "partager", "imprimer",
+    "inicio", "menú", "buscar", "quiénes somos", "contacto", "iniciar sesión", "siguiente",
+    "anterior", "volver arriba", "leer más", "compartir", "imprimir",
 )
 
-# Phrases of legal notices, consent banners and placeholders.
+# Phrases of legal notices, consent banners and placeholders, in the same languages.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "copyright ©", "copyright (c)", "licensed under", "public license",
     "spdx-license-identifier", "terms of use", "terms of service", "privacy policy",
     "cookie policy", "use cookies", "uses cookies", "enable javascript",
     "subscribe to our newsletter", "lorem ipsum",
+    "alle rechte vorbehalten", "lizenziert unter", "nutzungsbedingungen", "datenschutzerklärung",
+    "verwenden cookies", "verwendet cookies",
+    "tous droits réservés", "conditions d'utilisation", "politique de confidentialité",
+    "mentions légales", "utilisons des cookies", "utilise des cookies",
+    "derechos reservados", "términos de uso", "política de privacidad", "aviso legal",
+    "utilizamos cookies", "utiliza cookies",
 )
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
@@ -45,18 +60,19 @@ class QualityRules:
 
     - navigation: it is nothing but one of `navigation_labels`, or two or more separators cut it
       into entries of at most `menu_entry_words` words on average;
-    - boilerplate: it repeats an earlier line of more than `reply_words` words, or it has at most
-      `notice_chars` characters and holds one of `boilerplate_phrases`;
-    - punctuation: no sentence ends within its last `open_end_chars` characters, or it has
-      several symbols or stacked marks such as "!!", more than `max_symbols_per_word`.
+    - boilerplate: it repeats an earlier line of more than `reply_words` words, or it holds one of
+      `boilerplate_phrases`;
+    - punctuation: more than `max_unfinished_share` of its characters follow its last sentence end,
+      or it has several symbols or stacked marks such as "!!", more than `max_symbols_per_word`.
+
+    Every rule reads the whole line, however long.
     """
 
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
     menu_entry_words: int = 3
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     reply_words: int = 2
-    notice_chars: int = 200
-    open_end_chars: int = 200
+    max_unfinished_share: float = 1 / 3
     max_symbols_per_word: float = 0.25
     max_lost_share: float = 0.4
     min_words: int = 50
@@ -150,19 +166,29 @@ def _failed_rule(line: Column, is_repeat: Column, rules: QualityRules) -> Column
         phrases = F.lit(list(rules.boilerplate_phrases)).cast("array<string>")
         return F.exists(phrases, lambda phrase: lowered.contains(phrase))
 
-    is_short = F.length(line) <= rules.notice_chars
-    bare = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-    is_label = is_short & bare.isin(*rules.navigation_labels)
+    def visible_length(text: Column) -> Column:
+        return F.length(F.btrim(text, F.lit(string.whitespace)))
+
+    is_label = line.rlike(_label_pattern(rules.navigation_labels))
     is_echo = is_repeat & (count(WORD) > rules.reply_words)
-    is_open = ~F.right(line, F.lit(rules.open_end_chars)).rlike(SENTENCE_END)
+    unfinished = visible_length(F.element_at(F.split(line, SENTENCE_END), -1))
+    allowed = rules.max_unfinished_share * visible_length(line)
+    is_open = ~line.endswith(".") & (unfinished > allowed)
     return (
         F.when(~line.rlike(WORD), F.lit(None).cast("string"))
         .when(is_label | let(count(MENU_SEPARATOR), is_menu), "navigation")
-        .when(is_echo | is_short & let(F.lower(line), has_phrase), "boilerplate")
+        .when(is_echo | let(F.lower(line), has_phrase), "boilerplate")
         .when(is_open | let(count(SYMBOL) + count(STACKED_PUNCTUATION), is_noisy), "punctuation")
     )
 
 
+def _label_pattern(labels: tuple[str, ...]) -> str:
+    """Matches a line whose letters and digits are those of one label, in any letter case."""
+    gap = r"[^\p{L}\p{N}]"
+    options = "|".join(f"{gap}++".join(map(re.escape, label.split())) for label in labels)
+    return rf"(?iu)\A{gap}*+(?:{options or '(?!)'}){gap}*+\z"
+
+
 def _measures(text: Column) -> Column:
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     repeats = let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))

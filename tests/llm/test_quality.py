@@ -24,6 +24,19 @@ LINES = {
     "今日は晴れです。": None,
     " \t": None,
     "Yes.\nYes.": None,
+    "see www.example.com click here now buy cheap": "punctuation",
+    "Tags: shoes bags hats cheap sale": "punctuation",
+    "12:30 posted by admin in news": "punctuation",
+    "Dr. Example shoes bags hats cheap sale": "punctuation",
+    "Alle Rechte vorbehalten.": "boilerplate",
+    "TOUS DROITS RÉSERVÉS.": "boilerplate",
+    "Leer más.": "navigation",
+    f"{'-' * 150} Read more {'-' * 150}.": "navigation",
+    f"{prose(2, 20, 20)} We use cookies. {prose(3, 20, 20)}": "boilerplate",
+    prose(4, 3000, line_words=3000): None,
+    f"{prose(5, 400, 400)} {prose(6, 60, 60)[:-1]}": None,
+    "The steps are these:\r": None,
+    "(Was that all?)": None,
 }
 
 
