@@ -47,14 +47,17 @@ CONTROL_STRINGS = (
     NAMED_END,
 )
 
+_TURNS_PER_FOLD = 32
+
 
 def format_conversations(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """Format rows of (`conv_id`, `turn`, `role`, `text`); other columns are ignored.
 
-    The result has `conv_id`, `part`, `n_parts`, `formatted` and `loss_spans`. The spans are the
-    (start, end) code points of each assistant text in `formatted`, end exclusive. A conversation
-    is one row, part 0 of 1, unless it has more than `max_turns` rows. Then it is cut into parts of
-    that many, each a complete text, so that no task has to hold all of it.
+    The result has `conv_id`, `part`, `n_parts`, `previous_role`, `formatted` and `loss_spans`. The
+    spans are the (start, end) code points of each assistant text in `formatted`, end exclusive. A
+    conversation is one row, part 0 of 1, unless it has more than `max_turns` rows. Then it comes as
+    fragments of that many, so that no task has to hold all of it. End to end they are exactly the
+    uncut text, as `join_parts` gives it; `previous_role` is that of the turn before a fragment.
 
     A null role or text counts as empty. Turns are ordered by `turn`, nulls last, then by role and
     text; repeated rows all stay. Rows without a `conv_id` form one conversation.
@@ -70,12 +73,35 @@ def format_conversations(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFr
     )
     collected = (
         _in_parts(rows, max_turns)
-        .groupBy("conversation", "part", "n_parts")
+        .groupBy("conversation", "part", "n_parts", "previous_role")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
-    pieces = F.flatten(F.transform(_merged_blocks(F.col("turns")), _block_pieces))
+    pieces = let(_merged_blocks(F.col("turns")), _part_pieces)
     return with_fields(collected, let(pieces, _concatenated)).select(
-        "conversation.conv_id", "part", "n_parts", "formatted", "loss_spans"
+        "conversation.conv_id", "part", "n_parts", "previous_role", "formatted", "loss_spans"
+    )
+
+
+def join_parts(parts: DataFrame) -> DataFrame:
+    """One row of `conv_id`, `formatted` and `loss_spans` per conversation, if each fits a task."""
+    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans")))
+
+    def all_spans(offsets: Column) -> Column:
+        def shifted(spans: Column, i: Column) -> Column:
+            by = offsets[i]
+            return F.transform(spans, lambda span: _span(span["start"] + by, span["end"] + by))
+
+        return F.flatten(F.transform("parts.loss_spans", shifted))
+
+    lengths = F.transform("parts.formatted", lambda text: F.length(text))
+    return (
+        parts.groupBy("conv_id")
+        .agg(in_order.alias("parts"))
+        .select(
+            "conv_id",
+            F.array_join("parts.formatted", "").alias("formatted"),
+            let(running(lengths), all_spans).alias("loss_spans"),
+        )
     )
 
 
@@ -101,7 +127,7 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
         by_part = F.sort_array(F.collect_list(F.struct("part", name)))
         return F.array_join(by_part[name], "").alias(name)
 
-    read = with_fields(parts, let(parse_turns(F.col("formatted")), spelled_out))
+    read = with_fields(parts, let(_turns_of_part(), spelled_out))
     rejoined = (
         read.where("n_parts > 1")
         .groupBy("conv_id")
@@ -158,9 +184,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _turns_of_part() -> Column:
+    """`parse_turns` for a fragment. The block that it starts in is opened with an empty turn."""
+    continues, ends = F.isnotnull("previous_role"), F.col("part") == F.col("n_parts") - 1
+    opening = F.when(continues, _opener(F.col("previous_role")))
+    turns = parse_turns(F.concat_ws("", opening, "formatted", F.when(~ends, NAMED_END)))
+    return F.filter(turns, lambda _, i: ~continues | (i > 0))
+
+
 def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part` and `n_parts`. Only the rows of overlong conversations are sorted for this."""
-    whole = {"part": F.lit(0), "n_parts": F.lit(1)}
+    """Add `part`, `n_parts` and `previous_role`. Only overlong conversations are sorted."""
+    whole = {"part": F.lit(0), "n_parts": F.lit(1), "previous_role": F.lit(None).cast("string")}
     sizes = rows.groupBy("conversation").count()
     overlong = settle_narrow(sizes.where(F.col("count") > max_turns).drop("count"), "overlong")
     if overlong.isEmpty():
@@ -171,12 +205,21 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
         *rows.columns,
         F.expr(f"(number - first) div {max_turns}").cast("int").alias("part"),
         F.ceil(F.col("size") / max_turns).cast("int").alias("n_parts"),
+        F.expr(f"(number - first + 1) % {max_turns} = 0").alias("ends_part"),
     )
+    handovers = cut.where("ends_part").select(
+        *key, (F.col("part") + 1).alias("part"), F.col("turn.role").alias("previous_role")
+    )
+    cut = lookup_join(cut.drop("ends_part"), handovers, [*key, "part"], "left")
     return lookup_join(rows, overlong, key, "left_anti").withColumns(whole).unionByName(cut)
 
 
 def _merged_blocks(turns: Column) -> Column:
-    """Fold sorted turns into (role, texts) blocks, one for each run of a role."""
+    """Fold sorted turns into (role, texts) blocks, one for each run of a role.
+
+    A fold copies its result at every step, so it starts afresh every few turns. A run that this
+    cuts in two is written as one block all the same.
+    """
 
     def merge(blocks: Column, turn: Column) -> Column:
         def block(texts: Column) -> Column:
@@ -188,41 +231,61 @@ def _merged_blocks(turns: Column) -> Column:
         appended = F.concat(blocks, block(text))
         return F.when(last["role"] == turn["role"], extended).otherwise(appended)
 
-    no_blocks = F.array().cast("array<struct<role:string,texts:array<string>>>")
-    return F.aggregate(turns, no_blocks, merge)
+    def fold(number: Column) -> Column:
+        no_blocks = F.array().cast("array<struct<role:string,texts:array<string>>>")
+        stretch = F.slice(turns, number * _TURNS_PER_FOLD + 1, _TURNS_PER_FOLD)
+        return F.aggregate(stretch, no_blocks, merge)
 
+    return F.flatten(F.transform(indices(F.ceil(F.size(turns) / _TURNS_PER_FOLD)), fold))
 
-def _block_pieces(block: Column) -> Column:
-    """A block as consecutive (text, learned) pieces: a mark before each text, and one after all."""
-    role, texts = block["role"], block["texts"]
-    named = F.concat(F.lit(NAME_OPEN), escape(role), F.lit(NAME_CLOSE))
-    opener = F.coalesce(_look_up(OPENERS, role), named)
-    closer = F.coalesce(_look_up(CLOSERS, role), F.lit(NAMED_END))
+
+def _part_pieces(blocks: Column) -> Column:
+    """Consecutive (text, learned) pieces: a mark before each text, and one after the very last."""
 
     def piece(text: Column, learned: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(learned).alias("learned"))
 
-    def marked(i: Column) -> Column:
-        mark = F.when(i == 0, opener).otherwise(MORE)
-        return F.array(piece(mark), piece(escape(texts[i]), role == LEARNED_ROLE))
+    def block_pieces(block: Column, number: Column) -> Column:
+        role = block["role"]
+        previous = F.coalesce(F.get(blocks, number - 1)["role"], "previous_role")
+        closing = F.when(previous.isNull(), BEGIN).otherwise(_closer(previous))
+
+        def marked(text: Column, i: Column) -> Column:
+            opens = (i == 0) & ~role.eqNullSafe(previous)
+            mark = F.when(opens, F.concat(closing, _opener(role))).otherwise(MORE)
+            return F.array(piece(mark), piece(escape(text), role == LEARNED_ROLE))
 
-    return F.concat(F.flatten(F.transform(indices(F.size(texts)), marked)), F.array(piece(closer)))
+        return F.flatten(F.transform(block["texts"], marked))
+
+    is_last = F.col("part") == F.col("n_parts") - 1
+    ending = F.when(is_last, _closer(F.element_at(blocks, -1)["role"])).otherwise("")
+    return F.concat(F.flatten(F.transform(blocks, block_pieces)), F.array(piece(ending)))
 
 
 def _concatenated(pieces: Column) -> Column:
     def loss_spans(bounds: Column) -> Column:
-        def span(i: Column) -> Column:
-            start, end = bounds[i] + len(BEGIN), bounds[i + 1] + len(BEGIN)
-            return F.struct(start.alias("start"), end.alias("end"))
-
-        return F.transform(F.filter(indices(F.size(pieces)), lambda i: pieces[i]["learned"]), span)
+        learned = F.filter(indices(F.size(pieces)), lambda i: pieces[i]["learned"])
+        return F.transform(learned, lambda i: _span(bounds[i], bounds[i + 1]))
 
     bounds = running(F.transform(pieces, lambda piece: F.length(piece["text"])))
     return F.struct(
-        F.concat(F.lit(BEGIN), F.array_join(pieces["text"], "")).alias("formatted"),
+        F.array_join(pieces["text"], "").alias("formatted"),
         let(bounds, loss_spans).alias("loss_spans"),
     )
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _opener(role: Column) -> Column:
+    named = F.concat(F.lit(NAME_OPEN), escape(role), F.lit(NAME_CLOSE))
+    return F.coalesce(_look_up(OPENERS, role), named)
+
+
+def _closer(role: Column) -> Column:
+    return F.coalesce(_look_up(CLOSERS, role), F.lit(NAMED_END))
+
+
 def _look_up(table: dict[str, str], key: Column) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(x) for pair in table.items() for x in pair)), key)

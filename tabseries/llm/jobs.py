@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseries.llm import warc
+from tabseries.llm.chat import audit_conversations, format_conversations
 from tabseries.llm.decontamination import measure_contamination
 from tabseries.llm.divergence import audit_sources
 from tabseries.llm.expressions import or_empty
@@ -157,6 +158,12 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Format `conversations`, and describe what can be read back from each formatted text."""
+    turns = read_corpus_table(spark, sf_dir, "conversations")
+    return audit_conversations(format_conversations(turns))
+
+
 def packing_plan(
     spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -205,6 +212,7 @@ JOBS = (
     personal_data_report,
     shard_assignment,
     contamination_report,
+    chat_digests,
     packing_plan,
     spelling_variants,
     nearest_embeddings,

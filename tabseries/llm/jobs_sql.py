@@ -59,6 +59,30 @@ CONTAMINATION_REPORT = f"""
     FROM (SELECT doc_id, len(words) AS n_words FROM worded) LEFT JOIN hits USING (doc_id)
     GROUP BY doc_id, n_words"""
 
+# Escaping adds one character to a backslash, and one to a control string.
+_ESCAPED = r"\\|</?s>|\[(MORE|ANSWER|TEXT|/?SYS|/?INST|/?ROLE)\]"
+
+CHAT_DIGESTS = f"""
+    WITH turns AS (
+        SELECT *, row_number() OVER in_order AS place,
+               CASE role WHEN lag(role) OVER in_order THEN '[MORE]' WHEN 'system' THEN '[SYS][/SYS]'
+                         WHEN 'user' THEN '[INST][/INST]' WHEN 'assistant' THEN '[ANSWER]</s>'
+               END AS marks,
+               coalesce(length(marks), length('[ROLE][TEXT][/ROLE]' || role)
+                                       + len(regexp_extract_all(role, '{_ESCAPED}')))
+                   + length(text) + len(regexp_extract_all(text, '{_ESCAPED}')) AS n_chars
+        FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+              FROM conversations)
+        WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn, role, text)),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns, sum(n_chars)::BIGINT AS n_chars,
+               string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS all_turns,
+               string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS learned
+        FROM turns GROUP BY conv_id)
+    SELECT conv_id, n_turns, sha256(all_turns) AS turns_sha256, length(learned) AS loss_chars,
+           sha256(learned) AS loss_sha256, length('<s>') + n_chars AS formatted_chars
+    FROM joined"""
+
 # Two words one edit apart have a text in common among themselves and their one-letter deletions.
 SPELLING_VARIANTS = rf"""
     WITH RECURSIVE words AS (

@@ -27,11 +27,30 @@ def conversations(rows):
         yield None if is_null else conv_id, [turn[4:] for turn in turns]
 
 
+def escaped(text):
+    text = text.replace("\\", "\\\\")
+    for control in chat.CONTROL_STRINGS:
+        text = text.replace(control, f"{control[0]}\\{control[1:]}")
+    return text
+
+
+def plainly_formatted(turns):
+    text, spans = "<s>", []
+    for role, run in groupby(turns, key=lambda turn: turn[0]):
+        text += chat.OPENERS.get(role, f"[ROLE]{escaped(role)}[TEXT]")
+        for number, (_, said) in enumerate(run):
+            text += "[MORE]" * (number > 0) + escaped(said)
+            spans += [(len(text) - len(escaped(said)), len(text))] * (role == "assistant")
+        text += chat.CLOSERS.get(role, "[/ROLE]")
+    return text, spans
+
+
 def digests(rows):
     for conv_id, turns in conversations(rows):
         learned = "".join(text for role, text in turns if role == "assistant")
         spelled_out = "".join(f"{role}\n{text}\n" for role, text in turns)
-        yield conv_id, len(turns), sha256(spelled_out), len(learned), sha256(learned)
+        n_chars = len(plainly_formatted(turns)[0])
+        yield conv_id, len(turns), sha256(spelled_out), len(learned), sha256(learned), n_chars
 
 
 def test_the_template_merges_roles_and_masks_answers(table):
@@ -59,13 +78,13 @@ def test_any_turns_are_read_back_exactly(table, rows):
     formatted = chat.format_conversations(table(TURNS, rows))
     parsed = formatted.select("conv_id", chat.parse_turns(F.col("formatted"))).collect()
     assert {c: list(map(tuple, turns)) for c, turns in parsed} == dict(conversations(rows))
-    assert_rows(chat.audit_conversations(formatted).drop("formatted_chars"), digests(rows))
+    assert_rows(chat.audit_conversations(formatted), digests(rows))
 
 
 @given(texts=st.lists(_STRING, min_size=20, max_size=60))
 def test_escaped_text_holds_no_control_string(table, texts):
-    escaped = table("text string", zip(texts)).select(chat.escape(F.col("text"))).collect()
-    assert not any(control in row[0] for row in escaped for control in chat.CONTROL_STRINGS)
+    rows = table("text string", zip(texts)).select(chat.escape(F.col("text"))).collect()
+    assert not any(control in row[0] for row in rows for control in chat.CONTROL_STRINGS)
 
 
 @pytest.mark.parametrize("hot", [7, None])
@@ -73,13 +92,25 @@ def test_an_overlong_conversation_is_cut_into_bounded_parts(at_both_sizes, table
     rows = [(hot, i // 40, ["user", "assistant"][i % 3 > 0], f"t{i % 50}") for i in range(95)]
     rows += [(1, 0, "user", "x" * 200_000), (1, 1, "assistant", None)]
     parts = chat.format_conversations(table(TURNS, rows), max_turns=20)
-    sizes = parts.select("conv_id", "part", "n_parts", F.size(chat.parse_turns(F.col("formatted"))))
+    sizes = parts.select("conv_id", "part", "n_parts", F.size(chat._turns_of_part()))
     assert_rows(sizes, [(1, 0, 1, 2), *((hot, i, 5, 20) for i in range(4)), (hot, 4, 5, 15)])
-    assert_rows(chat.audit_conversations(parts).drop("formatted_chars"), digests(rows))
+    assert_rows(chat.audit_conversations(parts), digests(rows))
+
+
+@pytest.mark.parametrize("max_turns", [1, 7, chat.MAX_TURNS])
+def test_the_joined_text_and_mask_do_not_depend_on_the_cuts(table, max_turns):
+    roles = ["user", "assistant", "assistant", "[TEXT]", None, None, "system"]
+    rows = [(1, i, roles[i * i % 11 % 7], _PARTS[i % len(_PARTS)]) for i in range(99)]
+    rows += [(2, i, "assistant", "a") for i in range(chat.MAX_TURNS + 2)]
+    parts = chat.format_conversations(table(TURNS, rows), max_turns)
+    whole = chat.join_parts(parts).collect()
+    joined = {conv_id: (text, list(map(tuple, spans))) for conv_id, text, spans in whole}
+    assert joined == {conv_id: plainly_formatted(turns) for conv_id, turns in conversations(rows)}
+    assert_rows(chat.audit_conversations(parts), digests(rows))
 
 
 def test_the_sample_conversations_survive(spark, medium_dir):
     turns = spark.read.parquet(f"{medium_dir}/conversations.parquet")
     audited = chat.audit_conversations(chat.format_conversations(turns))
     rows = read_rows(medium_dir, "conversations", "conv_id", "turn", "role", "text")
-    assert_rows(audited.drop("formatted_chars"), digests(rows))
+    assert_rows(audited, digests(rows))
