@@ -21,6 +21,11 @@ BUCKET_BYTES = 4 << 20
 
 _RECORD_OVERHEAD_BYTES = 256
 _BUCKETS_PER_BLOCK = 4096
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def write_shuffled_shards(
@@ -31,16 +36,20 @@ def write_shuffled_shards(
     Each row gains `shard`, from 0, and `slot`, its gapless place in the shard. Row counts of shards
     are at most one apart. A shard is the folder `shard=N`, whose files hold the slots in the order
     of their names. The order depends on the rows, `seed` and `bucket_bytes`, not on how the input
-    is partitioned.
+    is partitioned. All columns count towards a row's place and a bucket's size.
 
     Null ids and texts are values like any other. Repeated rows each get a slot, in one bucket
     unless they would crowd it. An empty table gives an empty folder.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    records = docs.drop("shard", "slot").select(
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
-        (F.octet_length(or_empty("text")) + _RECORD_OVERHEAD_BYTES).alias("bytes"),
+    docs = docs.drop("shard", "slot")
+    # As JSON, columns of any type have a size and a hash.
+    rest = F.to_json(F.struct("*").dropFields("text"), _EXACT_TIMES)
+    n_bytes = F.octet_length(or_empty("text")).cast("long") + F.octet_length(rest)
+    records = docs.select(
+        F.xxhash64(F.lit(seed), "text", rest).alias("lot"),
+        (n_bytes + _RECORD_OVERHEAD_BYTES).alias("bytes"),
         F.struct("*").alias("record"),
     )
     records, lots = with_even_lots(records, bucket_bytes)

@@ -58,6 +58,19 @@ def test_odd_and_repeated_rows_all_get_a_slot(table, tmp_path):
     assert_rows(written.select("shard", "slot"), slots)
 
 
+def test_other_columns_decide_the_order_and_fill_the_buckets(spark, tmp_path):
+    def order(partitions):
+        docs = spark.range(60).repartition(partitions).selectExpr(
+            "1 AS doc_id", "'same' AS text", "map('n', id) AS extra", "repeat('x', 9000) AS wide"
+        )
+        path = tmp_path / str(partitions)
+        written = sharding.write_shuffled_shards(docs, str(path), 1, bucket_bytes=100_000)
+        assert len(list(path.glob("shard=0/*.parquet"))) == 6
+        return [row.extra["n"] for row in written.sort("slot").collect()]
+
+    assert order(1) == order(7) != list(range(60))
+
+
 def test_existing_output_is_never_replaced(table, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         sharding.write_shuffled_shards(table(DOCS, [(1, "a")]), str(tmp_path), 2)
