@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ WORD_START = "▁"
 
 _CODE_POINT_BITS = 21
 _NO_PIECE = -1
+# Words advance together, a place at a time. Few are longer than this; they go arc by arc instead.
+_LONG_WORD = 200
+_NODES_PER_CHUNK = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,8 @@ class Lattice:
         for nodes, sources in self._steps(reverse=True):
             onward = backward[nodes, None] + self._weights[nodes, : sources.shape[1]]
             backward[sources] = np.logaddexp(backward[sources], onward)
+        for sources, nodes, weights in self._arcs_of_long_words(reverse=True):
+            _propagate(backward, nodes[::-1], sources[::-1], weights[::-1])
 
         def uses(ends: np.ndarray, n: int) -> np.ndarray:
             return np.exp(forward[ends - n - 1] + self._weights[ends, n] + backward[ends])
@@ -105,11 +111,13 @@ class Lattice:
         for nodes, sources in self._steps():
             arriving = forward[sources] + self._weights[nodes, : sources.shape[1]]
             forward[nodes] = np.logaddexp.reduce(arriving, axis=1)
+        for sources, nodes, weights in self._arcs_of_long_words():
+            _propagate(forward, sources, nodes, weights)
         return forward
 
     def _steps(self, reverse: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per place in a word: that node of all words so long, and where its arcs come from."""
-        by_length = np.argsort(self._lengths)
+        by_length = np.argsort(self._lengths)[: np.count_nonzero(self._lengths <= _LONG_WORD)]
         starts, lengths = self._starts[by_length], self._lengths[by_length]
         spans = np.arange(1, self._weights.shape[1] + 1)
         places = range(1, lengths.max(initial=0) + 1)
@@ -117,6 +125,28 @@ class Lattice:
             nodes = starts[lengths.searchsorted(place) :] + place
             yield nodes, nodes[:, None] - spans[:place]
 
+    def _arcs_of_long_words(self, reverse: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+        """Chunk by chunk, the source, node and weight of the arcs that `_steps` leaves out."""
+        is_long = self._lengths > _LONG_WORD
+        for start, end in zip(self._starts[is_long], self._ends[is_long]):
+            firsts = range(start + 1, end + 1, _NODES_PER_CHUNK)
+            for first in reversed(firsts) if reverse else firsts:
+                weights = self._weights[first : min(first + _NODES_PER_CHUNK, end + 1)]
+                rows, spans = np.nonzero(np.isfinite(weights))
+                yield first + rows - spans - 1, first + rows, weights[rows, spans]
+
+
+def _propagate(
+    sums: np.ndarray, origins: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
+    """Add to each target, one arc after another and in log space, what arrives from its origin."""
+    cells = memoryview(sums)
+    for origin, target, weight in zip(origins.tolist(), targets.tolist(), weights.tolist()):
+        high, low = cells[origin] + weight, cells[target]
+        if high < low:
+            high, low = low, high
+        cells[target] = high + math.log1p(math.exp(low - high))
+
 
 def _build_trie(pieces: Sequence[str]) -> np.ndarray:
     """Sorted (node, code point) keys, the node that each leads to, and its piece if any."""

@@ -56,9 +56,19 @@ def test_the_lattice_sums_over_all_segmentations(words):
     assert lattice.expected_counts(counts) == pytest.approx(expected_uses(zip(words, counts)))
 
 
-def test_a_very_long_word_does_not_underflow():
-    (found,) = Lattice(["b" * 20_000], SMALL).log_likelihoods()
-    assert found == pytest.approx(SMALL.scores[0] + 20_000 * SMALL.scores[3])
+def test_a_word_of_a_million_characters_is_scored_whole():
+    (found,) = Lattice(["b" * 1_000_000], SMALL).log_likelihoods()
+    assert found == pytest.approx(SMALL.scores[0] + 1_000_000 * SMALL.scores[3])
+
+
+def test_long_words_get_the_same_sums_arc_by_arc(monkeypatch):
+    words, counts = ["ab", "ababébab😀abab" * 3, "b", "abébabab"], np.array([1, 2, 3, 4])
+    together = Lattice(words, SMALL)
+    expected = together.log_likelihoods(), together.expected_counts(counts)
+    monkeypatch.setattr("tabseries.llm.lattice._LONG_WORD", 4)
+    monkeypatch.setattr("tabseries.llm.lattice._NODES_PER_CHUNK", 5)
+    assert together.log_likelihoods() == pytest.approx(expected[0])
+    assert together.expected_counts(counts) == pytest.approx(expected[1])
 
 
 @pytest.mark.parametrize("rounds", [0, 1])
