@@ -5,13 +5,14 @@ sum is a product over words, and each distinct word of the corpus goes through t
 recursion once. The pieces are those of an existing vocabulary. Its scores are the model, or the
 starting point and prior of rounds of expectation maximisation on the corpus.
 
-Word counts cover the whole corpus and stay distributed; see `Segments` for the lookup.
+Word counts cover the whole corpus and stay distributed; see `TokenLookup`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,18 +24,16 @@ from pyspark.sql import functions as F
 
 from tabseries.llm.expressions import or_empty
 from tabseries.llm.lattice import Lattice, Vocabulary
+from tabseries.llm.lookup import WORDS, TokenLookup, Tokens
 from tabseries.llm.runtime import (
     CELLS,
     SEGMENT_BYTES,
     Segments,
     byte_strings,
-    pack,
-    runs,
     settle,
     ship_library,
     slices_by_weight,
     sum_cells,
-    unpack,
 )
 
 ADDED_COUNT = 0.5
@@ -43,6 +42,7 @@ PRIOR_PIECES = 1000.0
 _LATTICE_BYTES = 1 << 17
 # The end of a text counts as a token. No lower-cased word can look like this one.
 _END = "END"
+_ANSWER = np.dtype([("count", np.int64), ("score", np.float64)])
 
 
 class _Totals(NamedTuple):
@@ -73,26 +73,17 @@ def score_documents(
     ship_library(docs.sparkSession)
     held_out = ~F.coalesce(F.lit(learn_from), F.lit(False))
     texts = docs.select("doc_id", or_empty("text").alias("text"), held_out.alias("held_out"))
-    segments = Segments.of(texts, segment_bytes)
-    buckets = segments.count
-    asked = segments.ask(lambda rows: _count_words(rows, buckets), "words binary, counts binary")
-    asked = settle(asked, "words")
-    counted = segments.per_bucket(asked, _training_counts, "word binary, count long")
-    counted = settle(counted, "counts")
+    lookup = TokenLookup.ask(Segments.of(texts, segment_bytes), _count_words, WORDS, keep=True)
+    counted = settle(lookup.totals(_training_counts, "word binary, count long"), "counts")
     n_tokens, n_distinct = counted.agg(F.sum("count"), F.count("*")).first()
     totals = _Totals(n_tokens or 0, n_distinct)
     for _ in range(adaptation_rounds):
         vocabulary = _adapt(vocabulary, counted)
 
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    answers = segments.per_bucket(
-        asked,
-        lambda bucket: _answer(bucket, shared.value),
-        "asker int, part int, counts binary, scores binary",
-    )
-    return segments.with_answers(
-        answers,
-        lambda segment, answered: _add_up(segment, answered, buckets, totals),
+    return lookup.answer(
+        lambda words, counts: _answer(words, counts, shared.value),
+        partial(_add_up, buckets=lookup.buckets, totals=totals),
         f"""doc_id {texts.schema["doc_id"].dataType.simpleString()}, held_out boolean,
         n_tokens long, n_known long, train_tokens long, base_score double, score double""",
     )
@@ -123,33 +114,15 @@ def _tokenize(segment: pa.Table, buckets: int) -> _Tokenized:
     return _Tokenized(rows, words[order], bucket_of[order], word_of, row_of)
 
 
-def _count_words(segment: pa.Table, buckets: int) -> pa.Table:
+def _count_words(segment: pa.Table, buckets: int) -> Tokens:
     tokenized = _tokenize(segment, buckets)
     is_learned = ~tokenized.rows["held_out"].to_numpy()[tokenized.row_of]
     counts = np.bincount(tokenized.word_of[is_learned], minlength=len(tokenized.words))
-    bucket, bounds = runs(tokenized.buckets)
-    return pa.table(
-        {
-            "bucket": bucket.astype(np.int32),
-            "asker": pa.repeat(segment["segment"][0], len(bucket)),
-            "words": [b" ".join(words) for words in np.split(tokenized.words, bounds[1:-1])],
-            "counts": pack(counts.astype(np.uint32), bounds),
-        }
-    )
-
+    return Tokens(tokenized.buckets, tokenized.words, counts)
 
-def _merge(bucket: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's distinct words, their counts, which one each entry is, and each asker's bounds."""
-    entries = pc.split_pattern(bucket["words"].combine_chunks(), " ")
-    encoded = entries.flatten().dictionary_encode()
-    which = encoded.indices.to_numpy()
-    counts = np.bincount(which, unpack(bucket["counts"], np.uint32)).astype(np.int64)
-    return encoded.dictionary, counts, which, entries.offsets.to_numpy()
 
-
-def _training_counts(bucket: pa.Table) -> pa.Table:
-    words, counts, _, _ = _merge(bucket)
-    return pa.table({"word": words, "count": counts}).filter(counts > 0)
+def _training_counts(words: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table({"word": pa.array(words, pa.binary()), "count": counts}).filter(counts > 0)
 
 
 def _lattices(words: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[slice, Lattice]]:
@@ -179,26 +152,17 @@ def _adapt(vocabulary: Vocabulary, counted: DataFrame) -> Vocabulary:
     return replace(vocabulary, scores=np.log(weights / weights.sum()))
 
 
-def _answer(bucket: pa.Table, vocabulary: Vocabulary) -> pa.Table:
-    distinct, counts, which, bounds = _merge(bucket)
-    words = byte_strings(distinct)
+def _answer(words: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     scores = np.empty(len(words))
     for part, lattice in _lattices(words, vocabulary):
         scores[part] = lattice.log_likelihoods()
     scores[words == _END.encode()] = vocabulary.scores[Vocabulary.END]
-    return pa.table(
-        {
-            "asker": bucket["asker"],
-            "part": bucket["bucket"],
-            "counts": pack(counts[which], bounds),
-            "scores": pack(scores[which] / np.log(10), bounds),
-        }
-    )
+    return np.rec.fromarrays([counts, scores / np.log(10)], dtype=_ANSWER)
 
 
-def _add_up(segment: pa.Table, answers: pa.Table, buckets: int, totals: _Totals) -> pa.Table:
-    tokenized, answers = _tokenize(segment, buckets), answers.sort_by("part")
-    counts = unpack(answers["counts"], np.int64)
+def _add_up(segment: pa.Table, answered: bytes, buckets: int, totals: _Totals) -> pa.Table:
+    tokenized, answers = _tokenize(segment, buckets), np.frombuffer(answered, _ANSWER)
+    counts = answers["count"]
     base = np.log10((counts + ADDED_COUNT) / (totals.tokens + ADDED_COUNT * (totals.distinct + 1)))
 
     def per_row(of_word: np.ndarray) -> np.ndarray:
@@ -212,6 +176,6 @@ def _add_up(segment: pa.Table, answers: pa.Table, buckets: int, totals: _Totals)
             "n_known": per_row(counts > 0).astype(np.int64),
             "train_tokens": np.full(segment.num_rows, totals.tokens),
             "base_score": per_row(base),
-            "score": per_row(unpack(answers["scores"], np.float64)),
+            "score": per_row(answers["score"]),
         }
     )

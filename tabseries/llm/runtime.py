@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import math
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -22,11 +24,16 @@ from tabseries.workspace import SMALL_TABLE_TASKS, estimated_bytes, materialize,
 
 SEGMENT_BYTES = 8 << 20
 SPREAD_BYTES = 128 << 20
+NARROW_TASK_BYTES = 32 << 20
 CELLS = "cell long, value double"
 
 _ROW_BYTES = 64
+_SEGMENTS_PER_TASK = 32
+_MAX_TASKS = 1 << 24
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()
+_cleanup_users: dict[SparkSession, tuple[int, str]] = {}
+_cleanup_lock = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -63,18 +70,34 @@ def spread(docs: DataFrame) -> DataFrame:
 
 def settle(df: DataFrame, label: str) -> DataFrame:
     """Materialize `df` and free its shuffle files at once, not at some later garbage collection."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _eager_shuffle_cleanup(df.sparkSession):
         return materialize(df, label)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def settle_narrow(df: DataFrame, label: str) -> DataFrame:
-    """`settle` with one task and file per core, for cheap steps on a few numbers per row."""
-    return settle(df.coalesce(df.sparkSession.sparkContext.defaultParallelism), label)
+    """`settle` for cheap steps, with no more tasks than the cores or the bytes read call for."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, n_bytes // NARROW_TASK_BYTES)
+    return settle(df.coalesce(min(tasks, _MAX_TASKS)), label)
+
+
+@contextmanager
+def _eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so the last of several threads to leave restores it."""
+    with _cleanup_lock:
+        users, before = _cleanup_users.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _cleanup_users[spark] = users + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            users, before = _cleanup_users.pop(spark)
+            if users > 1:
+                _cleanup_users[spark] = users - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def with_even_lots(records: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -103,13 +126,9 @@ def with_even_lots(records: DataFrame, max_bytes: int) -> tuple[DataFrame, DataF
 
 @dataclass(frozen=True)
 class Segments:
-    """Documents dealt evenly into `count` numbered segments, for corpus-wide lookups.
+    """Documents dealt evenly into `count` numbered segments, each small enough for one task.
 
-    A segment sends each of its distinct tokens to one of `count` hash buckets once, and gets one
-    answer back. So no token, however common, brings a bucket more than one entry per segment, and
-    nothing is broadcast. Copies of a text spread by their ids, and masses of one row by position.
-
-    A question is a row with a `bucket` and its segment as `asker`; an answer keeps the `asker`.
+    Copies of a text spread by their ids, and masses of one row by position.
     """
 
     rows: DataFrame
@@ -124,27 +143,12 @@ class Segments:
         size = lots.agg(F.sum("bytes")).first()[0]
         spark, needed = docs.sparkSession, math.ceil((size or 1) / segment_bytes)
         cores = spark.sparkContext.defaultParallelism
-        tasks = max(min(needed, shuffle_partitions(spark)), 2 * cores)
+        tasks = max(min(needed, shuffle_partitions(spark)), 2 * cores, needed // _SEGMENTS_PER_TASK)
         count = tasks * math.ceil(needed / tasks)
         segment = F.pmod("lot", F.lit(count)).cast("int").alias("segment")
         return cls(rows.select(*docs.columns, segment), count, tasks)
 
-    def ask(self, questions_of: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-        grouped = self._by("segment", self.rows)
-        return grouped.applyInArrow(questions_of, f"bucket int, asker int, {columns}")
-
-    def per_bucket(
-        self, questions: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        return self._by("bucket", questions).applyInArrow(answer, schema)
-
-    def with_answers(
-        self, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        paired = self._by("segment", self.rows).cogroup(self._by("asker", answers))
-        return paired.applyInArrow(finish, schema)
-
-    def _by(self, number: str, df: DataFrame) -> GroupedData:
+    def grouped(self, df: DataFrame, number: str) -> GroupedData:
         """Groups go to the tasks in turn. Hashing would give some several times their share."""
         return df.repartitionById(self.tasks, number).groupBy(number)
 

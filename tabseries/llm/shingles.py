@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabseries.llm.runtime import Segments, byte_strings, pack, runs, settle, ship_library, unpack
+from tabseries.llm.lookup import SLOTS, TokenLookup, Tokens
+from tabseries.llm.runtime import Segments, byte_strings, settle, ship_library
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GRADES_PER_DOUBLING = 2
@@ -39,13 +42,10 @@ def shingle_sets(docs: DataFrame, width: int, min_percent: int, segment_bytes: i
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     segments = Segments.of(texts, segment_bytes)
-    buckets = segments.count
-    asked = segments.ask(
-        lambda segment: _count_slots(segment, width, buckets), "slots binary, counts binary"
-    )
-    reduced = segments.with_answers(
-        segments.per_bucket(asked, _grade_slots, "asker int, part int, grades binary"),
-        lambda segment, answered: _reduce_sets(segment, answered, width, buckets, min_percent),
+    lookup = TokenLookup.ask(segments, partial(_count_slots, width=width), SLOTS)
+    reduced = lookup.answer(
+        _grade_slots,
+        partial(_reduce_sets, width=width, buckets=lookup.buckets, min_percent=min_percent),
         "doc_id long, size long, digest binary, tokens array<long>",
     )
     return settle(reduced, "sets")
@@ -58,36 +58,23 @@ def _sets_and_slots(
     return sets, np.concatenate(sets) % np.uint64(buckets << 32)
 
 
-def _count_slots(segment: pa.Table, width: int, buckets: int) -> pa.Table:
+def _count_slots(segment: pa.Table, buckets: int, width: int) -> Tokens:
     slots, counts = np.unique(_sets_and_slots(segment, width, buckets)[1], return_counts=True)
-    bucket, bounds = runs(slots >> 32)
-    return pa.table(
-        {
-            "bucket": bucket.astype(np.int32),
-            "asker": pa.repeat(segment["segment"][0], len(bucket)),
-            "slots": pack(slots.astype(np.uint32), bounds),
-            "counts": pack(counts.astype(np.uint32), bounds),
-        }
-    )
+    return Tokens(slots >> 32, slots.astype(np.uint32), counts)
 
 
-def _grade_slots(asked: pa.Table) -> pa.Table:
-    """Answer with each slot's count on a logarithmic scale, on which only a count of 1 is 0."""
-    _, which = np.unique(unpack(asked["slots"], np.uint32), return_inverse=True)
-    totals = np.bincount(which, unpack(asked["counts"], np.uint32))
-    grades = np.ceil(_GRADES_PER_DOUBLING * np.log2(totals)).astype(np.uint8)[which]
-    bounds = np.cumsum([0, *map(len, byte_strings(asked["slots"]))]) // 4
-    packed = pack(grades, bounds)
-    return pa.table({"asker": asked["asker"], "part": asked["bucket"], "grades": packed})
+def _grade_slots(_slots: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each slot's count on a logarithmic scale, on which only a count of 1 is 0."""
+    return np.ceil(_GRADES_PER_DOUBLING * np.log2(totals)).astype(np.uint8)
 
 
 def _reduce_sets(
-    segment: pa.Table, answers: pa.Table, width: int, buckets: int, min_percent: int
+    segment: pa.Table, answers: bytes, width: int, buckets: int, min_percent: int
 ) -> pa.Table:
     sets, slots = _sets_and_slots(segment, width, buckets)
     sizes = np.array([len(tokens) for tokens in sets], np.int64)
     _, which = np.unique(slots, return_inverse=True)
-    grades = unpack(answers.sort_by("part")["grades"], np.uint8)[which]
+    grades = np.frombuffer(answers, np.uint8)[which]
     digests, shared = [None] * len(sets), [None] * len(sets)
     for index, (tokens, own) in enumerate(zip(sets, np.split(grades, np.cumsum(sizes)[:-1]))):
         n_shared = np.count_nonzero(own)

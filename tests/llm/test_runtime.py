@@ -1,4 +1,5 @@
 from collections import Counter
+from contextlib import ExitStack
 
 from tabseries.llm import runtime
 from tabseries.llm.jaccard import Similarity, near_duplicate_groups
@@ -43,3 +44,23 @@ def test_repeats_in_different_segments_get_equal_results(spark):
     docs = third_repeated(spark)
     groups = near_duplicate_groups(docs, Similarity(segment_bytes=2000))
     assert_rows(groups, [(row.doc_id, 1, row.doc_id) for row in docs.collect()])
+
+
+def test_narrow_steps_get_tasks_by_the_bytes_that_they_read(spark, monkeypatch):
+    def files():
+        return len(runtime.settle_narrow(spark.range(0, 6400, 1, 64), "ids").inputFiles())
+
+    assert files() == min(spark.sparkContext.defaultParallelism, 64)
+    monkeypatch.setattr(runtime, "NARROW_TASK_BYTES", 8 * 100)
+    assert files() == 64
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(runtime._SHUFFLE_CLEANUP)
+    first, second = ExitStack(), ExitStack()
+    for writer in (first, second):
+        writer.enter_context(runtime._eager_shuffle_cleanup(spark))
+    first.close()
+    assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == "true"
+    second.close()
+    assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == before
