@@ -2,8 +2,10 @@
 
 Document frequencies are counted over all labelled documents. The weights are fitted on a bounded
 sample by follow-the-regularised-leader with L1 and L2 penalties (McMahan et al., 2013): in each
-epoch, tasks run through their shards from a common state, and their changes are averaged. Then a
-temperature is fitted on sampled documents that the weights have not seen.
+epoch, tasks run through their shards from a common state, and each feature's state is averaged over
+the shards that have it. A shard is sent the state of its own features only, and nothing but the
+final weights that are not zero is collected. Then a temperature is fitted on sampled documents that
+the weights have not seen.
 """
 
 from __future__ import annotations
@@ -14,11 +16,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tabseries.frames import literal_frame
 from tabseries.llm.expressions import with_fields
-from tabseries.llm.runtime import CELLS, byte_strings, settle_narrow, ship_library, sum_cells
+from tabseries.llm.runtime import (
+    CELLS,
+    byte_strings,
+    pack,
+    runs,
+    settle,
+    settle_narrow,
+    ship_library,
+    sum_cells,
+    unpack,
+)
 from tabseries.operators.joins import lookup_join
 from tabseries.operators.ordering import top_per_group
 
@@ -27,6 +40,7 @@ TEMPERATURES = np.geomspace(0.02, 20, 121)
 
 _MIXER = np.uint32(0x9E3779B1)
 _STRIPE_DOCUMENTS = 1000
+_STATE = "shard int, block int, features binary, state binary"
 
 
 @dataclass(frozen=True)
@@ -54,10 +68,12 @@ class Training:
 
     Every `calibration_stride`-th of them is kept for the temperature. The rest form shards of
     about `shard_documents`, so the model depends on the data and not on the size of the cluster.
+    More than `max_languages`, or than `max_weights` that are not zero, is an error.
     """
 
     sample_per_language: int = 2000
     max_languages: int = 256
+    max_weights: int = 16_000_000
     calibration_stride: int = 5
     shard_documents: int = 500
     epochs: int = 4
@@ -67,12 +83,35 @@ class Training:
     l2: float = 0.001
 
 
+@dataclass(frozen=True)
+class Weights:
+    """The weights that are not zero. Those of feature f lie from `starts[f]` to `starts[f + 1]`."""
+
+    starts: np.ndarray
+    languages: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.Table, n_features: int) -> Weights:
+        """From rows of `feature`, `language` and `value`."""
+        features, languages, values = (column.to_numpy() for column in cells.sort_by("feature"))
+        return cls(np.searchsorted(features, np.arange(n_features + 1)), languages, values)
+
+    def times(self, features: np.ndarray, values: np.ndarray, n_languages: int) -> np.ndarray:
+        """Each language's inner product with a sparse vector."""
+        ends = self.starts[features + 1]
+        sizes = ends - self.starts[features]
+        cells = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        products = self.values[cells] * np.repeat(values, sizes)
+        return np.bincount(self.languages[cells], products, n_languages).astype(float)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
     ngrams: Ngrams
     idf: np.ndarray
-    weights: np.ndarray
+    weights: Weights | None = None
     temperature: float = 1.0
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +121,7 @@ class LanguageModel:
         return features, values / (np.sqrt(np.square(values).sum()) or 1)
 
     def logits(self, text: str) -> np.ndarray:
-        features, values = self.vector(text)
-        return np.einsum("f,fl->l", values, self.weights.take(features, axis=0)).astype(float)
+        return self.weights.times(*self.vector(text), len(self.languages))
 
     def predict(self, text: str) -> tuple[str, float]:
         if not self.languages or not _has_letter(text):
@@ -106,9 +144,8 @@ def train_language_model(
     sizes = dict(sample.groupBy("lang").count().limit(training.max_languages + 1).collect())
     if len(sizes) > training.max_languages:
         raise ValueError(f"lang has more than max_languages={training.max_languages} values")
-    shape = (1 << ngrams.bits, len(sizes))
     idf = _inverse_document_frequencies(labelled, ngrams)
-    model = LanguageModel(tuple(sorted(sizes)), ngrams, idf, np.zeros(shape, np.float32))
+    model = LanguageModel(tuple(sorted(sizes)), ngrams, idf)
     if not sizes:
         return model
     calibrates = F.col("place") % training.calibration_stride == 0
@@ -121,7 +158,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its calibrated probability `score` to every row, from `text` alone.
 
     A text that is null or has no letter gets `UNDETERMINED` and 0, as do all texts if the model
-    knows no language.
+    knows no language. Of equally probable languages, the first by code points is taken.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -182,44 +219,106 @@ def _inverse_document_frequencies(labelled: DataFrame, ngrams: Ngrams) -> np.nda
 
 def _fit_weights(
     sample: DataFrame, model: LanguageModel, shards: int, training: Training
-) -> np.ndarray:
-    context = sample.sparkSession.sparkContext
-    dealt = sample.withColumn("shard", F.pmod(F.hash("lot"), F.lit(shards)))
-    sharded = dealt.repartitionById(shards, "shard")
-    state = np.zeros((2, *model.weights.shape), np.float32)
-    untrained = replace(model, weights=model.weights[:0])
+) -> Weights:
+    """The state travels as rows of `_STATE`, between the shards and as many blocks of features."""
+    shared, n_languages = sample.sparkSession.sparkContext.broadcast(model), len(model.languages)
+
+    def by(number: str, df: DataFrame) -> GroupedData:
+        return df.repartitionById(shards, number).groupBy(number)
+
+    def after_epoch(state: DataFrame, epoch: int) -> DataFrame:
+        def run(shard: pa.Table, start: pa.Table) -> pa.Table:
+            return _run_epoch(shard, start, shared.value, epoch, shards, training)
+
+        return settle(texts.cogroup(by("shard", state)).applyInArrow(run, _STATE), "ftrl-state")
+
+    texts = by("shard", sample.withColumn("shard", F.pmod(F.hash("lot"), F.lit(shards))))
+    ends = start = literal_frame(sample.sparkSession, [], _STATE)
     for epoch in range(training.epochs):
-        shared = context.broadcast((untrained, state, epoch))
-        changes = sharded.groupBy("shard").applyInArrow(
-            lambda shard: _run_epoch(shard, *shared.value, training), CELLS
-        )
-        mean_change = sum_cells(changes, state.size).reshape(state.shape) / shards
-        state = (state + mean_change).astype(np.float32)
-        shared.destroy()
-    return ftrl_weights(*state, training)
+        ends = after_epoch(start, epoch)
+        start = by("block", ends).applyInArrow(lambda block: _mix(block, n_languages), _STATE)
+    cells = by("block", ends).applyInArrow(
+        lambda block: _nonzero_weights(block, n_languages, training),
+        "feature int, language short, value float",
+    )
+    cells = settle(cells, "weights")
+    shared.destroy()
+    if cells.count() > training.max_weights:
+        raise ValueError(f"more than max_weights={training.max_weights} are not zero; raise l1")
+    return Weights.of(cells.toArrow(), len(model.idf))
 
 
 def _run_epoch(
-    shard: pa.Table, model: LanguageModel, start: np.ndarray, epoch: int, training: Training
+    shard: pa.Table,
+    start: pa.Table,
+    model: LanguageModel,
+    epoch: int,
+    blocks: int,
+    training: Training,
 ) -> pa.Table:
-    """One update per document, in a repeatable order; returns what changed in the state."""
+    """One update per document, in a repeatable order; returns the state of the shard's features."""
     in_order = shard.sort_by([("lot", "ascending"), ("lang", "ascending")])
     shuffled = in_order.take(np.random.default_rng(epoch).permutation(shard.num_rows))
-    state = start.copy()
-    for language, text in zip(shuffled["lang"].to_pylist(), _decoded(shuffled["text"])):
-        features, values = model.vector(text)
-        z, squares = state.take(features, axis=1)
+    vectors = [model.vector(text) for text in _decoded(shuffled["text"])]
+    own = np.flatnonzero(np.bincount(np.concatenate([features for features, _ in vectors])))
+    own = own[np.argsort(own % blocks, kind="stable")].astype(np.uint32)
+    row_of = np.empty(len(model.idf), np.int64)
+    row_of[own] = np.arange(len(own))
+    state = np.zeros((len(own), 2, len(model.languages)), np.float32)
+    for features, values in _unpacked(start, len(model.languages)):
+        state[row_of[features]] = values
+
+    for language, (features, values) in zip(shuffled["lang"].to_pylist(), vectors):
+        rows = row_of[features]
+        z, squares = state.take(rows, axis=0).swapaxes(0, 1).copy()
         weights = ftrl_weights(z, squares, training)
         errors = np.exp(_log_softmax(np.einsum("f,fl->l", values, weights)))
         errors[model.languages.index(language)] -= 1
         gradient = np.outer(values, errors)
         grown = squares + np.square(gradient)
         slowdown = (np.sqrt(grown) - np.sqrt(squares)) / training.alpha
-        state[0, features] = z + gradient - slowdown * weights
-        state[1, features] = grown
-    change = (state - start).ravel()
-    cells = np.flatnonzero(change)
-    return pa.table({"cell": cells, "value": change[cells].astype(float)})
+        state[rows] = np.stack([z + gradient - slowdown * weights, grown], axis=1)
+
+    block, bounds = runs(own % blocks)
+    return pa.table(
+        {
+            "shard": pa.repeat(shard["shard"][0], len(block)),
+            "block": block.astype(np.int32),
+            "features": pack(own, bounds),
+            "state": pack(state, bounds * state[0].size),
+        }
+    )
+
+
+def _unpacked(rows: pa.Table, n_languages: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per row of `_STATE`: its features, and each one's z and summed squares by language."""
+    for features, state in zip(rows["features"], rows["state"]):
+        values = np.frombuffer(state.as_buffer(), np.float32).reshape(-1, 2, n_languages)
+        yield np.frombuffer(features.as_buffer(), np.uint32), values
+
+
+def _mean_state(block: pa.Table, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
+    features, holders = np.unique(unpack(block["features"], np.uint32), return_counts=True)
+    sums = np.zeros((len(features), 2, n_languages))
+    for own, values in _unpacked(block, n_languages):
+        sums[np.searchsorted(features, own)] += values
+    return features, (sums / holders[:, None, None]).astype(np.float32)
+
+
+def _mix(block: pa.Table, n_languages: int) -> pa.Table:
+    """Give every shard back the mean state of the features that it sent."""
+    features, means = _mean_state(block, n_languages)
+    sent = (own for own, _ in _unpacked(block, n_languages))
+    states = [means[np.searchsorted(features, own)].tobytes() for own in sent]
+    return block.drop_columns("state").append_column("state", pa.array(states, pa.binary()))
+
+
+def _nonzero_weights(block: pa.Table, n_languages: int, training: Training) -> pa.Table:
+    features, means = _mean_state(block, n_languages)
+    weights = ftrl_weights(means[:, 0], means[:, 1], training)
+    rows, languages = np.nonzero(weights)
+    places = features[rows].astype(np.int32), languages.astype(np.int16)
+    return pa.table([*places, weights[rows, languages]], ["feature", "language", "value"])
 
 
 def _fit_temperature(sample: DataFrame, model: LanguageModel) -> float:

@@ -2,11 +2,14 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tabseries.llm import language
 from tabseries.llm.language import Ngrams, Training, identify_languages, train_language_model
 from tests.support import assert_rows
 
@@ -21,6 +24,13 @@ def examples(seed, count):
     return [(lang, "".join(generator.choices(LETTERS[lang], k=25))) for lang in languages]
 
 
+def dense(model):
+    starts, matrix = model.weights.starts, np.zeros((len(model.idf), len(model.languages)))
+    features = np.repeat(np.arange(len(model.idf)), np.diff(starts))
+    matrix[features, model.weights.languages] = model.weights.values
+    return matrix
+
+
 def log_loss(model, rows):
     logits = np.array([model.logits(text) for _, text in rows]) / model.temperature
     truth = [model.languages.index(lang) for lang, _ in rows]
@@ -47,17 +57,17 @@ def test_frequencies_cover_all_rows_and_the_model_ignores_the_layout(table):
         for n in (1, 5)
     )
     assert first.languages == ("aa", "bb", "жж")
-    assert np.allclose(first.weights, second.weights, atol=1e-5)
+    assert np.allclose(dense(first), dense(second), atol=1e-5)
     of_q = first.idf[Ngrams().count("q")[0]]
     assert sorted(of_q) == pytest.approx([1, *[1 + math.log(300 / 100)] * 4])
 
 
 def test_the_l1_penalty_makes_weights_exactly_zero(table):
     docs = table(LABELLED, examples(1, 300))
-    dense, sparse = (
+    full, sparse = (
         train_language_model(docs, NGRAMS, Training(epochs=1, l1=l1)).weights for l1 in (0, 0.3)
     )
-    assert 0 < np.count_nonzero(sparse) < 0.5 * np.count_nonzero(dense)
+    assert 0 < len(sparse.values) < 0.5 * len(full.values) and sparse.values.all()
 
 
 def test_texts_without_letters_and_models_without_languages(table):
@@ -67,3 +77,108 @@ def test_texts_without_letters_and_models_without_languages(table):
     assert_rows(identify_languages(docs, single), nothing + [("é", 1.0, "aa")] * 2)
     empty = train_language_model(table(LABELLED, []), NGRAMS)
     assert_rows(identify_languages(docs, empty), nothing + [("é", 0.0, "und")] * 2)
+
+
+def feature_of(ngram):
+    state = 0
+    for character in ngram:
+        state = ((state ^ state >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+    return state >> 32 - NGRAMS.bits
+
+
+def plain_vectors(texts):
+    """Each text's TF-IDF vector, as a dictionary."""
+    counts = {}
+    for text in texts:
+        padded = f" {text} "
+        ngrams = (padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
+        counts[text] = Counter(map(feature_of, ngrams))
+    spread, vectors = Counter(feature for text in texts for feature in counts[text]), {}
+    for text, own in counts.items():
+        idf = {f: 1 + math.log((1 + len(texts)) / (1 + spread[f])) for f in own}
+        values = {f: (1 + math.log(n)) * idf[f] for f, n in own.items()}
+        vectors[text] = {f: value / math.hypot(*values.values()) for f, value in values.items()}
+    return vectors
+
+
+def plain_weight(z, squares, training):
+    if abs(z) <= training.l1:
+        return 0.0
+    rate = (training.beta + math.sqrt(squares)) / training.alpha + training.l2
+    return (math.copysign(training.l1, z) - z) / rate
+
+
+def plain_chances(vector, state, training, temperature=1):
+    def logit(lang):
+        cells = ((x, state.get((f, lang), (0, 0))) for f, x in vector.items())
+        return sum(x * plain_weight(*cell, training) for x, cell in cells)
+
+    highest = max(map(logit, LETTERS))
+    odds = {lang: math.exp((logit(lang) - highest) / temperature) for lang in LETTERS}
+    return {lang: odd / sum(odds.values()) for lang, odd in odds.items()}
+
+
+def plain_ftrl(shards, vectors, training):
+    """The mixed z and summed squares of every feature and language."""
+    mixed = {}
+    for epoch in range(training.epochs):
+        ends = defaultdict(list)
+        for rows in shards:
+            cells = {(f, lang) for row in rows for f in vectors[row.text] for lang in LETTERS}
+            state = {cell: mixed.get(cell, (0, 0)) for cell in cells}
+            for row in (rows[i] for i in np.random.default_rng(epoch).permutation(len(rows))):
+                for lang, chance in plain_chances(vectors[row.text], state, training).items():
+                    for f, x in vectors[row.text].items():
+                        (z, squares), gradient = state[f, lang], x * (chance - (lang == row.lang))
+                        step = math.sqrt(squares + gradient**2) - math.sqrt(squares)
+                        pull = step / training.alpha * plain_weight(z, squares, training)
+                        state[f, lang] = z + gradient - pull, squares + gradient**2
+            for cell, end in state.items():
+                ends[cell].append(end)
+        mixed = {cell: tuple(np.mean(found, axis=0)) for cell, found in ends.items()}
+    return mixed
+
+
+def test_vectors_weights_and_temperature_equal_a_plain_version(table):
+    rows, training = examples(3, 60), Training(1000, shard_documents=20, epochs=2)
+    model = train_language_model(table(LABELLED, rows), NGRAMS, training)
+    vectors = plain_vectors([text for _, text in rows])
+    for text, vector in vectors.items():
+        assert dict(zip(*model.vector(text))) == pytest.approx(vector, rel=1e-5)
+
+    sample = language._sample(table(LABELLED, rows), training.sample_per_language)
+    sample = sample.withColumn("shard", F.pmod(F.hash("lot"), F.lit(3))).sort("lot").collect()
+    shards = [[row for row in sample if row.shard == n and row.place % 5] for n in range(3)]
+    state, expected = plain_ftrl(shards, vectors, training), np.zeros_like(dense(model))
+    for (feature, lang), cell in state.items():
+        expected[feature, model.languages.index(lang)] = plain_weight(*cell, training)
+    assert np.allclose(dense(model), expected, atol=1e-4) and expected.max() > 1
+
+    unseen = [row for row in sample if row.place % 5 == 0]
+    doubt = 1 / (len(unseen) + 2)
+
+    def loss(temperature):
+        return -sum(
+            (doubt / 3 + (1 - doubt) * (lang == row.lang)) * math.log(p or 1e-300)
+            for row in unseen
+            for lang, p in plain_chances(vectors[row.text], state, training, temperature).items()
+        )
+
+    assert model.temperature == min(language.TEMPERATURES, key=loss)
+
+
+def test_of_equally_probable_languages_the_first_is_taken(table):
+    docs = table(LABELLED, [("жж", "x"), ("bb", "y")])
+    model = train_language_model(docs, NGRAMS, Training(l1=100, epochs=1))
+    assert_rows(identify_languages(docs, model).select("lang_pred", "score"), [("bb", 0.5)] * 2)
+
+
+def test_many_languages_keep_only_the_weights_that_they_use(table):
+    generator = random.Random(4)
+    alphabets = {f"l{n}": [chr(0x4E00 + 3 * n + i) for i in range(3)] for n in range(150)}
+    rows = [(n, "".join(generator.choices(alphabets[n], k=40))) for n in list(alphabets) * 8]
+    model = train_language_model(table(LABELLED, rows[150:]), training=Training(epochs=2))
+    assert [model.predict(text)[0] for _, text in rows[:150]] == list(alphabets)
+    assert len(model.weights.values) < 0.01 * 150 * len(model.idf)
+    with pytest.raises(ValueError, match="max_weights"):
+        train_language_model(table(LABELLED, rows[:9]), NGRAMS, Training(max_weights=5, epochs=1))
