@@ -1,7 +1,8 @@
 """Find benchmark passages in training documents, and remove the passages or the documents.
 
-The benchmark's word windows form a broadcast hash set. Documents are scanned where they lie, in
-generated code and without Python; only verified hits are shuffled.
+The hashes of the benchmark's word windows form a broadcast set. Documents are scanned where they
+lie, in generated code and without Python. Only windows with a known hash go on, to be verified by
+their words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tabseries.llm.expressions import (
     total,
     unused_name,
 )
-from tabseries.llm.runtime import settle
+from tabseries.llm.runtime import settle, settle_narrow
 from tabseries.operators.joins import lookup_join
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -31,8 +32,12 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 BROADCAST_BYTES = 64 << 20
+OMISSION = "…"
 
-_ENTRY_OVERHEAD_BYTES = 128
+# Hashes are broadcast in this many arrays at most, so that a large set costs eight bytes a window.
+_SET_ROWS = 1 << 18
+_ROW_BYTES = 128
+_SPAN_BYTES = 32
 
 
 def measure_contamination(
@@ -55,39 +60,65 @@ def measure_contamination(
 
     Null and empty texts have no words, as documents and as items. Repeated documents each get
     their result; repeated items count once. An item without an id hits words but is not listed.
-    A benchmark beyond `broadcast_bytes` is cut into parts of that size, with one scan for each.
+    One scan takes `broadcast_bytes` / 8 windows, by default eight million; more take more scans.
     """
-    key, found = unused_name(docs, "text_key"), unused_name(docs, "found")
-    hits = _hits_by_text(docs, benchmark, window_words, min_hit_percent, broadcast_bytes)
+    key, found, mix = (unused_name(docs, stem) for stem in ("text_key", "found", "mix"))
+    windows = _windows(benchmark, window_words)
+    occurrences = _occurrences(docs, windows, broadcast_bytes)
+    mixes, items = _item_mixes(occurrences, windows)
+    hits = _hits_by_text(occurrences, min_hit_percent).join(mixes, "text_key")
     # Words are counted before the join, so that a caller who drops `text` never shuffles it.
     n_words = F.size(matches(or_empty("text"), WORD)).cast("long")
     keyed = docs.withColumns({key: _text_key(), "n_words": n_words})
-    if_clean = {"n_hit": 0, "item_ids": [], "hit_windows": [], "contaminated": False}
-    results = hits.select(F.col("text_key").alias(key), F.struct(*if_clean).alias(found))
+    if_clean = {"n_hit": 0, "hit_windows": [], "contaminated": False}
+    results = hits.select("text_key", F.struct(*if_clean), "mix").toDF(key, found, mix)
     filled = {name: F.coalesce(F.col(found)[name], F.lit(if_clean[name])) for name in if_clean}
-    return lookup_join(keyed, results, [key], "left").withColumns(filled).drop(key, found)
+    measured = lookup_join(keyed.drop("item_ids"), results, [key], "left").withColumns(filled)
+    listed = lookup_join(measured, items.toDF(mix, "item_ids"), [mix], "left")
+    return listed.withColumn("item_ids", F.coalesce("item_ids", F.lit([]))).drop(key, found, mix)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows that `measure_contamination` does not find contaminated, unchanged."""
-    key = unused_name(docs, "text_key")
-    flagged = _hits_by_text(docs, benchmark, **options).where("contaminated").select("text_key")
-    flagged = settle(flagged.toDF(key), "contaminated")
-    keyed = docs.withColumn(key, _text_key())
+def remove_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    drop: bool = True,
+    cut: bool = True,
+    window_words: int = WINDOW_WORDS,
+    min_hit_percent: int = MIN_HIT_PERCENT,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """`drop` the rows that `measure_contamination` flags, and `cut` the hits out of the others.
+
+    A cut leaves `OMISSION`, repeated until it is no word of the benchmark. So the words on both
+    sides never join to a new hit. Other rows and columns stay as they are, null texts included.
+    """
+    key, found = unused_name(docs, "text_key"), unused_name(docs, "found")
+    windows = _windows(benchmark, window_words)
+    hits = _hits_by_text(_occurrences(docs, windows, broadcast_bytes), min_hit_percent)
+    goes = F.col("contaminated") & F.lit(drop)
+    verdict = F.struct(goes.alias("goes"), F.when(~goes, F.col("hit_windows")).alias("cuts"))
+    verdicts = hits.where(goes | F.lit(cut)).select("text_key", verdict).toDF(key, found)
+    verdicts, keyed = settle(verdicts, "verdicts"), docs.withColumn(key, _text_key())
+    text, cuts = F.col("text"), F.col(found)["cuts"]
+    n_bytes = _ROW_BYTES + _SPAN_BYTES * F.coalesce(F.array_size(cuts).cast("long"), F.lit(0))
     # Sparing the whole corpus a shuffle is worth as large a broadcast as the benchmark's.
-    if flagged.count() * _ENTRY_OVERHEAD_BYTES <= options.get("broadcast_bytes", BROADCAST_BYTES):
-        return keyed.join(F.broadcast(flagged), key, "left_anti").drop(key)
-    return lookup_join(keyed, flagged, [key], "left_anti").drop(key)
+    if (verdicts.agg(F.sum(n_bytes)).first()[0] or 0) <= broadcast_bytes:
+        judged = keyed.join(F.broadcast(verdicts), key, "left")
+    else:
+        judged = lookup_join(keyed, verdicts, [key], "left")
+    kept = judged.where(~F.col(found)["goes"].eqNullSafe(True))
+    if cut:
+        mark = F.lit(_unused_omission(benchmark))
+        spans = _in_code_points(text, cuts)
+        shortened = let(spans, lambda spans: replace_spans(text, spans, lambda _: mark))
+        kept = kept.withColumn("text", F.when(cuts.isNotNull(), shortened).otherwise(text))
+    return kept.drop(key, found)
 
 
-def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The same rows and columns, with every occurrence of a window cut out of `text`."""
-    rows = docs.select("text", F.struct("*").alias("row"))
-    text, windows = F.col("text"), F.col("hit_windows")
-    spans = _in_code_points(text, windows)
-    shortened = let(spans, lambda spans: replace_spans(text, spans, lambda _: F.lit("")))
-    row = F.col("row").withField("text", F.when(F.size(windows) > 0, shortened).otherwise(text))
-    return measure_contamination(rows, benchmark, **options).select(F.inline(F.array(row)))
+def _unused_omission(benchmark: DataFrame) -> str:
+    words = benchmark.select(F.explode(_normal_words()).alias("word"))
+    longest = words.where(F.col("word").rlike(f"^{OMISSION}+$")).agg(F.max(F.length("word")))
+    return OMISSION * ((longest.first()[0] or 0) + 1)
 
 
 def _text_key() -> Column:
@@ -99,31 +130,64 @@ def _normal_words() -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """One row per item and window: `item_id` and the array `window`."""
+    """A written row per `item_id` and `window`, with its `hash`, `width` and `opening` word."""
     items = benchmark.select("item_id", _normal_words().alias("words")).where(F.size("words") > 0)
     starts = indices(F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    return items.select("item_id", "words", F.explode(starts).alias("start")).select(
-        "item_id", F.slice("words", F.col("start") + 1, window_words).alias("window")
+    words = F.slice("words", F.col("start") + 1, window_words)
+    windows = items.select("item_id", "words", F.explode(starts).alias("start")).select(
+        "item_id",
+        F.array_join(words, " ").alias("window"),
+        F.xxhash64(words).alias("hash"),
+        F.size(words).alias("width"),
+        _set_row(F.xxhash64(words[0])).alias("opening"),
     )
+    return settle(windows, "windows")
 
 
-def _hits_by_text(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    min_hit_percent: int = MIN_HIT_PERCENT,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """One row per distinct text with a hit: its `text_key` and what was found."""
-    windows = _windows(benchmark, window_words)
-    entry_bytes = F.octet_length(F.array_join("window", " ")) + _ENTRY_OVERHEAD_BYTES
-    parts = math.ceil((windows.agg(F.sum(entry_bytes)).first()[0] or 1) / broadcast_bytes)
-    part = F.pmod(F.xxhash64("window"), F.lit(parts))
+def _set_row(hashed: Column) -> Column:
+    return hashed.bitwiseAND(_SET_ROWS - 1)
+
+
+def _occurrences(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Where each `window` lies in each text, verified by its words; once for each copy."""
+    parts = max(math.ceil(8 * windows.count() / broadcast_bytes), 1)
+    part = F.pmod(F.shiftright("hash", 32), F.lit(parts))
     # Each scan ends before the next begins, so executors hold one part at a time.
-    scans = [settle(_scan(docs, windows.where(part == i)), "hits") for i in range(parts)]
+    scans = [settle(_scan(docs, windows.where(part == i)), "suspects") for i in range(parts)]
+    suspects = reduce(DataFrame.unionByName, scans)
+    known, seen = (rows.select("window").distinct() for rows in (windows, suspects))
+    met = settle_narrow(known.join(seen, "window", "left_semi"), "met")
+    return lookup_join(suspects, met, ["window"], "left_semi")
+
 
-    def gathered(name: str) -> Column:
-        return F.sort_array(F.flatten(F.collect_list(name)))
+def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Probe by the first word, which tells the widths worth trying, then by the window's hash."""
+    openings = windows.groupBy("opening").agg(F.collect_set("width").alias("widths"))
+    hash_set = windows.groupBy(_set_row(F.col("hash")).alias("row")).agg(
+        F.collect_set("hash").alias("hashes")
+    )
+    start, width = F.col("start"), F.col("width")
+    words = F.slice("words", start + 1, width)
+    return (
+        docs.select(_text_key().alias("text_key"), _normal_words().alias("words"))
+        # The outer form keeps Spark from splitting each text again to test for emptiness.
+        .select("text_key", "words", F.posexplode_outer("words").alias("start", "word"))
+        .join(F.broadcast(openings), _set_row(F.xxhash64("word")) == F.col("opening"))
+        .withColumn("width", F.explode("widths"))
+        .withColumn("hash", F.xxhash64(words))
+        .join(F.broadcast(hash_set), _set_row(F.col("hash")) == F.col("row"))
+        .where(F.array_contains("hashes", F.col("hash")) & (start + width <= F.size("words")))
+        .select(
+            "text_key",
+            F.size("words").alias("n_words"),
+            F.struct(start, (start + width).alias("end")).alias("place"),
+            F.array_join(words, " ").alias("window"),
+        )
+    )
+
+
+def _hits_by_text(occurrences: DataFrame, min_hit_percent: int) -> DataFrame:
+    """One row per distinct text with a hit: `hit_windows`, `n_hit` and whether `contaminated`."""
 
     def words_under(reach: Column) -> Column:
         def newly(window: Column, i: Column) -> Column:
@@ -131,45 +195,37 @@ def _hits_by_text(
 
         return total(F.transform("hit_windows", newly))
 
-    merged = reduce(DataFrame.unionByName, scans).groupBy("text_key", "n_words")
-    n_hit = let(running(F.col("hit_windows.end"), F.greatest), words_under)
     return (
-        merged.agg(
-            F.array_distinct(gathered("item_ids")).alias("item_ids"),
-            gathered("hit_windows").alias("hit_windows"),
-        )
-        .withColumn("n_hit", n_hit)
+        occurrences.groupBy("text_key", "n_words")
+        .agg(F.sort_array(F.collect_set("place")).alias("hit_windows"))
+        .withColumn("n_hit", let(running(F.col("hit_windows.end"), F.greatest), words_under))
         .withColumn("contaminated", 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     )
 
 
-def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Probe by first word, then by the window's hash, and verify by the words themselves."""
-    openings = windows.select(F.col("window")[0].alias("word"), F.size("window").alias("width"))
-    hash_set = (
-        windows.groupBy("window")
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .groupBy(F.xxhash64("window").alias("hash"))
-        .agg(F.collect_list(F.struct(F.array_join("window", " "), "item_ids")).alias("entries"))
-        .select("hash", F.map_from_entries("entries").alias("items_by_words"))
-    )
-    start, width = F.col("start"), F.col("width")
-    window = F.slice("words", start + 1, width)
-    verified = F.try_element_at("items_by_words", F.array_join(window, " "))
-    return (
-        docs.select(_text_key().alias("text_key"), _normal_words().alias("words"))
-        # The outer form keeps Spark from splitting each text again to test for emptiness.
-        .select("text_key", "words", F.posexplode_outer("words").alias("start", "word"))
-        .join(F.broadcast(openings.distinct()), "word")
-        .join(F.broadcast(hash_set), F.xxhash64(window) == F.col("hash"))
-        .withColumns({"n_words": F.size("words"), "end": start + width, "item_ids": verified})
-        .where(F.col("item_ids").isNotNull())
-        .groupBy("text_key", "n_words")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
-            F.collect_set(F.struct("start", "end")).alias("hit_windows"),
-        )
+def _item_mixes(occurrences: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `mix` of each `text_key` with a hit, and the sorted `item_ids` of each mix.
+
+    Windows that have the same items are one family, such as those of a template. Items are listed
+    once for each mix of families that some text has, not for each hit or text.
+    """
+    met = occurrences.select("window").distinct()
+    owners = settle_narrow(lookup_join(windows, met, ["window"], "left_semi").distinct(), "owners")
+    families = owners.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("family"))
+    families = settle_narrow(families, "families")
+    members = lookup_join(owners, families, ["window"]).select("family", "item_id").distinct()
+    listed = members.groupBy("family").agg(F.collect_list("item_id").alias("item_ids"))
+    mixes = (
+        lookup_join(occurrences, families, ["window"])
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_set("family")).alias("families"))
+        .withColumn("mix", F.xxhash64("families"))
     )
+    mixes = settle_narrow(mixes, "mixes")
+    parts = mixes.select("mix", F.explode("families").alias("family")).distinct()
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    of_mix = lookup_join(parts, listed, ["family"]).groupBy("mix").agg(items.alias("item_ids"))
+    return mixes.drop("families"), settle_narrow(of_mix, "items")
 
 
 def _in_code_points(text: Column, windows: Column) -> Column:

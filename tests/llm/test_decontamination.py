@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabseries.llm import decontamination
+from tabseries.llm.decontamination import measure_contamination, remove_contamination
 from tests.llm import brute_force
 from tests.llm.samples import DOCS, ODD_TEXTS, prose
 from tests.support import assert_rows, physical_plan, shuffle_count
@@ -11,7 +13,7 @@ ITEMS = "item_id long, text string"
 QUESTION = prose(7, 13)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 4000], ids=["whole", "in parts"])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 200], ids=["whole", "in parts"])
 def test_hits_equal_brute_force(at_both_sizes, table, broadcast_bytes):
     generator = random.Random(3)
 
@@ -21,7 +23,7 @@ def test_hits_equal_brute_force(at_both_sizes, table, broadcast_bytes):
 
     items = [(i % 9, text(2 + i)) for i in range(12)] + [(None, text(5)), (20, None), (21, "?!")]
     texts = [*(text(i) for i in range(60)), *ODD_TEXTS, items[5][1], items[5][1]]
-    measured = decontamination.measure_contamination(
+    measured = measure_contamination(
         table(DOCS, [(None, text) for text in texts]),
         table(ITEMS, items + items[:3]),
         window_words=4,
@@ -38,12 +40,40 @@ def test_documents_go_from_one_word_in_twenty(as_if_large, table, broadcast_byte
     rows += [(12, QUESTION.rsplit(maxsplit=1)[0], True), (None, None, None)]
     docs = table("n_hit int, text string, contaminated boolean", rows)
     items = table(ITEMS, [(1, QUESTION)])
-    kept = decontamination.drop_contaminated(docs, items, broadcast_bytes=broadcast_bytes)
+    kept = remove_contamination(docs, items, cut=False, broadcast_bytes=broadcast_bytes)
     assert shuffle_count(kept) == shuffles
     assert_rows(kept, rows[1:])
 
 
 def test_passages_are_cut_out_of_the_original_text(table):
     rows = [(1, f"😀 Q: {QUESTION} A: é, {QUESTION.upper()}"), (2, "Clean."), (3, None)]
-    cut = decontamination.cut_benchmark_passages(table(DOCS, rows), table(ITEMS, [(1, QUESTION)]))
-    assert_rows(cut, [(1, "😀 Q: . A: é, ."), *rows[1:]])
+    cut = remove_contamination(table(DOCS, rows), table(ITEMS, [(1, QUESTION)]), drop=False)
+    assert_rows(cut, [(1, "😀 Q: …. A: é, …."), *rows[1:]])
+
+
+def test_a_cut_makes_no_new_hit(table):
+    items = table(ITEMS, [(1, "open close"), (2, "open … close")])
+    cut = remove_contamination(table(DOCS, [(1, "open open close close")]), items, drop=False)
+    assert_rows(cut, [(1, "open …… close")])
+
+
+def test_an_equal_hash_is_no_hit(table, monkeypatch):
+    """The benchmark's windows keep their hashes but change their words, as in a collision."""
+    windows = decontamination._windows
+    monkeypatch.setattr(
+        decontamination, "_windows", lambda *a: windows(*a).withColumn("window", F.lit("other"))
+    )
+    docs = table(DOCS, [(1, QUESTION)])
+    assert_rows(remove_contamination(docs, table(ITEMS, [(1, QUESTION)])), [(1, QUESTION)])
+
+
+def test_a_large_benchmark_on_one_template_takes_one_scan(spark, table, monkeypatch):
+    scans, scan = [], decontamination._scan
+    monkeypatch.setattr(decontamination, "_scan", lambda *given: scans.append(1) or scan(*given))
+    own_words = "array_join(transform(sequence(1, 20), n -> concat('w', id, 'x', n)), ' ')"
+    text = F.concat_ws(" ", F.lit(QUESTION), F.expr(own_words))
+    items = spark.range(20_000).select(F.col("id").alias("item_id"), text.alias("text"))
+    texts = [*(f"{QUESTION} {n}" for n in range(300)), " ".join(f"w7x{n}" for n in range(1, 15))]
+    measured = measure_contamination(table(DOCS, enumerate(texts)), items)
+    assert_rows(measured.select("n_hit", F.size("item_ids")), [(13, 20_000)] * 300 + [(14, 1)])
+    assert len(scans) == 1

@@ -1,7 +1,11 @@
 """The documents and the personal data in them are made up."""
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.samples import ODD_TEXTS, assert_valid_packing, edited, prose
+from tests.llm import brute_force
+from tests.llm.samples import ODD_TEXTS, assert_valid_packing, edited, prose, read_rows
+from tests.support import assert_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long, kept string, row int"
 ITEMS = "item_id long, text string"
@@ -37,6 +41,33 @@ def test_each_stage_takes_effect(spark, table, tmp_path):
     assert_valid_packing(results["packing"], 4096)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_null_empty_long_and_repeated_texts(spark, table, tmp_path, name, stage):
+    texts = enumerate([*ODD_TEXTS, prose(1, 30_000)])
+    rows = [(i, text, None, None if text is None else len(text), "x", 7) for i, text in texts]
+    table(ITEMS, [(1, prose(9, 30)), (2, None)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    result = stage(spark, table(DOCUMENTS, rows * 2), str(tmp_path))
+    if name == "packing":
+        assert_valid_packing(result.collect(), 4096)
+        assert_rows(result.where("piece = 0").select("doc_id"), [row[:1] for row in rows * 2])
+    else:
+        expected = {"quality_rules": rows[-1:] * 2, "near_duplicates": rows}
+        assert_rows(result, expected.get(name, rows * 2))
+
+
+def test_no_benchmark_passage_is_left(spark, medium_dir):
+    items = read_rows(medium_dir, "benchmark", "item_id", "text")
+    given = dict(read_rows(medium_dir, "documents", "doc_id", "text"))
+    found = dict(zip(given, brute_force.contamination(list(given.values()), items)))
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    result = corpus_pipeline.decontaminate(spark, docs, medium_dir).collect()
+    kept = {row.doc_id: row.text for row in result}
+    assert set(kept) == {i for i, (words, hit, _) in found.items() if not 0 < words <= 20 * hit}
+    assert {i for i in kept if kept[i] != given[i]} == {i for i in kept if found[i][1]} != set()
+    assert not any(n_hit for _, n_hit, _ in brute_force.contamination(list(kept.values()), items))
+    assert all(row.n_chars == len(row.text) for row in result)
+
+
 def test_a_run_over_the_sample_corpus(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir).collect()
     assert 100 < len({row.doc_id for row in pieces}) < 200
