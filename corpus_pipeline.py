@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseries.llm.decontamination import drop_contaminated
+from tabseries.llm.decontamination import remove_contamination
 from tabseries.llm.jaccard import drop_near_duplicates
 from tabseries.llm.jobs import SEQUENCE_TOKENS, read_corpus_table, read_documents, training_pieces
 from tabseries.llm.packing import pack_pieces
@@ -33,8 +33,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that are a twentieth or more benchmark passages; cut them from others."""
+    return _recounted(remove_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
