@@ -18,6 +18,8 @@ NO_FLOOR = np.iinfo(np.int64).min
 # Rounding can move a distance on the unit sphere by about 1e-7, so no bound is trusted beyond this.
 _SLACK = 1e-5
 _EXACT_IN_FLOATS = 2.0**52
+# Distances are at most 2, so one number sorts visits by query, least distance and routing distance.
+_VISIT_ORDER = np.array([4, 0, 1, 1e-6])
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,8 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _places(ascending: np.ndarray) -> np.ndarray:
     """The place of each element within its run of equal ones."""
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+    sizes = np.bincount(ascending)
+    return np.arange(len(ascending)) - (np.cumsum(sizes) - sizes)[ascending]
 
 
 class BestFirstSearch:
@@ -145,8 +148,8 @@ class BestFirstSearch:
         pending[0], pending[1] = np.arange(len(self._queries)), len(pages) - 1
         width = 0.25
         while pending.size:
-            pending = pending[:, np.lexsort(pending[[3, 2, 0]])]
-            is_next = _places(pending[0]) < width
+            pending = pending.take(np.argsort(_VISIT_ORDER @ pending, kind="stable"), axis=1)
+            is_next = _places(pending[0].astype(int)) < width
             opened, later, hits = pending[:, is_next], [pending[:, ~is_next]], []
             for number, visits in _groups(opened[1].astype(np.int64)):
                 found = self._open(pages[number], opened[0, visits].astype(int), opened[3, visits])
@@ -159,15 +162,16 @@ class BestFirstSearch:
 
     def _open(self, page: Page, visitors: np.ndarray, to_routing: np.ndarray) -> np.ndarray:
         """A leaf's hits as query, id and score, or the visits that an inner page leads to."""
-        # By the triangle inequality, from stored distances alone.
-        at_least = np.abs(to_routing[:, None] - page.parent_distances) - page.radii
-        needed = at_least <= self._reach[visitors, None]
-        visitors, entries = visitors[needed.any(axis=1)], np.flatnonzero(needed.any(axis=0))
+        # By the triangle inequality, a visitor can use only a ring around the routing vector.
+        reach, stored = self._reach[visitors], page.parent_distances
+        inner, outer = (to_routing - reach).min(), (to_routing + reach).max()
+        entries = np.flatnonzero((stored + page.radii >= inner) & (stored - page.radii <= outer))
         scores = self._queries[visitors] @ page.vectors[entries].astype(self._queries.dtype).T
         self._computed += scores.size
         targets = page.targets[entries]
         if page.is_leaf:
-            rows, columns = np.nonzero(scores >= self._floors[visitors, None])
+            floors = self._floors[visitors, None].astype(scores.dtype)
+            rows, columns = np.divmod(np.flatnonzero(scores >= floors), len(entries))
             hits = np.stack([visitors[rows], targets[columns], scores[rows, columns].astype(int)])
             return hits[:, hits[1] != self._own_ids[hits[0]]]
         distances = distance(scores / self._top_scores[visitors, None])

@@ -123,7 +123,8 @@ class MetricIndex:
         """(`query_id`, `rank`, `vec_id`, `score`) for each query's `k` highest inner products.
 
         Rows with the query's own id are no candidates. Ties go to the lower `vec_id`, and a query
-        with fewer than `k` candidates gets them all.
+        with fewer than `k` candidates gets them all. Vectors so long that a score might not fit 64
+        bits are an error.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
