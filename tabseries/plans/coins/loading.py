@@ -47,7 +47,7 @@ from tabseries.workspace import RunFolder, spread_if_small
 
 DAYS_BESIDE_MONTHS = r"""
     SELECT d.coin_id, price_date, price_usd,
-           CASE WHEN cap RLIKE r'\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'
+           CASE WHEN cap RLIKE r'\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z'
                  AND abs(try_cast(cap AS DOUBLE)) < double('infinity')
                 THEN try_cast(cap AS DOUBLE) END AS market_cap_usd,
            num_records, min_price, max_price, avg_price

@@ -52,12 +52,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
-def walk_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The relative paths of all files below a folder, fetched as they are needed."""
+def iterate_folder(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """The names in a folder of any size, fetched as they are needed, and which are folders."""
     files, location = _locate(spark, folder)
-    prefix, found = full_path(spark, folder).rstrip("/") + "/", files.listFiles(location, True)
+    found = files.listStatusIterator(location)
     while found.hasNext():
-        yield found.next().getPath().toString().removeprefix(prefix)
+        entry = found.next()
+        yield entry.getPath().getName(), entry.isDirectory()
 
 
 def task_uri(spark: SparkSession, path: str) -> str:

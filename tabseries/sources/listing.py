@@ -1,7 +1,7 @@
 """Folders of very many small files as tables: first their names, then their contents.
 
 Spark's own file sources gather all names in one process, and pass over empty files and names that
-start with `_` or `.`. Here every file counts, and nobody holds more than a page of names.
+start with `_` or `.`. Here every file counts, and the names are a table like any other.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ PAGE_NAMES = 10_000
 FILES_PER_TASK = 2000
 FILE_CONTENTS = "path string, modified long, content binary"
 
+_ENTRIES = "path string, is_folder boolean"
 _BATCH_BYTES = 16 << 20
 _TASKS_PER_CORE = 8
 
@@ -38,27 +39,28 @@ send_with_tasks(__name__)
 def list_files(spark: SparkSession, folder: str, page_names: int = PAGE_NAMES) -> DataFrame:
     """The `path` of every file in a folder and its subfolders, relative to it, written down.
 
-    Tasks list a mounted folder, level by level, and share the subfolders of each level. Links to
-    folders are not followed. Any other store hands out its pages one after another to Hadoop's
-    client, which passes each on to the shared folder.
+    Tasks share the folders of each level. They take names from a mounted file system a page at a
+    time, and follow no links to folders. Of a remote store PyArrow lists only whole folders, so its
+    top folder, which may hold everything, is paged through Hadoop's client instead.
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
-    if (mounted := filesystem.local_path(spark, folder)) is None:
-        return _list_remote(spark, folder, page_names)
+    mounted, uri = filesystem.local_path(spark, folder), filesystem.task_uri(spark, folder)
 
-    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = (path for batch in batches for path in batch["path"].to_pylist())
-        for page in _pages(_entries(mounted, folders), page_names):
+        entries = _mounted_entries(mounted, folders) if mounted else _remote_entries(uri, folders)
+        for page in _pages(entries, page_names):
             yield pa.record_batch(list(zip(*page)), ["path", "is_folder"])
 
-    levels, folders, n_folders = [], literal_frame(spark, [("",)], "path string"), 1
-    while n_folders:
+    def entries_of(folders: DataFrame, n_folders: int) -> DataFrame:
         tasks = min(n_folders, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        found = folders.repartition(tasks).mapInArrow(list_level, "path string, is_folder boolean")
-        levels.append(materialize(found, "listing"))
-        folders = levels[-1].where("is_folder").select("path")
-        n_folders = folders.count()
+        return materialize(folders.repartition(tasks).mapInArrow(list_folders, _ENTRIES), "listing")
+
+    top = literal_frame(spark, [("", True)], _ENTRIES)
+    levels = [entries_of(top, 1) if mounted else _paged_by_client(spark, folder, page_names)]
+    while n_folders := levels[-1].where("is_folder").count():
+        levels.append(entries_of(levels[-1].where("is_folder"), n_folders))
     return append_by_name(levels).where(~F.col("is_folder")).select("path")
 
 
@@ -93,7 +95,7 @@ def file_contents(folder_uri: str, paths: Iterable[str]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _entries(root: str, folders: Iterable[str]) -> Iterator[tuple[str, bool]]:
+def _mounted_entries(root: str, folders: Iterable[str]) -> Iterator[tuple[str, bool]]:
     """Paths and whether they are folders. The system tells that without a call for each file."""
     for folder in folders:
         with os.scandir(os.path.join(root, folder)) as entries:
@@ -103,14 +105,22 @@ def _entries(root: str, folders: Iterable[str]) -> Iterator[tuple[str, bool]]:
                     yield os.path.join(folder, entry.name), is_folder
 
 
+def _remote_entries(uri: str, folders: Iterable[str]) -> Iterator[tuple[str, bool]]:
+    files, root = fs.FileSystem.from_uri(uri)
+    for folder in folders:
+        for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder}")):
+            yield f"{folder}/{entry.base_name}", entry.type == fs.FileType.Directory
+
+
 def _pages(items: Iterator[Item], size: int) -> Iterator[list[Item]]:
     while page := list(islice(items, size)):
         yield page
 
 
-def _list_remote(spark: SparkSession, folder: str, page_names: int) -> DataFrame:
+def _paged_by_client(spark: SparkSession, folder: str, page_names: int) -> DataFrame:
+    """A folder's `_ENTRIES`. Each page goes to the shared folder before the next is fetched."""
     spool = filesystem.make_temporary_folder(spark, scratch_root(spark))
-    for number, page in enumerate(_pages(filesystem.walk_files(spark, folder), page_names)):
-        lines = (json.dumps({"path": path}) for path in page)
+    for number, page in enumerate(_pages(filesystem.iterate_folder(spark, folder), page_names)):
+        lines = (json.dumps({"path": name, "is_folder": is_folder}) for name, is_folder in page)
         filesystem.write_text(spark, f"{spool}/page-{number}.json", "\n".join(lines))
-    return spark.read.json(spool, "path string")
+    return spark.read.json(spool, _ENTRIES)

@@ -69,7 +69,7 @@ def test_names_are_fetched_one_page_at_a_time(folder, monkeypatch):
             self.entries.close()
 
     monkeypatch.setattr(os, "scandir", CountingScan)
-    pages = listing._pages(listing._entries(str(folder), [""]), 30)
+    pages = listing._pages(listing._mounted_entries(str(folder), [""]), 30)
     assert [len(fetched) for _ in pages] == [30, 60, 90, 100]
 
 
