@@ -153,7 +153,7 @@ class TokenLookup:
 def _questions(sent: Tokens, asker: int, span: int, codec: Codec) -> pa.Table:
     """One row for each `span` buckets, to the one of their `span` nodes that serves this asker."""
     ranges, bounds = runs(sent.buckets // span)
-    counts = sent.counts.astype(np.min_scalar_type(sent.counts.max()))
+    counts = sent.counts.astype(np.min_scalar_type(sent.counts.max(initial=0)))
     # The last hop leads to the bucket itself, which need not be told its number.
     no_numbers = pa.nulls(len(ranges), pa.binary())
     return pa.table(
