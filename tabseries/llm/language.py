@@ -3,9 +3,9 @@
 Document frequencies are counted over all labelled documents. The weights are fitted on a bounded
 sample by follow-the-regularised-leader with L1 and L2 penalties (McMahan et al., 2013): in each
 epoch, tasks run through their shards from a common state, and each feature's state is averaged over
-the shards that have it. A shard is sent the state of its own features only, and nothing but the
-final weights that are not zero is collected. Then a temperature is fitted on sampled documents that
-the weights have not seen.
+the shards that have it. A shard reports only the cells whose weight is not zero, and hears only of
+its own features. Nothing but the final weights is collected. Then a temperature is fitted on
+sampled documents that the weights have not seen.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ TEMPERATURES = np.geomspace(0.02, 20, 121)
 
 _MIXER = np.uint32(0x9E3779B1)
 _STRIPE_DOCUMENTS = 1000
-_STATE = "shard int, block int, features binary, state binary"
+_STATE = "shard int, block int, features binary, cells binary"
+_CELL = np.dtype([("feature", "i4"), ("language", "i2"), ("state", "f4", 2)])
 
 
 @dataclass(frozen=True)
@@ -221,7 +222,7 @@ def _fit_weights(
     sample: DataFrame, model: LanguageModel, shards: int, training: Training
 ) -> Weights:
     """The state travels as rows of `_STATE`, between the shards and as many blocks of features."""
-    shared, n_languages = sample.sparkSession.sparkContext.broadcast(model), len(model.languages)
+    shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def by(number: str, df: DataFrame) -> GroupedData:
         return df.repartitionById(shards, number).groupBy(number)
@@ -236,10 +237,9 @@ def _fit_weights(
     ends = start = literal_frame(sample.sparkSession, [], _STATE)
     for epoch in range(training.epochs):
         ends = after_epoch(start, epoch)
-        start = by("block", ends).applyInArrow(lambda block: _mix(block, n_languages), _STATE)
+        start = by("block", ends).applyInArrow(_mix, _STATE)
     cells = by("block", ends).applyInArrow(
-        lambda block: _nonzero_weights(block, n_languages, training),
-        "feature int, language short, value float",
+        lambda block: _nonzero_weights(block, training), "feature int, language short, value float"
     )
     cells = settle(cells, "weights")
     shared.destroy()
@@ -265,8 +265,8 @@ def _run_epoch(
     row_of = np.empty(len(model.idf), np.int64)
     row_of[own] = np.arange(len(own))
     state = np.zeros((len(own), 2, len(model.languages)), np.float32)
-    for features, values in _unpacked(start, len(model.languages)):
-        state[row_of[features]] = values
+    known = unpack(start["cells"], _CELL)
+    state[row_of[known["feature"]], :, known["language"]] = known["state"]
 
     for language, (features, values) in zip(shuffled["lang"].to_pylist(), vectors):
         rows = row_of[features]
@@ -280,45 +280,46 @@ def _run_epoch(
         state[rows] = np.stack([z + gradient - slowdown * weights, grown], axis=1)
 
     block, bounds = runs(own % blocks)
+    rows, languages = np.nonzero(np.abs(state[:, 0]) > training.l1)
+    cells = _cells(own[rows], languages, state[rows, :, languages])
     return pa.table(
         {
             "shard": pa.repeat(shard["shard"][0], len(block)),
             "block": block.astype(np.int32),
             "features": pack(own, bounds),
-            "state": pack(state, bounds * state[0].size),
+            "cells": pack(cells, np.searchsorted(rows, bounds)),
         }
     )
 
 
-def _unpacked(rows: pa.Table, n_languages: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per row of `_STATE`: its features, and each one's z and summed squares by language."""
-    for features, state in zip(rows["features"], rows["state"]):
-        values = np.frombuffer(state.as_buffer(), np.float32).reshape(-1, 2, n_languages)
-        yield np.frombuffer(features.as_buffer(), np.uint32), values
+def _cells(features: np.ndarray, languages: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """A cell's state is its z and its summed squared gradients."""
+    return np.rec.fromarrays([features, languages, states], dtype=_CELL)
 
 
-def _mean_state(block: pa.Table, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
-    features, holders = np.unique(unpack(block["features"], np.uint32), return_counts=True)
-    sums = np.zeros((len(features), 2, n_languages))
-    for own, values in _unpacked(block, n_languages):
-        sums[np.searchsorted(features, own)] += values
-    return features, (sums / holders[:, None, None]).astype(np.float32)
+def _mean_cells(block: pa.Table) -> np.ndarray:
+    """A shard that has a feature and does not report one of its cells counts with zeros."""
+    cells = unpack(block["cells"], _CELL)
+    holders = np.bincount(unpack(block["features"], np.uint32))
+    keys = cells["feature"].astype(np.int64) << 16 | cells["language"]
+    keys, which = np.unique(keys, return_inverse=True)
+    sums = np.column_stack([np.bincount(which, column) for column in cells["state"].T])
+    return _cells(keys >> 16, keys & 0xFFFF, sums / holders[keys >> 16, None])
 
 
-def _mix(block: pa.Table, n_languages: int) -> pa.Table:
-    """Give every shard back the mean state of the features that it sent."""
-    features, means = _mean_state(block, n_languages)
-    sent = (own for own, _ in _unpacked(block, n_languages))
-    states = [means[np.searchsorted(features, own)].tobytes() for own in sent]
-    return block.drop_columns("state").append_column("state", pa.array(states, pa.binary()))
+def _mix(block: pa.Table) -> pa.Table:
+    """Give every shard back the mean state of the features that it has."""
+    means = _mean_cells(block)
+    held = (np.frombuffer(features, np.uint32) for features in byte_strings(block["features"]))
+    cells = [means[np.isin(means["feature"], own)].tobytes() for own in held]
+    return block.drop_columns("cells").append_column("cells", pa.array(cells, pa.binary()))
 
 
-def _nonzero_weights(block: pa.Table, n_languages: int, training: Training) -> pa.Table:
-    features, means = _mean_state(block, n_languages)
-    weights = ftrl_weights(means[:, 0], means[:, 1], training)
-    rows, languages = np.nonzero(weights)
-    places = features[rows].astype(np.int32), languages.astype(np.int16)
-    return pa.table([*places, weights[rows, languages]], ["feature", "language", "value"])
+def _nonzero_weights(block: pa.Table, training: Training) -> pa.Table:
+    means = _mean_cells(block)
+    weights = ftrl_weights(*means["state"].T, training)
+    columns = {"feature": means["feature"], "language": means["language"], "value": weights}
+    return pa.table({name: values[weights != 0] for name, values in columns.items()})
 
 
 def _fit_temperature(sample: DataFrame, model: LanguageModel) -> float:

@@ -134,7 +134,7 @@ def plain_ftrl(shards, vectors, training):
                         pull = step / training.alpha * plain_weight(z, squares, training)
                         state[f, lang] = z + gradient - pull, squares + gradient**2
             for cell, end in state.items():
-                ends[cell].append(end)
+                ends[cell].append(end if plain_weight(*end, training) else (0, 0))
         mixed = {cell: tuple(np.mean(found, axis=0)) for cell, found in ends.items()}
     return mixed
 
