@@ -28,7 +28,7 @@ NARROW_TASK_BYTES = 32 << 20
 CELLS = "cell long, value double"
 
 _ROW_BYTES = 64
-_SEGMENTS_PER_TASK = 32
+_SEGMENTS_PER_TASK = 8
 _MAX_TASKS = 1 << 24
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()

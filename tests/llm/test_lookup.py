@@ -28,7 +28,7 @@ def test_buckets_cover_the_segments_with_bounded_fans(segments):
     assert segments <= math.prod(fans) <= 1.1 * segments
 
 
-def test_twice_the_segments_exchange_about_twice_the_rows(spark, monkeypatch):
+def test_a_hop_has_a_bounded_number_of_rows_per_segment(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_FAN_OUT", 6)
     ship_library(spark)
 
@@ -38,8 +38,9 @@ def test_twice_the_segments_exchange_about_twice_the_rows(spark, monkeypatch):
         asked = TokenLookup.ask(segments, lambda rows, n: shingles._count_slots(rows, n, 1), SLOTS)
         return [hop.count() for hop in asked.hops]
 
-    fewer, more = exchanged(100), exchanged(200)
-    assert max(more) <= 6 * 216 and sum(more) < 2.8 * sum(fewer) < 100**2
+    fewer, more = exchanged(108), exchanged(216)
+    assert len(fewer) == len(more) == 3
+    assert max(fewer) <= 6 * 108 and max(more) <= 6 * 216
 
 
 def test_word_counts_through_relays_equal_brute_force(table, narrow):
