@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many short steps would otherwise compile and describe the same plans over and over.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _formats: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()

@@ -22,12 +22,7 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-TEST_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.ui.explainMode": "simple",
-}
+TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
 
 @pytest.fixture(scope="session")
