@@ -72,12 +72,20 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = chain.from_iterable(byte_strings(batch[0]) for batch in batches)
         if first := next(records, None):
-            name = f"part-{TaskContext.get().partitionId():06d}.{ending}"
-            warc_files.write_file(f"{uri}/{name}", chain([first], records), gzip_level)
+            target = f"{uri}/part-{TaskContext.get().partitionId():06d}.{ending}"
+            draft = warc_files.write_draft(target, chain([first], records), gzip_level)
+            yield pa.record_batch({"uri": [target], "draft": [draft]})
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for accepted in chain.from_iterable(batch.to_pylist() for batch in batches):
+            warc_files.publish_draft(**accepted)
         yield from ()
 
     records = marked.select(_record(captured_at or datetime.now(UTC)).alias("record"))
-    records.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
+    # A failed task's worker only sees its input end early, and may outlive the next attempt.
+    # So only the drafts of attempts that Spark has accepted are published.
+    drafts = settle(records.mapInArrow(write, "uri string, draft string"), "drafts")
+    drafts.mapInArrow(publish, "unused int").write.format("noop").mode("append").save()
 
 
 def read_archives(

@@ -27,16 +27,23 @@ _FIELD = re.compile(rb"(?:([\w-]+):|[ \t])(.*)\r\n")
 _READ_BYTES = 8192
 
 
-def write_file(uri: str, records: Iterable[bytes], gzip_level: int | None) -> None:
-    """Write under a hidden name, then rename: a lost or repeated task leaves no partial archive."""
+def write_draft(uri: str, records: Iterable[bytes], gzip_level: int | None) -> str:
+    """Write an archive under a hidden name of its own beside `uri`, and return that path."""
     files, path = _locate(uri)
     folder, name = path.rsplit("/", 1)
-    attempt = f"{folder}/.{name}.{uuid4().hex}"
-    with files.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
+    draft = f"{folder}/.{name}.{uuid4().hex}"
+    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         for record in records:
             is_plain = gzip_level is None
             stream.write(record if is_plain else zlib.compress(record, gzip_level, _GZIP_WINDOW))
-    files.move(attempt, path)
+    return draft
+
+
+def publish_draft(uri: str, draft: str) -> None:
+    """Give a draft its real name, unless an earlier attempt has done so."""
+    files, path = _locate(uri)
+    if files.get_file_info(draft).is_file or not files.get_file_info(path).is_file:
+        files.move(draft, path)
 
 
 def scan_range(uri: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:

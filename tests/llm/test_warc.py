@@ -78,6 +78,9 @@ def test_a_failed_attempt_leaves_no_archive(spark, tmp_path):
 
     uri = (tmp_path / "part.warc").as_uri()
     with pytest.raises(OSError):
-        warc_files.write_file(uri, failing(), None)
-    warc_files.write_file(uri, [record(b"second try")], None)
+        warc_files.write_draft(uri, failing(), None)
+    accepted = warc_files.write_draft(uri, [record(b"second try")], None)
+    for _ in range(2):
+        warc_files.publish_draft(uri, accepted)
+    warc_files.write_draft(uri, [record(b"an abandoned attempt that ends late")], None)
     assert_rows(warc.read_archives(spark, str(tmp_path)).select("payload"), [(b"second try",)])
