@@ -91,11 +91,15 @@ class JsonLinesWriter(DataSourceArrowWriter):
         except Exception:
             files.delete_file(draft)
             raise
-        files.move(draft, f"{root}/{written.name}")
+        # A failed task's worker only sees its input end early, and may outlive the next attempt.
+        if (files.get_file_info(f"{root}/{written.name}").size or 0) > written.size_bytes:
+            files.delete_file(draft)
+        else:
+            files.move(draft, f"{root}/{written.name}")
         return written
 
     def commit(self, messages: list[WrittenFile]) -> None:
-        """Write the manifest, unless an abandoned attempt has replaced a file with part of it."""
+        """Write the manifest, if every file is as long as its accepted attempt reported."""
         files, root = fs.FileSystem.from_uri(self.uri)
         written = [message for message in messages if message.records]
         sizes = {file.base_name: file.size for file in files.get_file_info(fs.FileSelector(root))}

@@ -75,9 +75,15 @@ def test_a_task_that_fails_midway_leaves_nothing(attempt, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_file_that_a_stray_attempt_cut_short_fails_the_export(attempt, tmp_path):
-    accepted = attempt(2, [lines("1", "2")])
+def test_an_abandoned_attempt_that_ends_late_replaces_nothing(attempt, tmp_path):
+    attempt(2, [lines("1", "2")])
     attempt(1, [lines("1")])
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["1\n2\n"]
+
+
+def test_a_file_that_was_cut_short_fails_the_export(attempt, tmp_path):
+    accepted = attempt(1, [lines("1", "2")])
+    (tmp_path / accepted.name).write_text("1\n")
     with pytest.raises(OSError, match="part-00007.json"):
         JsonLinesWriter(tmp_path.as_uri()).commit([accepted])
     assert not (tmp_path / MANIFEST_FILE).exists()
