@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabseries.operators.frequencies import value_counts
 from tabseries.plans.catalog import JOBS
 from tabseries.session import build_session
+from tabseries.sources.listing import MAX_FILE_BYTES
 from tabseries.sources.snapshots import read_snapshot_files
 from tabseries.sources.tables import read_parquet
 from tabseries.store.prices import PriceStore
@@ -65,7 +66,7 @@ def ingest(arguments: argparse.Namespace) -> None:
     """Load snapshots into a price store."""
     store = PriceStore(_session(arguments), arguments.store)
     if arguments.downloads:
-        _print_statuses(store.load_folder(arguments.downloads))
+        _print_statuses(store.load_folder(arguments.downloads, arguments.max_file_bytes))
     else:
         print(f"refreshed {store.ingest(_snapshots(arguments)).count()} coin-months")
 
@@ -86,7 +87,8 @@ def follow(arguments: argparse.Namespace) -> None:
     elif any(pace):
         raise ValueError("--files-per-batch and --interval go with --snapshots only")
     else:
-        _print_statuses(ScheduledLoad(store, arguments.downloads).run())
+        load = ScheduledLoad(store, arguments.downloads, max_file_bytes=arguments.max_file_bytes)
+        _print_statuses(load.run())
 
 
 def query(arguments: argparse.Namespace) -> None:
@@ -116,9 +118,10 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 
 def _snapshots(arguments: argparse.Namespace) -> DataFrame:
+    spark = _session(arguments)
     if arguments.downloads:
-        return read_snapshot_files(_session(arguments), arguments.downloads)
-    return read_parquet(_session(arguments), arguments.snapshots, "coin_snapshots")
+        return read_snapshot_files(spark, arguments.downloads, arguments.max_file_bytes)
+    return read_parquet(spark, arguments.snapshots, "coin_snapshots")
 
 
 def _options_of(job: str) -> dict[str, Any]:
@@ -152,6 +155,12 @@ def _parser() -> argparse.ArgumentParser:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--snapshots", help="Parquet table of snapshots")
         source.add_argument("--downloads", help="folder of COIN_YYYY-MM-DD.json files")
+        sub.add_argument(
+            "--max-file-bytes",
+            type=int,
+            default=MAX_FILE_BYTES,
+            help="quarantine larger downloads without reading them",
+        )
 
     def add_result(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("--result", help="write the result here as Parquet instead of showing it")

@@ -2,6 +2,14 @@
 
 Spark's own file sources gather all names in one process, and pass over empty files and names that
 start with `_` or `.`. Here every file counts, and the names are a table like any other.
+
+A file that cannot be taken gets a row with a `problem` and no content, so that it holds up no other:
+
+- 'bad_name': its path is not UTF-8. Such a path is listed percent-encoded, after a leading slash.
+- 'too_large': it has more bytes than the caller is willing to hold as one value.
+- 'unreadable': access is denied, or it is a subfolder that may not be listed.
+
+Other errors may pass, or concern the whole store. They fail the task, and Spark tries it again.
 """
 
 from __future__ import annotations
@@ -9,9 +17,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 from math import ceil
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
+from urllib.parse import quote, unquote_to_bytes
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,15 +37,28 @@ Item = TypeVar("Item")
 
 PAGE_NAMES = 10_000
 FILES_PER_TASK = 2000
-FILE_CONTENTS = "path string, modified long, content binary"
+MAX_FILE_BYTES = 128 << 20
+FILE_CONTENTS = "path string, modified long, size_bytes long, problem string, content binary"
+UNREADABLE = "unreadable"
 
 _ENTRIES = "path string, is_folder boolean"
+_FILE_TYPES = pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()
+_ENCODED = "/"
 _BATCH_BYTES = 16 << 20
+_OPEN_REQUESTS = 16
 _TASKS_PER_CORE = 8
 
 send_with_tasks(__name__)
 
 
+class _File(NamedTuple):
+    path: str
+    modified: int = 0
+    size_bytes: int | None = None
+    problem: str | None = None
+    content: bytes | None = None
+
+
 def list_files(spark: SparkSession, folder: str, page_names: int = PAGE_NAMES) -> DataFrame:
     """The `path` of every file in a folder and its subfolders, relative to it, written down.
 
@@ -64,51 +87,109 @@ def list_files(spark: SparkSession, folder: str, page_names: int = PAGE_NAMES) -
     return append_by_name(levels).where(~F.col("is_folder")).select("path")
 
 
-def read_files(listed: DataFrame, folder: str) -> DataFrame:
+def read_files(listed: DataFrame, folder: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """The `FILE_CONTENTS` of the paths that `list_files` gave, read by many tasks."""
     uri = filesystem.task_uri(listed.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return file_contents(uri, (path for batch in batches for path in batch["path"].to_pylist()))
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        return file_contents(uri, paths, max_bytes)
 
     tasks = max(ceil(listed.count() / FILES_PER_TASK), 1)
     return listed.repartition(tasks, "path").mapInArrow(read, FILE_CONTENTS)
 
 
-def file_contents(folder_uri: str, paths: Iterable[str]) -> Iterator[pa.RecordBatch]:
-    """Each file's path, time of change in microseconds, and bytes; nothing if it has gone since."""
+def file_contents(
+    folder_uri: str, paths: Iterable[str], max_bytes: int = MAX_FILE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Each file's `FILE_CONTENTS`, with the time in microseconds; nothing if it has gone since.
+
+    A small file costs mostly waiting, so several requests are under way at once. Sizes are fetched
+    first, which keeps the bytes that are read ahead within one batch.
+    """
     files, root = fs.FileSystem.from_uri(folder_uri)
-    rows, size = [], 0
-    for path in paths:
-        try:
-            modified = files.get_file_info(f"{root}/{path}").mtime_ns or 0
-            with files.open_input_file(f"{root}/{path}") as stream:
-                content = stream.read()
-        except FileNotFoundError:
-            continue
-        rows.append({"path": path, "modified": modified // 1000, "content": content})
-        size += len(path) + len(content)
+    with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+        for page in _pages(iter(paths), FILES_PER_TASK):
+            described = pool.map(lambda path: _describe(files, root, path, max_bytes), page)
+            for batch in _by_size(filter(None, described)):
+                if rows := [*filter(None, pool.map(lambda file: _fetch(files, root, file), batch))]:
+                    columns = map(pa.array, zip(*rows), _FILE_TYPES)
+                    yield pa.record_batch(list(columns), list(_File._fields))
+
+
+def _describe(files: fs.FileSystem, root: str, path: str, max_bytes: int) -> _File | None:
+    if path.startswith(_ENCODED):
+        return _File(path, problem="bad_name")
+    try:
+        info = files.get_file_info(f"{root}/{path}")
+    except PermissionError:
+        return _File(path, problem=UNREADABLE)
+    if info.type == fs.FileType.NotFound:
+        return None
+    if not info.is_file:
+        return _File(path, problem=UNREADABLE)
+    problem = "too_large" if info.size > max_bytes else None
+    return _File(path, (info.mtime_ns or 0) // 1000, info.size, problem)
+
+
+def _fetch(files: fs.FileSystem, root: str, file: _File) -> _File | None:
+    if file.problem:
+        return file
+    try:
+        with files.open_input_file(f"{root}/{file.path}") as stream:
+            content = stream.read()
+    except FileNotFoundError:
+        return None
+    except PermissionError:
+        return file._replace(problem=UNREADABLE)
+    return file._replace(size_bytes=len(content), content=content)
+
+
+def _by_size(described: Iterable[_File]) -> Iterator[list[_File]]:
+    """Batches whose contents stay below `_BATCH_BYTES`, apart from their last file."""
+    batch, size = [], 0
+    for file in described:
+        batch.append(file)
+        size += 0 if file.problem else file.size_bytes
         if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows)
-            rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+            yield batch
+            batch, size = [], 0
+    yield batch
 
 
 def _mounted_entries(root: str, folders: Iterable[str]) -> Iterator[tuple[str, bool]]:
-    """Paths and whether they are folders. The system tells that without a call for each file."""
+    """Paths and whether they are folders. The system tells that without a call for each file.
+
+    A subfolder that has gone is passed over, and one that may not be listed counts as a file.
+    """
     for folder in folders:
-        with os.scandir(os.path.join(root, folder)) as entries:
+        raw = unquote_to_bytes(folder[1:]) if folder.startswith(_ENCODED) else folder.encode()
+        try:
+            scan = os.scandir(os.path.join(os.fsencode(root), raw))
+        except (FileNotFoundError, PermissionError) as error:
+            if not folder:
+                raise
+            if isinstance(error, PermissionError):
+                yield folder, False
+            continue
+        with scan as entries:
             for entry in entries:
                 is_folder = entry.is_dir(follow_symlinks=False)
-                if is_folder or entry.is_file():
-                    yield os.path.join(folder, entry.name), is_folder
+                if is_folder or (os.path.isfile(entry) if entry.is_symlink() else entry.is_file()):
+                    yield _as_text(os.path.join(raw, entry.name)), is_folder
+
+
+def _as_text(path: bytes) -> str:
+    try:
+        return path.decode()
+    except UnicodeDecodeError:
+        return _ENCODED + quote(path)
 
 
 def _remote_entries(uri: str, folders: Iterable[str]) -> Iterator[tuple[str, bool]]:
     files, root = fs.FileSystem.from_uri(uri)
     for folder in folders:
-        for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder}")):
+        for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
             yield f"{folder}/{entry.base_name}", entry.type == fs.FileType.Directory
 
 

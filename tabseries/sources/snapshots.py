@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabseries.frames import ColumnOrName
 from tabseries.functions.dates import iso_date
 from tabseries.functions.json_text import is_json_object, json_decimal, with_json_numbers
-from tabseries.sources.listing import list_files, read_files
+from tabseries.sources.listing import MAX_FILE_BYTES, list_files, read_files
 from tabseries.workspace import materialize
 
 DAY_KEY = ["coin_id", "price_date"]
@@ -78,19 +78,23 @@ def valid_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def with_reason(snapshots: DataFrame) -> DataFrame:
-    """Add coin and day, and the first `reason` for which a snapshot is not valid, if any."""
+    """Add coin and day, and the first `reason` for which a snapshot is not valid, if any.
+
+    For a file that was not read, its `problem` says why it has no payload.
+    """
+    problem = F.col("problem") if "problem" in snapshots.columns else F.lit(None)
     reason = (
         F.when(~F.col("file_name").rlike(_NAME_PATTERN), "bad_name")
         .when(F.isnull("price_date"), "bad_date")
         .when(F.length("coin_id") > MAX_COIN_LENGTH, "coin_too_long")
-        .when(~is_json_object("payload"), "bad_payload")
+        .when(~is_json_object("payload"), F.coalesce(problem, F.lit("bad_payload")))
     )
     return with_day_key(snapshots).withColumn("reason", reason)
 
 
 def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each snapshot that is not valid, once, with its `reason`."""
-    return with_reason(snapshots).drop(*DAY_KEY).dropna(subset="reason").distinct()
+    return with_reason(snapshots).drop(*DAY_KEY, "problem").dropna(subset="reason").distinct()
 
 
 def winning_snapshots(valid: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def winning_snapshots(valid: DataFrame) -> DataFrame:
 
 
 def as_snapshots(files: DataFrame) -> DataFrame:
-    """Rows of `FILE_CONTENTS` as snapshots, with their `path`, `size_bytes` and any other columns.
+    """Rows of `FILE_CONTENTS` as snapshots, with `path`, `size_bytes`, `problem` and any others.
 
     A file counts as fetched when it was last modified, and its id is a hash of its path and that
     time. Content that is not UTF-8 gives a null payload.
@@ -115,12 +119,13 @@ def as_snapshots(files: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.timestamp_add("microsecond", "modified", epoch).alias("fetched_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("payload"),
-        F.length("content").cast("long").alias("size_bytes"),
         "*",
     ).drop("modified", "content")
 
 
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_snapshot_files(
+    spark: SparkSession, folder: str, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
     """Every file of a download folder and its subfolders `as_snapshots`, read once."""
-    files = read_files(list_files(spark, folder), folder)
+    files = read_files(list_files(spark, folder), folder, max_file_bytes)
     return materialize(as_snapshots(files), "downloads")

@@ -47,7 +47,7 @@ QUARANTINE = TableLayout(
     "Snapshots that could not be loaded.",
     """
     snapshot_id bigint, file_name string, fetched_at timestamp_ntz, payload string,
-    reason string COMMENT 'bad_name, bad_date, coin_too_long or bad_payload'
+    reason string COMMENT 'bad_name, bad_date, coin_too_long, bad_payload, too_large or unreadable'
     """,
 )
 

@@ -22,6 +22,7 @@ from tabseries.operators.joins import lookup_join
 from tabseries.operators.series import day_grid
 from tabseries.operators.upsert import IS_UPDATE, STORED, upsert, with_stored
 from tabseries.sources import filesystem, versioned
+from tabseries.sources.listing import MAX_FILE_BYTES
 from tabseries.sources.snapshots import (
     DAY_KEY,
     PRICE_TYPE,
@@ -91,27 +92,27 @@ class PriceStore:
         changes, _ = run_together(self.spark, load, set_aside)
         return _coin_months(changes)
 
-    def load_folder(self, folder: str) -> DataFrame:
+    def load_folder(self, folder: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
         """Load all files of a download folder, and account for each as `load_files` does."""
-        outcomes = self.load_files(read_snapshot_files(self.spark, folder))
+        outcomes = self.load_files(read_snapshot_files(self.spark, folder, max_file_bytes))
         return outcomes.select("file_name", "size_bytes", "status", *DAY_KEY, "price_usd")
 
     def load_files(self, files: DataFrame) -> DataFrame:
-        """Ingest snapshots that are cheap to read, and return them with a `status` for the payload.
+        """Ingest a written table of files `as_snapshots`; return it with a `status` for the payload.
 
         That is the reason for which one was quarantined; 'superseded' if the store has a later
         delivery; 'updated' if its day was restored or delivered earlier; or else 'inserted'. Only
         the last two have a `coin_id`, a `price_date` and the `price_usd` now stored. Loading the
         same files again gives the same answer.
         """
-        self.ingest(files.select("snapshot_id", "file_name", "fetched_at", "payload"))
+        self.ingest(files.select("snapshot_id", "file_name", "fetched_at", "payload", "problem"))
         is_first = F.isnull("id") & (F.col("created_at") == F.col("updated_at"))
         effect = F.when(is_first, "inserted").otherwise("updated").alias("status")
         stored = self.daily.read(self.daily.partitions_of(well_named(files)))
         loaded = stored.select("snapshot_id", *DAY_KEY, "price_usd", effect)
         status = F.coalesce("reason", "status", F.lit("superseded"))
         accounted = with_reason(files).drop(*DAY_KEY, "payload").join(loaded, "snapshot_id", "left")
-        return accounted.withColumn("status", status).drop("reason")
+        return accounted.withColumn("status", status).drop("reason", "problem")
 
     def with_month_records(self, days: DataFrame, snapshots: DataFrame) -> DataFrame:
         """Add `month_records`, the priced days of each row's coin-month, which `snapshots` name."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabseries.sources import filesystem
+from tabseries.sources.listing import MAX_FILE_BYTES, UNREADABLE
 from tabseries.sources.snapshots import as_snapshots
 from tabseries.sources.versioned import VersionedTable
 from tabseries.store.layouts import HANDLED_FILES
@@ -21,21 +22,32 @@ class ScheduledLoad:
     is never opened again, so a correction must come in a subfolder. Files are left as they are, and
     none is too old. A downloader should give a file its name only when it is complete.
 
+    A file of more than `max_file_bytes` is quarantined unread. One that may not be read is neither
+    logged nor quarantined: every run tries it again, so mending its permissions is enough.
+
     The log and the stream's progress lie in `state_dir`. By default that is inside the store, and
     starts afresh when the store does. Each further folder needs one of its own.
     """
 
-    def __init__(self, store: PriceStore, folder: str, state_dir: str | None = None):
+    def __init__(
+        self,
+        store: PriceStore,
+        folder: str,
+        state_dir: str | None = None,
+        max_file_bytes: int = MAX_FILE_BYTES,
+    ):
         self.store = store
         self.state_dir = state_dir or f"{store.progress_path}-downloads"
         self.log = VersionedTable(store.spark, f"{self.state_dir}/log", HANDLED_FILES)
-        self._files = FileStream(store.spark, str(folder), f"{self.state_dir}/claims")
+        claims_path = f"{self.state_dir}/claims"
+        self._files = FileStream(store.spark, str(folder), claims_path, max_file_bytes)
 
     def run(self, run_number: int | None = None) -> DataFrame:
         """Finish what a stopped run left undone, load the new files, and return their log rows.
 
         `run_number` is by default one more than the highest in the log. Files that a stopped run
-        had claimed keep its number. A run that finds no new file changes nothing.
+        had claimed keep its number. A run that finds no new file changes nothing. New files that
+        were unreadable, or gone when their turn came, are returned with the status 'deferred'.
         """
         before = self.log.read()
         query = (
@@ -50,16 +62,25 @@ class ScheduledLoad:
                 handled = self.log.read()
                 if run_number is None:
                     run_number = (handled.agg(F.max("run_number")).first()[0] or 0) + 1
-                self._files.claim(handled, run_number)
+                claimed = self._files.claim(handled, run_number)
             query.processAllAvailable()
         finally:
             query.stop()
-        return self.log.read().join(before, "path", "left_anti")
+        logged = self.log.read()
+        deferred = claimed.join(logged, "path", "left_anti").select(
+            "path",
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.lit(run_number).alias("run_number"),
+            F.lit("deferred").alias("status"),
+        )
+        added = logged.join(before, "path", "left_anti")
+        return added.unionByName(deferred, allowMissingColumns=True)
 
     def _load(self, batch: DataFrame) -> None:
         """The log is written last, and every step gives the same tables when it is repeated."""
         with filesystem.temporary_scope():
-            files = materialize(as_snapshots(batch), "downloads")
+            readable = batch.where(~F.col("problem").eqNullSafe(UNREADABLE))
+            files = materialize(as_snapshots(readable), "downloads")
             if not files.isEmpty():
                 outcomes = self.store.load_files(files)
                 self.log.append_new(self.store.with_month_records(outcomes, files), "path")

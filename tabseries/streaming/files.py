@@ -21,9 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from tabseries.frames import literal_frame
 from tabseries.session import register_format, send_with_tasks
 from tabseries.sources import filesystem
-from tabseries.sources.listing import FILE_CONTENTS, FILES_PER_TASK, file_contents, list_files
+from tabseries.sources.listing import (
+    FILE_CONTENTS,
+    FILES_PER_TASK,
+    MAX_FILE_BYTES,
+    file_contents,
+    list_files,
+)
 from tabseries.workspace import materialize
 
 CLAIM_FILE = "_claim.json"
@@ -38,6 +45,7 @@ class FileStream:
     spark: SparkSession
     folder: str
     claims_path: str
+    max_bytes: int = MAX_FILE_BYTES
 
     def read(self) -> DataFrame:
         """A stream of `FILE_CONTENTS`, each with the `run_number` of its claim."""
@@ -45,20 +53,22 @@ class FileStream:
             self.spark.readStream.format(register_format(self.spark, ClaimedFiles))
             .option("folder", filesystem.task_uri(self.spark, self.folder))
             .option("claims", filesystem.task_uri(self.spark, self.claims_path))
+            .option("max_bytes", self.max_bytes)
             .load()
         )
 
-    def claim(self, handled: DataFrame, run_number: int) -> None:
-        """Hand the stream every file whose `path` is not among those `handled`, if there is one."""
+    def claim(self, handled: DataFrame, run_number: int) -> DataFrame:
+        """Hand the stream every file whose `path` is not among those `handled`, and return them."""
         listed = list_files(self.spark, self.folder)
         new = materialize(listed.join(handled.select("path"), "path", "left_anti"), "new-files")
         if new.isEmpty():
-            return
+            return literal_frame(self.spark, [], "path string")
         number = max(map(int, filesystem.list_names(self.spark, self.claims_path)), default=0) + 1
         claim = f"{self.claims_path}/{number:06d}"
         new.write.option("maxRecordsPerFile", FILES_PER_TASK).parquet(claim)
         description = json.dumps({"run_number": run_number})
         filesystem.publish_text(self.spark, f"{claim}/{CLAIM_FILE}", description)
+        return self.spark.read.schema(new.schema).parquet(claim)
 
 
 class ClaimedFiles(DataSource):
@@ -72,7 +82,8 @@ class ClaimedFiles(DataSource):
         return f"{FILE_CONTENTS}, run_number int"
 
     def streamReader(self, schema: StructType) -> ClaimReader:
-        return ClaimReader(self.options["folder"], self.options["claims"])
+        max_bytes = int(self.options.get("max_bytes", MAX_FILE_BYTES))
+        return ClaimReader(self.options["folder"], self.options["claims"], max_bytes)
 
 
 @dataclass
@@ -85,6 +96,7 @@ class ClaimPage(InputPartition):
 class ClaimReader(DataSourceStreamReader):
     folder_uri: str
     claims_uri: str
+    max_bytes: int = MAX_FILE_BYTES
 
     def initialOffset(self) -> dict[str, int]:
         return {"claim": 0}
@@ -108,7 +120,7 @@ class ClaimReader(DataSourceStreamReader):
         with fs.FileSystem.from_uri(self.claims_uri)[0].open_input_file(partition.path) as page:
             paths = pq.ParquetFile(page).read()["path"].to_pylist()
         run_number = pa.scalar(partition.run_number, pa.int32())
-        for batch in file_contents(self.folder_uri, paths):
+        for batch in file_contents(self.folder_uri, paths, self.max_bytes):
             yield batch.append_column("run_number", pa.repeat(run_number, batch.num_rows))
 
     def _finished(self, numbers: range | list[int]) -> Iterator[tuple[int, str]]:

@@ -3,12 +3,15 @@
 import os
 from datetime import date
 from pathlib import Path
+from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import StreamingQueryException
 
 from tabseries.sources import filesystem, listing
-from tabseries.sources.listing import list_files, read_files
+from tabseries.sources.listing import file_contents, list_files, read_files
 from tabseries.store.prices import PriceStore
 from tabseries.streaming import files
 from tabseries.streaming.downloads import ScheduledLoad
@@ -31,6 +34,24 @@ def download(folder, path, text=""):
     (folder / path).write_text(text)
 
 
+@pytest.fixture
+def before_opening(monkeypatch, folder):
+    """Have `file_contents` call a function with the name of each file that it is about to open."""
+
+    def install(hook):
+        local = fs.LocalFileSystem()
+
+        def open_file(path):
+            hook(Path(path).name)
+            return local.open_input_file(path)
+
+        hooked = SimpleNamespace(get_file_info=local.get_file_info, open_input_file=open_file)
+        finder = SimpleNamespace(from_uri=lambda _: (hooked, str(folder)))
+        monkeypatch.setattr(listing, "fs", SimpleNamespace(FileSystem=finder, FileType=fs.FileType))
+
+    return install
+
+
 def state_of(*folders):
     found = (path for folder in folders for path in Path(folder).rglob("*") if path.is_file())
     return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in found}
@@ -50,6 +71,7 @@ def test_every_file_is_listed_also_if_hidden_or_empty(spark, folder, monkeypatch
 def test_a_link_back_to_the_folder_is_not_followed(spark, folder):
     download(folder, "sub/a")
     (folder / "sub/loop").symlink_to(folder)
+    (folder / "itself").symlink_to(folder / "itself")
     assert_rows(list_files(spark, str(folder)), [("sub/a",)])
 
 
@@ -80,10 +102,107 @@ def test_many_tasks_read_and_a_file_that_has_gone_is_passed_over(spark, folder,
     listed = list_files(spark, str(folder))
     (folder / ODD_PATHS[0]).unlink()
     read = read_files(listed, str(folder))
-    assert_rows(read.drop("modified"), [(path, path.encode()) for path in ODD_PATHS[1:]])
+    assert_rows(read.select("path", "content"), [(path, path.encode()) for path in ODD_PATHS[1:]])
     assert read.rdd.getNumPartitions() == 4
 
 
+def test_reads_overlap_but_stay_within_one_batch(folder, before_opening, monkeypatch):
+    names = [str(number) for number in range(12)]
+    for name in names:
+        download(folder, name, "x" * 10)
+    opened, four_at_once = [], Barrier(4, timeout=30)
+    before_opening(lambda name: (opened.append(name), four_at_once.wait()))
+    monkeypatch.setattr(listing, "_BATCH_BYTES", 40)
+    batches = file_contents(folder.as_uri(), names)
+    progress = [(batch["path"].to_pylist(), len(opened)) for batch in batches]
+    assert progress == [(names[:4], 4), (names[4:8], 8), (names[8:], 12)]
+
+
+def test_denied_access_is_reported_and_a_failing_store_is_an_error(folder, before_opening):
+    errors = {"denied": PermissionError(), "gone": FileNotFoundError(), "down": OSError("no answer")}
+
+    def refuse(name):
+        if name in errors:
+            raise errors[name]
+
+    for name in ("fine", *errors):
+        download(folder, name, "x")
+    before_opening(refuse)
+    (batch,) = file_contents(folder.as_uri(), ["denied", "gone", "fine"])
+    assert batch.drop_columns("modified").to_pydict() == {
+        "path": ["denied", "fine"],
+        "size_bytes": [1, 1],
+        "problem": ["unreadable", None],
+        "content": [None, b"x"],
+    }
+    with pytest.raises(OSError, match="no answer"):
+        list(file_contents(folder.as_uri(), ["fine", "down"]))
+
+
+def test_a_closed_subfolder_is_reported_and_a_closed_top_folder_is_an_error(folder, monkeypatch):
+    def scan(path, real=os.scandir):
+        if b"lost+found" in path:
+            raise PermissionError(path)
+        return real(path)
+
+    download(folder, "lost+found/a")
+    download(folder, "open/b")
+    monkeypatch.setattr(os, "scandir", scan)
+    entries = listing._mounted_entries(str(folder), ["lost+found", "gone", "open"])
+    assert list(entries) == [("lost+found", False), ("open/b", False)]
+    (batch,) = file_contents(folder.as_uri(), ["lost+found"])
+    assert batch["problem"].to_pylist() == ["unreadable"]
+    with pytest.raises(PermissionError):
+        list(listing._mounted_entries(str(folder / "lost+found"), [""]))
+
+
+@pytest.mark.parametrize("scheduled", [True, False])
+def test_huge_files_and_names_that_are_not_utf8_are_quarantined(store, folder, scheduled):
+    text = payload("1")
+    for path in (b"c_2020-02-01.json", b"caf\xe9_2020-02-01.json", b"\xff/sub/d_2020-02-01.json"):
+        download(folder, os.fsdecode(path), text)
+    download(folder, "caf%E9_2020-02-01.json", text)
+    download(folder, "a_2020-02-01.json", text + " ")
+    if scheduled:
+        outcomes = ScheduledLoad(store, str(folder), max_file_bytes=len(text.encode())).run()
+    else:
+        outcomes = store.load_folder(str(folder), max_file_bytes=len(text.encode()))
+    rejected = [
+        ("a_2020-02-01.json", "too_large"),
+        ("caf%E9_2020-02-01.json", "bad_name"),
+        ("d_2020-02-01.json", "bad_name"),
+    ]
+    loaded = [("c_2020-02-01.json", "inserted"), ("caf%E9_2020-02-01.json", "inserted")]
+    assert_rows(outcomes.select("file_name", "status"), rejected + loaded)
+    assert_rows(store.quarantine.read().select("file_name", "reason"), rejected)
+    february = store.days(start=date(2020, 2, 1)).select("coin_id", "price_usd")
+    assert_rows(february, [("a", 4), ("b", 6), ("c", 1), ("caf%E9", 1)])
+
+
+def test_an_unreadable_file_holds_up_no_other_and_is_tried_again(store, folder, monkeypatch):
+    blocked, fine = "c_2020-02-01.json", "c_2020-02-02.json"
+    download(folder, blocked)
+    download(folder, fine, payload("2"))
+
+    def list_then_block(*arguments):
+        listed = list_files(*arguments)
+        # Permissions do not bind every user, but nobody can read a folder as a file.
+        (folder / blocked).unlink()
+        (folder / blocked).mkdir()
+        return listed
+
+    load = ScheduledLoad(store, str(folder))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_files", list_then_block)
+        first = load.run().select("path", "run_number", "status")
+    assert_rows(first, [(blocked, 1, "deferred"), (fine, 1, "inserted")])
+    assert store.quarantine.read().isEmpty()
+
+    (folder / blocked).rmdir()
+    download(folder, blocked, payload("1"))
+    assert_rows(load.run().select("path", "run_number", "status"), [(blocked, 2, "inserted")])
+
+
 def test_offsets_name_the_same_files_however_the_folder_grows(
     spark, table, folder, tmp_path, monkeypatch
 ):
