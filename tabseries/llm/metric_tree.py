@@ -7,7 +7,7 @@ Distances only decide what need not be looked at. Scores are exact integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +29,12 @@ class Sphere:
     dimensions: int
     radius: float
 
+    @property
+    def component_type(self) -> type[np.signedinteger]:
+        """The narrowest type that holds every component of an indexed vector."""
+        narrow = np.int8, np.int16, np.int32
+        return next((kind for kind in narrow if self.radius < np.iinfo(kind).max), np.int64)
+
     def lift(self, vectors: np.ndarray) -> np.ndarray:
         """Indexed vectors as points of the unit sphere."""
         scaled = vectors / self.radius
@@ -95,6 +101,32 @@ def build_pages(ids: np.ndarray, vectors: np.ndarray, sphere: Sphere, capacity:
     return [*pages, root]
 
 
+def as_tree(numbered: Mapping[int, Page], sphere: Sphere) -> list[Page]:
+    """Any of one tree's pages, by their numbers, as a tree over just the leaves among them.
+
+    Entries for absent pages go, and pages without a parent come under a new root.
+    """
+    pages: list[Page] = []
+    orphans: dict[int, int] = {}
+    for number, page in sorted(numbered.items()):
+        if not page.is_leaf:
+            present = [target in orphans for target in page.targets]
+            targets = np.array([orphans.pop(target) for target in page.targets[present]])
+            page = Page(False, targets, *(column[present] for column in page[2:]))
+        if len(page.targets):
+            orphans[number] = len(pages)
+            pages.append(page)
+    routing, radii = np.zeros((len(orphans), sphere.dimensions), np.int64), np.zeros(len(orphans))
+    for entry, place in enumerate(orphans.values()):
+        page = pages[place]
+        points = sphere.lift(page.vectors)
+        to_parent = distance(points @ points[0])
+        pages[place] = page._replace(parent_distances=to_parent)
+        routing[entry], radii[entry] = page.vectors[0], (to_parent + page.radii).max()
+    targets = np.fromiter(orphans.values(), np.int64)
+    return [*pages, Page(False, targets, routing, radii, np.zeros(len(orphans)))]
+
+
 def _clusters(
     points: np.ndarray, capacity: int, generator: np.random.Generator
 ) -> Iterator[np.ndarray]:
@@ -127,6 +159,8 @@ class BestFirstSearch:
     A query takes no row with its own id, and none that scores below its entry of `floors`. Each
     query opens its pending pages in the order of their least possible distance. Queries that want
     the same page in the same round share one matrix product, and rounds take ever more pages.
+
+    Run on one tree after another, it keeps the best of them all, and prunes ever more by them.
     """
 
     def __init__(

@@ -5,15 +5,17 @@ lie in as many subtrees of bounded size as they need. A query first searches one
 nearest region. The k-th score found there is a floor, with which it visits only the regions that
 can still reach it. Queries come to a subtree in parties of bounded size.
 
-Where vectors have no structure, no exact method can rule much out. Then every query meets every
-subtree, as matrix products.
+Where vectors have no structure, no exact method can rule much out, and sending a query to each
+subtree would shuffle queries times subtrees. Queries with many subtrees left are broadcast instead,
+in blocks of bounded size, and each task searches the pages that it reads for a whole block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabseries.frames import append_by_name
 from tabseries.llm.metric_tree import (
     NO_FLOOR,
     BestFirstSearch,
     Page,
     Sphere,
+    as_tree,
     build_pages,
     distance,
     search_radius,
@@ -35,10 +39,12 @@ from tabseries.llm.runtime import settle, ship_library
 from tabseries.operators.ordering import top_per_group
 
 PAGES = """
-    region int, tree int, page int, is_leaf boolean, targets array<long>, vectors array<long>,
+    region int, tree int, page int, is_leaf boolean, targets array<long>, vectors binary,
     radii array<double>, parent_distances array<double>"""
 
 _SUBTREE = ["region", "tree"]
+_QUERY = ["row", "vec_id", "vector", "floor"]
+_MATCHES = "row long, query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 1024
 
 
@@ -48,15 +54,19 @@ class IndexLayout:
 
     A subtree, and a party of queries, hold about `tree_bytes` of vectors. The top node's routing
     vectors are a sample of at most `max_regions` rows and `tree_bytes`; every row is indexed.
+    A query is sent to at most `max_visits` subtrees. Those that need more are broadcast, about
+    `block_trees` times `tree_bytes` of them at once.
     """
 
     page_entries: int = 256
     tree_bytes: int = 8 << 20
     max_regions: int = 4096
+    max_visits: int = 16
+    block_trees: int = 4
 
     def __post_init__(self) -> None:
-        if self.page_entries < 2 or self.max_regions < 1:
-            raise ValueError("a page needs at least two entries, and the index one region")
+        if self.page_entries < 2 or min(self.max_regions, self.block_trees) < 1:
+            raise ValueError("page_entries must be at least 2, max_regions and block_trees 1")
 
     def tree_vectors(self, dimensions: int) -> int:
         return max(self.tree_bytes // (8 * max(dimensions, 64)), 1)
@@ -113,7 +123,7 @@ class MetricIndex:
             members = members.sort_by("row")
             matrix = _matrix(members["vector"], sphere.dimensions)
             pages = build_pages(members["vec_id"].to_numpy(), matrix, sphere, layout.page_entries)
-            return _as_table(*key, pages)
+            return _as_table(key, pages, sphere)
 
         dealt = placed.withColumn("tree", _lot("tree", _per_region(trees)))
         pages = settle(dealt.groupBy(*_SUBTREE).applyInArrow(grow, PAGES), "pages")
@@ -141,15 +151,16 @@ class MetricIndex:
             .join(floors, "row", "left")
             .withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
         )
+        routes = settle(onward.withColumn("regions", self._reachable_regions()), "routes")
         visits = (
-            settle(onward.withColumn("regions", self._reachable_regions()), "routes")
-            .withColumn("region", F.explode("regions"))
+            routes.withColumn("region", F.explode("regions"))
             .withColumn("tree", F.explode(F.sequence(F.lit(0), _per_region(self.trees) - 1)))
             .where(F.struct(*_SUBTREE) != F.col("home"))
         )
-        matches = first.union(self._visit(visits, k))
-        ranked = top_per_group(matches, ["row"], [F.desc("score"), "vec_id"], k, "rank")
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        swept = [self._sweep(block, k) for block in self._blocks(routes.where(F.isnull("regions")))]
+        if swept:
+            first = first.join(routes.where(F.isnotnull("regions")), "row", "left_semi")
+        return append_by_name([_ranked(first.union(self._visit(visits, k)), k), *swept])
 
     def _nearest_region(self) -> Column:
         sphere, top_node = self.sphere, self._broadcast_top_node()
@@ -165,19 +176,53 @@ class MetricIndex:
         return F.arrow_udf(nearest, "int")("vector")
 
     def _reachable_regions(self) -> Column:
+        """The regions that may hold a better match; null if they have too many subtrees."""
         sphere, top_node = self.sphere, self._broadcast_top_node()
+        trees, max_visits = self.trees, self.layout.max_visits
 
         def reachable(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            pivots, radii = top_node.value
-            top_scores = sphere.top_scores(_matrix(vectors, sphere.dimensions))
-            reach, regions = search_radius(floors.to_numpy(), top_scores), []
-            for part, distances in _distances(vectors, sphere, pivots):
-                is_open = (radii >= 0) & (distances - radii <= reach[part, None])
-                regions += [np.flatnonzero(row).astype(np.int32) for row in is_open]
+            regions = [
+                np.flatnonzero(row).astype(np.int32) if visits <= max_visits else None
+                for is_open in _open_regions(vectors, floors, sphere, *top_node.value)
+                for row, visits in zip(is_open, is_open @ trees)
+            ]
             return pa.array(regions, pa.list_(pa.int32()))
 
         return F.arrow_udf(reachable, "array<int>")("vector", "floor")
 
+    def _blocks(self, queries: DataFrame) -> Iterator[pa.Table]:
+        """The queries a block at a time, those of one home region together."""
+        queries = queries.withColumn("region", F.col("home.region"))
+        crowds = np.zeros(len(self.pivots), np.int64)
+        for region, crowd in queries.groupBy("region").count().collect():
+            crowds[region] = crowd
+        size = self.layout.block_trees * self.layout.tree_vectors(self.sphere.dimensions)
+        in_region = F.pmod(F.xxhash64("row"), _per_region(crowds, "long"))
+        place = _per_region(np.cumsum(crowds) - crowds, "long") + in_region
+        placed = queries.select(*_QUERY, place.alias("place"))
+        if crowds.sum() > size:
+            placed = settle(placed.sort("place"), "blocks")
+        for start in range(0, crowds.sum(), size):
+            block = placed.where(F.col("place").between(start, start + size - 1)).toArrow()
+            if block.num_rows:
+                yield block
+
+    def _sweep(self, block: pa.Table, k: int) -> DataFrame:
+        """A block's ranked matches. No page is shuffled, and those out of reach are not searched."""
+        sphere, is_needed = self.sphere, np.zeros(len(self.pivots), bool)
+        top_node = self.pivots, self.radii
+        for is_open in _open_regions(block["vector"], block["floor"], sphere, *top_node):
+            is_needed |= is_open.any(axis=0)
+        shared = self.pages.sparkSession.sparkContext.broadcast(block)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _search_pages(batches, shared.value, sphere, k).to_batches()
+
+        pages = self.pages.where(_per_region(is_needed.astype(int)) == 1)
+        ranked = settle(_ranked(pages.mapInArrow(search, _MATCHES), k), "block-matches")
+        shared.destroy()
+        return ranked
+
     def _broadcast_top_node(self) -> Broadcast:
         return self.pages.sparkSession.sparkContext.broadcast((self.pivots, self.radii))
 
@@ -191,14 +236,18 @@ class MetricIndex:
         hosts = self.pages.where(n_parties > 0).withColumn(
             "party", F.explode(F.sequence(F.lit(0), n_parties - 1))
         )
-        guests = visits.select(
-            *_SUBTREE, _lot("party", n_parties).alias("party"), "row", "vec_id", "vector", "floor"
-        )
+        guests = visits.select(*_SUBTREE, _lot("party", n_parties).alias("party"), *_QUERY)
+
+        def search(pages: pa.Table, party: pa.Table) -> pa.Table:
+            return _search_pages(pages.to_batches(), party, sphere, k)
+
         meetings = hosts.groupBy(*_SUBTREE, "party").cogroup(guests.groupBy(*_SUBTREE, "party"))
-        return meetings.applyInArrow(
-            lambda pages, party: _search_subtree(pages, party, sphere, k),
-            "row long, query_id long, vec_id long, score long",
-        )
+        return meetings.applyInArrow(search, _MATCHES)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_group(matches, ["row"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _numbered(vectors: DataFrame, label: str) -> DataFrame:
@@ -210,8 +259,8 @@ def _numbered(vectors: DataFrame, label: str) -> DataFrame:
     return settle(numbered.where(F.isnotnull("vec_id") & is_whole), label)
 
 
-def _per_region(values: np.ndarray) -> Column:
-    as_one_literal = F.from_json(F.lit(str(values.tolist())), "array<int>")
+def _per_region(values: np.ndarray, kind: str = "int") -> Column:
+    as_one_literal = F.from_json(F.lit(str(values.tolist())), f"array<{kind}>")
     return F.get(as_one_literal, F.col("region"))
 
 
@@ -239,6 +288,16 @@ def _distances(
     return ((part, distance(directions[part] @ pivots[:, :-1].T)) for part in _slices(len(matrix)))
 
 
+def _open_regions(
+    queries: pa.Array, floors: pa.Array, sphere: Sphere, pivots: np.ndarray, radii: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Whether each region can reach each query's floor, a slice of the queries at a time."""
+    top_scores = sphere.top_scores(_matrix(queries, sphere.dimensions))
+    reach = search_radius(floors.to_numpy(), top_scores)
+    for part, distances in _distances(queries, sphere, pivots):
+        yield (radii >= 0) & (distances - radii <= reach[part, None])
+
+
 def _with_regions(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFrame:
     """Add the `region` of the nearest pivot, and the `distance` to that pivot."""
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
@@ -252,26 +311,41 @@ def _with_regions(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFr
     return rows.mapInArrow(assign, f"{rows.schema.toDDL()}, region int, distance double")
 
 
-def _as_table(region: pa.Scalar, tree: pa.Scalar, pages: Sequence[Page]) -> pa.Table:
-    is_leaf, *arrays = zip(*pages)
-    lists = [pa.array([values.ravel() for values in column]) for column in arrays]
-    places = [pa.repeat(region, len(pages)), pa.repeat(tree, len(pages))]
-    columns = [*places, pa.array(range(len(pages)), pa.int32()), pa.array(is_leaf), *lists]
+def _as_table(key: tuple[pa.Scalar, ...], pages: Sequence[Page], sphere: Sphere) -> pa.Table:
+    packed = (p._replace(vectors=p.vectors.astype(sphere.component_type).tobytes()) for p in pages)
+    places = [pa.repeat(value, len(pages)) for value in key]
+    columns = [*places, pa.array(range(len(pages)), pa.int32()), *map(pa.array, zip(*packed))]
     return pa.table(columns, [*_SUBTREE, "page", *Page._fields])
 
 
-def _search_subtree(stored: pa.Table, party: pa.Table, sphere: Sphere, k: int) -> pa.Table:
-    stored = stored.sort_by("page")
-    pages = [
-        Page(is_leaf, targets, vectors.reshape(len(targets), -1), *distances)
-        for is_leaf, targets, vectors, *distances in zip(
-            *(stored[name].to_numpy() for name in Page._fields)
-        )
-    ]
+def _trees(batches: Iterable[pa.RecordBatch], sphere: Sphere) -> Iterator[list[Page]]:
+    """Each run of rows of one subtree as a tree, wherever Spark has cut the table into tasks."""
+    names = [*_SUBTREE, "page", *Page._fields]
+    rows = (
+        row
+        for batch in batches
+        for row in zip(*(batch[name].to_numpy(zero_copy_only=False) for name in names))
+    )
+    for _, run in groupby(rows, lambda row: row[: len(_SUBTREE)]):
+        pages = {}
+        for _, _, number, is_leaf, targets, packed, *distances in run:
+            vectors = np.frombuffer(packed, sphere.component_type).reshape(len(targets), -1)
+            pages[number] = Page(is_leaf, targets, vectors, *distances)
+        yield as_tree(pages, sphere)
+
+
+def _search_pages(
+    stored: Iterable[pa.RecordBatch], party: pa.Table, sphere: Sphere, k: int
+) -> pa.Table:
+    """Each query's `k` best matches in all these pages, of which one subtree is held at a time."""
     queries = _matrix(party["vector"], sphere.dimensions)
     rows, ids, floors = (party[name].to_numpy() for name in ("row", "vec_id", "floor"))
+    parts = list(_slices(party.num_rows))
+    searches = [BestFirstSearch(sphere, queries[at], ids[at], floors[at], k) for at in parts]
+    best_so_far = []
+    for pages in _trees(stored, sphere):
+        best_so_far = [search.run(pages) for search in searches]
     found = [np.empty((4, 0), np.int64)]
-    for part in _slices(party.num_rows):
-        best = BestFirstSearch(sphere, queries[part], ids[part], floors[part], k).run(pages)
+    for part, best in zip(parts, best_so_far):
         found.append([rows[part][best.queries], ids[part][best.queries], best.ids, best.scores])
     return pa.table(list(np.hstack(found)), ["row", "query_id", "vec_id", "score"])

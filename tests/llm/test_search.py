@@ -1,10 +1,18 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabseries.llm.metric_tree import NO_FLOOR, BestFirstSearch, Sphere, build_pages, distance
+from tabseries.llm.metric_tree import (
+    NO_FLOOR,
+    BestFirstSearch,
+    Sphere,
+    as_tree,
+    build_pages,
+    distance,
+)
 from tabseries.llm.search import IndexLayout, MetricIndex, quantize
 from tests.llm.brute_force import top_inner_products
 from tests.support import assert_rows
@@ -63,6 +71,29 @@ def test_one_tree_equals_brute_force(capacity, spread):
     assert list(matches) == [(query, i, score) for query, _, i, score in expected]
 
 
+@pytest.mark.parametrize("pieces", [1, 3, 500])
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_tree_can_be_searched_in_any_pieces(pieces, shuffled):
+    vectors = clustered(400, dimensions=3, noise=80)
+    vectors[::3] = vectors[0]
+    sphere, pages = one_tree(vectors, capacity=5)
+    numbers = np.random.default_rng(0).permutation(len(pages)) if shuffled else range(len(pages))
+    ids = np.arange(0, 400, 7)
+    search = BestFirstSearch(sphere, vectors[ids], ids, np.full(len(ids), NO_FLOOR), k=6)
+    for piece in np.array_split(numbers, pieces):
+        found = search.run(as_tree({number: pages[number] for number in piece}, sphere))
+    rows = list(enumerate(vectors.tolist()))
+    expected = top_inner_products(rows, [rows[i] for i in ids], 6)
+    matches = zip(ids[found.queries], found.ids, found.scores.tolist())
+    assert list(matches) == [(query, i, score) for query, _, i, score in expected]
+
+
+@pytest.mark.parametrize("longest", [1, 127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31, 2**62])
+def test_stored_components_never_wrap_around(longest):
+    vectors = np.array([[longest], [-longest]])
+    assert (vectors.astype(Sphere(1, float(longest)).component_type) == vectors).all()
+
+
 def test_radii_and_parent_distances_each_save_computations():
     vectors = clustered(20_000, dimensions=4, noise=60)
     sphere, pages = one_tree(vectors, capacity=32)
@@ -80,11 +111,12 @@ def test_scores_beyond_64_bits_are_refused():
         searched(vectors, *one_tree(vectors, 4), [0], k=1)
 
 
-def test_many_subtrees_and_parties_with_a_third_of_equal_vectors(table):
+@pytest.mark.parametrize("max_visits", [0, 1000], ids=["broadcast", "sent"])
+def test_many_subtrees_and_parties_with_a_third_of_equal_vectors(table, max_visits):
     vectors = clustered(600, noise=200)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    index = MetricIndex.build(table(VECTORS, rows), TINY)
+    index = MetricIndex.build(table(VECTORS, rows), replace(TINY, max_visits=max_visits))
     leaves = index.pages.where("is_leaf").groupBy("region", "tree").agg(F.sum(F.size("targets")))
     sizes = [size for _, _, size in leaves.collect()]
     assert sum(sizes) == 600 and max(sizes) < 70
@@ -94,7 +126,7 @@ def test_many_subtrees_and_parties_with_a_third_of_equal_vectors(table):
 
 def test_far_regions_get_no_visitors(table, monkeypatch):
     rows = list(enumerate(clustered(900, clusters=3, noise=5).tolist()))
-    index = MetricIndex.build(table(VECTORS, rows), IndexLayout(16, 200 * 8 * 64))
+    index = MetricIndex.build(table(VECTORS, rows), IndexLayout(16, 200 * 8 * 64, max_visits=1000))
     visited, visit = [], MetricIndex._visit
     monkeypatch.setattr(
         MetricIndex, "_visit", lambda *given: visited.append(given[1].count()) or visit(*given)
@@ -103,13 +135,33 @@ def test_far_regions_get_no_visitors(table, monkeypatch):
     assert sum(visited) < 0.6 * 50 * index.trees.sum()
 
 
-def test_odd_vectors(table):
+def test_queries_that_rule_out_little_go_in_bounded_blocks(table, monkeypatch):
+    rows = list(enumerate(clustered(900, clusters=6, noise=5).tolist()))
+    layout = IndexLayout(8, 100 * 8 * 64, max_visits=14, block_trees=1)
+    index = MetricIndex.build(table(VECTORS, rows), layout)
+    # A query of zeros scores the same everywhere, and so can rule out no region.
+    queries = rows[:40] + [(1000 + number, [0] * 16) for number in range(250)]
+    blocks, visited, sweep, visit = [], [], MetricIndex._sweep, MetricIndex._visit
+    monkeypatch.setattr(
+        MetricIndex, "_sweep", lambda *given: blocks.append(given[1].num_rows) or sweep(*given)
+    )
+    monkeypatch.setattr(
+        MetricIndex, "_visit", lambda *given: visited.append(given[1].count()) or visit(*given)
+    )
+    scattered = replace(index, pages=index.pages.repartition(3, "page"))
+    assert_rows(scattered.search(table(VECTORS, queries), 3), top_inner_products(rows, queries, 3))
+    assert 250 <= sum(blocks) < len(queries) and max(blocks) < 140
+    assert 0 < visited[-1] <= 40 * layout.max_visits
+
+
+@pytest.mark.parametrize("max_visits", [0, 1000], ids=["broadcast", "sent"])
+def test_odd_vectors(table, max_visits):
     usable = [(1, [1.0, -0.0001]), (1, [1.0, -0.0001]), (2, []), (3, [0.5]), (-4, [-2.0, 1.0, 3.0])]
     unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf, 1.0])]
     ddl = "vec_id long, embedding array<double>, vector int, row int, score int"
     vectors = quantize(table(ddl, [(*row, 0, 0, 0) for row in usable + unusable]))
     rows = [(i, [math.floor(1024 * x) for x in vector]) for i, vector in usable]
-    index = MetricIndex.build(vectors)
+    index = MetricIndex.build(vectors, IndexLayout(max_visits=max_visits))
     assert_rows(index.search(vectors), top_inner_products(rows, rows, 10))
     wider = [(9, [1, 1, 1, 10**6])]
     assert_rows(index.search(table(VECTORS, wider), 2), top_inner_products(rows, wider, 2))
