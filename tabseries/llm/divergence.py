@@ -7,6 +7,7 @@ vocabulary follows from how many they are. All arithmetic is in integers.
 
 from __future__ import annotations
 
+import re
 import string
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -31,8 +32,9 @@ _TERM_TABLE = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS,
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
-_SLICE_BYTES = 2 << 20
-_HELD_ROWS = 1_500_000
+_SEPARATOR = re.compile(b"[" + re.escape(_SEPARATORS) + b"]")
+_SLICE_BYTES = 1 << 20
+_HELD_ROWS = 600_000
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,18 @@ class Audit:
 
 
 def terms_of(text: bytes) -> Counter[bytes]:
-    """How often each term occurs: runs of ASCII letters, lower-cased, and of anything not ASCII."""
-    return Counter(text.translate(_TERM_TABLE).split())
+    """How often each term occurs: runs of ASCII letters, lower-cased, and of anything not ASCII.
+
+    A long text is split a stretch at a time, so that not all its occurrences are held at once.
+    """
+    counts: Counter[bytes] = Counter()
+    start = 0
+    while start < len(text):
+        cut = _SEPARATOR.search(text, start + _SLICE_BYTES)
+        end = cut.end() if cut else len(text)
+        counts.update(text[start:end].translate(_TERM_TABLE).split())
+        start = end
+    return counts
 
 
 def count_terms(docs: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -36,6 +37,26 @@ def test_the_table_splits_like_the_pattern(text):
     assert terms_of(text.encode()) == expected
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 7])
+@given(st.text("aB é😀-]^\\\0"))
+def test_no_term_is_cut_between_stretches(monkeypatch, stretch, text):
+    monkeypatch.setattr(divergence, "_SLICE_BYTES", stretch)
+    text += "Longer😀thanAstretch]^\\ é-x"
+    expected = Counter(term.encode() for term in brute_force.lower_words(text, brute_force.TERM))
+    assert terms_of(text.encode()) == expected
+
+
+def test_counting_a_long_text_takes_less_memory_than_the_text(monkeypatch):
+    monkeypatch.setattr(divergence, "_SLICE_BYTES", 10_000)
+    text = b"Some words. " * 100_000
+    tracemalloc.start()
+    try:
+        counts, peak = terms_of(text), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts == {b"some": 100_000, b"words": 100_000} and peak < len(text)
+
+
 @pytest.mark.parametrize("audit", [Audit(), Audit(2, 5, tile_sources=3, tile_terms=20)], ids=str)
 def test_the_audit_equals_brute_force(table, audit, at_both_sizes):
     docs = skewed_documents(240, 9)
