@@ -208,7 +208,7 @@ class MetricIndex:
                 yield block
 
     def _sweep(self, block: pa.Table, k: int) -> DataFrame:
-        """A block's ranked matches. No page is shuffled, and those out of reach are not searched."""
+        """A block's ranked matches. No page is shuffled, and none out of reach is searched."""
         sphere, is_needed = self.sphere, np.zeros(len(self.pivots), bool)
         top_node = self.pivots, self.radii
         for is_open in _open_regions(block["vector"], block["floor"], sphere, *top_node):
