@@ -3,7 +3,7 @@
 Spark's own file sources gather all names in one process, and pass over empty files and names that
 start with `_` or `.`. Here every file counts, and the names are a table like any other.
 
-A file that cannot be taken gets a row with a `problem` and no content, so that it holds up no other:
+A file that cannot be taken gets a row with a `problem` and no content, and holds up no other:
 
 - 'bad_name': its path is not UTF-8. Such a path is listed percent-encoded, after a leading slash.
 - 'too_large': it has more bytes than the caller is willing to hold as one value.

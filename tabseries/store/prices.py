@@ -98,7 +98,7 @@ class PriceStore:
         return outcomes.select("file_name", "size_bytes", "status", *DAY_KEY, "price_usd")
 
     def load_files(self, files: DataFrame) -> DataFrame:
-        """Ingest a written table of files `as_snapshots`; return it with a `status` for the payload.
+        """Ingest a written table of files `as_snapshots`, and return each with a `status`.
 
         That is the reason for which one was quarantined; 'superseded' if the store has a later
         delivery; 'updated' if its day was restored or delivered earlier; or else 'inserted'. Only

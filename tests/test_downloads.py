@@ -119,7 +119,7 @@ def test_reads_overlap_but_stay_within_one_batch(folder, before_opening, monkeyp
 
 
 def test_denied_access_is_reported_and_a_failing_store_is_an_error(folder, before_opening):
-    errors = {"denied": PermissionError(), "gone": FileNotFoundError(), "down": OSError("no answer")}
+    errors = {"denied": PermissionError(), "gone": FileNotFoundError(), "down": OSError("offline")}
 
     def refuse(name):
         if name in errors:
@@ -135,7 +135,7 @@ def test_denied_access_is_reported_and_a_failing_store_is_an_error(folder, befor
         "problem": ["unreadable", None],
         "content": [None, b"x"],
     }
-    with pytest.raises(OSError, match="no answer"):
+    with pytest.raises(OSError, match="offline"):
         list(file_contents(folder.as_uri(), ["fine", "down"]))
 
 
