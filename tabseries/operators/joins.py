@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from math import ceil, sqrt
 
@@ -40,21 +40,20 @@ def lookup_join(
     if how not in _FACT_SIDE_JOINS:
         raise ValueError(f"how must be one of {_FACT_SIDE_JOINS}, not {how!r}")
     if nulls_match:
-        keys = None if key_source is None else _boxed(key_source, on)
-        joined = lookup_join(_boxed(facts, on), _boxed(lookup, on), on, how, keys, compute_once)
-        return _unboxed(joined, on)
+        keys = None if key_source is None else key_source.withColumns(_boxes(facts, lookup, on))
+        join = partial(lookup_join, how=how, key_source=keys, compute_once=compute_once)
+        return _matching_nulls(join, facts, lookup, on)
     lookup = reuse(lookup, "lookup")
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     if compute_once:
         facts = reuse(facts, "facts")
-    hot = _hot_key_hashes(facts if key_source is None else key_source, on)
+    key = _key_hash(facts, lookup, on)
+    hot = _hot_key_hashes(facts if key_source is None else key_source, key)
     if not hot:
         return facts.join(lookup, list(on), how)
-    salts = F.when(F.xxhash64(*_as_text(on)).isin(hot), _shuffle_partitions(facts)).otherwise(1)
-    salt = "_salt"
-    while salt in (name.lower() for name in (*facts.columns, *lookup.columns)):
-        salt += "_"
+    salts = F.when(key.isin(hot), _shuffle_partitions(facts)).otherwise(1)
+    salt = _unused_name("_salt", facts, lookup)
     salted, replicated = _with_one_salt(facts, salt, salts), _with_every_salt(lookup, salt, salts)
     return salted.join(replicated, [*on, salt], how).drop(salt)
 
@@ -69,10 +68,10 @@ def balanced_join(
     With `nulls_match`, a null key equals a null key.
     """
     if nulls_match:
-        return _unboxed(balanced_join(_boxed(left, on), _boxed(right, on), on), on)
-    finders = (partial(_hot_key_hashes, side, on) for side in (left, right))
+        return _matching_nulls(balanced_join, left, right, on)
+    tasks, key = _shuffle_partitions(left), _key_hash(left, right, on)
+    finders = (partial(_hot_key_hashes, side, key) for side in (left, right))
     hot_left, hot_right = map(set, run_together(left.sparkSession, *finders))
-    tasks, key = _shuffle_partitions(left), F.xxhash64(*_as_text(on))
     on_both = F.when(key.isin(*hot_left & hot_right), ceil(sqrt(tasks)))
     rows = on_both.when(key.isin(*hot_left), tasks).otherwise(1)
     columns = on_both.when(key.isin(*hot_right), tasks).otherwise(1)
@@ -85,23 +84,52 @@ def balanced_join(
     return left.join(right, cell).drop("_row", "_column")
 
 
-def _boxed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put each key in a struct, which is never null and equals another that holds a null too."""
-    return df.withColumns({key: F.struct(F.col(key).alias("value")) for key in keys})
+def _matching_nulls(
+    join: Callable[..., DataFrame], left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Run `join` on boxed keys. The result has the keys as the left side held them."""
+    boxes, copies = _boxes(left, right, keys), _unused_name("_keys", left, right)
+    restored = {key: F.col(key)["value"] for key in keys}
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        # Casting back from the common type could alter a key, such as a long that became a double.
+        left = left.withColumn(copies, F.struct(*keys))
+        restored = {key: F.col(copies)[key] for key in keys}
+    joined = join(left.withColumns(boxes), right.withColumns(boxes), keys)
+    return joined.withColumns(restored).drop(copies)
+
+
+def _boxes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """Each key in a struct, which is never null and equals another that holds a null too."""
+    values = _in_common_types(left, right, keys)
+    return {key: F.struct(value.alias("value")) for key, value in zip(keys, values)}
+
 
+def _in_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(key).cast(field.dataType) for key, field in zip(keys, common)]
 
-def _unboxed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.withColumns({key: F.col(key)["value"] for key in keys})
 
+def _unused_name(name: str, left: DataFrame, right: DataFrame) -> str:
+    while name in map(str.lower, (*left.columns, *right.columns)):
+        name += "_"
+    return name
 
-def _as_text(keys: Sequence[str]) -> list[Column]:
-    """Keys in a form that hashes alike when one side holds them in a wider integer type."""
-    return [F.col(key).cast("string") for key in keys]
+
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that both sides agree on for equal keys, such as 1 and 1.0, or rows would be lost.
+
+    No hash follows a collation, or the session's rules for comparing text with other types. For
+    such keys it is null, so that none counts as hot, and skew is left to adaptive execution.
+    """
+    for (_, kind), (_, other) in zip(left.select(*keys).dtypes, right.select(*keys).dtypes):
+        if "collate" in kind + other or ("string" in kind) != ("string" in other):
+            return F.lit(None).cast("long")
+    return F.xxhash64(*_in_common_types(left, right, keys))
 
 
-def _hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(df: DataFrame, key_hash: Column) -> list[int]:
     """The hashes of the keys above HOT_KEY_SHARE of the rows, so at most 1 / HOT_KEY_SHARE."""
-    counts = df.groupBy(F.xxhash64(*_as_text(keys)).alias("key")).count()
+    counts = df.groupBy(key_hash.alias("key")).count()
     # Rare keys are pooled under null, which leaves few rows and still gives the total.
     frequent = F.when(F.col("count") >= MIN_HOT_KEY_ROWS, F.col("key")).alias("key")
     pooled = counts.groupBy(frequent).agg(F.sum("count").alias("rows"))
@@ -160,7 +188,7 @@ def unmatched(
 ) -> DataFrame:
     """The dimension rows that no fact refers to."""
     if nulls_match:
-        return _unboxed(unmatched(_boxed(dimension, on), _boxed(facts, on), on), on)
+        return _matching_nulls(unmatched, dimension, facts, on)
     return dimension.join(facts.select(*on).distinct(), list(on), "left_anti")
 
 

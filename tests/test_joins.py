@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,28 @@ def test_a_third_of_null_keys_is_spread_over_tasks(spark, as_if_large):
     assert max(sizes) < 15_000
 
 
+@pytest.mark.parametrize(
+    "fact_key, lookup_key",
+    [
+        ("int(n)", "double(n)"),
+        ("n::decimal(9,2)", "n::decimal(20,8)"),
+        ("date_from_unix_date(n)", "date_from_unix_date(n)::timestamp_ntz"),
+        ("if(n = 0, double('-0.0'), double(n))", "double(n)"),
+        ("concat('0', n)", "n"),
+        ("concat('K', n) COLLATE UTF8_LCASE", "concat('k', n) COLLATE UTF8_LCASE"),
+    ],
+)
+def test_equal_hot_keys_match_however_they_are_held(spark, as_if_large, fact_key, lookup_key):
+    numbers = spark.range(300).selectExpr("id", "int(if(id % 3 = 0, 0, id)) AS n")
+    facts = numbers.selectExpr(f"{fact_key} AS key", "id")
+    lookup = numbers.selectExpr(f"{lookup_key} AS key").distinct()
+    for join, nulls_match in product([joins.lookup_join, joins.balanced_join], [False, True]):
+        joined = join(facts, lookup, ["key"], nulls_match=nulls_match)
+        assert joined.dtypes == facts.dtypes
+        assert_rows(joined, facts.collect())
+    assert joins.unmatched(lookup, facts, ["key"], nulls_match=True).isEmpty()
+
+
 def test_joins_that_keep_lookup_rows_are_refused(facts):
     with pytest.raises(ValueError, match="full"):
         joins.lookup_join(facts, facts, ["key"], "full")
