@@ -84,10 +84,15 @@ def follow(arguments: argparse.Namespace) -> None:
     pace = arguments.files_per_batch, arguments.interval
     if not arguments.downloads:
         SnapshotStream(store.spark, arguments.snapshots, *pace).load_into(store).awaitTermination()
-    elif any(pace):
-        raise ValueError("--files-per-batch and --interval go with --snapshots only")
+    elif arguments.interval:
+        raise ValueError("--interval goes with --snapshots only")
     else:
-        load = ScheduledLoad(store, arguments.downloads, max_file_bytes=arguments.max_file_bytes)
+        load = ScheduledLoad(
+            store,
+            arguments.downloads,
+            max_file_bytes=arguments.max_file_bytes,
+            files_per_batch=arguments.files_per_batch,
+        )
         _print_statuses(load.run())
 
 
@@ -195,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("follow", follow)
     add_snapshot_source(sub)
-    sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--files-per-batch", type=int, help="save progress after about this many")
     sub.add_argument("--interval", help="keep running and look this often, e.g. '10 minutes'")
 
     sub = add("query", query)

@@ -38,6 +38,10 @@ def snapshot_name(coin: ColumnOrName, day: ColumnOrName) -> Column:
     return F.concat(coin, F.lit("_"), F.date_format(day, "yyyy-MM-dd"), F.lit(".json"))
 
 
+def name_in_path(path: ColumnOrName = "path") -> Column:
+    return F.substring_index(path, "/", -1)
+
+
 def coin_in_name(name: ColumnOrName = "file_name") -> Column:
     """What precedes the name's last underscore; empty if there is none."""
     return F.left(name, F.length(name) - F.length(F.substring_index(name, "_", -1)) - 1)
@@ -116,7 +120,7 @@ def as_snapshots(files: DataFrame) -> DataFrame:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return files.select(
         F.xxhash64("path", "modified").alias("snapshot_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        name_in_path().alias("file_name"),
         F.timestamp_add("microsecond", "modified", epoch).alias("fetched_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("payload"),
         "*",

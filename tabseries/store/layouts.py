@@ -67,13 +67,14 @@ LATEST_QUOTES = TableLayout(
     key=("coin_id",),
 )
 
+_BY_MONTH_IN_NAME = Partitioning(
+    "month_in_name", lambda: F.coalesce(month_start(day_in_name()).cast("string"), F.lit("undated"))
+)
+
 SEEN_FILES = TableLayout(
     "The first delivery of each file name.",
     "file_name string, snapshot_id bigint, fetched_at timestamp_ntz",
-    Partitioning(
-        "month_in_name",
-        lambda: F.coalesce(month_start(day_in_name()).cast("string"), F.lit("undated")),
-    ),
+    _BY_MONTH_IN_NAME,
 )
 
 HANDLED_FILES = TableLayout(
@@ -87,4 +88,5 @@ HANDLED_FILES = TableLayout(
     coin_id string, price_date date, price_usd {PRICE_TYPE},
     month_records int COMMENT 'Priced days of that coin and month when the run ended'
     """,
+    _BY_MONTH_IN_NAME,
 )

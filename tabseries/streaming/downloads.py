@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabseries.functions.dates import month_start
 from tabseries.sources import filesystem
 from tabseries.sources.listing import MAX_FILE_BYTES, UNREADABLE
-from tabseries.sources.snapshots import as_snapshots
+from tabseries.sources.snapshots import as_snapshots, coin_in_name, day_in_name, name_in_path
 from tabseries.sources.versioned import VersionedTable
 from tabseries.store.layouts import HANDLED_FILES
 from tabseries.store.prices import PriceStore
-from tabseries.streaming.files import FileStream
+from tabseries.streaming.files import FileStream, in_batches
 from tabseries.workspace import materialize
 
 
@@ -25,6 +26,10 @@ class ScheduledLoad:
     A file of more than `max_file_bytes` is quarantined unread. One that may not be read is neither
     logged nor quarantined: every run tries it again, so mending its permissions is enough.
 
+    With `files_per_batch`, a run takes its files in batches of about that many, oldest month first.
+    Each batch is stored and logged before the next begins, so a failure costs a large backlog only
+    one batch. The files of a coin-month stay together, and so the size changes no result.
+
     The log and the stream's progress lie in `state_dir`. By default that is inside the store, and
     starts afresh when the store does. Each further folder needs one of its own.
     """
@@ -35,8 +40,12 @@ class ScheduledLoad:
         folder: str,
         state_dir: str | None = None,
         max_file_bytes: int = MAX_FILE_BYTES,
+        files_per_batch: int | None = None,
     ):
+        if files_per_batch is not None and files_per_batch < 1:
+            raise ValueError(f"files_per_batch must be at least 1, not {files_per_batch}")
         self.store = store
+        self.files_per_batch = files_per_batch
         self.state_dir = state_dir or f"{store.progress_path}-downloads"
         self.log = VersionedTable(store.spark, f"{self.state_dir}/log", HANDLED_FILES)
         claims_path = f"{self.state_dir}/claims"
@@ -49,7 +58,7 @@ class ScheduledLoad:
         had claimed keep its number. A run that finds no new file changes nothing. New files that
         were unreadable, or gone when their turn came, are returned with the status 'deferred'.
         """
-        before = self.log.read()
+        before, claims = self.log.read(), []
         query = (
             self._files.read()
             .writeStream.foreachBatch(lambda batch, _number: self._load(batch))
@@ -62,14 +71,16 @@ class ScheduledLoad:
                 handled = self.log.read()
                 if run_number is None:
                     run_number = (handled.agg(F.max("run_number")).first()[0] or 0) + 1
-                claimed = self._files.claim(handled, run_number)
-            query.processAllAvailable()
+                new = self._files.new_files(handled)
+                for batch in in_batches(new, _month_and_coin(), self.files_per_batch):
+                    claims.append(self._files.claim(batch, run_number))
+                    query.processAllAvailable()
         finally:
             query.stop()
-        logged = self.log.read()
+        logged, claimed = self.log.read(), self._files.paths_in(claims)
         deferred = claimed.join(logged, "path", "left_anti").select(
             "path",
-            F.substring_index("path", "/", -1).alias("file_name"),
+            name_in_path().alias("file_name"),
             F.lit(run_number).alias("run_number"),
             F.lit("deferred").alias("status"),
         )
@@ -84,3 +95,9 @@ class ScheduledLoad:
             if not files.isEmpty():
                 outcomes = self.store.load_files(files)
                 self.log.append_new(self.store.with_month_records(outcomes, files), "path")
+
+
+def _month_and_coin() -> Column:
+    """What a file's name says that it is for. A file without a day is a group of its own."""
+    month = month_start(day_in_name(name_in_path())).cast("string")
+    return F.coalesce(F.concat(month, coin_in_name(name_in_path())), "path")

@@ -11,17 +11,20 @@ claim. An offset is the number of a claim, so a batch that is repeated has the s
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from tabseries.frames import literal_frame
+from tabseries.operators.joins import with_group_values
+from tabseries.operators.ordering import number_rows
 from tabseries.session import register_format, send_with_tasks
 from tabseries.sources import filesystem
 from tabseries.sources.listing import (
@@ -35,6 +38,8 @@ from tabseries.workspace import materialize
 
 CLAIM_FILE = "_claim.json"
 
+_PATHS = "path string"
+
 send_with_tasks(__name__)
 
 
@@ -57,18 +62,43 @@ class FileStream:
             .load()
         )
 
-    def claim(self, handled: DataFrame, run_number: int) -> DataFrame:
-        """Hand the stream every file whose `path` is not among those `handled`, and return them."""
+    def new_files(self, handled: DataFrame) -> DataFrame:
+        """The `path` of every file that is not among those `handled`, written down."""
         listed = list_files(self.spark, self.folder)
-        new = materialize(listed.join(handled.select("path"), "path", "left_anti"), "new-files")
-        if new.isEmpty():
-            return literal_frame(self.spark, [], "path string")
+        return materialize(listed.join(handled.select("path"), "path", "left_anti"), "new-files")
+
+    def claim(self, paths: DataFrame, run_number: int) -> str:
+        """Hand these files to the stream, and return the folder of their claim."""
         number = max(map(int, filesystem.list_names(self.spark, self.claims_path)), default=0) + 1
         claim = f"{self.claims_path}/{number:06d}"
-        new.write.option("maxRecordsPerFile", FILES_PER_TASK).parquet(claim)
+        paths.write.option("maxRecordsPerFile", FILES_PER_TASK).parquet(claim)
         description = json.dumps({"run_number": run_number})
         filesystem.publish_text(self.spark, f"{claim}/{CLAIM_FILE}", description)
-        return self.spark.read.schema(new.schema).parquet(claim)
+        return claim
+
+    def paths_in(self, claims: Sequence[str]) -> DataFrame:
+        if not claims:
+            return literal_frame(self.spark, [], _PATHS)
+        return self.spark.read.schema(_PATHS).parquet(*claims)
+
+
+def in_batches(paths: DataFrame, group: Column, size: int | None) -> Iterator[DataFrame]:
+    """Cut a written table of paths into batches of about `size`, in the order of their `group`.
+
+    A group, which must not be null, is never cut, so a batch can exceed `size` by its last group.
+    Without a size there is one batch, and without paths there is none.
+    """
+    if paths.isEmpty():
+        return
+    if size is None or paths.count() <= size:
+        yield paths
+        return
+    numbered, _ = number_rows(paths.withColumn("group", group), ["group", "path"], "place", start=0)
+    dealt = with_group_values(numbered, ["group"], batch=F.expr(f"min(place) div {size}"))
+    # In this order, the filter for one batch skips the row groups of all others.
+    dealt = materialize(dealt.sort("place").select("path", "batch"), "batches")
+    for (number,) in sorted(dealt.select("batch").distinct().collect()):
+        yield dealt.where(F.col("batch") == number).select("path")
 
 
 class ClaimedFiles(DataSource):

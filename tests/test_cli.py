@@ -46,6 +46,12 @@ def test_backfill_from_a_download_folder(tmp_path, capsys):
     assert capsys.readouterr().out == "failed: 2\nloaded: 1\n"
 
 
+def test_a_batch_needs_at_least_one_file(tmp_path, capsys):
+    command = ["follow", "--store", str(tmp_path / "store"), "--downloads", str(tmp_path)]
+    assert main([*command, "--files-per-batch", "0"]) == 1
+    assert "at least 1" in capsys.readouterr().err
+
+
 def test_a_download_folder_is_followed_and_then_queried(tmp_path, capsys):
     downloads, store = tmp_path / "downloads", ["--store", str(tmp_path / "store")]
     downloads.mkdir()

@@ -9,13 +9,14 @@ from types import SimpleNamespace
 import pytest
 from pyarrow import fs
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tabseries.sources import filesystem, listing
 from tabseries.sources.listing import file_contents, list_files, read_files
 from tabseries.store.prices import PriceStore
 from tabseries.streaming import files
 from tabseries.streaming.downloads import ScheduledLoad
-from tabseries.streaming.files import ClaimReader, FileStream
+from tabseries.streaming.files import ClaimReader, FileStream, in_batches
 from tests.awkward_tables import payload
 from tests.small_store import contents, fail_once
 from tests.support import assert_rows, rows_of
@@ -214,7 +215,9 @@ def test_offsets_name_the_same_files_however_the_folder_grows(
     def arrive(paths, handled):
         for path in paths:
             download(folder, path)
-        stream.claim(table("path string", zip(handled)), run_number=1)
+        new = stream.new_files(table("path string", zip(handled)))
+        for batch in in_batches(new, F.col("path"), None):
+            stream.claim(batch, run_number=1)
         return reader.latestOffset()
 
     def between(start, end):
@@ -297,6 +300,44 @@ def test_a_stopped_run_is_finished_by_the_next(
     assert contents(store) == contents(undisturbed)
 
 
+def test_batches_are_in_order_and_cut_no_group(table, at_both_sizes):
+    paths = table("path string", zip("e1 a1 b1 b2 b3 b4 b5 b6 b7 b8 c1 c2 d1".split()))
+    batches = in_batches(paths, F.left("path", F.lit(1)), 3)
+    groups = ["".join(path[0] for (path,) in rows_of(batch)) for batch in batches]
+    assert groups == ["abbbbbbbb", "ccd", "e"]
+
+
+def test_a_backlog_keeps_its_finished_batches_and_ends_as_if_loaded_at_once(
+    spark, store, history, folder, tmp_path, monkeypatch
+):
+    january = ["again/c_2020-01-05.json", "c_2020-01-05.json", "c_2020-01-06.json"]
+    for price, path in enumerate([*january, "a_2020-02-01.json", "c_today.json"]):
+        download(folder, path, payload(str(price)))
+    whole = PriceStore(spark, str(tmp_path / "whole"))
+    whole.bootstrap(history)
+    expected = ScheduledLoad(whole, str(folder)).run().drop("run_number").collect()
+
+    load, load_files = ScheduledLoad(store, str(folder), files_per_batch=2), store.load_files
+
+    def stop_at_the_second_batch(batch):
+        if load.log.exists():
+            raise OSError("stopped midway")
+        return load_files(batch)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "load_files", stop_at_the_second_batch)
+        with pytest.raises(StreamingQueryException, match="stopped midway"):
+            load.run()
+    assert_rows(load.log.read().select("path"), zip(january))
+    assert store.days(["c"]).count() == 2
+
+    rest = load.run().select("path", "run_number")
+    assert_rows(rest, [("a_2020-02-01.json", 1), ("c_today.json", 2)])
+    assert_rows(load.log.read().drop("run_number"), expected)
+    assert load.log.partitions() == ["2020-01-01", "2020-02-01", "undated"]
+    assert contents(store) == contents(whole)
+
+
 def test_a_missing_folder_is_an_error_and_leaves_no_stream_running(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError, match="no folder"):
         ScheduledLoad(store, str(tmp_path / "nowhere")).run()
