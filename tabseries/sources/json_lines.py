@@ -8,7 +8,7 @@ again replaces its file and doubles no record, and no file is moved once the tas
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain
 
@@ -43,9 +43,14 @@ def write_json_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a folder that `write_json_lines` has finished. A malformed record is an error."""
+    """Read a folder that `write_json_lines` has finished.
+
+    A malformed record is an error, and so is a file that has since gone, come or changed its size.
+    """
     if not filesystem.exists(spark, f"{path}/{MANIFEST_FILE}"):
         raise FileNotFoundError(f"there is no finished export in {path}")
+    listed = json.loads(filesystem.read_text(spark, f"{path}/{MANIFEST_FILE}"))["files"]
+    _require_exactly(filesystem.task_uri(spark, path), (WrittenFile(**file) for file in listed))
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
@@ -99,11 +104,19 @@ class JsonLinesWriter(DataSourceArrowWriter):
         return written
 
     def commit(self, messages: list[WrittenFile]) -> None:
-        """Write the manifest, if every file is as long as its accepted attempt reported."""
+        """Write the manifest, if the folder holds just what the accepted attempts reported."""
         files, root = fs.FileSystem.from_uri(self.uri)
         written = [message for message in messages if message.records]
-        sizes = {file.base_name: file.size for file in files.get_file_info(fs.FileSelector(root))}
-        if damaged := [file.name for file in written if sizes.get(file.name) != file.size_bytes]:
-            raise OSError(f"not as their tasks wrote them: {', '.join(damaged)}")
+        _require_exactly(self.uri, written)
         with files.open_output_stream(f"{root}/{MANIFEST_FILE}") as stream:
             stream.write(json.dumps({"files": list(map(asdict, written))}, indent=2).encode())
+
+
+def _require_exactly(uri: str, written: Iterable[WrittenFile]) -> None:
+    """The files that Spark would read in the folder must be these, with these sizes."""
+    files, root = fs.FileSystem.from_uri(uri)
+    found = files.get_file_info(fs.FileSelector(root))
+    visible = {(file.base_name, file.size) for file in found if file.base_name[0] not in "._"}
+    differences = visible ^ {(file.name, file.size_bytes) for file in written}
+    if damaged := sorted({name for name, _ in differences}):
+        raise OSError(f"not as the export's tasks wrote them: {', '.join(damaged)}")

@@ -87,3 +87,29 @@ def test_a_file_that_was_cut_short_fails_the_export(attempt, tmp_path):
     with pytest.raises(OSError, match="part-00007.json"):
         JsonLinesWriter(tmp_path.as_uri()).commit([accepted])
     assert not (tmp_path / MANIFEST_FILE).exists()
+
+
+def test_the_file_of_an_attempt_that_was_not_accepted_fails_the_export(attempt, tmp_path):
+    attempt(1, [lines("1")])
+    without_rows = attempt(2, [])
+    with pytest.raises(OSError, match="part-00007.json"):
+        JsonLinesWriter(tmp_path.as_uri()).commit([without_rows])
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda file: file.unlink(),
+        lambda file: file.write_text('{"id":1}\n'),
+        lambda file: file.with_suffix(".copy.json").write_text(file.read_text()),
+    ],
+    ids=["gone", "cut", "doubled"],
+)
+def test_an_export_that_was_damaged_later_is_not_read(spark, attempt, tmp_path, damage):
+    accepted = attempt(1, [lines('{"id":1}', '{"id":2}')])
+    JsonLinesWriter(tmp_path.as_uri()).commit([accepted])
+    (tmp_path / ".draft-2").write_text("left by a lost executor")
+    assert_rows(read_json_lines(spark, str(tmp_path), "id long"), [(1,), (2,)])
+    damage(tmp_path / accepted.name)
+    with pytest.raises(OSError, match="part-00007"):
+        read_json_lines(spark, str(tmp_path), "id long")
