@@ -29,13 +29,15 @@ def train_best_model(
     return board.select("model", *REGRESSION_MEASURES)
 
 
-def forecast_with_saved_model(daily: DataFrame, model_dir: str) -> DataFrame:
-    """Predict next prices from stored rows, with the newest model that a forecast job saved.
+def forecast_with_saved_model(
+    daily: DataFrame, model_dir: str, version: int | None = None
+) -> DataFrame:
+    """Predict next prices from stored rows, with the newest saved model or an earlier `version`.
 
     Nothing is fitted. A row's `role` is 'test' if it comes after the training rows and its next
     price is known, and 'next' if it is its coin's last. Rows that lack a feature are left out.
     """
-    model = ServedModel.load(daily.sparkSession, model_dir)
+    model = ServedModel.load(daily.sparkSession, model_dir, version)
     holidays = not set(FLAG_COLUMNS.values()).isdisjoint(model.features)
     rows = feature_rows(daily, holidays).dropna(subset=model.features)
     is_last = F.isnull(TARGET)
@@ -54,6 +56,7 @@ def coin_best_model_serving(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    model_version: int | None = None,
     trees: int = TREES,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -61,12 +64,15 @@ def coin_best_model_serving(
 
     Without `model_dir`, the best of four models is first trained and saved. Side outputs of that:
     the `model`, every model's `test_metrics`, and those of `coin_price_forecast`.
+    `model_version` goes back to an earlier model in `model_dir`, say after a poor retraining.
     """
     if model_dir is None:
+        if model_version is not None:
+            raise ValueError("model_version needs a model_dir")
         run = RunFolder(spark, "best-model", output_dir)
         model_dir = run.path("model")
         run.save(test_metrics=train_best_model(spark, data_dir, model_dir, trees, run.root))
-    return forecast_with_saved_model(read_prices(spark, data_dir), model_dir)
+    return forecast_with_saved_model(read_prices(spark, data_dir), model_dir, model_version)
 
 
 JOBS = (coin_best_model_serving,)
