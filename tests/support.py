@@ -70,6 +70,22 @@ def assert_matches_sql(df, sql, data_dir):
     assert_rows(df, connection.execute(sql).fetchall())
 
 
+def lose_executor(spark):
+    """Forget all shuffle output and cached blocks, as a cluster does when an executor is lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number in context.getPersistentRDDs():
+        environment.blockManager().removeRdd(number)
+
+
+def assert_survives_executor_loss(df, expected):
+    """The frame has these rows, and has them again once all that executors held of it is gone."""
+    assert_rows(df, expected)
+    lose_executor(df.sparkSession)
+    assert_rows(df, expected)
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
