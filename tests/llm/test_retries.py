@@ -4,10 +4,19 @@ import pytest
 from pyspark import TaskContext
 
 from tabseries.llm import warc
+from tabseries.llm.divergence import audit_sources
 from tabseries.llm.jaccard import near_duplicate_groups
 from tabseries.llm.packing import pack_pieces
+from tabseries.llm.search import IndexLayout, MetricIndex
 from tabseries.llm.sharding import write_shuffled_shards
-from tests.support import assert_rows, session_settings
+from tabseries.llm.spelling import count_words, group_variants
+from tests.llm import brute_force
+from tests.support import (
+    assert_rows,
+    assert_survives_executor_loss,
+    lose_executor,
+    session_settings,
+)
 
 ROWS = 600
 
@@ -57,4 +66,28 @@ def test_packing(steady, flaky):
 
 
 def test_duplicate_groups(flaky):
-    assert_rows(near_duplicate_groups(flaky), [(i, 1, i % 200) for i in range(ROWS)])
+    expected = [(i, 1, i % 200) for i in range(ROWS)]
+    assert_survives_executor_loss(near_duplicate_groups(flaky), expected)
+
+
+def test_spelling_variants(steady, flaky):
+    word = "concat('word', int(sqrt(doc_id))) AS word"
+    expected = brute_force.spelling_variants(row.word for row in steady.selectExpr(word).collect())
+    assert_survives_executor_loss(group_variants(count_words(flaky.selectExpr(word))), [*expected])
+
+
+@pytest.mark.parametrize("max_visits", [0, ROWS], ids=["broadcast", "shuffled"])
+def test_search(spark, steady, flaky, max_visits):
+    columns = "doc_id AS vec_id", "array(doc_id % 7 - 3, doc_id % 11 - 5, doc_id % 4) AS vector"
+    rows, vectors = steady.selectExpr(*columns).collect(), flaky.selectExpr(*columns)
+    index = MetricIndex.build(vectors, IndexLayout(8, 50_000, 4, max_visits))
+    lose_executor(spark)
+    expected = brute_force.top_inner_products(rows, rows[::50], 3)
+    assert_survives_executor_loss(index.search(vectors.where("vec_id % 50 = 0"), 3), [*expected])
+
+
+def test_source_divergence(steady, flaky):
+    text = "translate(text, '0123456789', 'abcdefghij') AS text"
+    columns = "'en' AS lang", "string(doc_id % 4) AS source", text
+    expected = brute_force.source_divergence(steady.selectExpr(*columns).collect())
+    assert_survives_executor_loss(audit_sources(flaky.selectExpr(*columns)), [*expected])
