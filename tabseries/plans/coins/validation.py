@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tabseries.concurrency import map_together
 from tabseries.frames import append_by_name
 from tabseries.ml.metrics import REGRESSION_MEASURES, regression_metrics
-from tabseries.ml.regression import Regressor
+from tabseries.ml.regression import FOREST_PARTS, Regressor
 from tabseries.ml.splits import forward_splits
+from tabseries.ml.training import fits_at_once, with_feature_vector
 from tabseries.plans.coins.features import TARGET
 from tabseries.plans.coins.forecast import (
     FEATURES,
@@ -23,7 +24,7 @@ from tabseries.plans.coins.forecast import (
 )
 from tabseries.plans.coins.series import read_prices
 from tabseries.sources.snapshots import DAY_KEY
-from tabseries.workspace import RunFolder, materialize
+from tabseries.workspace import RunFolder, materialize, release_shuffle_files
 
 BACKTESTED_MODELS = ("linear", "random_forest")
 WINDOW_DAYS = 30
@@ -62,7 +63,8 @@ def coin_walk_forward_backtest(
 ) -> DataFrame:
     """Refit the baseline and the forest on a growing history, and score successive later periods.
 
-    Scaling and models are fitted anew on each fold's training rows.
+    Scaling and models are fitted anew on each fold's training rows. Only as many folds run at once
+    as the executors can cache, and each frees its scratch files when it has been scored.
     """
     rows = feature_rows(read_prices(spark, data_dir)).select(*DAY_KEY, TARGET, *FEATURES)
     complete = materialize(rows.dropna(), "complete-rows")
@@ -72,6 +74,7 @@ def coin_walk_forward_backtest(
         dataset = ForecastDataset.from_split(splits[fold], FEATURES)
         estimators = {name: study_estimators(trees)[name] for name in BACKTESTED_MODELS}
         predictions = dataset.test_predictions(dataset.fit(estimators))
+        release_shuffle_files(spark)
         return regression_metrics(predictions, TARGET, BACKTESTED_MODELS).select(
             F.lit(fold).alias("fold"),
             "model",
@@ -81,7 +84,9 @@ def coin_walk_forward_backtest(
             *REGRESSION_MEASURES,
         )
 
-    return append_by_name(map_together(spark, score, splits).values())
+    fits = fits_at_once(with_feature_vector(complete, FEATURES), splits[folds].train_rows)
+    scores = map_together(spark, score, splits, at_once=max(fits // FOREST_PARTS, 1))
+    return append_by_name(scores.values())
 
 
 def coin_forecast_monitor(
