@@ -5,12 +5,16 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tabseries.ml import training
+from tabseries.ml.encoding import Vocabulary
+from tabseries.ml.regression import fit_regressors
+from tabseries.ml.splits import Split
 from tabseries.ml.training import training_table, with_feature_vector
 from tabseries.plans.coins import validation
-from tabseries.plans.coins.forecast import ForecastDataset
+from tabseries.plans.coins.forecast import ForecastDataset, study_estimators
 from tabseries.workspace import checkpoint
 
 ROWS = 200_000
@@ -73,3 +77,20 @@ def test_ranges_are_even_and_the_same_for_any_partitions_of_the_input(spark, tar
     assert len(sizes) > 2 and sum(sizes) == ROWS and max(sizes) < 1.3 * min(sizes)
     assert all(high <= low for high, low in zip(highs, lows[1:]))
     assert ranges(7) == found
+
+
+def test_fits_on_many_indicators_take_turns_and_give_the_same_models(spark, monkeypatch):
+    rows = noisy_line(spark, 1000).withColumn("coin", (F.col("id") % 200).cast("string"))
+    split = Split(Vocabulary.fit(rows, ["coin"]).with_vectors(rows), 1000, 0)
+    estimators = {name: e for name, e in study_estimators(trees=2).items() if name != "linear"}
+
+    def predictions():
+        models = fit_regressors(estimators, split, ["id"], ["a", "coin"], "y")
+        return [model.predict(split.rows).sort("id").collect() for model in models.values()]
+
+    side_by_side = predictions()
+    # Enough for several copies of the narrow rows, but for only one with their indicators.
+    monkeypatch.setattr(training, "cache_capacity", lambda spark: 2_000_000)
+    overlap = watch_overlap(monkeypatch, Estimator, "fit")
+    assert predictions() == side_by_side
+    assert overlap == [1, 1, 1, 1]
