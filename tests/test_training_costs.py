@@ -94,3 +94,13 @@ def test_fits_on_many_indicators_take_turns_and_give_the_same_models(spark, monk
     overlap = watch_overlap(monkeypatch, Estimator, "fit")
     assert predictions() == side_by_side
     assert overlap == [1, 1, 1, 1]
+
+
+def test_a_table_gets_more_tasks_only_when_it_has_the_work_for_them(spark):
+    def tasks(columns):
+        vectors = with_feature_vector(encoded, columns).select("id", "features", "y")
+        return training_table(vectors, ["id"], "y", ROWS).rdd.getNumPartitions()
+
+    rows = noisy_line(spark).withColumn("coin", (F.col("id") % 400).cast("string"))
+    encoded = Vocabulary.fit(rows, ["coin"]).with_vectors(rows)
+    assert (tasks(["a", "b"]), tasks(["a", "coin"])) == (4, 9)
