@@ -1,6 +1,7 @@
 """What training takes in shuffle, disk and memory, with every row and tree kept."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabseries.ml import training
 from tabseries.ml.encoding import Vocabulary
-from tabseries.ml.regression import fit_regressors
+from tabseries.ml.regression import fit_regressors, random_forest
 from tabseries.ml.splits import Split
 from tabseries.ml.training import training_table, with_feature_vector
 from tabseries.plans.coins import validation
@@ -104,3 +105,16 @@ def test_a_table_gets_more_tasks_only_when_it_has_the_work_for_them(spark):
     rows = noisy_line(spark).withColumn("coin", (F.col("id") % 400).cast("string"))
     encoded = Vocabulary.fit(rows, ["coin"]).with_vectors(rows)
     assert (tasks(["a", "b"]), tasks(["a", "coin"])) == (4, 9)
+
+
+def test_a_forest_caches_nothing_for_each_level_of_its_trees(spark):
+    context = spark.sparkContext._jsc
+    split, cached = Split(noisy_line(spark, 5000), 5000, 0), set(context.getPersistentRDDs())
+    before = len(cached)
+    with ThreadPoolExecutor(1) as pool:
+        fit = pool.submit(fit_regressors, {"forest": random_forest(1)}, split, ["id"], ["a"], "y")
+        while not fit.done():
+            cached.update(context.getPersistentRDDs())
+            time.sleep(0.01)
+    assert fit.result()["forest"].parts[0].trees[0].depth > 5
+    assert len(cached) - before <= 1
