@@ -14,7 +14,7 @@ from tabseries.ml.encoding import Vocabulary
 from tabseries.ml.regression import fit_regressors, random_forest
 from tabseries.ml.splits import Split
 from tabseries.ml.training import training_table, with_feature_vector
-from tabseries.plans.coins import validation
+from tabseries.plans.coins import serving, validation
 from tabseries.plans.coins.forecast import ForecastDataset, study_estimators
 from tabseries.workspace import checkpoint
 
@@ -118,3 +118,12 @@ def test_a_forest_caches_nothing_for_each_level_of_its_trees(spark):
             time.sleep(0.01)
     assert fit.result()["forest"].parts[0].trees[0].depth > 5
     assert len(cached) - before <= 1
+
+
+def test_the_winner_is_saved_and_served_without_its_training_table(spark, small_dir):
+    checkpoint(spark.range(1))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    served = serving.coin_best_model_serving(spark, small_dir, trees=1)
+    assert set(folder.iterdir()) == before
+    assert {row.role for row in served.dropna(subset="prediction").collect()} == {"test", "next"}
