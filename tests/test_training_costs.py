@@ -127,3 +127,19 @@ def test_the_winner_is_saved_and_served_without_its_training_table(spark, small_
     served = serving.coin_best_model_serving(spark, small_dir, trees=1)
     assert set(folder.iterdir()) == before
     assert {row.role for row in served.dropna(subset="prediction").collect()} == {"test", "next"}
+
+
+def shuffled_bytes(spark):
+    """All that the tasks of a local session have written to shuffles so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return executor.head().metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
+def test_a_forest_shuffles_under_half_of_what_small_mixed_partitions_would(spark):
+    noise = {f"noise_{n}": F.expr(f"double(hash(id, {n}))") for n in range(6)}
+    rows = noisy_line(spark, partitions=ROWS // training.MIN_ROWS_PER_TASK).withColumns(noise)
+    features, start = ["a", "b", *noise], shuffled_bytes(spark)
+    random_forest(8).setLabelCol("y").fit(with_feature_vector(rows, features))
+    mixed = shuffled_bytes(spark) - start
+    fit_regressors({"forest": random_forest(8)}, Split(rows, ROWS, 0), ["id"], features, "y")
+    assert shuffled_bytes(spark) - start - mixed < mixed / 2
