@@ -143,3 +143,21 @@ def test_a_forest_shuffles_under_half_of_what_small_mixed_partitions_would(spark
     mixed = shuffled_bytes(spark) - start
     fit_regressors({"forest": random_forest(8)}, Split(rows, ROWS, 0), ["id"], features, "y")
     assert shuffled_bytes(spark) - start - mixed < mixed / 2
+
+
+def test_importances_come_from_all_rows_of_a_table_in_ranges(spark, monkeypatch):
+    spans, fit = [], Estimator.fit
+
+    def watched(estimator, rows):
+        figures = F.count("*"), F.max("label") - F.min("label")
+        spans.extend(rows.groupBy(F.spark_partition_id()).agg(*figures).collect())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(Estimator, "fit", watched)
+    independent = noisy_line(spark).withColumn("b", F.expr("sin(hash(id))"))
+    split = Split(independent.withColumn("y", F.expr("2 * a + b")), ROWS, 0)
+    (forest,) = fit_regressors({"one": random_forest(1)}, split, ["id"], ["a", "b"], "y").values()
+    _, sizes, widths = zip(*spans)
+    assert sum(sizes) == ROWS and sum(widths) <= 6
+    shares = {row.feature: row.importance for row in forest.importances(spark).collect()}
+    assert shares == pytest.approx({"a": 0.8, "b": 0.2}, abs=0.01)
