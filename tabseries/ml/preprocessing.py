@@ -21,6 +21,9 @@ from tabseries.operators.profiling import category_profile
 
 ScalingMethod = Literal["standard", "minmax"]
 
+# Spark compiles an aggregation of at most 100 running figures, and a column's spread takes seven.
+_COLUMNS_PER_PASS = 10
+
 
 @dataclass(frozen=True)
 class Imputer:
@@ -90,8 +93,11 @@ class Scaler:
             figures = F.avg(value), F.stddev_pop(value), F.min(value), F.max(value)
             return dict(zip(ColumnSpread._fields, figures))
 
-        rows = {name: spread(F.col(name).cast("double")) for name in columns}
-        fitted = aggregate_rows(train, "field", rows).collect()
+        fitted = []
+        for start in range(0, len(columns), _COLUMNS_PER_PASS):
+            names = columns[start : start + _COLUMNS_PER_PASS]
+            rows = {name: spread(F.col(name).cast("double")) for name in names}
+            fitted += aggregate_rows(train, "field", rows).collect()
         return cls(method, {name: ColumnSpread(*figures) for name, *figures in fitted})
 
     def apply(self, df: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
+from tabseries.frames import aggregate_rows
 from tabseries.ml import training
 from tabseries.ml.encoding import Vocabulary
+from tabseries.ml.preprocessing import Scaler
 from tabseries.ml.regression import fit_regressors, random_forest
 from tabseries.ml.splits import Split
 from tabseries.ml.training import training_table, with_feature_vector
@@ -161,3 +164,20 @@ def test_importances_come_from_all_rows_of_a_table_in_ranges(spark, monkeypatch)
     assert sum(sizes) == ROWS and sum(widths) <= 6
     shares = {row.feature: row.importance for row in forest.importances(spark).collect()}
     assert shares == pytest.approx({"a": 0.8, "b": 0.2}, abs=0.01)
+
+
+def test_the_scaling_of_many_features_is_fitted_by_compiled_code(spark, monkeypatch):
+    passes = []
+
+    def watched(*arguments):
+        passes.append(aggregate_rows(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr("tabseries.ml.preprocessing.aggregate_rows", watched)
+    rows = spark.range(0, 500, 1, 2).selectExpr(*(f"{n} + sin(id) AS x{n}" for n in range(19)))
+    spreads = Scaler.fit(rows, rows.columns, "standard").spreads
+    expected = [(x.mean(), x.std(), x.min(), x.max()) for x in np.array(rows.collect()).T]
+    assert list(spreads) == rows.columns
+    assert np.array(list(spreads.values())) == pytest.approx(np.array(expected), abs=1e-9)
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in passes]
+    assert plans and all("*(1) HashAggregate" in plan for plan in plans)
